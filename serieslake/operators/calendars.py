@@ -10,6 +10,11 @@ from serieslake.operators.skew import lookup_join
 _SATURDAY = 5
 
 
+def is_weekday(day: Column | str) -> Column:
+    """Whether a day is a Monday to Friday."""
+    return F.weekday(day) < _SATURDAY
+
+
 def _with_days_to_next(observations: DataFrame) -> DataFrame:
     """Add ``days_to_next``, which is 1 for the last observation of a series."""
     days = F.datediff(F.lead("obs_date").over(along_series()), "obs_date")
@@ -23,7 +28,7 @@ def _business_days(spans: DataFrame, first_offset: int, holidays: DataFrame) ->
         spans.where(F.col("days_to_next") > first_offset)
         .withColumn("offset", F.explode(offsets))
         .withColumn("business_day", F.date_add("obs_date", "offset"))
-        .where(F.weekday("business_day") < _SATURDAY)
+        .where(is_weekday("business_day"))
     )
     closed = holidays.select(F.col("holiday_date").alias("business_day"))
     return lookup_join(weekdays, closed, ["business_day"], "left_anti")

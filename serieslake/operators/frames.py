@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,12 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select(*others, F.inline(F.array(computed))).select(*order)
 
 
+def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
+    """A frame of one row with the given column values."""
+    constants = (F.lit(value).alias(name) for name, value in values.items())
+    return spark.range(1, numPartitions=1).select(*constants)
+
+
 def preview(rows: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
     """Any ``n`` rows, or the first ``n`` by ``order_by``."""
     return (rows.orderBy(*order_by) if order_by else rows).limit(n)

@@ -40,6 +40,12 @@ def _is_high() -> Column:
     return F.col("value") > F.col("upper_bound")
 
 
+def plausible_rows(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The valid rows that lie within their series' bounds, where it has any."""
+    rows = valid_rows(_with_bounds(bronze, catalog))
+    return rows.where(~(_is_low() | _is_high()).eqNullSafe(True)).drop("lower_bound", "upper_bound")
+
+
 def bound_breaches(bronze: DataFrame, catalog: DataFrame) -> DataFrame:
     """The distinct valid values that lie outside their series' bounds, and the bound broken."""
     breaches = valid_rows(_with_bounds(bronze, catalog)).where(_is_low() | _is_high())

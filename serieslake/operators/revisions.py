@@ -30,16 +30,20 @@ def _drop_repeats(rows: DataFrame, *within: Column) -> DataFrame:
     return rows.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
 
 
-def history(bronze: DataFrame) -> DataFrame:
-    """Every version of every observation, with the time span in which it was the current one.
+def new_values(published: DataFrame) -> DataFrame:
+    """The ``publications`` that brought an observation or changed its value.
 
     An observation that is fetched over and over has any number of publications. Repeats are
     first dropped within each day of ingestion, so that its own window only sees real changes and
     one row a day.
     """
-    thinned = _drop_repeats(publications(bronze), F.to_date("ingested_at"))
+    return _drop_repeats(_drop_repeats(published, F.to_date("ingested_at")))
+
+
+def history(bronze: DataFrame) -> DataFrame:
+    """Every version of every observation, with the time span in which it was the current one."""
     in_order = Window.partitionBy(*OBSERVATION_KEY).orderBy("ingested_at")
-    return _drop_repeats(thinned).select(
+    return new_values(publications(bronze)).select(
         *OBSERVATION_KEY,
         F.row_number().over(in_order).alias("version_no"),
         "value",

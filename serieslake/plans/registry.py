@@ -12,6 +12,7 @@ from serieslake.plans import (
     fetching,
     layers,
     lookups,
+    modelling,
     periods,
     quality,
     rates,
@@ -32,6 +33,7 @@ _TOPICS = (
     across_series,
     lookups,
     estimates,
+    modelling,
     streams,
 )
 
