@@ -7,8 +7,6 @@ likelihood and everything else follows by generalised least squares, so missing
 filling.
 """
 
-from typing import NamedTuple
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +24,15 @@ OUTLIER_T_VALUE = 4.0
 _LONGEST_PAUSE_MONTHS = 60
 _LONGEST_SPAN = 1200
 _FEWEST_YEARS = 3
-# The variances tried, relative to level plus noise. The first of each is where the search starts.
+# The variances tried, as shares of level plus noise. The search starts from the first of each.
 _VARIANCES = {
     "level": (0.5, 0.0, 0.02, 0.15, 0.85, 0.999),
     "slope": (0.0, 1e-3, 3e-2),
-    "season": (1e-3, 0.0, 1e-2, 5e-2),
+    "steady seasonal drift": (0.0, 1e-4, 1e-2),
+    "random seasonal drift": (1e-3, 0.0, 1e-2, 5e-2),
 }
+_MAD_TO_DEVIATION = 1.4826
+_ROUNDING = 1e-7
 
 
 def adjust(months: DataFrame, catalog: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -94,11 +95,9 @@ def _with_calendar(periods: DataFrame, holidays: DataFrame) -> DataFrame:
         return 5 * weeks + F.least(F.weekday(first_day), F.lit(5))
 
     first = F.col("month_no")
-    return (
-        lookup_join(periods, closures, ["month_no", "length"])
-        .fillna(0, ["holidays"])
-        .withColumn("weekdays", F.rint(weekdays_before(first + F.col("length")) - weekdays_before(first)))
-    )
+    weekdays = F.rint(weekdays_before(first + F.col("length")) - weekdays_before(first))
+    with_holidays = lookup_join(periods, closures, ["month_no", "length"]).fillna(0, ["holidays"])
+    return with_holidays.withColumn("weekdays", weekdays)
 
 
 def _with_spans(periods: DataFrame) -> DataFrame:
@@ -123,92 +122,106 @@ def _adjust_span(month_no, value, length, is_rate, weekdays, holidays) -> Arrays
     seasons = np.eye(per_year)[time % per_year]
     days = np.column_stack([weekdays, holidays]).astype(float)
     days -= seasons @ (seasons.T @ days / seasons.sum(axis=0)[:, None])
+    days = days[:, np.ptp(days, axis=0) > _ROUNDING]
 
     observed = np.log(value[usable]) if is_multiplicative else value
-    trend, seasonal, calendar, outlier = _decompose(observed, usable, time, seasons, days)
+    centre, unit = np.median(observed), np.ptp(observed) or 1.0
+    parts, outlier = _decompose((observed - centre) / unit, usable, time.astype(float), seasons, days)
+    trend, seasonal, calendar = unit * parts + [[centre], [0], [0]]
     if is_multiplicative:
         without_season = value / np.exp(seasonal)
         trend, seasonal = np.exp(trend), value - without_season
         calendar = without_season - without_season / np.exp(calendar)
-    parts = dict(trend=trend, seasonal=seasonal, calendar=calendar, outlier=outlier)
+    fitted = dict(trend=trend, seasonal=seasonal, calendar=calendar, outlier=outlier)
     model = "multiplicative" if is_multiplicative else "additive"
-    return dict(**result, **parts, model=[model] * len(value))
+    return dict(**result, **fitted, model=[model] * len(value))
 
 
-class _Fit(NamedTuple):
-    coefficients: np.ndarray
-    # Maps observations to their residuals, weighted by the inverse covariance.
-    residual_maker: np.ndarray
-    misfit: float
-    deviance: float
+def _deviance(observed: np.ndarray, design: np.ndarray, covariance: np.ndarray) -> float:
+    """Minus twice the restricted log-likelihood, with the overall scale profiled out."""
+    size, columns = len(observed), np.column_stack([design, observed])
+    # Factoring the covariance with the columns as its border whitens them on the way.
+    bordered = np.block([[covariance, columns], [columns.T, 1e300 * np.eye(columns.shape[1])]])
+    factor = np.linalg.cholesky(bordered)
+    lengths = np.abs(np.diag(np.linalg.qr(factor[size:, :size].T, mode="r"))).clip(1e-150)
+    log_determinants = np.log(np.diag(factor)[:size]).sum() + np.log(lengths[:-1]).sum()
+    return 2 * (log_determinants + (size - design.shape[1]) * np.log(lengths[-1]))
 
 
-def _fit(observed: np.ndarray, design: np.ndarray, covariance: np.ndarray) -> _Fit:
-    """Generalised least squares, with minus twice the restricted log-likelihood as deviance."""
-    precision = np.linalg.inv(covariance)
+def _regress(design: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices that turn observations into coefficients and into weighted residuals."""
     weighted = precision @ design
-    information = design.T @ weighted
-    solver = np.linalg.pinv(information, rtol=1e-12, hermitian=True) @ weighted.T
-    residuals = observed - design @ (solver @ observed)
-    misfit = max(residuals @ precision @ residuals, np.finfo(float).tiny)
-    log_determinants = np.linalg.slogdet(covariance)[1] + np.linalg.slogdet(information)[1]
-    deviance = (len(observed) - design.shape[1]) * np.log(misfit) + log_determinants
-    return _Fit(solver @ observed, precision - weighted @ solver, misfit, deviance)
-
-
-def _find_outliers(observed: np.ndarray, shapes: np.ndarray, residual_maker: np.ndarray) -> list:
-    """Pick columns of ``shapes`` one by one, while the best has a significant t-value."""
-    scores, overlaps = shapes.T @ residual_maker @ observed, shapes.T @ residual_maker @ shapes
-    picked, rounding = [], 1e-9 * np.abs(observed).max()
+    to_coefficients = np.linalg.pinv(design.T @ weighted, rtol=1e-12, hermitian=True) @ weighted.T
+    return to_coefficients, precision - weighted @ to_coefficients
+
+
+def _find_events(observed: np.ndarray, shapes: np.ndarray, to_residuals: np.ndarray) -> list[int]:
+    """Pick columns of ``shapes`` one by one, for as long as the best has a significant t-value."""
+    responses, picked = to_residuals @ shapes, []
     while len(picked) < len(observed) // 4:
-        variances = np.diag(overlaps)
+        variances = np.einsum("ij,ij->j", shapes, responses)
         is_open = variances > 1e-6
-        sizes = np.abs(scores) / np.sqrt(np.where(is_open, variances, np.inf))
-        best = int(sizes.argmax())
-        if sizes[best] <= max(OUTLIER_T_VALUE * 1.4826 * np.median(sizes[is_open]), rounding):
+        sizes = np.abs(observed @ responses) / np.sqrt(np.where(is_open, variances, np.inf))
+        best, noise = int(sizes.argmax()), _MAD_TO_DEVIATION * np.median(sizes[is_open])
+        if sizes[best] <= OUTLIER_T_VALUE * max(noise, _ROUNDING):
             break
         picked.append(best)
-        absorbed = overlaps[best] / variances[best]
-        scores, overlaps = scores - absorbed * scores[best], overlaps - np.outer(absorbed, overlaps[best])
+        responses -= np.outer(responses[:, best] / variances[best], shapes[:, best] @ responses)
     return picked
 
 
-def _decompose(observed, usable, time, seasons, days) -> tuple:
-    """Trend, seasonal and calendar parts and outlier labels at all times, usable or not."""
-    size, (earlier, later) = len(time), (pick.outer(time, time) for pick in (np.minimum, np.maximum))
-    contrasts = seasons[:, 1:] - seasons[:, :1]
-    kernels = {
-        "level": earlier + 1.0,
-        "slope": earlier**2.0 * (3 * later - earlier) / 6,
-        "season": earlier * (seasons @ seasons.T - 1 / seasons.shape[1]),
-    }
+def _decompose(
+    observed: np.ndarray, usable: np.ndarray, time: np.ndarray, seasons: np.ndarray, days: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Trend, seasonal and calendar parts, and outlier labels, at all times, usable or not."""
+    size, earlier, later = len(time), np.minimum.outer(time, time), np.maximum.outer(time, time)
+    same_season = seasons @ seasons.T - 1 / seasons.shape[1]
+    # The covariance that each source of variance adds, in the order of _VARIANCES.
+    kernels = np.array(
+        [
+            earlier + 1,
+            earlier**2 * (3 * later - earlier) / 6,
+            earlier * later * same_season,
+            earlier * same_season,
+        ]
+    )[:, :, usable]
+    observed_kernels = np.ascontiguousarray(kernels[:, usable])
     line = np.column_stack([np.ones(size), time / time[-1]])
+    contrasts = seasons[:, 1:] - seasons[:, :1]
     shapes = np.hstack([np.eye(size), np.tri(size)])
 
-    def fit(variances: dict, *regressors: np.ndarray) -> _Fit:
-        signal = sum(variances[name] * kernel for name, kernel in kernels.items())
-        covariance = (signal + (1 - variances["level"]) * np.eye(size))[usable][:, usable]
-        return _fit(observed, np.hstack([line, contrasts, *regressors])[usable], covariance)
-
-    chosen = {name: tried[0] for name, tried in _VARIANCES.items()}
-    picked = _find_outliers(observed, shapes[usable], fit(chosen, days).residual_maker)
-    for name, tried in _VARIANCES.items():
-        options = [{**chosen, name: variance} for variance in tried]
-        chosen = min(options, key=lambda option: fit(option, shapes[:, picked]).deviance)
-    picked = _find_outliers(observed, shapes[usable], fit(chosen, days).residual_maker)
-
+    def covariance(variances: np.ndarray) -> np.ndarray:
+        noise = (1 - variances[0]) * np.eye(len(observed))
+        return np.tensordot(variances, observed_kernels, 1) + noise
+
+    def design(*regressors: np.ndarray) -> np.ndarray:
+        return np.hstack([line, contrasts, *regressors])[usable]
+
+    # Outliers distort the variances and the other way round, so each is settled given the other.
+    variances = np.array([tried[0] for tried in _VARIANCES.values()])
+    precision = np.linalg.inv(covariance(variances))
+    picked = _find_events(observed, shapes[usable], _regress(design(days), precision)[1])
+    cleaned = design(shapes[:, picked], days)
+    for at, tried in enumerate(_VARIANCES.values()):
+        options = np.tile(variances, (len(tried), 1))
+        options[:, at] = tried
+        variances = min(options, key=lambda option: _deviance(observed, cleaned, covariance(option)))
+    precision = np.linalg.inv(covariance(variances))
+    picked = _find_events(observed, shapes[usable], _regress(design(days), precision)[1])
     events = shapes[:, picked]
-    with_days, without_days = fit(chosen, events, days), fit(chosen, events, 0 * days)
-    # The calendar stays in only if it is worth its parameters by Schwarz's criterion.
-    gain = len(observed) * np.log(without_days.misfit / with_days.misfit)
-    final = with_days if gain > days.shape[1] * np.log(len(observed)) else without_days
 
+    def schwarz_criterion(calendar: np.ndarray) -> float:
+        misfit = observed @ _regress(design(events, calendar), precision)[1] @ observed
+        return size * np.log(max(misfit, _ROUNDING**2)) + calendar.shape[1] * np.log(size)
+
+    days = min(days[:, :0], days, key=schwarz_criterion)
+    coefficients, residuals = (to @ observed for to in _regress(design(events, days), precision))
     widths = np.cumsum([part.shape[1] for part in (line, contrasts, events)])
-    of_line, of_seasons, of_events, of_days = np.split(final.coefficients, widths)
-    weights = final.residual_maker @ observed
-    moving = {name: chosen[name] * kernel[:, usable] @ weights for name, kernel in kernels.items()}
-    is_shift, at = np.divmod(np.array(picked, int), size)
+    of_line, of_seasons, of_events, of_days = np.split(coefficients, widths)
+    level, slope, *drifts = variances[:, None] * (kernels @ residuals)
+
+    is_shift, event_at = np.divmod(np.array(picked, int), size)
     labels = np.where(usable, None, "additive")
-    labels[at] = np.where(is_shift, "level_shift", "additive")
-    trend = line @ of_line + moving["level"] + moving["slope"] + events @ (of_events * is_shift)
-    return trend, contrasts @ of_seasons + moving["season"], days @ of_days, labels
+    labels[event_at] = np.where(is_shift, "level_shift", "additive")
+    trend = line @ of_line + level + slope + events @ (of_events * is_shift)
+    return np.array([trend, contrasts @ of_seasons + sum(drifts), days @ of_days]), labels

@@ -16,9 +16,13 @@ FOLLOWERS_PER_SPLIT = 200
 FEWEST_MONTHS = 24
 
 
+def _followers(catalog: DataFrame) -> DataFrame:
+    return catalog.where(F.col("benchmark_id").isNotNull())
+
+
 def follower_pairs(catalog: DataFrame) -> DataFrame:
     """``series_id, unit, benchmark_id, benchmark_unit`` of each series with a listed benchmark."""
-    followers = catalog.select("series_id", "unit", "benchmark_id").dropna(subset="benchmark_id")
+    followers = _followers(catalog).select("series_id", "unit", "benchmark_id")
     benchmarks = catalog.selectExpr("series_id AS benchmark_id", "unit AS benchmark_unit")
     return salted_join(followers, benchmarks, ["benchmark_id"], ["series_id"])
 
@@ -99,7 +103,7 @@ def lead_lag(
 
     A positive ``lag_months`` means that the benchmark moves first.
     """
-    followers = catalog.select("series_id", "benchmark_id").dropna(subset="benchmark_id")
+    followers = _followers(catalog).select("series_id", "benchmark_id")
     benchmarks = _with_benchmark_months(followers, changes, "change", "inner", followers_per_split)
     own, lagged = F.col("change"), F.col("lagged")
     own_varies, lagged_varies = (F.min(side) < F.max(side) for side in (own, lagged))

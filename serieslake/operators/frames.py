@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from serieslake.session import shuffle_partitions
+
 Arrays = Mapping[str, np.ndarray | Sequence]
 
 
@@ -24,6 +26,14 @@ def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFra
     return rows.select(*others, F.inline(F.array(computed))).select(*order)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` into the full number of partitions, ahead of work that is heavy per byte.
+
+    Adaptive execution merges partitions by their size alone, and would leave such work to a few.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def single_row(spark: SparkSession, values: Mapping[str, object]) -> DataFrame:
     """A frame of one row with the given column values."""
     constants = (F.lit(value).alias(name) for name, value in values.items())
@@ -55,4 +65,4 @@ def apply_per_group(
         return pa.table([*key_columns, *computed], names=[*keys, *arrow_schema.names])
 
     result_schema = StructType([*rows.select(*keys).schema, *computed_schema])
-    return rows.groupBy(*keys).applyInArrow(run, result_schema)
+    return spread(rows, *keys).groupBy(*keys).applyInArrow(run, result_schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from serieslake.functions.dates import month_start
 from serieslake.functions.parsing import is_finite
 from serieslake.operators.conform import along_series
-from serieslake.operators.skew import lookup_join, salted_join
+from serieslake.operators.skew import fits_broadcast, lookup_join
 from serieslake.session import materialize
 
 
@@ -26,8 +26,11 @@ def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     in MapReduce and Beyond", until every component is a star around its root.
     """
     edges = materialize(_edges(links, one, other))
+    # Neither step adds edges, so one measurement holds for all of them.
+    is_small = fits_broadcast(edges)
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = materialize(_large_star(edges, is_small))
+        edges = materialize(_small_star(edges, is_small))
     return edges.selectExpr("high AS node", "low AS root")
 
 
@@ -42,16 +45,16 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand the larger neighbours of each node over to its smallest neighbour."""
     smallest = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    joined = salted_join(edges, smallest, ["low"], ["high"], "left")
+    joined = lookup_join(edges, smallest, ["low"], "left", is_small)
     return _edges(joined.withColumn("low", F.coalesce("smallest", "low")), "high", "low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = salted_join(edges, _smallest_neighbours(edges), ["high"], ["low"])
+    joined = lookup_join(edges, _smallest_neighbours(edges), ["high"], "inner", is_small)
     return _edges(joined.withColumn("node", F.explode(F.array("high", "low"))), "node", "smallest")
 
 
@@ -94,7 +97,7 @@ def recoded_groups(observations: DataFrame, length: int = 12, fewest_values: int
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     roots = sizes.withColumn("series_id", F.col("group_id"))
-    grouped = salted_join(members, sizes, ["group_id"], ["series_id"]).unionByName(roots)
+    grouped = lookup_join(members, sizes, ["group_id"]).unionByName(roots)
     series = stretches.where(F.col("print").isNull()).select("series_id")
     return series.join(grouped, "series_id", "left").select(
         "series_id",
@@ -110,32 +113,32 @@ def leaf_shares(catalog: DataFrame) -> DataFrame:
     weight that is not positive and finite, or where it would enter a cycle a second time. Hops
     double in length each step, so a depth of a thousand takes ten steps.
     """
-    listed = catalog.selectExpr("series_id AS parent_id")
     weighted = catalog.where((F.col("weight") > 0) & is_finite(F.col("weight")))
-    steps = weighted.select("series_id", "parent_id", "weight").dropna(subset="parent_id")
-    hops = materialize(
-        salted_join(steps, listed, ["parent_id"], ["series_id"], "left_semi").selectExpr(
-            "series_id AS start", "parent_id AS end", "1L AS length", "weight AS share"
-        )
-    )
+    steps = weighted.selectExpr(
+        "series_id AS start", "parent_id AS end", "1L AS length", "weight AS share"
+    ).dropna()
+    listed = catalog.selectExpr("series_id AS end")
+    hops = materialize(lookup_join(steps, listed, ["end"], "left_semi"))
+    # A series has at most one hop of any length, so one measurement holds for all of them.
+    is_small = fits_broadcast(hops)
     parents = catalog.selectExpr("parent_id AS start").distinct()
     paths = materialize(hops.join(parents, "start", "left_anti"))
 
     reach = 1
     while not paths.where(F.col("length") == reach).isEmpty():
         if reach > 1:
-            hops = materialize(_extend(hops, hops))
+            hops = materialize(_extend(hops, hops, is_small))
         first_visit = F.min("length").alias("length"), F.min_by("share", "length").alias("share")
-        longer = paths.unionByName(_extend(paths, hops))
+        longer = paths.unionByName(_extend(paths, hops, is_small))
         paths = materialize(longer.groupBy("start", "end").agg(*first_visit))
         reach *= 2
     return paths.selectExpr("start AS leaf_id", "end AS series_id", "share")
 
 
-def _extend(paths: DataFrame, hops: DataFrame) -> DataFrame:
+def _extend(paths: DataFrame, hops: DataFrame, is_small: bool) -> DataFrame:
     """Continue each path by the hop that starts where it ends."""
     onward = hops.selectExpr("start AS end", "struct(end, length, share) AS hop")
-    return salted_join(paths, onward, ["end"], ["start"]).selectExpr(
+    return lookup_join(paths, onward, ["end"], "inner", is_small).selectExpr(
         "start", "hop.end AS end", "length + hop.length AS length", "share * hop.share AS share"
     )
 

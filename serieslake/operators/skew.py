@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from serieslake.session import shuffle_partitions
+
 SALT = "salt"
 
-BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SPLIT = 50_000
+BROADCAST_SETTING = "spark.serieslake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
 # Bounds the broadcast list of hot keys. Every key beyond it has under 1/10,000 of the rows, and
 # is joined like any other, just not split.
@@ -28,7 +31,7 @@ def salt_hot_keys(
     in ``few`` are copied to each of its salts. Other keys get the single salt 0. ``many`` is
     scanned one extra time to find the hot keys.
     """
-    most_splits = 4 * int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most_splits = 4 * shuffle_partitions(many.sparkSession)
     needed = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(most_splits))
     hot = F.broadcast(
         many.groupBy(*keys)
@@ -40,7 +43,7 @@ def salt_hot_keys(
     )
     n_splits = F.coalesce("n_splits", F.lit(1))
 
-    def salted(rows: DataFrame, salt) -> DataFrame:
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
         return rows.join(hot, list(keys), "left").select(*rows.columns, salt.alias(SALT))
 
     return (
@@ -62,27 +65,31 @@ def salted_join(
     return many.join(few, [*keys, SALT], how).drop(SALT)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a frame of plain columns against ``spark.serieslake.broadcastBytes``."""
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    fixed_width = F.lit(8 * (len(rows.columns) + 1))
+    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_width)
+    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    is_small: bool | None = None,
 ) -> DataFrame:
-    """Join unaggregated ``rows`` to a ``lookup`` that has one row per key.
+    """Join ``rows`` with arbitrarily hot keys to a ``lookup`` that has one row per key.
 
-    The lookup is measured first. If it is small it is broadcast and ``rows`` are not shuffled at
-    all. Otherwise the join is salted by each row's content and input partition; the latter parts
-    exact copies too.
+    A small lookup is broadcast, and ``rows`` are not shuffled at all. Otherwise the join is salted
+    by each row's content and input partition; the latter parts exact copies too. The lookup is
+    measured unless the caller knows from ``fits_broadcast`` whether it ``is_small``.
     """
-    if _size_in_bytes(lookup) <= broadcast_bytes:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    placed = rows.withColumn("input_partition", F.spark_partition_id())
-    return salted_join(placed, lookup, keys, placed.columns, how).drop("input_partition")
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    fixed_width = F.lit(8 * (len(rows.columns) + 1))
-    width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_width)
-    return rows.agg(F.sum(width)).first()[0] or 0
+    if fits_broadcast(lookup) if is_small is None else is_small:
+        joined = rows.join(F.broadcast(lookup), list(keys), how)
+    else:
+        placed = rows.withColumn("input_partition", F.spark_partition_id())
+        joined = salted_join(placed, lookup, keys, placed.columns, how).drop("input_partition")
+    return joined.select(*dict.fromkeys([*rows.columns, *joined.columns]))

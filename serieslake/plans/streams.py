@@ -11,7 +11,7 @@ from serieslake.streaming import calls, observations
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the service's answers into bronze, each record exactly once."""
-    lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).stream("api_responses")
+    lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).response_stream
     calls.ingest_responses(lake, responses).awaitTermination()
     return calls.streamed_bronze(lake).read()
 
@@ -24,7 +24,7 @@ SELECT response_id, record_no, series_id, data, valor, requested_at FROM call_re
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a silver table that holds the current value of each observation."""
-    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).stream("bronze_observations")
+    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream
     observations.keep_observations(lake, bronze).awaitTermination()
     return current_observations(lake).read().drop("obs_year")
 
@@ -34,7 +34,7 @@ STREAM_SILVER_UPSERT_SQL = f"{WITH_OBSERVATIONS} SELECT * FROM obs"
 
 def stream_annual_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into running annual means."""
-    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).stream("bronze_observations")
+    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream
     observations.keep_annual_means(lake, bronze).awaitTermination()
     return observations.running_gold(lake).read()
 
@@ -47,7 +47,7 @@ FROM typed GROUP BY ALL
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into alerts on the observations whose value has ever changed."""
-    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).stream("bronze_observations")
+    lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream
     observations.watch_revisions(lake, bronze).awaitTermination()
     return observations.revision_alerts(lake).read().drop("obs_year")
 
@@ -67,8 +67,7 @@ GROUP BY series_id, obs_date, opening HAVING n_values > 1
 def stream_bound_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a log of the values that the catalog calls implausible."""
     inputs, lake = Inputs(spark, data_dir), Lake.scratch(spark)
-    bronze = inputs.stream("bronze_observations")
-    observations.watch_bounds(lake, bronze, inputs.catalog).awaitTermination()
+    observations.watch_bounds(lake, inputs.bronze_stream, inputs.catalog).awaitTermination()
     return observations.bound_alerts(lake).read().drop("obs_year")
 
 
@@ -81,7 +80,7 @@ FROM valid JOIN series_catalog USING (series_id) WHERE value < lower_bound OR va
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the calls into sliding hourly counts of failures and response times."""
-    lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).stream("api_responses")
+    lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).response_stream
     calls.monitor_health(lake, responses).awaitTermination()
     return calls.fetch_health(lake).read().drop("month")
 
@@ -98,7 +97,7 @@ GROUP BY ALL
 
 def stream_failure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the calls into incidents: runs of one series' failures at most 30 minutes apart."""
-    lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).stream("api_responses")
+    lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).response_stream
     calls.track_episodes(lake, responses).awaitTermination()
     return calls.failure_episodes(lake).read().drop("month")
 

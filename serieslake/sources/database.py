@@ -94,10 +94,16 @@ class Database:
                 )
         return self.spark.read.jdbc(self.url, _checked(table), properties=options)
 
-    def replace(self, rows: DataFrame, table: str) -> None:
-        """Replace a table's definition and rows. ``rows`` is read twice, so pass stored rows."""
+    def replace(self, rows: DataFrame, table: str, keys: Sequence[str] = ()) -> None:
+        """Replace a table's definition and rows, with a unique index on ``keys`` if there are any.
+
+        ``rows`` is read twice, so pass stored rows.
+        """
         drop_old = [f"DROP TABLE {table}"] if self.exists(table) else []
         with self._staged(rows) as staging:
+            if keys:
+                key_list = ", ".join(f'"{key}"' for key in keys)
+                self._execute(f"CREATE UNIQUE INDEX {staging}_key ON {staging} ({key_list})")
             self._execute(*drop_old, self._rename(staging, table))
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> int:
@@ -105,14 +111,11 @@ class Database:
 
         ``rows`` must be unique on ``keys``, which may not be null.
         """
-        is_new = not self.exists(table)
-        with self._staged(rows) as staging:
-            if not is_new:
-                return self._execute(_merge_statement(table, staging, rows.columns, keys))
-            key_list = ", ".join(f'"{key}"' for key in keys)
-            index = f"CREATE UNIQUE INDEX {staging}_key ON {table} ({key_list})"
-            self._execute(self._rename(staging, table), index)
+        if not self.exists(table):
+            self.replace(rows, table, keys)
             return self._count(table)
+        with self._staged(rows) as staging:
+            return self._execute(_merge_statement(table, staging, rows.columns, keys))
 
     @property
     def _is_derby(self) -> bool:

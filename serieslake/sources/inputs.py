@@ -1,5 +1,7 @@
 """The input tables: one ``NAME.parquet`` file or folder each, side by side in a data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,28 +58,36 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
-    def _text_table(self, name: str, spread_by: str) -> DataFrame:
+    def _for_parsing(self, name: str, read: Callable[[str], DataFrame], by: str) -> DataFrame:
         """A table whose text is costly to parse. A small one is first dealt out to all cores."""
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if Folder(self.spark, self._path(name)).size() < SPREAD_BELOW_BYTES:
-            return rows.repartition(cores, F.xxhash64(spread_by))
-        return rows
+        if Folder(self.spark, self._path(name)).size() >= SPREAD_BELOW_BYTES:
+            return read(name)
+        return read(name).repartition(self.spark.sparkContext.defaultParallelism, by)
 
     @property
     def bronze(self) -> DataFrame:
         """Every loaded observation, as untyped text."""
-        return self._text_table("bronze_observations", "load_id")
+        return self._for_parsing("bronze_observations", self.table, "load_id")
+
+    @property
+    def bronze_stream(self) -> DataFrame:
+        """``bronze`` as a stream."""
+        return self._for_parsing("bronze_observations", self.stream, "load_id")
 
     @property
     def responses(self) -> DataFrame:
         """The log of calls to the service, with their bodies."""
-        return self._text_table("api_responses", "response_id")
+        return self._for_parsing("api_responses", self.table, "response_id")
+
+    @property
+    def response_stream(self) -> DataFrame:
+        """``responses`` as a stream."""
+        return self.stream("api_responses")
 
     @property
     def landing_files(self) -> DataFrame:
         """CSV files waiting to be loaded, one per row."""
-        return self._text_table("landing_files", "file_id")
+        return self._for_parsing("landing_files", self.table, "file_id")
 
     @property
     def catalog(self) -> DataFrame:

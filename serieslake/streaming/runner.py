@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from serieslake.session import materialize
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Notes, Table
 
@@ -47,8 +46,12 @@ def start(
     """Feed each micro-batch's new and changed rows to ``apply``, with progress kept in the lake."""
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        # Computing every batch in full, even a repeated one, is what commits the query's state.
-        apply(Batch(name, number, materialize(rows)))
+        try:
+            # Computing every batch in full, even a repeated one, is what commits the query's state.
+            rows.persist().write.format("noop").mode("append").save()
+            apply(Batch(name, number, rows))
+        finally:
+            rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
