@@ -62,7 +62,8 @@ def _bronze(spark: SparkSession, args: Namespace) -> None:
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
     """Replace silver by the typed rows of bronze."""
-    layers.build_silver(_lake(spark, args), spark.read.parquet(args.bronze) if args.bronze else None)
+    bronze = spark.read.parquet(args.bronze) if args.bronze else None
+    layers.build_silver(_lake(spark, args), bronze)
 
 
 def _gold(spark: SparkSession, args: Namespace) -> None:

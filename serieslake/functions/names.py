@@ -23,7 +23,7 @@ def _accented_letters() -> tuple[str, str]:
 
 
 def snake_case(name: Column) -> Column:
-    """Lower-case ASCII words joined by underscores; a capital after a small letter starts a word."""
+    """Lower-case ASCII words joined by underscores, as in ``data_fim`` for ``dataFim``."""
     unaccented = F.regexp_replace(F.translate(name, *_accented_letters()), r"\p{M}", "")
     words = F.regexp_replace(unaccented, r"(?<=[a-z])(?=[A-Z])|[^A-Za-z0-9]+", "_")
     return F.btrim(F.translate(words, string.ascii_uppercase, string.ascii_lowercase), F.lit("_"))

@@ -83,8 +83,8 @@ def merge_files(lake: Lake, files: DataFrame) -> DataFrame:
     invalid = with_readings(records).where(~is_valid()).select(*records.columns)
     lake.quarantine("records").replace(invalid)
 
-    landed = latest_per_date(valid_rows(records), "landed_at")
-    table.merge(_as_insertions(landed.withColumnRenamed("landed_at", "updated_at"), table), _if_newer)
+    landed = valid_rows(records).withColumnRenamed("landed_at", "updated_at")
+    table.merge(_as_insertions(latest_per_date(landed, "updated_at"), table), _if_newer)
 
     is_from_this_merge = F.col("merge_no") == table.version().number
     outcome = F.when(is_from_this_merge, F.col("outcome")).otherwise("kept")

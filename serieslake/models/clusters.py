@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_start
@@ -20,6 +20,7 @@ from serieslake.sources.tables import Table
 
 _SEEDS_PER_CLUSTER = 64
 _SAME_POINT = 1e-12
+_MOST_STEPS = 1000
 
 
 class Step(NamedTuple):
@@ -85,7 +86,7 @@ def _settle(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Iterate until few profiles move; return the centres that assign them, and their means."""
     previous = None
-    while True:
+    for _ in range(_MOST_STEPS):
         step = take_step(centres, previous)
         if previous is not None and step.n_moved.sum() <= restless_share * step.sizes.sum():
             return previous, centres
@@ -97,6 +98,7 @@ def _settle(
             if gaps.max() < _SAME_POINT:
                 break
             centres = np.vstack([centres, sample[gaps.argmax()]])
+    raise RuntimeError(f"k-means did not settle within {_MOST_STEPS} steps")
 
 
 def cluster(
@@ -107,7 +109,6 @@ def cluster(
     Iteration starts from the clusters of a small sample and goes on over all profiles until at
     most ``restless_share`` of them have a nearer mean. The means are saved to ``centres_table``.
     """
-    spark, schema = profiled.sparkSession, "series_id bigint, cluster_no int, distance double"
     profiled = materialize(profiled)
     axis = month_axis(profiled)
     sample = dense(draw(first_copies(profiled, 1), _SEEDS_PER_CLUSTER * n_clusters), axis)
@@ -115,13 +116,9 @@ def cluster(
     if len(sample):
         seeds = _spread_seeds(sample, n_clusters)
         _, start = _settle(partial(_local_step, [sample]), seeds, sample, 0)
-        assigning, means = _settle(partial(lloyd_step, profiled, axis), start, sample, restless_share)
-
-    cluster_no, month_at = np.indices(means.shape, np.int32).reshape(2, -1)
-    centres = pa.table({"cluster_no": cluster_no, "month_no": axis[month_at], "weight": means.ravel()})
-    centres_table.replace(
-        spark.createDataFrame(centres).select("cluster_no", month_start().alias("month_start"), "weight")
-    )
+        full_step = partial(lloyd_step, profiled, axis)
+        assigning, means = _settle(full_step, start, sample, restless_share)
+    centres_table.replace(_centre_rows(profiled.sparkSession, means, axis))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, matrix in dense_chunks(batches, axis):
@@ -131,4 +128,11 @@ def cluster(
                 {"series_id": chunk["series_id"], "cluster_no": labels, "distance": distance}
             )
 
-    return profiled.mapInArrow(assign, schema)
+    return profiled.mapInArrow(assign, "series_id bigint, cluster_no int, distance double")
+
+
+def _centre_rows(spark: SparkSession, centres: np.ndarray, axis: np.ndarray) -> DataFrame:
+    cluster_no, month_at = np.indices(centres.shape, np.int32).reshape(2, -1)
+    cells = {"cluster_no": cluster_no, "month_no": axis[month_at], "weight": centres.ravel()}
+    rows = spark.createDataFrame(pa.table(cells))
+    return rows.select("cluster_no", month_start().alias("month_start"), "weight")

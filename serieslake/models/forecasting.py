@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_no_of, month_start
 from serieslake.functions.parsing import finite_or_null
+from serieslake.functions.values import clamp, varies
 from serieslake.operators.conform import along_series, periods_back
 from serieslake.operators.frames import single_row
 from serieslake.session import materialize
@@ -35,7 +36,7 @@ def autoregressive(months: DataFrame, horizon: int = 12, fewest_pairs: int = 24)
             F.regr_slope(value, previous).alias("coefficient"),
             F.max("month_no").alias("last_month"),
             F.max_by(value, "month_no").alias("last_value"),
-            ((F.count(previous) >= fewest_pairs) & (F.min(previous) < F.max(previous))).alias("fits"),
+            ((F.count(previous) >= fewest_pairs) & varies(previous)).alias("fits"),
         )
         .where("fits")
     )
@@ -91,7 +92,7 @@ def pooled_features(months: DataFrame) -> DataFrame:
 
 def _limit(value: Column, centre: Column | float, spreads: float) -> Column:
     reach = spreads * F.col("spread")
-    return F.least(F.greatest(value, centre - reach), centre + reach)
+    return clamp(value, centre - reach, centre + reach)
 
 
 def train_pooled(features: DataFrame) -> dict[str, float]:
@@ -102,7 +103,8 @@ def train_pooled(features: DataFrame) -> dict[str, float]:
     """
     terms = [*map(F.col, FEATURES), F.col("tamed") - F.col("level")]
     scaled = [_limit(term, 0.0, _LEVERAGE_SPREADS) / F.col("spread") for term in terms]
-    rows = features.where(finite_or_null(F.col("spread")) > 0).select(*scaled).toDF(*FEATURES, "goal")
+    usable = features.where(finite_or_null(F.col("spread")) > 0)
+    rows = usable.select(*scaled).toDF(*FEATURES, "goal")
     products = [F.sum(F.col(one) * F.col(other)) for one in FEATURES for other in rows.columns]
     sums = np.nan_to_num(np.array(rows.agg(*products).first(), float)).reshape(len(FEATURES), -1)
     coefficients = np.linalg.lstsq(sums[:, :-1], sums[:, -1])[0]

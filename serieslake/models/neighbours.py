@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.models.clusters import lloyd_step
@@ -112,27 +112,32 @@ def _probe(
 
 
 def _best_matches(
-    ids: np.ndarray, matrix: np.ndarray, members: pa.Table | pa.RecordBatch, axis: np.ndarray, n: int
-) -> dict[str, np.ndarray]:
+    ids: np.ndarray, matrix: np.ndarray, members: pa.Table, axis: np.ndarray, n: int
+) -> pa.Table:
     """For each row of ``matrix``, its ``n`` most similar ``members`` other than itself."""
     members = members.sort_by("series_id")
     member_ids, cells = members["series_id"].to_numpy(), members["cell"].to_numpy()
     # Rounding makes equal profiles tie exactly, wherever in a matrix product they fall.
     similarity = (matrix @ dense(members, axis).T).round(12)
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, : n + 1]
-    is_other = member_ids[best] != ids[:, None]
-    rows, columns = np.nonzero(is_other)[0], best[is_other]
-    return {
-        "series_id": ids[rows],
-        "neighbor_id": member_ids[columns],
-        "similarity": similarity[rows, columns],
-        "cell": cells[columns],
-    }
+    similarity[ids[:, None] == member_ids] = -np.inf
+    left = similarity.copy()
+    for _ in range(min(n, len(member_ids))):
+        left[np.arange(len(ids)), left.argmax(axis=1)] = -np.inf
+    rows, columns = np.nonzero(left != similarity)
+    return pa.table(
+        {
+            "series_id": ids[rows],
+            "neighbor_id": member_ids[columns],
+            "similarity": similarity[rows, columns],
+            "cell": cells[columns],
+        }
+    )
 
 
 def _ranked(matches: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("series_id").orderBy(F.desc("similarity"), "neighbor_id")
-    return matches.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= places)
+    placed = matches.withColumn("place", F.row_number().over(best_first))
+    return placed.where(F.col("place") <= places)
 
 
 def _probes_needed(
@@ -151,7 +156,7 @@ def _probes_needed(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch(_best_matches(ids, matrix, batch, axis, depth))
+            yield from _best_matches(ids, matrix, pa.table(batch), axis, depth).to_batches()
 
     truth = _ranked(members.mapInArrow(compare, _MATCHES), depth).toArrow().to_pandas()
     visit_no = dict(zip(ids, np.argsort(_cells_by_nearness(matrix, centres.value), axis=1) + 1))
@@ -175,15 +180,17 @@ def _search(
         F.ceil(F.count_if(~is_probe) / block_size).alias("member_blocks"),
     )
 
-    def blocks(is_own_side, n_blocks: str):
+    def blocks(is_own_side: Column, n_blocks: str) -> Column:
         own = F.array(F.pmod(F.xxhash64("series_id"), F.col(n_blocks)))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(n_blocks) - 1)))
+        every = F.sequence(F.lit(0), F.col(n_blocks) - 1)
+        return F.explode(F.when(is_own_side, own).otherwise(every))
 
     def compare(tile: pa.Table) -> pa.Table:
         visitors, residents = (tile.filter(pc.field("is_probe") == side) for side in (True, False))
         ids = visitors["series_id"].to_numpy()
-        return pa.table(_best_matches(ids, dense(visitors, axis), residents, axis, places))
+        return _best_matches(ids, dense(visitors, axis), residents, axis, places)
 
+    # One short row per cell, and _MOST_CENTRE_BYTES bounds the cells.
     return (
         both.join(F.broadcast(blocks_per_cell.where("probe_blocks * member_blocks > 0")), "cell")
         .withColumn("probe_block", blocks(is_probe, "probe_blocks"))

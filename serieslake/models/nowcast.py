@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_no, month_start, time_literal
+from serieslake.functions.values import clamp, mapped
 from serieslake.operators.conform import along_series
 from serieslake.operators.frames import Arrays, apply_per_group
 from serieslake.operators.quality import plausible_rows
@@ -30,6 +31,7 @@ MONTH_OFFSETS = (-2, -1, 0, 1, 2)
 
 _FEWEST_MOVES = 12
 _LARGEST_SURPRISE = 4.0
+_GROSS_ERROR = 20.0
 _PENALTIES = np.geomspace(0.01, 1000, 16)
 _TARGETS_PER_SPLIT = 200
 
@@ -72,15 +74,14 @@ def nowcast(
 def _surprise(move: Column) -> Column:
     """A move against its season's usual one, in robust deviations and with gross errors muted."""
     standardised = F.try_divide(move - F.col("usual"), F.col("scale"))
-    muted = F.when(F.abs(standardised) > 5 * _LARGEST_SURPRISE, 0.0)
-    limited = F.signum(standardised) * F.least(F.abs(standardised), F.lit(_LARGEST_SURPRISE))
-    return muted.otherwise(limited)
+    limited = clamp(standardised, -_LARGEST_SURPRISE, _LARGEST_SURPRISE)
+    return F.when(F.abs(standardised) > _GROSS_ERROR, 0.0).otherwise(limited)
 
 
 def _periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per series and month or quarter: its closing ``level``, ``usual`` move and ``surprise``."""
-    lengths = (F.when(F.col("periodicity") == code, n) for code, n in PERIOD_MONTHS.items())
-    series = catalog.select("series_id", F.coalesce(*lengths).alias("length")).dropna()
+    length = mapped("periodicity", PERIOD_MONTHS)
+    series = catalog.where(length.isNotNull()).select("series_id", length.alias("length"))
     month, move, in_order = month_no("obs_date"), F.col("move"), along_series("month_no")
     closing = F.max(F.struct("obs_date", "ingested_at", "value"))["value"]
     follows = F.col("month_no") - F.lag("month_no").over(in_order) == F.col("length")
@@ -122,9 +123,10 @@ def _indicators(months: DataFrame, catalog: DataFrame, leaders_per_circle: int)
         F.array(*(F.concat(F.lit(f"{by}="), F.col(by)) for by in ("release_id", "theme")))
     )
     members = catalog.select("series_id", "periodicity", F.explode(circles).alias("circle"))
-    surprises = months.select("series_id", "month_no", "surprise").dropna().join(members, "series_id")
-    averages = surprises.groupBy("circle", "month_no").agg(F.avg("surprise").alias("average"))
     surprise = F.col("surprise")
+    surprises = months.where(surprise.isNotNull()).select("series_id", "month_no", surprise)
+    surprises = surprises.join(members, "series_id")
+    averages = surprises.groupBy("circle", "month_no").agg(F.avg("surprise").alias("average"))
     closeness = F.try_divide(F.sum(surprise * F.col("average")), F.sqrt(F.sum(surprise * surprise)))
     closest_first = Window.partitionBy("circle").orderBy(F.desc("closeness"), "indicator_id")
     leaders = (
@@ -143,9 +145,10 @@ def _indicators(months: DataFrame, catalog: DataFrame, leaders_per_circle: int)
 def _fit_weights(quarters: DataFrame, months: DataFrame, pairs: DataFrame) -> DataFrame:
     """``series_id, indicator_id, offset, weight`` from each series' published quarters."""
     signals = months.selectExpr("series_id AS indicator_id", "month_no", "surprise AS signal")
+    signals = signals.where(F.col("signal").isNotNull())
     goals = quarters.selectExpr("series_id", "month_no AS quarter", "surprise AS goal").dropna()
     cells = (
-        salted_join(pairs, signals.dropna(), ["indicator_id"], ["series_id"], "inner", _TARGETS_PER_SPLIT)
+        salted_join(pairs, signals, ["indicator_id"], ["series_id"], "inner", _TARGETS_PER_SPLIT)
         .withColumn("offset", F.explode(F.lit(list(MONTH_OFFSETS))))
         .withColumn("quarter", F.col("month_no") - F.col("offset"))
         .where("quarter % 3 = 0")

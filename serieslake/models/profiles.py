@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.parsing import finite_or_null
+from serieslake.functions.values import varies
 from serieslake.operators.benchmarks import FEWEST_MONTHS
 
 # Bounds the dense matrices that a task holds at a time.
@@ -29,7 +30,7 @@ def profiles(changes: DataFrame) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.struct("month_no", "centred"))).alias("entries"),
             F.sqrt(F.sum(F.col("centred") ** 2)).alias("length"),
-            ((F.count("*") >= FEWEST_MONTHS) & (F.min(change) < F.max(change))).alias("counts"),
+            ((F.count("*") >= FEWEST_MONTHS) & varies(change)).alias("counts"),
         )
         .where(F.col("counts") & (finite_or_null(F.col("length")) > 0))
         .select(
@@ -72,7 +73,7 @@ def dense_chunks(
 
 
 def first_copies(profiled: DataFrame, copies: int) -> DataFrame:
-    """Of each set of equal profiles, the ``copies`` with the smallest ids, with their ``copy_no``."""
+    """Of any equal profiles, the ``copies`` with the smallest ids, numbered ``copy_no``."""
     copy_no = F.row_number().over(Window.partitionBy(fingerprint()).orderBy("series_id"))
     return profiled.withColumn("copy_no", copy_no).where(F.col("copy_no") <= copies)
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import time_literal
+from serieslake.functions.values import varies
 from serieslake.operators.conform import valid_rows
 from serieslake.operators.revisions import OBSERVATION_KEY, first_value
 from serieslake.operators.skew import lookup_join, salted_join
@@ -46,17 +47,19 @@ class RiskModel:
 
 def cases(bronze: DataFrame, catalog: DataFrame, cut: datetime) -> DataFrame:
     """Each observation's situation on arrival, and whether it was revised ever and by ``cut``."""
-
-    def varies(value: Column) -> Column:
-        return F.min(value) < F.max(value)
-
     value, first = F.col("value"), F.col("first_value")
-    arrivals = valid_rows(bronze).groupBy(*OBSERVATION_KEY).agg(
-        F.min("ingested_at").alias("first_seen"),
-        first_value().alias("first_value"),
-        (F.min(F.struct("ingested_at", "value"))["value"] < first_value()).alias("is_disputed"),
-        varies(value).alias("revised"),
-        varies(F.when(F.col("ingested_at") < time_literal(cut), value)).alias("revised_by_cut"),
+    least_first_value = F.min(F.struct("ingested_at", "value"))["value"]
+    value_by_cut = F.when(F.col("ingested_at") < time_literal(cut), value)
+    arrivals = (
+        valid_rows(bronze)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(
+            F.min("ingested_at").alias("first_seen"),
+            first_value().alias("first_value"),
+            (least_first_value < first_value()).alias("is_disputed"),
+            varies(value).alias("revised"),
+            varies(value_by_cut).alias("revised_by_cut"),
+        )
     )
     age_days = F.greatest(F.datediff(F.to_date("first_seen"), "obs_date"), F.lit(1))
     is_implausible = (first < F.col("lower_bound")) | (first > F.col("upper_bound"))
@@ -94,6 +97,7 @@ def train(known: DataFrame, catalog: DataFrame, model: RiskModel) -> None:
         .agg(observed, F.sum(F.col("n_cases") * F.col("base_rate")).alias("expected"))
         .join(catalog.select("series_id", "release_id"), "series_id", "full")
         .fillna(0, ["observed", "expected"])
+        # A series without a release stands alone.
         .withColumn("release_id", F.coalesce("release_id", F.xxhash64("series_id")))
     )
     releases = per_series.groupBy("release_id").agg(observed, F.sum("expected").alias("expected"))
@@ -108,10 +112,11 @@ def score(new_cases: DataFrame, model: RiskModel) -> DataFrame:
     """Add the saved model's ``risk``. An observation that arrived with two values is certain."""
     base_rate = F.coalesce("base_rate", F.lit(model.base_rates.notes()["overall_rate"]))
     chance = -F.expm1(-base_rate * F.coalesce("factor", F.lit(1.0)))
+    risk = F.when(F.col("is_disputed"), 1.0).otherwise(F.round(chance, _RISK_DIGITS))
     return (
         lookup_join(new_cases, model.base_rates.read(), SITUATION)
         .join(model.series_factors.read(), "series_id", "left")
-        .withColumn("risk", F.when(F.col("is_disputed"), 1.0).otherwise(F.round(chance, _RISK_DIGITS)))
+        .withColumn("risk", risk)
     )
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_no, month_start
+from serieslake.functions.values import mapped
 from serieslake.operators.calendars import is_weekday
 from serieslake.operators.conform import along_series
-from serieslake.operators.frames import Arrays, apply_per_group
+from serieslake.operators.frames import Arrays, apply_per_group, spread
 from serieslake.operators.skew import lookup_join
 
 MONTHS_PER_PERIOD = {"M": 1, "Q": 3}
@@ -66,14 +67,13 @@ def _period_start(month: Column) -> Column:
 
 def _period_values(months: DataFrame, catalog: DataFrame) -> DataFrame:
     """The last value of each month or quarter, under its first ``month_no`` and its ``length``."""
-    lengths = (F.when(F.col("periodicity") == code, n) for code, n in MONTHS_PER_PERIOD.items())
     series = catalog.select(
         "series_id",
-        F.coalesce(*lengths).alias("length"),
+        mapped("periodicity", MONTHS_PER_PERIOD).alias("length"),
         F.coalesce(F.col("unit").startswith("pct_"), F.lit(False)).alias("is_rate"),
     ).dropna()
     return (
-        months.repartition("series_id")
+        spread(months, "series_id")
         .join(series, "series_id")
         .groupBy(*series.columns, _period_start(F.col("month_no")))
         .agg(F.max_by("value", "month_no").alias("value"))
@@ -126,7 +126,8 @@ def _adjust_span(month_no, value, length, is_rate, weekdays, holidays) -> Arrays
 
     observed = np.log(value[usable]) if is_multiplicative else value
     centre, unit = np.median(observed), np.ptp(observed) or 1.0
-    parts, outlier = _decompose((observed - centre) / unit, usable, time.astype(float), seasons, days)
+    scaled = (observed - centre) / unit
+    parts, outlier = _decompose(scaled, usable, time.astype(float), seasons, days)
     trend, seasonal, calendar = unit * parts + [[centre], [0], [0]]
     if is_multiplicative:
         without_season = value / np.exp(seasonal)
@@ -171,7 +172,11 @@ def _find_events(observed: np.ndarray, shapes: np.ndarray, to_residuals: np.ndar
 
 
 def _decompose(
-    observed: np.ndarray, usable: np.ndarray, time: np.ndarray, seasons: np.ndarray, days: np.ndarray
+    observed: np.ndarray,
+    usable: np.ndarray,
+    time: np.ndarray,
+    seasons: np.ndarray,
+    days: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Trend, seasonal and calendar parts, and outlier labels, at all times, usable or not."""
     size, earlier, later = len(time), np.minimum.outer(time, time), np.maximum.outer(time, time)
@@ -205,7 +210,8 @@ def _decompose(
     for at, tried in enumerate(_VARIANCES.values()):
         options = np.tile(variances, (len(tried), 1))
         options[:, at] = tried
-        variances = min(options, key=lambda option: _deviance(observed, cleaned, covariance(option)))
+        deviances = [_deviance(observed, cleaned, covariance(option)) for option in options]
+        variances = options[np.argmin(deviances)]
     precision = np.linalg.inv(covariance(variances))
     picked = _find_events(observed, shapes[usable], _regress(design(days), precision)[1])
     events = shapes[:, picked]

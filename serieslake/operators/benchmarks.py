@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_no, month_start
+from serieslake.functions.values import varies
 from serieslake.operators.asof import asof_join
 from serieslake.operators.skew import SALT, salt_hot_keys, salted_join
 from serieslake.session import materialize
 
-FOLLOWERS_PER_SPLIT = 200
+FOLLOWERS_PER_SPLIT = 50
 FEWEST_MONTHS = 24
 
 
@@ -38,8 +39,9 @@ def _with_benchmark_months(
 ) -> DataFrame:
     """``series_id`` and ``benchmark``, a map from ``month_no`` to the benchmark's ``column``."""
     by_month = F.map_from_entries(F.collect_list(F.struct("month_no", column)))
-    packed = _of_benchmarks(months, followers).groupBy("benchmark_id").agg(by_month.alias("benchmark"))
-    joined = salted_join(followers, packed, ["benchmark_id"], ["series_id"], how, followers_per_split)
+    key = ["benchmark_id"]
+    packed = _of_benchmarks(months, followers).groupBy(*key).agg(by_month.alias("benchmark"))
+    joined = salted_join(followers, packed, key, ["series_id"], how, followers_per_split)
     return joined.select("series_id", "benchmark")
 
 
@@ -57,8 +59,8 @@ def spreads(
         ["series_id"],
         followers_per_split,
     )
-    own = observations.join(groups, "series_id")
-    matched = asof_join(own, benchmarks, ["benchmark_id", SALT], "obs_date", "obs_date", "benchmark")
+    own, group = observations.join(groups, "series_id"), ["benchmark_id", SALT]
+    matched = asof_join(own, benchmarks, group, "obs_date", "obs_date", into="benchmark")
     return matched.select(
         "series_id",
         "obs_date",
@@ -106,18 +108,18 @@ def lead_lag(
     followers = _followers(catalog).select("series_id", "benchmark_id")
     benchmarks = _with_benchmark_months(followers, changes, "change", "inner", followers_per_split)
     own, lagged = F.col("change"), F.col("lagged")
-    own_varies, lagged_varies = (F.min(side) < F.max(side) for side in (own, lagged))
+    lagged_month = F.col("month_no") - F.col("lag_months")
     correlation = F.try_divide(F.covar_pop(own, lagged), F.stddev_pop(own) * F.stddev_pop(lagged))
     return (
         changes.join(benchmarks, "series_id")
         .withColumn("lag_months", F.explode(F.sequence(F.lit(-longest_lag), F.lit(longest_lag))))
-        .withColumn("lagged", F.try_element_at("benchmark", F.col("month_no") - F.col("lag_months")))
+        .withColumn("lagged", F.try_element_at("benchmark", lagged_month))
         .where(lagged.isNotNull())
         .groupBy("series_id", "lag_months")
         .agg(
             F.count("*").alias("n_months"),
-            F.when(own_varies & lagged_varies, correlation).alias("correlation"),
-            F.when(lagged_varies, F.regr_slope(own, lagged)).alias("slope"),
+            F.when(varies(own) & varies(lagged), correlation).alias("correlation"),
+            F.when(varies(lagged), F.regr_slope(own, lagged)).alias("slope"),
         )
         .where(F.col("n_months") >= FEWEST_MONTHS)
     )

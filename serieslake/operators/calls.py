@@ -9,7 +9,9 @@ from serieslake.operators.responses import FIRST_ERROR_STATUS
 EPISODE_GAP_MINUTES = 30
 
 
-def health_windows(calls: DataFrame, length: str = "1 hour", slide: str = "15 minutes") -> DataFrame:
+def health_windows(
+    calls: DataFrame, length: str = "1 hour", slide: str = "15 minutes"
+) -> DataFrame:
     """Calls, failures and response times per sliding window, on batch or streaming rows."""
     return (
         calls.groupBy(F.window("requested_at", length, slide))

@@ -6,7 +6,7 @@ row per calendar day. That bound is what makes per-series windows and arrays saf
 """
 
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,7 +36,7 @@ def conform(
     if on_error not in ("null", "fail"):
         raise ValueError('on_error must be "null" or "fail"')
 
-    def typed(name: str, parse) -> Column:
+    def typed(name: str, parse: Callable[[Column], Column]) -> Column:
         text = F.col(name).cast("string")
         if on_error == "null":
             return parse(text)

@@ -30,13 +30,11 @@ def diffusion_cube(changes: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
     groupings = [["month_no", *by] for by in (["theme", "unit"], ["theme"], ["unit"], [])]
-    diffusion = 50 * (F.col("n_series") + F.col("n_rising") - F.col("n_falling")) / F.col("n_series")
+    cube = cells.groupingSets(groupings, "month_no", "theme", "unit")
     return (
-        cells.groupingSets(groupings, "month_no", "theme", "unit")
-        .agg(*(F.sum(count).alias(count) for count in counts))
-        .select(
-            month_start().alias("month_start"), "theme", "unit", *counts, diffusion.alias("diffusion")
-        )
+        cube.agg(*(F.sum(count).alias(count) for count in counts))
+        .select(month_start().alias("month_start"), "theme", "unit", *counts)
+        .withColumn("diffusion", F.expr("50 * (n_series + n_rising - n_falling) / n_series"))
     )
 
 
@@ -121,7 +119,7 @@ def _correlate_tile(series_id, month_no, change, is_row, is_column) -> Arrays:
 
 
 def _unit_rows(values: np.ndarray, counted: np.ndarray) -> np.ndarray:
-    """Centre and scale each row to length 1 over its counted entries; NaN if those are all equal."""
+    """Centre each row and scale it to length 1 over its counted entries; NaN if they are equal."""
     values = np.broadcast_to(values, counted.shape)
     over_row = {"axis": 1, "where": counted, "keepdims": True}
     varies = values.min(initial=np.inf, **over_row) < values.max(initial=-np.inf, **over_row)

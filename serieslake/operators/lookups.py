@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from serieslake.functions.dates import open_ended
 from serieslake.operators.asof import salted_asof_join, sliced_asof_join
 from serieslake.operators.conform import along_series
+from serieslake.operators.frames import spread
 from serieslake.operators.rates import with_log_growth
 from serieslake.operators.revisions import OBSERVATION_KEY, publications
-from serieslake.operators.skew import ROWS_PER_SPLIT, salted_join
+from serieslake.operators.skew import ROWS_PER_SPLIT, SALT, lookup_join, salt_hot_keys
 from serieslake.session import materialize
 
 _BAND_UNITS = (2.0**62, 2.0**31, 1.0)
@@ -114,10 +115,9 @@ def _arrival_calendars(published: DataFrame) -> DataFrame:
     """Per series, its months from the latest back, each with its dates and when they arrived."""
     day = F.struct("obs_date", "known_since")
     month = F.struct("month", "known_since", "days")
+    arrivals = published.groupBy(*OBSERVATION_KEY).agg(F.min("ingested_at").alias("known_since"))
     return (
-        published.groupBy(*OBSERVATION_KEY)
-        .agg(F.min("ingested_at").alias("known_since"))
-        .repartition("series_id")
+        spread(arrivals, "series_id")
         .groupBy("series_id", F.trunc("obs_date", "month").alias("month"))
         .agg(F.collect_list(day).alias("days"), F.min("known_since").alias("known_since"))
         .groupBy("series_id")
@@ -136,20 +136,22 @@ def as_known(
     """
     published = materialize(publications(bronze))
 
-    def is_visible(start: str):
-        return lambda entry: (entry[start] <= open_ended("end_date")) & (
-            entry["known_since"] <= F.col("asked_at")
-        )
+    def visible(entries: Column, start: str) -> Column:
+        end, asked_at = open_ended("end_date"), F.col("asked_at")
+        return F.filter(entries, lambda one: (one[start] <= end) & (one["known_since"] <= asked_at))
 
-    last_months = F.slice(F.filter("months", is_visible("month")), 1, 2)
-    days = F.filter(F.flatten(last_months["days"]), is_visible("obs_date"))
-    calendars = _arrival_calendars(published)
+    last_months = F.slice(visible(F.col("months"), "month"), 1, 2)
+    obs_date = F.array_max(visible(F.flatten(last_months["days"]), "obs_date")["obs_date"])
+    lookups, calendars = salt_hot_keys(
+        lookups, _arrival_calendars(published), ["series_id"], ["lookup_id"], rows_per_split
+    )
     dated = materialize(
-        salted_join(lookups, calendars, ["series_id"], ["lookup_id"], "left", rows_per_split).select(
-            "lookup_id", "series_id", "asked_at", F.array_max(days["obs_date"]).alias("obs_date")
-        )
+        spread(lookups, "series_id", SALT)
+        .join(calendars.hint("merge"), ["series_id", SALT], "left")
+        .select("lookup_id", "series_id", "asked_at", obs_date.alias("obs_date"))
     )
-    asked_for = published.join(dated.select(*OBSERVATION_KEY).distinct(), OBSERVATION_KEY, "semi")
+    wanted = dated.select(*OBSERVATION_KEY).distinct()
+    asked_for = materialize(lookup_join(published, wanted, OBSERVATION_KEY, "left_semi"))
     answers = sliced_asof_join(
         dated, asked_for, OBSERVATION_KEY, "asked_at", "ingested_at", "known", slice_of=F.to_date
     )

@@ -13,6 +13,7 @@ from serieslake.functions.parsing import (
     parse_date_leniently,
     parse_number_leniently,
 )
+from serieslake.functions.values import mapped
 from serieslake.operators.conform import along_series, is_valid, valid_rows, with_readings
 from serieslake.operators.frames import with_columns_once
 from serieslake.operators.skew import lookup_join
@@ -159,10 +160,9 @@ def freshness(bronze: DataFrame, catalog: DataFrame, run_date: date) -> DataFram
         .groupBy("series_id")
         .agg(F.max(F.when(counts, F.col("obs_date"))).alias("last_date"))
     )
-    limits = F.create_map(*(F.lit(part) for limit in STALE_AFTER_DAYS.items() for part in limit))
     listed = catalog.select(
         "series_id",
-        F.try_element_at(limits, F.col("periodicity")).alias("stale_after"),
+        mapped("periodicity", STALE_AFTER_DAYS).alias("stale_after"),
         F.lit(True).alias("is_listed"),
     )
     age = F.datediff(today, "last_date")

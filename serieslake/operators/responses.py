@@ -9,7 +9,7 @@ from serieslake.functions import json_text
 from serieslake.functions.parsing import parse_date
 from serieslake.operators.asof import sliced_asof_join
 from serieslake.operators.conform import LOOKBACK_DAYS, valid_rows
-from serieslake.operators.frames import with_columns_once
+from serieslake.operators.frames import spread, with_columns_once
 from serieslake.session import materialize
 
 RECORD_FIELDS = ("data", "valor")
@@ -104,7 +104,8 @@ def field_drift(responses: DataFrame) -> DataFrame:
     """
     answered = responses.where(F.col("status") < FIRST_ERROR_STATUS)
     call = ["response_id", "series_id", "requested_at"]
-    objects = answered.select(*call, F.explode(json_text.json_members(F.col("body"))).alias("object"))
+    decoded = json_text.json_members(F.col("body"))
+    objects = answered.select(*call, F.explode(decoded).alias("object"))
     members = objects.select(*call, F.map_keys("object").alias("keys"), F.posexplode("object"))
     later_keys = F.slice("keys", F.col("pos") + 2, F.size("keys"))
     per_call = (
@@ -151,7 +152,8 @@ def refresh_changes(responses: DataFrame) -> DataFrame:
     )
     is_later = (F.col("response_id") == F.col("later_id")).alias("is_later")
     comparison = ["series_id", "later_id", "later_start"]
-    records = unnest_records(refreshes.join(sides, "response_id"), *comparison, is_later)
+    compared = spread(refreshes, "response_id").join(sides.hint("shuffle_hash"), "response_id")
+    records = unnest_records(compared, *comparison, is_later)
 
     old, new = F.col("old_value"), F.col("new_value")
     change_type = (

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from serieslake.functions.dates import day_literal, time_literal
 from serieslake.operators.conform import valid_rows
 from serieslake.operators.periods import count_and_mean, with_obs_year
+from serieslake.operators.skew import lookup_join
+from serieslake.session import materialize
 
 OBSERVATION_KEY = ["series_id", "obs_date"]
 
 
 def publications(bronze: DataFrame) -> DataFrame:
-    """The value of each series and date at each time of ingestion; the greatest if there are two."""
+    """The greatest value of each series and date at each time of ingestion."""
     deliveries = valid_rows(bronze).groupBy(*OBSERVATION_KEY, "ingested_at")
     return deliveries.agg(F.max("value").alias("value"))
 
@@ -111,7 +113,7 @@ def merge_sightings(rows: DataFrame) -> DataFrame:
 
 def alerts(seen: DataFrame) -> DataFrame:
     """From ``sightings``, the observations that have had more than one value."""
-    revised = (
+    revised = materialize(
         seen.groupBy(*OBSERVATION_KEY)
         .agg(
             F.count("*").alias("n_values"),
@@ -121,7 +123,7 @@ def alerts(seen: DataFrame) -> DataFrame:
         .where("n_values > 1")
     )
     return (
-        seen.join(revised, OBSERVATION_KEY)
+        lookup_join(seen, revised, OBSERVATION_KEY, "inner")
         .where("value != first_value")
         .groupBy(*revised.columns)
         .agg(F.min("first_at").alias("first_changed_at"))

@@ -9,7 +9,7 @@ from serieslake.session import shuffle_partitions
 
 SALT = "salt"
 
-ROWS_PER_SPLIT = 50_000
+ROWS_PER_SPLIT = 10_000
 BROADCAST_SETTING = "spark.serieslake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 

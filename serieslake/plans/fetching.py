@@ -156,7 +156,8 @@ REFRESH_DIFF_SQL = f"""
 WITH {_REFRESHES},
 pairs AS (
     SELECT response_id AS later_id, series_id, start_date,
-        lag(response_id) OVER (PARTITION BY series_id ORDER BY requested_at, response_id) AS prior_id
+        lag(response_id) OVER (
+            PARTITION BY series_id ORDER BY requested_at, response_id) AS prior_id
     FROM refreshes QUALIFY prior_id IS NOT NULL)
 SELECT later_id AS response_id, obs_date, series_id,
     CASE WHEN o.value IS NULL THEN 'added' WHEN n.value IS NOT NULL THEN 'revised'
@@ -170,7 +171,7 @@ WHERE o.value IS DISTINCT FROM n.value
 
 
 def reconcile_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per series, the dates on which the lake matches, contradicts, lacks or outlives the source."""
+    """Per series, on how many dates lake and source agree, differ or stand alone."""
     inputs = Inputs(spark, data_dir)
     return responses.reconcile(inputs.responses, inputs.bronze)
 

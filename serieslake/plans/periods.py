@@ -125,7 +125,9 @@ FROM gold JOIN peaks USING (series_id, obs_year) LEFT JOIN catalog USING (series
 """
 
 
-def sql_over_layers(spark: SparkSession, data_dir: str, question: str = PEAKS_QUESTION) -> DataFrame:
+def sql_over_layers(
+    spark: SparkSession, data_dir: str, question: str = PEAKS_QUESTION
+) -> DataFrame:
     """Answer Spark SQL over ``silver``, ``gold`` and ``catalog``; by default, on yearly peaks."""
     inputs = Inputs(spark, data_dir)
     silver = observations(inputs.bronze)

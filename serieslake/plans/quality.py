@@ -197,7 +197,7 @@ LEFT JOIN series_catalog USING (series_id)
 
 
 def repair_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze rows that only fail for their date layout or decimal comma, with their readings."""
+    """The bronze rows that fail only for their date layout or decimal comma, read leniently."""
     return quality.repaired_rows(Inputs(spark, data_dir).bronze)
 
 

@@ -45,6 +45,6 @@ QUERIES: dict[str, Query] = {
 }
 
 
-def reference_sql(name: str) -> str | None:
+def stated_sql(name: str) -> str | None:
     """The DuckDB statement of a query's result, if SQL can state it."""
     return getattr(inspect.getmodule(QUERIES[name]), f"{name.upper()}_SQL", None)

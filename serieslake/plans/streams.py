@@ -13,7 +13,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the service's answers into bronze, each record exactly once."""
     lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).response_stream
     calls.ingest_responses(lake, responses).awaitTermination()
-    return calls.streamed_bronze(lake).read()
+    return calls.streamed_bronze(lake).read().drop("month")
 
 
 STREAM_BRONZE_INGEST_SQL = f"""

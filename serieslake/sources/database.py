@@ -164,7 +164,7 @@ class Database:
         for key, value in self.properties.items():
             properties.setProperty(key, value)
         if "driver" in self.properties:
-            # DriverManager does not see classes from --jars or --packages until they are registered.
+            # DriverManager sees classes from --jars or --packages only once they are registered.
             jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
             jdbc.DriverRegistry.register(self.properties["driver"])
         connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)

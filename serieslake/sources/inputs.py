@@ -58,26 +58,29 @@ class Inputs:
         reader = self.spark.readStream.schema(SCHEMAS[name])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
-    def _for_parsing(self, name: str, read: Callable[[str], DataFrame], by: str) -> DataFrame:
+    def _for_parsing(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
         """A table whose text is costly to parse. A small one is first dealt out to all cores."""
+        rows = read(name)
         if Folder(self.spark, self._path(name)).size() >= SPREAD_BELOW_BYTES:
-            return read(name)
-        return read(name).repartition(self.spark.sparkContext.defaultParallelism, by)
+            return rows
+        dealt = rows.withColumn("position", F.col("_metadata.row_index"))
+        cores = self.spark.sparkContext.defaultParallelism
+        return dealt.repartition(cores, "position").drop("position")
 
     @property
     def bronze(self) -> DataFrame:
         """Every loaded observation, as untyped text."""
-        return self._for_parsing("bronze_observations", self.table, "load_id")
+        return self._for_parsing("bronze_observations", self.table)
 
     @property
     def bronze_stream(self) -> DataFrame:
         """``bronze`` as a stream."""
-        return self._for_parsing("bronze_observations", self.stream, "load_id")
+        return self._for_parsing("bronze_observations", self.stream)
 
     @property
     def responses(self) -> DataFrame:
         """The log of calls to the service, with their bodies."""
-        return self._for_parsing("api_responses", self.table, "response_id")
+        return self._for_parsing("api_responses", self.table)
 
     @property
     def response_stream(self) -> DataFrame:
@@ -87,7 +90,7 @@ class Inputs:
     @property
     def landing_files(self) -> DataFrame:
         """CSV files waiting to be loaded, one per row."""
-        return self._for_parsing("landing_files", self.table, "file_id")
+        return self._for_parsing("landing_files", self.table)
 
     @property
     def catalog(self) -> DataFrame:

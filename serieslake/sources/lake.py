@@ -74,9 +74,9 @@ class Lake:
         tables = {name: self.table(name) for name in Folder(self.spark, self.root).names()} | layers
         return {name: table.read() for name, table in tables.items() if table.exists()}
 
-    def quarantine(self, name: str) -> Table:
+    def quarantine(self, name: str, partition_by: str | None = None) -> Table:
         """The table of what a job has refused."""
-        return self.table(f"quarantine_{name}")
+        return self.table(f"quarantine_{name}", partition_by)
 
     def set_aside(self, name: str, rejects: DataFrame) -> None:
         """Replace a quarantine table by ``rejects`` and report them."""

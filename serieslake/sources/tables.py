@@ -115,9 +115,15 @@ class Table:
             check(self._scan(staged, staged.folders))
         self._publish(staged)
 
-    def append(self, rows: DataFrame, notes: Notes | None = None) -> None:
-        """Add ``rows`` to the table."""
+    def append(
+        self, rows: DataFrame, notes: Notes | None = None, unless: Sequence[str] = ()
+    ) -> None:
+        """Add ``rows``, except those whose ``unless`` columns their partition already holds."""
         base = self.version()
+        if unless and base.folders:
+            rows = materialize(rows)
+            held = self.read_partitions_of(rows).select(*unless).distinct()
+            rows = rows.join(held, list(unless), "left_anti").select(*rows.columns)
         self._publish(self._stage(base, rows, base.folders, {**base.notes, **(notes or {})}))
 
     def merge(

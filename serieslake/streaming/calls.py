@@ -1,8 +1,4 @@
-"""Jobs on the stream of service calls.
-
-A call may be logged twice, any time apart. Spark's state store remembers the ids seen, and
-nothing else about a call.
-"""
+"""Jobs on the stream of service calls. A call may be logged again, any time later."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +19,8 @@ from serieslake.streaming.runner import Batch, start
 
 
 def streamed_bronze(lake: Lake) -> Table:
-    """The table that ``ingest_responses`` appends to."""
-    return lake.table("streamed_bronze")
+    """The table that ``ingest_responses`` appends to, under the month of each call."""
+    return lake.table("streamed_bronze", partition_by="month")
 
 
 def fetch_health(lake: Lake) -> Table:
@@ -38,7 +34,14 @@ def failure_episodes(lake: Lake) -> Table:
 
 
 def _once_each(calls: DataFrame) -> DataFrame:
-    return calls.dropDuplicates(["response_id"])
+    """Drop copies by keeping the ids seen in Spark's state store.
+
+    Streaming deduplication has no map-side step. A first pass per input partition stands in for
+    one, so that a flood of copies of one call does not end up in one task.
+    """
+    salted = calls.withColumn("salt", F.spark_partition_id())
+    thinned = salted.dropDuplicates(["response_id", "salt"]).drop("salt")
+    return thinned.dropDuplicates(["response_id"])
 
 
 def _with_month(rows: DataFrame, time_col: str) -> DataFrame:
@@ -46,19 +49,24 @@ def _with_month(rows: DataFrame, time_col: str) -> DataFrame:
 
 
 def ingest_responses(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append the records of sound answers to bronze, and quarantine the other answers."""
-    bronze, quarantine = streamed_bronze(lake), lake.quarantine("responses")
+    """Append the records of sound answers to bronze, and quarantine the other answers.
+
+    Copies of a call share its month, so the tables themselves tell which calls they already hold.
+    """
+    bronze, quarantine = streamed_bronze(lake), lake.quarantine("responses", partition_by="month")
+
+    def decode(calls: DataFrame) -> DataFrame:
+        answers = with_records(calls.dropDuplicates(["response_id"]))
+        answers = answers.withColumnRenamed("outcome", "reason")
+        return answers.withColumn("body", F.when(~is_good(), F.col("body")))
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(quarantine):
-            refused = batch.rows.where(~is_good()).drop("records")
-            quarantine.append(refused.withColumnRenamed("outcome", "reason"), batch.notes)
-        if batch.is_new_to(bronze):
-            bronze.append(numbered_records(batch.rows), batch.notes)
-
-    answers = with_records(_once_each(responses))
-    answers = answers.withColumn("body", F.when(~is_good(), F.col("body")))
-    return start(lake, "responses", answers, apply, every)
+        refused = batch.rows.where(~is_good()).drop("records")
+        for table, rows in ((quarantine, refused), (bronze, numbered_records(batch.rows))):
+            if batch.is_new_to(table):
+                table.append(_with_month(rows, "requested_at"), batch.notes, unless=["response_id"])
+
+    return start(lake, "responses", responses, apply, every, prepare=decode)
 
 
 def monitor_health(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -15,7 +15,6 @@ from serieslake.operators.conform import (
 from serieslake.operators.periods import annual_mean, with_obs_year
 from serieslake.operators.quality import bound_breaches
 from serieslake.operators.revisions import OBSERVATION_KEY
-from serieslake.session import materialize
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Table
 from serieslake.streaming.runner import Batch, start
@@ -76,16 +75,19 @@ def watch_revisions(lake: Lake, bronze: DataFrame, every: str | None = None) ->
     def add_sightings(stored: DataFrame, new: DataFrame) -> DataFrame:
         return with_obs_year(revisions.merge_sightings(stored.unionByName(new)))
 
+    def sight(rows: DataFrame) -> DataFrame:
+        return with_obs_year(revisions.sightings(valid_rows(rows)))
+
     def apply(batch: Batch) -> None:
         if batch.is_new_to(seen):
-            seen.merge(with_obs_year(revisions.sightings(batch.rows)), add_sightings, batch.notes)
+            seen.merge(batch.rows, add_sightings, batch.notes)
         if batch.is_new_to(alerts):
             touched = batch.rows.select(*OBSERVATION_KEY).distinct()
-            known = seen.read_partitions_of(with_obs_year(batch.rows))
-            changed = revisions.alerts(known).join(touched, OBSERVATION_KEY, "left_semi")
-            alerts.upsert(with_obs_year(changed), OBSERVATION_KEY, batch.notes)
+            revised = revisions.alerts(seen.read_partitions_of(batch.rows))
+            changed = with_obs_year(revised.join(touched, OBSERVATION_KEY))
+            alerts.upsert(changed, OBSERVATION_KEY, batch.notes)
 
-    return start(lake, "revisions", valid_rows(bronze.drop("load_id")), apply, every)
+    return start(lake, "revisions", bronze.drop("load_id"), apply, every, prepare=sight)
 
 
 def watch_bounds(
@@ -94,14 +96,12 @@ def watch_bounds(
     """Log each value that breaks its series' bounds, once; the log itself screens out repeats."""
     alerts = bound_alerts(lake)
 
+    def judge(rows: DataFrame) -> DataFrame:
+        return with_obs_year(bound_breaches(rows, catalog))
+
     def apply(batch: Batch) -> None:
-        if not batch.is_new_to(alerts):
-            return
-        breaches = with_obs_year(bound_breaches(batch.rows, catalog))
-        if alerts.exists():
-            breaches = materialize(breaches)
-            logged = alerts.read_partitions_of(breaches)
-            breaches = breaches.join(logged, [*OBSERVATION_KEY, "value"], "left_anti")
-        alerts.append(breaches, batch.notes)
-
-    return start(lake, "bounds", bronze.select("series_id", "data", "valor"), apply, every)
+        if batch.is_new_to(alerts):
+            alerts.append(batch.rows, batch.notes, unless=[*OBSERVATION_KEY, "value"])
+
+    readings = bronze.select("series_id", "data", "valor")
+    return start(lake, "bounds", readings, apply, every, prepare=judge)

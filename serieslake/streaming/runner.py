@@ -42,13 +42,19 @@ def start(
     stream: DataFrame,
     apply: Callable[[Batch], None],
     every: str | None = None,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Feed each micro-batch's new and changed rows to ``apply``, with progress kept in the lake."""
+    """Feed each micro-batch's new and changed rows to ``apply``, with progress kept in the lake.
+
+    ``prepare`` is a batch transformation that the rows go through first. Its result is cached, so
+    ``apply`` may use it several times.
+    """
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        rows = (prepare(rows) if prepare else rows).persist()
         try:
             # Computing every batch in full, even a repeated one, is what commits the query's state.
-            rows.persist().write.format("noop").mode("append").save()
+            rows.count()
             apply(Batch(name, number, rows))
         finally:
             rows.unpersist()

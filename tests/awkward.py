@@ -36,7 +36,8 @@ ODD_BODIES = [
 ]
 ODD_FILES = [
     *["", "\n\n", "\ufeff", "data,valor", "data;valor\n01/02/2020;1\n", "data,valor,Valor \n1,2,3"],
-    "\ufeff\r\n DATA , valor\r\n01/02/2020, 1 \r\n\r\n DATA , valor\r\ndata,valor\r\n03/02/2020\r\n",
+    "\ufeff\r\n DATA , valor\r\n01/02/2020, 1 \r\n\r\n"
+    + " DATA , valor\r\ndata,valor\r\n03/02/2020\r\n",
     '"valor","x, ""y""","data"\n"1,5",a,"01/02/2020"\n"",,\n7,"b,c",04/02/2020,extra\n',
     "data,valor\n2020-02-01,+1\n2020-02-02,-2\n,\n",
     "data,valor\n2020-02-30,NaN\n",

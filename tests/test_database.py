@@ -54,7 +54,8 @@ def test_rows_doubled_by_a_task_retry_are_never_served(
 
 def test_the_session_names_the_database_and_its_parallelism(spark, database):
     assert Database.configured(spark) is None
-    given = {"url": database.url, "connections": 3, "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    derby = "org.apache.derby.jdbc.EmbeddedDriver"
+    given = {"url": database.url, "connections": 3, "driver": derby}
     with session_settings(spark, {SETTINGS_PREFIX + key: value for key, value in given.items()}):
         configured = Database.configured(spark)
     configured.replace(spark.range(100), "served")

@@ -49,7 +49,7 @@ def test_each_series_is_called_once_and_failures_do_not_stop_the_rest(
     assert len(calls) == len(answers)
     for url, headers, timeout in calls:
         assert url.endswith("?formato=json&dataInicial=27/05/2016&dataFinal=25/05/2026")
-        assert (headers["Accept"], "User-Agent" in headers, timeout) == ("application/json", True, 30)
+        assert headers["Accept"] == "application/json" and headers["User-Agent"] and timeout == 30
 
 
 def test_an_aborted_or_empty_fetch_leaves_the_landing_intact(spark, lake, catalog):

@@ -102,13 +102,15 @@ def test_pooled_forecasts_ignore_their_own_and_later_months(spark, lake):
 
 def test_revision_risks_ignore_later_loads_and_report_their_exact_area(sample, lake):
     cut, horizon = datetime(2025, 7, 1), "TIMESTAMP_NTZ '2025-10-01'"
-    early = risk.backtest(lake, sample.bronze.where(f"ingested_at < {horizon}"), sample.catalog, cut)
-    full = risk.backtest(lake, sample.bronze, sample.catalog, cut)
+    bronze, catalog = sample.bronze, sample.catalog
+    early = risk.backtest(lake, bronze.where(f"ingested_at < {horizon}"), catalog, cut)
+    full = risk.backtest(lake, bronze, catalog, cut)
     assert_same_table(early.drop("revised"), full.where(f"first_seen < {horizon}").drop("revised"))
 
     rows = full.toArrow().to_pandas()
-    duels = np.sign(np.subtract.outer(*(rows.risk[rows.revised == x].values for x in (True, False))))
-    assert lake.table("revision_risk_report").read().first().auc == pytest.approx((duels.mean() + 1) / 2)
+    margins = np.subtract.outer(rows.risk[rows.revised].values, rows.risk[~rows.revised].values)
+    reported = lake.table("revision_risk_report").read().first().auc
+    assert reported == pytest.approx((np.sign(margins).mean() + 1) / 2)
 
 
 def test_seasonal_model_recovers_a_moving_season_the_calendar_and_events(spark):
@@ -155,9 +157,12 @@ def test_a_nowcast_follows_its_indicator_load_by_load(spark):
     indicator = 100 * np.exp(np.cumsum(np.random.default_rng(0).normal(0, 0.02, 243)))
     quarters = indicator.reshape(-1, 3).sum(axis=1)
     rows = [bronze_row(1, month(n), x, published(n, 35), n) for n, x in enumerate(indicator)]
-    rows += [bronze_row(2, month(3 * n), x, published(3 * n, 140), 999) for n, x in enumerate(quarters)]
+    rows += [bronze_row(2, month(3 * n), x, published(3 * n, 140)) for n, x in enumerate(quarters)]
     rows.append(bronze_row(1, month(241), indicator[241], published(242, 36), 1000))
-    catalog = [{"series_id": 1, "periodicity": "M"}, {"series_id": 2, "periodicity": "Q", "benchmark_id": 1}]
+    catalog = [
+        {"series_id": 1, "periodicity": "M"},
+        {"series_id": 2, "periodicity": "Q", "benchmark_id": 1},
+    ]
     path = nowcast(
         frame(spark, "bronze_observations", rows),
         frame(spark, "series_catalog", catalog),

@@ -55,7 +55,8 @@ def test_exponential_smoothing_equals_the_textbook_recursion(spark, data_dir):
     schema = (
         "series_id bigint, obs_date date, value double, forecast double, level double, slope double"
     )
-    assert_same_table(modelling.exponential_smoothing(spark, data_dir), arrow_table(schema, expected))
+    smoothed = modelling.exponential_smoothing(spark, data_dir)
+    assert_same_table(smoothed, arrow_table(schema, expected))
 
 
 def test_trend_solves_the_penalised_least_squares_problem(spark, data_dir):
@@ -114,7 +115,9 @@ def test_level_breaks_equal_trying_every_cut(spark, data_dir):
         for series_id, rows in months.groupby("series_id")
         for part in segments(rows)
     ]
-    schema = "series_id bigint, first_month date, last_month date, n_months bigint, mean_value double"
+    schema = (
+        "series_id bigint, first_month date, last_month date, n_months bigint, mean_value double"
+    )
     assert_same_table(modelling.level_breaks(spark, data_dir), arrow_table(schema, expected))
 
 
@@ -125,16 +128,19 @@ def test_similar_series_are_nearly_the_true_neighbours(spark, data_dir):
     found = result_frame(modelling.approx_similar_series, spark, data_dir)
     own, other = (profiles.index.get_indexer(found[name]) for name in ("series_id", "neighbor_id"))
 
-    assert found.groupby("series_id").neighbor_id.nunique().to_dict() == dict.fromkeys(profiles.index, 5)
+    n_neighbours = found.groupby("series_id").neighbor_id.nunique()
+    assert n_neighbours.to_dict() == dict.fromkeys(profiles.index, 5)
     assert np.allclose(found.similarity, truth[own, other], rtol=0, atol=1e-10)
     assert np.mean(found.similarity >= np.sort(truth)[own, -5] - 0.05) >= 0.9
-    ranked = found.sort_values(["series_id", "similarity", "neighbor_id"], ascending=[True, False, True])
+    order = ["series_id", "similarity", "neighbor_id"]
+    ranked = found.sort_values(order, ascending=[True, False, True])
     assert list(ranked.place) == [1, 2, 3, 4, 5] * len(profiles)
 
 
 def test_clusters_are_settled_around_their_means(spark, data_dir):
     profiles = true_profiles(data_dir).fillna(0)
-    found = result_frame(modelling.series_clusters, spark, data_dir).set_index("series_id").sort_index()
+    found = result_frame(modelling.series_clusters, spark, data_dir)
+    found = found.set_index("series_id").sort_index()
     assert list(found.index) == list(profiles.index)
     assert set(found.cluster_no) == set(range(8))
 
@@ -174,8 +180,8 @@ def test_pooled_forecasts_cover_the_test_months(spark, data_dir):
 
 def test_pooled_forecasts_beat_repeating_last_month(spark, data_dirs):
     rows = result_frame(modelling.pooled_forecast_backtest, spark, data_dirs["sf0.01"])
-    model_error, naive_error = ((rows[by] - rows.actual).abs().median() for by in ("forecast", "naive"))
-    assert model_error < 0.9 * naive_error
+    errors = rows[["forecast", "naive"]].sub(rows.actual, axis=0).abs().median()
+    assert errors.forecast < 0.9 * errors.naive
 
 
 def test_revision_risks_cover_the_new_cases(spark, data_dir):
@@ -201,7 +207,8 @@ def test_value_quantiles_are_within_their_rank_error(spark, data_dir):
         FROM valid LEFT JOIN series_catalog USING (series_id) GROUP BY ALL""",
     )
     groups = {(row["unit"], row["year"]): row["sorted"] for row in exact.to_pylist()}
-    for unit, year, n_rows, *quantiles in estimates.approx_value_quantiles(spark, data_dir).collect():
+    found = estimates.approx_value_quantiles(spark, data_dir).collect()
+    for unit, year, n_rows, *quantiles in found:
         values = np.array(groups.pop((unit, year)))
         assert n_rows == len(values)
         for share, estimate in zip((0.01, 0.5, 0.99), quantiles):

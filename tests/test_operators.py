@@ -78,7 +78,8 @@ def test_windows_over_rows_and_over_days_differ_at_a_gap(spark):
 
 
 def test_the_lookback_is_counted_in_days_not_years(spark):
-    (request,) = requests.lookback_requests(frame(spark, "series_catalog", [(7,)]), RUN_DATE).collect()
+    catalog = frame(spark, "series_catalog", [(7,)])
+    (request,) = requests.lookback_requests(catalog, RUN_DATE).collect()
     assert request.url.endswith("/7/dados?formato=json&dataInicial=27/05/2016&dataFinal=25/05/2026")
 
 
@@ -88,8 +89,8 @@ def test_backfill_slices_cover_each_day_once(spark, first_day, length, slice_day
     catalog = frame(spark, "series_catalog", [(1,)])
     plan = requests.backfill_requests(catalog, first_day, first_day + timedelta(length), slice_days)
     ranges = tuples(plan, "start_date", "end_date")
-    covered = [day for start, end in ranges for day in range(start.toordinal(), end.toordinal() + 1)]
-    assert covered == [first_day.toordinal() + n for n in range(length + 1)]
+    covered = [start + timedelta(n) for start, end in ranges for n in range((end - start).days + 1)]
+    assert covered == [first_day + timedelta(n) for n in range(length + 1)]
     assert all((end - start).days < slice_days for start, end in ranges)
 
 

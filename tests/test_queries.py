@@ -2,13 +2,13 @@
 
 import pytest
 
-from serieslake.plans.registry import QUERIES, reference_sql
+from serieslake.plans.registry import QUERIES, stated_sql
 from tests.compare import assert_same_table, run_sql
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if reference_sql(name)])
+@pytest.mark.parametrize("name", [name for name in QUERIES if stated_sql(name)])
 def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, reference_sql(name)))
+    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, stated_sql(name)))
 
 
 @pytest.mark.parametrize("name", QUERIES)

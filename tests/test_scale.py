@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from serieslake.operators import benchmarks, conform, cross_section, graphs, lookups, periods
 from serieslake.operators.conform import month_changes, month_values, observations
 from serieslake.operators.skew import BROADCAST_SETTING, lookup_join, salt_hot_keys
-from serieslake.plans.registry import QUERIES, reference_sql
+from serieslake.plans.registry import QUERIES, stated_sql
 from serieslake.session import session_settings
 from serieslake.sources import inputs
 from serieslake.sources.inputs import Inputs
@@ -22,7 +22,8 @@ from tests.rows import frame, tuples
 def as_if_large(spark, monkeypatch):
     """Nothing counts as small: no input is dealt out and nothing is broadcast for its size."""
     monkeypatch.setattr(inputs, "SPREAD_BELOW_BYTES", 0)
-    with session_settings(spark, {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    never_broadcast = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with session_settings(spark, never_broadcast):
         yield spark
 
 
@@ -44,7 +45,7 @@ def final_plan(rows: DataFrame) -> str:
 )
 def test_results_do_not_depend_on_broadcasts(as_if_large, data_dirs, name):
     data_dir = data_dirs["awkward"]
-    assert_same_table(QUERIES[name](as_if_large, data_dir), run_sql(data_dir, reference_sql(name)))
+    assert_same_table(QUERIES[name](as_if_large, data_dir), run_sql(data_dir, stated_sql(name)))
 
 
 SPLIT_FINELY = {
@@ -66,7 +67,7 @@ SPLIT_FINELY = {
 @pytest.mark.parametrize("name", SPLIT_FINELY)
 def test_results_do_not_depend_on_how_hot_keys_are_split(spark, data_dir, name):
     result = SPLIT_FINELY[name](Inputs(spark, data_dir))
-    assert_same_table(result, run_sql(data_dir, reference_sql(name)))
+    assert_same_table(result, run_sql(data_dir, stated_sql(name)))
 
 
 def test_a_hot_key_is_spread_and_only_its_partners_are_copied(spark):
@@ -92,7 +93,8 @@ def test_components_of_a_long_shuffled_chain_and_a_large_star(spark):
 
 
 def test_shares_through_a_deep_hierarchy_that_ends_in_a_cycle(spark):
-    nodes = [{"series_id": n, "parent_id": n + 1 if n < 200 else 150, "weight": 0.5} for n in range(201)]
+    parents = enumerate([*range(1, 201), 150])
+    nodes = [{"series_id": n, "parent_id": parent, "weight": 0.5} for n, parent in parents]
     shares = graphs.leaf_shares(frame(spark, "series_catalog", nodes))
     assert tuples(shares) == [(0, n, 0.5**n) for n in range(1, 201)]
 

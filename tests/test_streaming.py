@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from serieslake.jobs.incremental import current_observations
 from serieslake.plans.common import CALLS, WITH_TYPED
-from serieslake.plans.registry import reference_sql
+from serieslake.plans.registry import stated_sql
 from serieslake.sources.inputs import Inputs
 from serieslake.sources.tables import Table
 from serieslake.streaming import calls, observations
@@ -64,14 +64,14 @@ def test_stream_survives_restarts_and_a_crash(spark, lake, data_dirs, tmp_path,
 
     deliver_and_run(0)
     assert_same_table(
-        result_table(lake).read().drop("obs_year", "month"), run_sql(tmp_path, reference_sql(name))
+        result_table(lake).read().drop("obs_year", "month"), run_sql(tmp_path, stated_sql(name))
     )
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_the_next_publication(patch)
         deliver_and_run(1)
     deliver_and_run(2)
 
-    expected = run_sql(data_dirs["awkward"], reference_sql(name))
+    expected = run_sql(data_dirs["awkward"], stated_sql(name))
     assert_same_table(result_table(lake).read().select(expected.schema.names), expected)
     if name in QUARANTINES:
         quarantine, refused = QUARANTINES[name]

@@ -4,7 +4,6 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from serieslake.session import materialize, scratch_folder, shared_folder
 from serieslake.sources.files import read_csv
@@ -35,7 +34,7 @@ def test_a_failed_or_vetoed_write_leaves_the_table_as_it_was(spark, lake):
     table = lake.table("numbers")
     table.replace(spark.range(1))
     with pytest.raises(Exception, match="broken row"):
-        table.replace(spark.range(9).select(F.assert_true(F.col("id") < 8, "broken row").cast("int")))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('broken row')) AS id"))
     with pytest.raises(ValueError, match="9 rows"):
         table.replace(spark.range(9), check=veto)
     assert tuples(table.read()) == [(0,)]
@@ -50,7 +49,8 @@ def test_a_writer_that_was_overtaken_fails(spark, lake):
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, lake):
     table = lake.table("years", partition_by="year")
-    table.replace(frame(spark, YEARS, [(1, 2020, 1.0), (1, 2021, 2.0), (2, 2021, 3.0), (1, None, 4.0)]))
+    first_rows = [(1, 2020, 1.0), (1, 2021, 2.0), (2, 2021, 3.0), (1, None, 4.0)]
+    table.replace(frame(spark, YEARS, first_rows))
     untouched = [name for name in table.read().inputFiles() if "year=2020" in name]
 
     changes = frame(spark, YEARS, [(1, 2021, 5.0), (1, None, 6.0), (3, 2022, 7.0)])

@@ -60,14 +60,15 @@ def test_lenient_readings(spark):
 @few_large_examples
 @given(st.lists(st.dates(), min_size=50))
 def test_formatting_then_parsing_a_date_changes_nothing(spark, days):
-    assert evaluate(spark, lambda day: parsing.parse_date(parsing.format_date(day)), days, "date") == days
+    texts = evaluate(spark, parsing.format_date, days, "date")
+    assert evaluate(spark, parsing.parse_date, texts) == days
 
 
 def test_json_must_be_one_strict_value(spark):
     broken = [None, "", "[", "[] x", "[][]", "[],[]", "[{'a':1}]", "[NaN]", "[01]", '[{"a":1},]']
     broken += ['["\\x"]', '["a\nb"]', "[]]", '[],null]}']
     sound = ["[]", " null ", "5", '""', '{"a":[1]}']
-    assert_reads(spark, json_text.is_json, dict.fromkeys(broken, False) | dict.fromkeys(sound, True))
+    assert_reads(spark, json_text.is_json, {text: text in sound for text in broken + sound})
 
 
 def test_records_keep_their_text(spark):
@@ -77,7 +78,8 @@ def test_records_keep_their_text(spark):
         '[{"valor":"1","valor":2.0}]': ["2.0"],
         '[{"valor":"{\\"valor\\":1.0}"}]': ['{"valor":1.0}'],
         "[]": [],
-        **dict.fromkeys(['{"valor":"1"}', '[{},"x"]', "[{},null]", "[[]]", '[{"valor":01}]', "null"]),
+        "null": None,
+        **dict.fromkeys(['{"valor":"1"}', '[{},"x"]', "[{},null]", "[[]]", '[{"valor":01}]']),
     }
     assert_reads(spark, lambda text: json_text.json_records(text, ["valor"])["valor"], expected)
 
@@ -95,8 +97,8 @@ def test_every_truncation_and_deletion_is_judged_like_pythons_parser(spark):
         return len(value) if is_records else None
 
     expected = {candidate: n_records(candidate) for candidate in damaged}
-    assert_reads(spark, lambda body: F.array_size(json_text.json_records(body, ["valor"])), expected)
-    assert_reads(spark, lambda body: F.array_size(json_text.json_members(body)), expected)
+    assert_reads(spark, lambda raw: F.array_size(json_text.json_records(raw, ["valor"])), expected)
+    assert_reads(spark, lambda raw: F.array_size(json_text.json_members(raw)), expected)
 
 
 def test_very_long_text_overflows_no_pattern(spark):

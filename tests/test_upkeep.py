@@ -30,7 +30,8 @@ def revised_bronze(spark):
 
 def test_cleaning_quarantines_rejects_and_notices_lost_rows(lake, awkward, monkeypatch):
     table = cleaning.build_clean_silver(lake, awkward.bronze, awkward.catalog)
-    assert_same_table(lake.quarantine("rows").read(), run_sql(awkward.data_dir, REJECTED_RECORDS_SQL))
+    rejected = run_sql(awkward.data_dir, REJECTED_RECORDS_SQL)
+    assert_same_table(lake.quarantine("rows").read(), rejected)
 
     def lose_a_series(bronze, catalog):
         checked = validate(bronze, catalog)
@@ -57,8 +58,8 @@ def test_the_gate_passes_five_percent_and_holds_back_whole_loads(spark, lake):
 
 
 def test_colliding_headers_are_refused(spark, lake, caplog):
-    files = frame(spark, "landing_files", [(1, 1, START, "data,valor"), (2, 1, START, "valor,Value")])
-    cleaning.check_headers(lake, files)
+    files = [(1, 1, START, "data,valor"), (2, 1, START, "valor,Value")]
+    cleaning.check_headers(lake, frame(spark, "landing_files", files))
     refused = tuples(lake.quarantine("colliding_headers").read())
     assert refused == [(2, "Value", "value"), (2, "valor", "value")]
     assert "'file_id': 2" in caplog.text
@@ -77,7 +78,8 @@ def test_a_refresh_touches_only_the_affected_means_and_only_once(lake, revised_b
     gold = incremental.refresh_annual_means(lake, revised_bronze, until=LATER)
     quiet_year = [folder for folder in gold.version().folders if folder.endswith("2015")]
     incremental.refresh_annual_means(lake, revised_bronze)
-    assert tuples(gold.read().where("refresh_no = 1")) == [(1, 2016, 2, 16.5, 1), (2, 2014, 1, 5.0, 1)]
+    recomputed = gold.read().where("refresh_no = 1")
+    assert tuples(recomputed) == [(1, 2016, 2, 16.5, 1), (2, 2014, 1, 5.0, 1)]
     assert quiet_year[0] in gold.version().folders
 
     refreshed = gold.version()
@@ -91,7 +93,7 @@ def test_latest_values_take_revisions_but_not_late_old_dates(lake, database, rev
     assert served == [(1, month(13), 13.0, 20.0), (2, month(13), 13.0, 12.0)]
 
 
-def test_a_first_load_of_latest_values_starts_the_table_afresh(spark, lake, database, revised_bronze):
+def test_a_new_lake_starts_the_latest_values_afresh(spark, lake, database, revised_bronze):
     database.replace(spark.range(9), serving.LATEST_TABLE)
     serving.serve_latest_values(lake, revised_bronze, database)
     assert tuples(database.read(serving.LATEST_TABLE), "series_id") == [(1,), (2,)]
@@ -99,7 +101,8 @@ def test_a_first_load_of_latest_values_starts_the_table_afresh(spark, lake, data
 
 def test_retention_keeps_both_ends_and_can_be_repeated(spark, lake):
     days = [None, date(2016, 5, 26), date(2016, 5, 27), RUN_DATE, date(2026, 5, 26)]
-    layers.build_silver(lake, frame(spark, "bronze_observations", [bronze_row(1, d, 1) for d in days]))
+    rows = [bronze_row(1, day, 1) for day in days]
+    layers.build_silver(lake, frame(spark, "bronze_observations", rows))
     for _ in range(2):
         maintenance.apply_retention(lake, RUN_DATE)
         assert tuples(lake.silver.read(), "data") == [(days[2],), (days[3],)]
