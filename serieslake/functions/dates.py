@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 LAST_DAY = date(9999, 12, 31)
 
+_WEEKDAYS = 5
+
 
 def month_no(day: Column | str) -> Column:
     """The month of a day as a running number, so that consecutive months differ by one."""
@@ -25,6 +27,21 @@ def month_start(number: Column | str = "month_no") -> Column:
     return F.add_months(day_literal(epoch), number - month_no_of(epoch))
 
 
+def is_weekday(day: Column | str) -> Column:
+    """Whether a day is a Monday to Friday."""
+    return F.weekday(day) < _WEEKDAYS
+
+
+def weekdays_between(first_day: Column, stop_day: Column) -> Column:
+    """The number of Mondays to Fridays from ``first_day`` up to, not including, ``stop_day``."""
+
+    def into_week(day: Column) -> Column:
+        return F.least(F.weekday(day), F.lit(_WEEKDAYS))
+
+    weeks = F.floor((F.datediff(stop_day, first_day) + F.weekday(first_day)) / 7)
+    return _WEEKDAYS * weeks + into_week(stop_day) - into_week(first_day)
+
+
 def day_literal(day: date) -> Column:
     """A date constant that does not pass through any time zone on its way to the JVM."""
     return F.lit(day.isoformat()).cast("date")

@@ -56,14 +56,14 @@ def gate_loads(lake: Lake, bronze: DataFrame) -> Table:
     failed = verdicts.read().where("NOT passed").select(*load)
     lake.quarantine("loads").replace(lookup_join(bronze, failed, load, "left_semi"))
     usable = valid_rows(lookup_join(bronze, failed, load, "left_anti"))
-    lake.table("gated_silver").replace(usable, rebalance=False)
+    lake.table("gated_silver").replace(usable)
     return verdicts
 
 
 def check_headers(lake: Lake, files: DataFrame) -> Table:
     """Store the standard name of every header field, and refuse the files in which two collide."""
     table = lake.table("header_names")
-    table.replace(header_names(files))
+    table.replace(header_names(files).hint("rebalance"))
     collisions = table.read().where("collides").select("file_id", "raw_name", "clean_name")
     lake.set_aside("colliding_headers", collisions)
     return table

@@ -16,7 +16,7 @@ TARGET_FILE_BYTES = 256 * 2**20
 
 def apply_retention(lake: Lake, run_date: date, days: int = LOOKBACK_DAYS) -> None:
     """Keep only the silver rows dated within ``days`` before ``run_date``."""
-    lake.silver.replace(trailing_window(lake.silver.read(), run_date, days), rebalance=False)
+    lake.silver.replace(trailing_window(lake.silver.read(), run_date, days))
 
 
 def build_silver_by_arrival(lake: Lake, bronze: DataFrame) -> None:
@@ -26,7 +26,7 @@ def build_silver_by_arrival(lake: Lake, bronze: DataFrame) -> None:
     """
     load_month = F.trunc(F.to_date("ingested_at"), "month").alias("load_month")
     typed = conform(bronze.select("series_id", "data", "valor", load_month))
-    lake.layer("silver", partition_by="load_month").replace(typed, rebalance=False)
+    lake.layer("silver", partition_by="load_month", rebalance=False).replace(typed)
 
 
 def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> None:

@@ -132,13 +132,13 @@ def backtest_pooled(months: DataFrame, test_from: date, model: Table, report: Ta
     features = materialize(pooled_features(months))
     is_test = F.col("month_no") >= month_no_of(test_from)
     coefficients = train_pooled(features.where(~is_test))
-    model.replace(single_row(months.sparkSession, coefficients), rebalance=False)
+    model.replace(single_row(months.sparkSession, coefficients))
 
     forecasts = forecast_pooled(features.where(is_test), model)
     errors = [
         F.percentile_approx(F.abs(F.col(name) - F.col("actual")), 0.5).alias(f"{name}_median_error")
         for name in ("forecast", "naive")
     ]
-    report.replace(forecasts.agg(*errors), rebalance=False)
+    report.replace(forecasts.agg(*errors))
     log.info("backtest from %s: %s", test_from, report.read().first().asDict())
     return forecasts

@@ -145,6 +145,6 @@ def backtest(lake: Lake, bronze: DataFrame, catalog: DataFrame, cut: datetime) -
     scored = materialize(scored.select(*OBSERVATION_KEY, "first_seen", "revised", "risk"))
 
     report = lake.table("revision_risk_report")
-    report.replace(area_under_curve(scored), rebalance=False)
+    report.replace(area_under_curve(scored))
     log.info("area under the ROC curve from %s on: %s", cut, report.read().first()["auc"])
     return scored

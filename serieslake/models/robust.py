@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_start
-from serieslake.operators.frames import Arrays, apply_per_group
+from serieslake.operators.frames import Arrays, apply_per_group, spread
 from serieslake.operators.periods import per_series_and_year
 
 # Cuts whose gains differ by less than this share are tied; the difference is rounding.
@@ -28,7 +28,7 @@ def clipped_annual_means(observations: DataFrame, deviations: float = 3.0) -> Da
             keys = {name: batch[name] for name in ("series_id", "obs_year")}
             yield pa.record_batch({**keys, "n_obs": n_obs, **clipped})
 
-    years = per_series_and_year(observations.repartition("series_id"))
+    years = per_series_and_year(spread(observations, "series_id"))
     return years.agg(F.sort_array(F.collect_list("value")).alias("values")).mapInArrow(
         clip,
         "series_id bigint, obs_year int, n_obs bigint, n_kept bigint, n_rounds int, "

@@ -11,9 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import month_no, month_start
+from serieslake.functions.dates import is_weekday, month_no, month_start, weekdays_between
 from serieslake.functions.values import mapped
-from serieslake.operators.calendars import is_weekday
 from serieslake.operators.conform import along_series
 from serieslake.operators.frames import Arrays, apply_per_group, spread
 from serieslake.operators.skew import lookup_join
@@ -88,14 +87,7 @@ def _with_calendar(periods: DataFrame, holidays: DataFrame) -> DataFrame:
         .groupBy(_period_start(month_no("holiday_date")), "length")
         .agg(F.count_distinct("holiday_date").alias("holidays"))
     )
-
-    def weekdays_before(month: Column) -> Column:
-        first_day = month_start(month)
-        weeks = (F.unix_date(first_day) - F.weekday(first_day)) / 7
-        return 5 * weeks + F.least(F.weekday(first_day), F.lit(5))
-
-    first = F.col("month_no")
-    weekdays = F.rint(weekdays_before(first + F.col("length")) - weekdays_before(first))
+    weekdays = weekdays_between(month_start(), month_start(F.col("month_no") + F.col("length")))
     with_holidays = lookup_join(periods, closures, ["month_no", "length"]).fillna(0, ["holidays"])
     return with_holidays.withColumn("weekdays", weekdays)
 

@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import month_start
+from serieslake.functions.dates import is_weekday, month_start, weekdays_between
+from serieslake.functions.values import mapped
 from serieslake.operators.conform import along_series
+from serieslake.operators.periods import yearly_means
 from serieslake.operators.skew import lookup_join
 
-_SATURDAY = 5
-
-
-def is_weekday(day: Column | str) -> Column:
-    """Whether a day is a Monday to Friday."""
-    return F.weekday(day) < _SATURDAY
+# How many observations make a full year, for the periodicities other than business days.
+PERIODS_A_YEAR = {"W": 52, "M": 12, "Q": 4, "A": 1}
 
 
 def _with_days_to_next(observations: DataFrame) -> DataFrame:
@@ -59,6 +57,26 @@ def fill_business_days(observations: DataFrame, holidays: DataFrame) -> DataFram
     )
 
 
+def year_coverage(observations: DataFrame, catalog: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Each annual mean with the share of a full year's observations that stands behind it."""
+    closures = (
+        holidays.where(is_weekday("holiday_date"))
+        .groupBy(F.year("holiday_date").alias("obs_year"))
+        .agg(F.count_distinct("holiday_date").alias("n_closed"))
+    )
+    january = F.col("obs_year") * 12
+    weekdays = weekdays_between(month_start(january), month_start(january + 12))
+    business_days = F.when(F.col("periodicity") == "D", weekdays - F.coalesce("n_closed", F.lit(0)))
+    expected = F.coalesce(business_days, mapped("periodicity", PERIODS_A_YEAR))
+    years = yearly_means(observations)
+    declared = years.join(catalog.select("series_id", "periodicity"), "series_id", "left")
+    return lookup_join(declared, closures, ["obs_year"]).select(
+        *years.columns,
+        expected.alias("n_expected"),
+        F.try_divide("n_obs", expected).alias("coverage"),
+    )
+
+
 def interpolate_months(months: DataFrame) -> DataFrame:
     """Fill the missing months inside each series along straight lines."""
 

@@ -3,7 +3,7 @@
 Both searches shorten their paths geometrically, and checkpoint after every step.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_start
@@ -106,6 +106,21 @@ def recoded_groups(observations: DataFrame, length: int = 12, fewest_values: int
     )
 
 
+def splice(observations: DataFrame, groups: DataFrame) -> DataFrame:
+    """One history per group of ``recoded_groups``, naming the series that each value came from.
+
+    Where members overlap, the one that runs longest wins, and then the one with the greater id.
+    """
+    last_date = F.max("obs_date").over(Window.partitionBy("series_id"))
+    return (
+        observations.join(groups.select("series_id", "group_id"), "series_id")
+        .withColumn("last_date", last_date)
+        .groupBy("group_id", "obs_date")
+        .agg(F.max(F.struct("last_date", "series_id", "value")).alias("source"))
+        .select("group_id", "obs_date", "source.value", "source.series_id")
+    )
+
+
 def leaf_shares(catalog: DataFrame) -> DataFrame:
     """``leaf_id, series_id, share``: how much each leaf weighs in every composite above it.
 

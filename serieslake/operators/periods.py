@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import month_no, month_start
 from serieslake.operators.conform import along_series, periods_back
+from serieslake.operators.frames import spread
 
 GRAINS = ("week", "month", "quarter", "year")
 NEAR_ZERO = 1e-9
@@ -62,7 +63,7 @@ def period_means(
         for grain in grains
     ]
     # Shuffling before the rows are multiplied moves each of them once rather than once per grain.
-    rows = observations.repartition(*keys) if keys else observations
+    rows = spread(observations, *keys) if keys else observations
     rows = rows.select(*keys, "value", F.inline(F.array(*periods)))
     return rows.groupBy(*keys, "grain", "period_start").agg(*count_and_mean())
 

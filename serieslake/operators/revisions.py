@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import day_literal, time_literal
-from serieslake.operators.conform import valid_rows
+from serieslake.operators.conform import along_series, valid_rows
 from serieslake.operators.periods import count_and_mean, with_obs_year
 from serieslake.operators.skew import lookup_join
 from serieslake.session import materialize
@@ -73,6 +73,32 @@ def summary(bronze: DataFrame) -> DataFrame:
     )
 
 
+def arrival_lags(bronze: DataFrame) -> DataFrame:
+    """Per series, how many days after its date a new observation usually reaches the lake.
+
+    Only arrivals that moved the series' latest date forward count, and not the very first one.
+    That leaves out backfilled history, which says nothing about the source's pace.
+    """
+    later_dates = along_series(F.desc("obs_date")).rowsBetween(Window.unboundedPreceding, -1)
+    seen, lag = F.col("first_seen"), F.datediff(F.to_date("first_seen"), "obs_date")
+    is_newest = F.coalesce(seen < F.min(seen).over(later_dates), F.lit(True))
+    is_followed = seen > F.min(seen).over(Window.partitionBy("series_id"))
+    return (
+        valid_rows(bronze)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(F.min("ingested_at").alias("first_seen"))
+        .withColumn("counts", is_newest & is_followed)
+        .where("counts")
+        .groupBy("series_id")
+        .agg(
+            F.count("*").alias("n_arrivals"),
+            F.min(lag).alias("min_lag_days"),
+            F.median(lag).alias("median_lag_days"),
+            F.percentile(lag, 0.9).alias("p90_lag_days"),
+        )
+    )
+
+
 def vintage_means(bronze: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """The annual means as they stood at the start of each cutoff day.
 

@@ -11,6 +11,7 @@ from serieslake.plans.common import (
     WITH_OBSERVATIONS,
     bronze_of,
 )
+from serieslake.session import materialize
 from serieslake.sources.inputs import Inputs
 
 
@@ -146,6 +147,21 @@ SELECT series_id, min(relative_id) AS group_id, count(*) AS group_size FROM reac
 """
 
 
+def spliced_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history in one piece, across the ids under which it has been published."""
+    current = materialize(observations(Inputs(spark, data_dir).bronze).drop("ingested_at"))
+    return graphs.splice(current, graphs.recoded_groups(current))
+
+
+SPLICED_HISTORIES_SQL = f"""{WITH_OBSERVATIONS}
+SELECT group_id, obs_date, value, series_id
+FROM obs JOIN ({RECODED_SERIES_GROUPS_SQL}) USING (series_id)
+JOIN (SELECT series_id, max(obs_date) AS last_date FROM obs GROUP BY ALL) USING (series_id)
+QUALIFY row_number() OVER (
+    PARTITION BY group_id, obs_date ORDER BY last_date DESC, series_id DESC) = 1
+"""
+
+
 def composite_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every composite series rebuilt month by month from the leaves of its hierarchy."""
     inputs = Inputs(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.jobs.serving import ask
-from serieslake.operators import periods
+from serieslake.operators import calendars, periods
 from serieslake.operators.conform import observations
 from serieslake.plans.common import WITH_OBSERVATIONS, stored
 from serieslake.sources.inputs import Inputs
@@ -36,6 +36,32 @@ FROM years y LEFT JOIN years p ON p.series_id = y.series_id AND p.obs_year = y.o
 """
 
 
+def annual_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete the year behind each annual mean is, so that partial years can be told apart."""
+    inputs = Inputs(spark, data_dir)
+    return calendars.year_coverage(observations(inputs.bronze), inputs.catalog, inputs.holidays)
+
+
+ANNUAL_COVERAGE_SQL = f"""{WITH_OBSERVATIONS},
+years AS (
+    SELECT series_id, year(obs_date)::INT AS obs_year, count(*) AS n_obs, avg(value) AS mean_value
+    FROM obs GROUP BY ALL),
+open_days AS (
+    SELECT obs_year, count(*) AS n_open
+    FROM (
+        SELECT obs_year, make_date(obs_year, 1, 1) + unnest(range(366))::INT AS day
+        FROM (SELECT DISTINCT obs_year FROM years))
+    WHERE year(day) = obs_year AND isodow(day) <= 5
+        AND day NOT IN (SELECT holiday_date FROM holidays)
+    GROUP BY ALL)
+SELECT years.*,
+    CASE periodicity WHEN 'D' THEN n_open WHEN 'W' THEN 52 WHEN 'M' THEN 12 WHEN 'Q' THEN 4
+        WHEN 'A' THEN 1 END AS n_expected,
+    n_obs / n_expected AS coverage
+FROM years JOIN open_days USING (obs_year) LEFT JOIN series_catalog USING (series_id)
+"""
+
+
 def gold_monthly_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's table of monthly means, their changes and their trailing year."""
     dashboard = periods.monthly_dashboard(observations(Inputs(spark, data_dir).bronze))

@@ -31,6 +31,7 @@ SCHEMAS = {
 
 # Below this size Spark scans a table in too few tasks to keep the cores busy with parsing it.
 SPREAD_BELOW_BYTES = 24 * 2**20
+_ROWS_PER_RUN = 16
 
 MICRO_BATCH_BYTES = 64 * 2**30
 
@@ -63,9 +64,8 @@ class Inputs:
         rows = read(name)
         if Folder(self.spark, self._path(name)).size() >= SPREAD_BELOW_BYTES:
             return rows
-        dealt = rows.withColumn("position", F.col("_metadata.row_index"))
-        cores = self.spark.sparkContext.defaultParallelism
-        return dealt.repartition(cores, "position").drop("position")
+        runs = rows.withColumn("run", F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}"))
+        return runs.repartition(self.spark.sparkContext.defaultParallelism, "run").drop("run")
 
     @property
     def bronze(self) -> DataFrame:

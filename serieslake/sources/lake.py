@@ -44,9 +44,12 @@ class Lake:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, self.path(name), partition_by, file_format)
 
-    def layer(self, name: str, partition_by: str | None = None) -> Table | DeltaTable:
+    def layer(
+        self, name: str, partition_by: str | None = None, rebalance: bool | None = None
+    ) -> Table | DeltaTable:
         """A table in the lake's ``layer_format``."""
-        return LAYER_FORMATS[self.layer_format](self.spark, self.path(name), partition_by)
+        table_type = LAYER_FORMATS[self.layer_format]
+        return table_type(self.spark, self.path(name), partition_by, rebalance=rebalance)
 
     @property
     def landing(self) -> Table:
@@ -76,7 +79,7 @@ class Lake:
 
     def quarantine(self, name: str, partition_by: str | None = None) -> Table:
         """The table of what a job has refused."""
-        return self.table(f"quarantine_{name}", partition_by)
+        return Table(self.spark, self.path(f"quarantine_{name}"), partition_by, rebalance=True)
 
     def set_aside(self, name: str, rejects: DataFrame) -> None:
         """Replace a quarantine table by ``rejects`` and report them."""

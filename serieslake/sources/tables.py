@@ -47,6 +47,10 @@ class Table:
     ``partition_by`` names an integer or date column with few values, such as the year. Merges
     rewrite only the partitions that they touch. ``notes`` are published together with the rows,
     which lets a job record its progress atomically.
+
+    Each task writes its own file, so ``rows.repartition(n)`` gives ``n`` of them. After a scan or
+    a shuffle, tasks are well filled already. Where they are not, as after a narrow filter,
+    ``rebalance`` spends a shuffle on it; partitioned tables do so unless told otherwise.
     """
 
     def __init__(
@@ -55,10 +59,12 @@ class Table:
         path: str,
         partition_by: str | None = None,
         file_format: str = "parquet",
+        rebalance: bool | None = None,
     ):
         self.spark = spark
         self.partition_by = partition_by
         self.file_format = file_format
+        self.rebalance = rebalance
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
@@ -98,19 +104,13 @@ class Table:
         return self._scan(version, self._touched_folders(version, rows))
 
     def replace(
-        self,
-        rows: DataFrame,
-        notes: Notes | None = None,
-        check: Check | None = None,
-        rebalance: bool = True,
+        self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None
     ) -> None:
         """Make ``rows`` the whole table.
 
         ``check`` sees the written rows before readers do, and keeps the old table by raising.
-        ``rebalance`` spends a shuffle on evenly filled files; without it each task of ``rows``
-        writes its own, so ``rows.repartition(n)`` gives exactly ``n``.
         """
-        staged = self._stage(self.version(), rows, [], notes or {}, rebalance)
+        staged = self._stage(self.version(), rows, [], notes or {})
         if check:
             check(self._scan(staged, staged.folders))
         self._publish(staged)
@@ -181,12 +181,10 @@ class Table:
         }
         return [folder for folder in base.folders if folder.split("/")[-1] in names]
 
-    def _stage(
-        self, base: Version, rows: DataFrame, kept: list[str], notes: Notes, rebalance: bool = True
-    ) -> Version:
+    def _stage(self, base: Version, rows: DataFrame, kept: list[str], notes: Notes) -> Version:
         """Write ``rows`` to a new folder and describe the state made of them and ``kept``."""
         name = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        writer = _writer(rows, self.partition_by, rebalance)
+        writer = _writer(rows, self.partition_by, self.rebalance)
         writer.save(f"{self.path}/{name}", self.file_format, **_FORMAT_OPTIONS[self.file_format])
         written = [name]
         if self.partition_by:
@@ -212,10 +210,17 @@ class Table:
 class DeltaTable:
     """Whole-table replacement and reads in Delta Lake, for sessions that have its package."""
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        rebalance: bool | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -237,20 +242,19 @@ class DeltaTable:
         return self.spark.read.load(self.path, "delta")
 
     def replace(
-        self,
-        rows: DataFrame,
-        notes: Notes | None = None,
-        check: Check | None = None,
-        rebalance: bool = True,
+        self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None
     ) -> None:
         """Make ``rows`` the whole table in one commit; see ``Table.replace``."""
         if check:
             check(rows)
         options = {"overwriteSchema": "true", "userMetadata": json.dumps(dict(notes or {}))}
-        _writer(rows, self.partition_by, rebalance).save(self.path, "delta", "overwrite", **options)
+        writer = _writer(rows, self.partition_by, self.rebalance)
+        writer.save(self.path, "delta", "overwrite", **options)
 
 
-def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool) -> DataFrameWriter:
+def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool | None) -> DataFrameWriter:
     """Rebalancing merges small partitions and splits large ones, however skewed the column is."""
     layout = [partition_by] if partition_by else []
-    return (rows.hint("rebalance", *layout) if rebalance else rows).write.partitionBy(*layout)
+    if rebalance or (rebalance is None and layout):
+        rows = rows.hint("rebalance", *layout)
+    return rows.write.partitionBy(*layout)

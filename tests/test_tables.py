@@ -63,11 +63,11 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, lake):
 
 
 def test_the_caller_can_choose_the_number_of_files(spark, lake):
-    table, scattered = lake.table("numbers"), spark.range(1000).repartition(3)
-    table.replace(scattered)
-    assert len(table.read().inputFiles()) == 1
-    table.replace(scattered, rebalance=False)
-    assert len(table.read().inputFiles()) == 3
+    scattered = spark.range(1000).repartition(3)
+    for rebalance, n_files in ((False, 3), (True, 1)):
+        table = lake.layer("numbers", rebalance=rebalance)
+        table.replace(scattered)
+        assert len(table.read().inputFiles()) == n_files
 
 
 def test_csv_tables_have_a_header_and_keep_any_text(spark, lake):
@@ -75,8 +75,8 @@ def test_csv_tables_have_a_header_and_keep_any_text(spark, lake):
     table, rows = lake.landing, frame(spark, "at int, text string", enumerate(texts))
     table.replace(rows)
     assert tuples(table.read()) == tuples(rows)
-    (file,) = Path(table.path).glob("*/*.csv")
-    assert file.read_text().startswith("at,text\n")
+    files = Path(table.path).glob("*/*.csv")
+    assert {file.read_text().splitlines()[0] for file in files} == {"at,text"}
 
 
 @pytest.mark.parametrize(
