@@ -18,6 +18,11 @@ from serieslake.sources.lake import LAYER_FORMATS, Lake
 from serieslake.sources.service import Service, live_service, recorded_service
 from serieslake.streaming import calls, observations
 
+_SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _STREAMS = {
     "responses": (calls.ingest_responses, ["response_stream"]),
     "health": (calls.monitor_health, ["response_stream"]),
@@ -177,6 +182,6 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("serieslake").setLevel(logging.INFO)
     settings = dict(setting.split("=", 1) for setting in args.conf)
     builder = SparkSession.builder.appName(f"serieslake {args.command}")
-    spark = builder.config(map={"spark.ui.enabled": "false", **settings}).getOrCreate()
+    spark = builder.config(map=_SESSION_DEFAULTS | settings).getOrCreate()
     with refresh.stage(args.command):
         _COMMANDS[args.command][0](spark, args)

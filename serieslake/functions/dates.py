@@ -52,6 +52,11 @@ def time_literal(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def minute_no(moment: Column | str) -> Column:
+    """The minute of a zoneless timestamp as a running number."""
+    return F.timestamp_diff("MINUTE", time_literal(date.min), moment)
+
+
 def open_ended(end_date: Column | str) -> Column:
     """An upper date limit in which null means no limit."""
     return F.coalesce(end_date, day_literal(LAST_DAY))

@@ -10,13 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.jobs.progress import next_increment
-from serieslake.operators.conform import (
-    is_valid,
-    latest_per_date,
-    observations,
-    valid_rows,
-    with_readings,
-)
+from serieslake.operators.conform import invalid_rows, latest_per_date, observations, valid_rows
 from serieslake.operators.landing import file_records, unreadable_files
 from serieslake.operators.periods import with_obs_year, yearly_means
 from serieslake.session import materialize
@@ -80,8 +74,7 @@ def merge_files(lake: Lake, files: DataFrame) -> DataFrame:
     """
     table, records = merged_silver(lake), file_records(files)
     lake.set_aside("files", unreadable_files(files))
-    invalid = with_readings(records).where(~is_valid()).select(*records.columns)
-    lake.quarantine("records").replace(invalid)
+    lake.quarantine("records").replace(invalid_rows(records))
 
     landed = valid_rows(records).withColumnRenamed("landed_at", "updated_at")
     table.merge(_as_insertions(latest_per_date(landed, "updated_at"), table), _if_newer)

@@ -11,7 +11,10 @@ from serieslake.operators.conform import LOOKBACK_DAYS, conform, trailing_window
 from serieslake.session import session_settings
 from serieslake.sources.lake import Lake
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
+
+# Only a task's last file can fall short of the target, so each task gets the bytes for several.
+_FILES_PER_TASK = 8
 
 
 def apply_retention(lake: Lake, run_date: date, days: int = LOOKBACK_DAYS) -> None:
@@ -43,7 +46,7 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> No
             raise RowCountError(f"compaction turned {n_before} rows into {n_after}")
 
     file_sizing = {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target_file_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": _FILES_PER_TASK * target_file_bytes,
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
     }
     with session_settings(lake.spark, file_sizing):

@@ -147,11 +147,12 @@ def _fit_weights(quarters: DataFrame, months: DataFrame, pairs: DataFrame) -> Da
     signals = months.selectExpr("series_id AS indicator_id", "month_no", "surprise AS signal")
     signals = signals.where(F.col("signal").isNotNull())
     goals = quarters.selectExpr("series_id", "month_no AS quarter", "surprise AS goal").dropna()
+    into_quarter = F.col("month_no") % 3
     cells = (
         salted_join(pairs, signals, ["indicator_id"], ["series_id"], "inner", _TARGETS_PER_SPLIT)
-        .withColumn("offset", F.explode(F.lit(list(MONTH_OFFSETS))))
+        .withColumn("offset", F.explode(F.array(into_quarter, into_quarter - 3)))
+        .where(F.col("offset").isin(*MONTH_OFFSETS))
         .withColumn("quarter", F.col("month_no") - F.col("offset"))
-        .where("quarter % 3 = 0")
         .join(goals, ["series_id", "quarter"])
         .drop("month_no")
     )

@@ -1,8 +1,8 @@
 """As-of joins: give each left row the last right row at or before it.
 
 Both sides are stacked and swept once in order, so no pairs of rows are ever formed. The match
-arrives as a struct column of the right side's non-key columns, null where there is none. The
-right side must be unique on its keys and position.
+arrives as a struct of the right side's non-key columns, null where there is none. The right side
+must be unique on its keys and position.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,75 +13,76 @@ from pyspark.sql import functions as F
 from serieslake.operators.skew import ROWS_PER_SPLIT, SALT, salt_hot_keys
 
 
-def _stack(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, into: str
+def _payload(right: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in right.columns if name not in keys))
+
+
+def asof_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    on: tuple[str, str],
+    into: str,
+    strict: bool = False,
 ) -> DataFrame:
-    match = F.struct(*(name for name in right.columns if name not in keys))
-    probes = left.withColumns({"_at": F.col(left_at), "_is_left": F.lit(True)})
+    """For keys that have a bounded number of rows on both sides.
+
+    ``on`` names the position column of each side, and ``into`` the column for the match.
+    ``strict`` rules out a match at the very same position.
+    """
+    left_at, right_at = (F.col(name).alias("_at") for name in on)
+    probes = left.select("*", left_at, F.lit(True).alias("_is_left"))
     targets = right.select(
-        *keys, F.col(right_at).alias("_at"), F.lit(False).alias("_is_left"), match.alias(into)
+        *keys, right_at, F.lit(False).alias("_is_left"), _payload(right, keys).alias(into)
     )
-    return probes.unionByName(targets, allowMissingColumns=True)
-
-
-def _sweep(stacked: DataFrame, keys: Sequence[str], into: str, strict: bool = False) -> DataFrame:
     on_ties = F.desc("_is_left") if strict else F.asc("_is_left")
     in_order = Window.partitionBy(*keys).orderBy("_at", on_ties)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    return stacked.withColumn(into, F.last(into, ignorenulls=True).over(so_far)).where("_is_left")
-
-
-def asof_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], left_at: str, right_at: str, into: str
-) -> DataFrame:
-    """For keys that have a bounded number of rows on both sides."""
-    stacked = _stack(left, right, keys, left_at, right_at, into)
-    return _sweep(stacked, keys, into).select(*left.columns, into)
+    match = F.last(into, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    stacked = probes.unionByName(targets, allowMissingColumns=True)
+    return stacked.withColumn(into, match).where("_is_left").select(*left.columns, into)
 
 
 def salted_asof_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    left_at: str,
-    right_at: str,
+    on: tuple[str, str],
     into: str,
     spread_by: Sequence[str],
+    strict: bool = False,
     rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """For keys with any number of left rows but a bounded number of right rows."""
+    """For keys with few right rows but any number of left rows, told apart by ``spread_by``."""
     left, right = salt_hot_keys(left, right, keys, spread_by, rows_per_split)
-    return asof_join(left, right, [*keys, SALT], left_at, right_at, into).drop(SALT)
+    return asof_join(left, right, [*keys, SALT], on, into, strict).drop(SALT)
 
 
 def sliced_asof_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
-    left_at: str,
-    right_at: str,
+    on: tuple[str, str],
     into: str,
+    spread_by: Sequence[str],
     slice_of: Callable[[Column], Column],
     strict: bool = False,
+    rows_per_split: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
-    """For keys with any number of rows on both sides. Both inputs are read twice.
+    """For keys with any number of rows on both sides. Both are read several times.
 
-    ``slice_of`` maps a position to its slice of time without changing the order. Slices are swept
-    independently; a left row that precedes all right rows of its slice takes what earlier slices
-    carry over. ``strict`` rules out matches at the same position.
+    ``slice_of`` maps a position to its slice of time without changing the order. Each slice is
+    handed the last right row from before it, and can then be joined on its own.
     """
-    stacked = _stack(left, right, keys, left_at, right_at, into)
-    stacked = stacked.withColumn("_slice", slice_of(F.col("_at")))
     slice_keys = [*keys, "_slice"]
-
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        stacked.groupBy(*slice_keys)
-        .agg(F.max_by(into, F.when(~F.col("_is_left"), F.col("_at"))).alias("_closing"))
-        .select(*slice_keys, F.last("_closing", ignorenulls=True).over(earlier).alias("_carried"))
-    )
-    return (
-        _sweep(stacked, slice_keys, into, strict)
-        .join(carried, slice_keys, "left")
-        .select(*left.columns, F.coalesce(into, "_carried").alias(into))
-    )
+    left = left.withColumn("_slice", slice_of(F.col(on[0])))
+    right = right.withColumn("_slice", slice_of(F.col(on[1])))
+
+    closing = F.max_by(_payload(right, slice_keys), on[1]).alias("closing")
+    closings = right.groupBy(*slice_keys).agg(closing)
+    slices = left.select(*slice_keys).distinct()
+    earlier = asof_join(slices, closings, keys, ("_slice", "_slice"), "earlier", strict=True)
+    carried = earlier.where(F.col("earlier").isNotNull()).select(*slice_keys, "earlier.closing.*")
+
+    right = right.unionByName(carried)
+    joined = salted_asof_join(left, right, slice_keys, on, into, spread_by, strict, rows_per_split)
+    return joined.drop("_slice")

@@ -60,7 +60,7 @@ def spreads(
         followers_per_split,
     )
     own, group = observations.join(groups, "series_id"), ["benchmark_id", SALT]
-    matched = asof_join(own, benchmarks, group, "obs_date", "obs_date", into="benchmark")
+    matched = asof_join(own, benchmarks, group, on=("obs_date", "obs_date"), into="benchmark")
     return matched.select(
         "series_id",
         "obs_date",

@@ -88,6 +88,11 @@ def valid_rows(records: DataFrame) -> DataFrame:
     return with_readings(records).where(is_valid()).drop("data", "valor")
 
 
+def invalid_rows(records: DataFrame) -> DataFrame:
+    """The records that ``valid_rows`` leaves out, unchanged."""
+    return with_readings(records).where(~is_valid()).select(*records.columns)
+
+
 def latest_per_date(rows: DataFrame, time_col: str = "ingested_at") -> DataFrame:
     """One row per series and date: the most recent one, and of those the greatest value."""
     return (

@@ -8,7 +8,7 @@ lookups of a popular series are spread over several copies of that series.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import open_ended
+from serieslake.functions.dates import minute_no, open_ended
 from serieslake.operators.asof import salted_asof_join, sliced_asof_join
 from serieslake.operators.conform import along_series
 from serieslake.operators.frames import spread
@@ -42,7 +42,13 @@ def _read_both_ends(ranges: DataFrame, totals: DataFrame, rows_per_split: int) -
     ends = F.array(F.date_sub("first_day", 1), F.col("last_day"))
     probes = ranges.select("*", F.posexplode(ends).alias("end_no", "day"))
     found = salted_asof_join(
-        probes, totals, ["series_id"], "day", "obs_date", "totals", ["lookup_id"], rows_per_split
+        probes,
+        totals,
+        keys=["series_id"],
+        on=("day", "obs_date"),
+        into="totals",
+        spread_by=["lookup_id"],
+        rows_per_split=rows_per_split,
     )
     return found.groupBy(*ranges.columns).agg(
         F.min_by("totals", "end_no").alias("before"), F.max_by("totals", "end_no").alias("through")
@@ -153,6 +159,13 @@ def as_known(
     wanted = dated.select(*OBSERVATION_KEY).distinct()
     asked_for = materialize(lookup_join(published, wanted, OBSERVATION_KEY, "left_semi"))
     answers = sliced_asof_join(
-        dated, asked_for, OBSERVATION_KEY, "asked_at", "ingested_at", "known", slice_of=F.to_date
+        dated,
+        asked_for,
+        keys=OBSERVATION_KEY,
+        on=("asked_at", "ingested_at"),
+        into="known",
+        spread_by=["lookup_id"],
+        slice_of=minute_no,
+        rows_per_split=rows_per_split,
     )
     return answers.select("lookup_id", "obs_date", "known.value", "known.ingested_at")

@@ -14,7 +14,13 @@ from serieslake.functions.parsing import (
     parse_number_leniently,
 )
 from serieslake.functions.values import mapped
-from serieslake.operators.conform import along_series, is_valid, valid_rows, with_readings
+from serieslake.operators.conform import (
+    along_series,
+    invalid_rows,
+    is_valid,
+    valid_rows,
+    with_readings,
+)
 from serieslake.operators.frames import with_columns_once
 from serieslake.operators.skew import lookup_join
 from serieslake.session import materialize
@@ -208,7 +214,7 @@ def repaired_rows(bronze: DataFrame) -> DataFrame:
         "obs_date": parse_date_leniently(F.col("data")),
         "value": parse_number_leniently(F.col("valor")),
     }
-    rescued = with_columns_once(with_readings(bronze).where(~is_valid()), lenient).where(is_valid())
+    rescued = with_columns_once(invalid_rows(bronze), lenient).where(is_valid())
     return rescued.select("series_id", "load_id", "data", "valor", "obs_date", "value")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from serieslake.functions import json_text
+from serieslake.functions.dates import minute_no
 from serieslake.functions.parsing import parse_date
 from serieslake.operators.asof import sliced_asof_join
 from serieslake.operators.conform import LOOKBACK_DAYS, valid_rows
@@ -139,10 +140,10 @@ def refresh_changes(responses: DataFrame) -> DataFrame:
         refreshes.drop("records"),
         refreshes.select("series_id", "call"),
         keys=["series_id"],
-        left_at="call",
-        right_at="call",
+        on=("call", "call"),
         into="previous",
-        slice_of=lambda call: F.to_date(call["requested_at"]),
+        spread_by=["response_id"],
+        slice_of=lambda call: minute_no(call["requested_at"]),
         strict=True,
     ).where(F.col("previous").isNotNull())
     sides = successions.select(

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import day_literal, time_literal
+from serieslake.functions.dates import day_literal, minute_no, time_literal
 from serieslake.operators.conform import along_series, valid_rows
 from serieslake.operators.periods import count_and_mean, with_obs_year
 from serieslake.operators.skew import lookup_join
@@ -36,10 +36,11 @@ def new_values(published: DataFrame) -> DataFrame:
     """The ``publications`` that brought an observation or changed its value.
 
     An observation that is fetched over and over has any number of publications. Repeats are
-    first dropped within each day of ingestion, so that its own window only sees real changes and
-    one row a day.
+    first dropped within each hour of ingestion, so that its own window only sees real changes and
+    one row an hour.
     """
-    return _drop_repeats(_drop_repeats(published, F.to_date("ingested_at")))
+    hour_no = F.floor(minute_no("ingested_at") / 60)
+    return _drop_repeats(_drop_repeats(published, hour_no))
 
 
 def history(bronze: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -36,8 +38,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How wide to make the shuffles that adaptive execution will not narrow.
+
+    This is the session's setting. Only a single process that has none uses its number of cores,
+    since Spark's default of 200 would be mostly overhead there.
+    """
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and is_single_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

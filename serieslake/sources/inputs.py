@@ -34,6 +34,10 @@ SPREAD_BELOW_BYTES = 24 * 2**20
 _ROWS_PER_RUN = 16
 
 MICRO_BATCH_BYTES = 64 * 2**30
+# Every batch of a backlog may rewrite the same partitions, so a large one is cut into few batches.
+_BACKLOG_BATCHES = 8
+# By default the file source overlooks a file that is a week older than the newest it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 class Inputs:
@@ -50,14 +54,14 @@ class Inputs:
         """A plain scan of one table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-    def stream(self, name: str, batch_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
+    def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """One table as a stream of its files, about ``batch_bytes`` of them at a time."""
-        path = self._path(name)
-        if Folder(self.spark, path).is_file():
-            # The file source takes folders and patterns, but not the name of a single file.
-            path = f"{self.data_dir}/{{{name}}}.parquet"
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        stored = Folder(self.spark, self._path(name))
+        batch_bytes = batch_bytes or max(MICRO_BATCH_BYTES, stored.size() // _BACKLOG_BATCHES)
+        # The file source takes folders and patterns, but not the name of a single file.
+        path = f"{self.data_dir}/{{{name}}}.parquet" if stored.is_file() else stored.path
+        options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_FILE_AGE}
+        return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
     def _for_parsing(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
         """A table whose text is costly to parse. A small one is first dealt out to all cores."""

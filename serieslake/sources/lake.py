@@ -87,9 +87,9 @@ class Lake:
         self.report(name)
 
     def report(self, name: str) -> None:
-        """Log the first rows of a quarantine table and where all of them are kept."""
+        """Log how many rows a quarantine table holds, and the first of them."""
         table = self.quarantine(name)
-        first_rows = table.read().limit(_LOGGED_REJECTS).collect()
-        if first_rows:
+        rows = table.read()
+        if first_rows := rows.take(_LOGGED_REJECTS):
             shown = "".join(f"\n  {str(row.asDict()):.200}" for row in first_rows)
-            log.warning("%s set aside in %s, beginning with:%s", name, table.path, shown)
+            log.warning("set %d rows aside in %s, first:%s", rows.count(), table.path, shown)

@@ -172,6 +172,10 @@ class Table:
             marked = marked.unionByName(delete.withColumn("_stays", F.lit(False)))
         self.merge(marked, overlay, notes)
 
+    def compact(self) -> None:
+        """Gather what many small appends have left into one write, keeping the notes."""
+        self.replace(self.read(), self.notes())
+
     def _touched_folders(self, base: Version, changes: DataFrame) -> list[str]:
         if not self.partition_by:
             return base.folders

@@ -5,13 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from serieslake.jobs.incremental import current_observations, keep_latest
 from serieslake.operators import revisions
-from serieslake.operators.conform import (
-    conform,
-    is_valid,
-    latest_per_date,
-    valid_rows,
-    with_readings,
-)
+from serieslake.operators.conform import conform, invalid_rows, observations, valid_rows
 from serieslake.operators.periods import annual_mean, with_obs_year
 from serieslake.operators.quality import bound_breaches
 from serieslake.operators.revisions import OBSERVATION_KEY
@@ -42,14 +36,16 @@ def keep_observations(lake: Lake, bronze: DataFrame, every: str | None = None) -
     """
     silver, quarantine = current_observations(lake), lake.quarantine("streamed_rows")
 
+    def condense(rows: DataFrame) -> DataFrame:
+        return with_obs_year(observations(rows))
+
     def apply(batch: Batch) -> None:
         if batch.is_new_to(quarantine):
-            quarantine.append(batch.rows.where(~is_valid()).select(*bronze.columns), batch.notes)
+            quarantine.append(invalid_rows(batch.source), batch.notes)
         if batch.is_new_to(silver):
-            changes = with_obs_year(latest_per_date(batch.rows.where(is_valid())))
-            silver.merge(changes, keep_latest, batch.notes)
+            silver.merge(batch.rows, keep_latest, batch.notes)
 
-    return start(lake, "observations", with_readings(bronze), apply, every)
+    return start(lake, "observations", bronze, apply, every, prepare=condense)
 
 
 def keep_annual_means(lake: Lake, bronze: DataFrame, every: str | None = None) -> StreamingQuery:

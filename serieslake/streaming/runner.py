@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from serieslake.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Notes, Table
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of a named stream.
+    """One micro-batch of a named stream: its ``source`` rows and its prepared ``rows``.
 
     After a crash Spark delivers the last batch again. Writers publish ``notes`` with its rows and
     pass over the tables for which it is no longer new.
@@ -20,6 +21,7 @@ class Batch:
 
     stream: str
     number: int
+    source: DataFrame
     rows: DataFrame
 
     @property
@@ -50,20 +52,21 @@ def start(
     ``apply`` may use it several times.
     """
 
-    def on_batch(rows: DataFrame, number: int) -> None:
-        rows = (prepare(rows) if prepare else rows).persist()
+    def on_batch(source: DataFrame, number: int) -> None:
+        rows = (prepare(source) if prepare else source).persist()
         try:
             # Computing every batch in full, even a repeated one, is what commits the query's state.
             rows.count()
-            apply(Batch(name, number, rows))
+            apply(Batch(name, number, source, rows))
         finally:
             rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(on_batch)
         .option("checkpointLocation", lake.path(f"_checkpoints/{name}"))
         .trigger(**trigger)
-        .start()
     )
+    with session_settings(lake.spark, {SHUFFLE_PARTITIONS: shuffle_partitions(lake.spark)}):
+        return writer.start()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from serieslake.operators import benchmarks, conform, cross_section, graphs, lookups, periods
+from serieslake.operators.asof import sliced_asof_join
 from serieslake.operators.conform import month_changes, month_values, observations
 from serieslake.operators.skew import BROADCAST_SETTING, lookup_join, salt_hot_keys
 from serieslake.plans.registry import QUERIES, stated_sql
@@ -84,6 +85,33 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
         assert "salt" not in final_plan(lookup_join(rows, lookup.limit(5), ["id"]))
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_a_sliced_asof_join_equals_a_search(spark, strict):
+    chance = random.Random(0)
+    probes = [(n, chance.choice([1, 1, 2, 3]), chance.randrange(100)) for n in range(400)]
+    targets = [(key, at) for key, n in ((1, 60), (2, 3)) for at in chance.sample(range(100), n)]
+    found = sliced_asof_join(
+        frame(spark, "id int, key int, asked int", probes),
+        frame(spark, "key int, at int", targets),
+        keys=["key"],
+        on=("asked", "at"),
+        into="match",
+        spread_by=["id"],
+        slice_of=lambda position: (position / 10).cast("int"),
+        strict=strict,
+        rows_per_split=5,
+    )
+    assert tuples(found, "id", "match.at") == [
+        (n, max((at for k, at in targets if k == key and at <= asked - strict), default=None))
+        for n, key, asked in probes
+    ]
+
+
+def test_a_hot_theme_is_cut_to_its_top_rows_before_the_shuffle(as_if_large, data_dirs):
+    plan = final_plan(QUERIES["top_movers"](as_if_large, data_dirs["sf0.001"]))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
+
+
 def test_components_of_a_long_shuffled_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((9999, node) for node in range(1000, 3000))]

@@ -1,6 +1,8 @@
 """Streams reach the batch result through shuffled deliveries, restarts and crashes."""
 
+import os
 import shutil
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -60,6 +62,8 @@ def test_stream_survives_restarts_and_a_crash(spark, lake, data_dirs, tmp_path,
 
     def deliver_and_run(number: int) -> None:
         pq.write_table(rows.take(deliveries[number]), inbox / f"{number}.parquet")
+        # Each delivery is dated a year before the last, and still has to be picked up.
+        os.utime(inbox / f"{number}.parquet", (0, datetime(2025 - number, 1, 1).timestamp()))
         start(lake, Inputs(spark, str(tmp_path)).stream(source), *catalog).awaitTermination()
 
     deliver_and_run(0)

@@ -62,6 +62,15 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, lake):
     assert table.notes() == {"batch": 1}
 
 
+def test_appends_skip_known_keys_and_can_be_compacted(spark, lake):
+    table = lake.table("years", partition_by="year")
+    for batch, rows in enumerate([[(1, 2020, 1.0)], [(1, 2020, 9.0), (2, 2020, 2.0)]]):
+        table.append(frame(spark, YEARS, rows), {"batch": batch}, unless=["key"])
+    table.compact()
+    assert tuples(table.read()) == [(1, 2020, 1.0), (2, 2020, 2.0)]
+    assert (len(table.read().inputFiles()), table.notes()) == (1, {"batch": 1})
+
+
 def test_the_caller_can_choose_the_number_of_files(spark, lake):
     scattered = spark.range(1000).repartition(3)
     for rebalance, n_files in ((False, 3), (True, 1)):
