@@ -37,12 +37,16 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
+    def has(self, name: str) -> bool:
+        """Whether a file or subfolder of that name exists."""
+        return self._file_system.exists(self._child(name))
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        folder = self._child(subfolder)
-        if not self._file_system.exists(folder):
+        if not self.has(subfolder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(folder))
+        entries = self._file_system.listStatus(self._child(subfolder))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def is_file(self) -> bool:
         """Whether the path names a single file rather than a folder."""

@@ -21,7 +21,6 @@ from serieslake.sources.files import CSV_OPTIONS, Folder
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, str | int | float | None]
 
-_VERSIONS = "_versions"
 _WRITE_COLUMN = "write_id"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
@@ -69,11 +68,20 @@ class Table:
         self.path = self._folder.path
 
     def version(self) -> Version:
-        """The newest published state."""
-        names = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if not names:
+        """The newest published state.
+
+        Versions are numbered without gaps, so a galloping search finds it without listing the
+        thousands that a stream leaves behind.
+        """
+        number, stride = 0, 1
+        while stride:
+            if self._folder.has(_version_file(number + stride)):
+                number, stride = number + stride, 2 * stride
+            else:
+                stride //= 2
+        if not number:
             return Version()
-        return Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")))
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether any write has been published."""
@@ -207,8 +215,7 @@ class Table:
 
     def _publish(self, version: Version) -> None:
         """Fails with ``FileExistsError`` if another writer has published in the meantime."""
-        name = f"{_VERSIONS}/{version.number:012d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
 class DeltaTable:
@@ -228,7 +235,7 @@ class DeltaTable:
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(Folder(self.spark, self.path).names("_delta_log"))
+        return Folder(self.spark, self.path).has("_delta_log")
 
     def notes(self) -> dict:
         """What the last writer recorded."""
@@ -256,6 +263,10 @@ class DeltaTable:
         writer.save(self.path, "delta", "overwrite", **options)
 
 
+def _version_file(number: int) -> str:
+    return f"_versions/{number:012d}.json"
+
+
 def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool | None) -> DataFrameWriter:
     """Rebalancing merges small partitions and splits large ones, however skewed the column is."""
     layout = [partition_by] if partition_by else []

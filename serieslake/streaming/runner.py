@@ -57,7 +57,9 @@ def start(
         try:
             # Computing every batch in full, even a repeated one, is what commits the query's state.
             rows.count()
-            apply(Batch(name, number, source, rows))
+            # A stateful stream turns adaptive execution off, but the writes need it against skew.
+            with session_settings(source.sparkSession, {"spark.sql.adaptive.enabled": True}):
+                apply(Batch(name, number, source, rows))
         finally:
             rows.unpersist()
 

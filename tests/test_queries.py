@@ -1,4 +1,6 @@
-"""Every ready-made query against its SQL statement, and on empty input."""
+"""Every ready-made query on the sample, awkward and empty tables, against its SQL if it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -6,11 +8,27 @@ from serieslake.plans.registry import QUERIES, stated_sql
 from tests.compare import assert_same_table, run_sql
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if stated_sql(name)])
-def test_query_equals_its_sql(spark, data_dir, name):
-    assert_same_table(QUERIES[name](spark, data_dir), run_sql(data_dir, stated_sql(name)))
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+def tables(request) -> str:
+    return request.param
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dirs, tables):
+    """The selected queries, run side by side: on small tables most of their time is planning."""
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dirs[tables]).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_an_empty_result(spark, data_dirs, name):
-    assert QUERIES[name](spark, data_dirs["empty"]).collect() == []
+def test_query(results, data_dirs, tables, name):
+    result = results[name].result()
+    assert (result.num_rows == 0) == (tables == "empty")
+    if sql := stated_sql(name):
+        assert_same_table(result, run_sql(data_dirs[tables], sql))

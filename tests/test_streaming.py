@@ -70,6 +70,8 @@ def test_stream_survives_restarts_and_a_crash(spark, lake, data_dirs, tmp_path,
     assert_same_table(
         result_table(lake).read().drop("obs_year", "month"), run_sql(tmp_path, stated_sql(name))
     )
+    folders = result_table(lake).version().folders
+    assert len(result_table(lake).read().inputFiles()) == len(folders)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after_the_next_publication(patch)
         deliver_and_run(1)

@@ -40,6 +40,13 @@ def test_a_failed_or_vetoed_write_leaves_the_table_as_it_was(spark, lake):
     assert tuples(table.read()) == [(0,)]
 
 
+def test_the_newest_of_many_versions_is_found(spark, lake):
+    table = lake.table("numbers")
+    for number in range(1, 12):
+        table.replace(spark.range(0), {"written": number})
+        assert (table.version().number, table.notes()) == (number, {"written": number})
+
+
 def test_a_writer_that_was_overtaken_fails(spark, lake):
     table = lake.table("numbers")
     with pytest.raises(FileExistsError):
