@@ -9,8 +9,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from serieslake.jobs import ingest, layers, maintenance, refresh, serving
-from serieslake.operators.requests import URL_TEMPLATE
+from serieslake.jobs import cleaning, incremental, ingest, layers, maintenance, refresh, serving
+from serieslake.operators import requests
+from serieslake.plans.fetching import BACKFILL_START
 from serieslake.plans.registry import QUERIES
 from serieslake.sources.database import SETTINGS_PREFIX, Database
 from serieslake.sources.inputs import Inputs, read_dropped_files
@@ -23,6 +24,16 @@ _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Each job with the attributes of Inputs that it takes after the lake.
+_JOBS = {
+    "clean": (cleaning.build_clean_silver, ["bronze", "catalog"]),
+    "gate-loads": (cleaning.gate_loads, ["bronze"]),
+    "check-headers": (cleaning.check_headers, ["landing_files"]),
+    "apply-refreshes": (ingest.apply_refreshes, ["responses"]),
+    "start-merged-silver": (incremental.start_merged_silver, ["bronze"]),
+    "merge-files": (incremental.merge_files, ["landing_files"]),
+    "refresh-means": (incremental.refresh_annual_means, ["bronze"]),
+}
 _STREAMS = {
     "responses": (calls.ingest_responses, ["response_stream"]),
     "health": (calls.monitor_health, ["response_stream"]),
@@ -48,7 +59,7 @@ def _database(spark: SparkSession) -> Database:
 def _source(inputs: Inputs, args: Namespace) -> tuple[Service, str]:
     if args.url_template:
         return live_service(), args.url_template
-    return recorded_service(inputs.table("api_responses")), URL_TEMPLATE
+    return recorded_service(inputs.table("api_responses")), requests.URL_TEMPLATE
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
@@ -100,9 +111,33 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     maintenance.silver_inventory(lake).orderBy("ano").show(args.show)
 
 
+def _fetch(spark: SparkSession, args: Namespace) -> None:
+    """Send a plan of requests to the live service, and add the calls to api_responses."""
+    inputs = Inputs(spark, args.data_dir)
+    if args.plan == "backfill":
+        ranges = requests.backfill_requests(inputs.catalog, args.since, args.run_date)
+    elif args.plan == "incremental":
+        ranges = requests.incremental_requests(inputs.catalog, inputs.bronze, args.run_date)
+    else:
+        ranges = requests.retry_ranges(inputs.responses)
+    ingest.log_calls(requests.with_url(ranges, args.url), inputs.path("api_responses"))
+
+
+def _serve_latest(spark: SparkSession, args: Namespace) -> None:
+    """Bring the database table of each series' latest value up to date."""
+    bronze = Inputs(spark, args.data_dir).bronze
+    serving.serve_latest_values(Lake(spark, args.lake), bronze, _database(spark))
+
+
+def _job(spark: SparkSession, args: Namespace) -> None:
+    """Run a cleaning or incremental job."""
+    run, sources = _JOBS[args.job]
+    run(Lake(spark, args.lake), *(getattr(Inputs(spark, args.data_dir), name) for name in sources))
+
+
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job from where it last stopped."""
-    start, sources = _STREAMS[args.job]
+    start, sources = _STREAMS[args.stream]
     tables = [getattr(Inputs(spark, args.data_dir), source) for source in sources]
     start(Lake(spark, args.lake), *tables, every=args.every).awaitTermination()
 
@@ -138,7 +173,11 @@ _ARGUMENTS = {
     "--into": dict(metavar="LAKE", help="store the result in this lake, under the query's name"),
     "--show": dict(type=int, default=20, metavar="ROWS", help="how many rows to print"),
     "--conf": dict(action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"),
-    "job": dict(choices=_STREAMS),
+    "--since": dict(type=date.fromisoformat, default=BACKFILL_START, help="a backfill's first day"),
+    "plan": dict(choices=["backfill", "incremental", "retry"]),
+    "url": dict(help="the live service's address, with {id}, {start} and {end}"),
+    "job": dict(choices=_JOBS),
+    "stream": dict(choices=_STREAMS),
     "name": dict(choices=QUERIES, metavar="name", help="see the list command"),
     "question": dict(help="SQL text"),
 }
@@ -153,7 +192,10 @@ _COMMANDS = {
     "refresh": (_refresh, [*_FETCH, "--run-id"]),
     "retain": (_retain, [*_LAKE, "--run-date"]),
     "compact": (_compact, [*_LAKE, "--show"]),
-    "stream": (_stream, ["job", "--lake", "--data-dir", "--every"]),
+    "fetch": (_fetch, ["plan", "url", "--data-dir", "--run-date", "--since"]),
+    "serve-latest": (_serve_latest, ["--lake", "--data-dir"]),
+    "job": (_job, ["job", "--lake", "--data-dir"]),
+    "stream": (_stream, ["stream", "--lake", "--data-dir", "--every"]),
     "sql": (_sql, ["question", *_LAKE, "--show"]),
     "query": (_query, ["name", "--data-dir", "--into", "--show"]),
 }

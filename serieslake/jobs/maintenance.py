@@ -46,6 +46,7 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> No
             raise RowCountError(f"compaction turned {n_before} rows into {n_after}")
 
     file_sizing = {
+        "spark.sql.adaptive.enabled": True,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": _FILES_PER_TASK * target_file_bytes,
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
     }

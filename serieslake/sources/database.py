@@ -9,11 +9,12 @@ import re
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.session import is_single_process, shared_folder
+from serieslake.session import is_single_process, scratch_folder
 
 SETTINGS_PREFIX = "spark.serieslake.jdbc."
 
@@ -61,13 +62,16 @@ class Database:
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
-        """A new in-memory Derby database, for trying jobs out in a single-process session."""
-        if not is_single_process(spark):
+        """A new Derby database in the scratch folder, for trying jobs out in a single process."""
+        folder = urlsplit(scratch_folder(spark), scheme="file")
+        if not is_single_process(spark) or folder.scheme != "file":
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        derby_log = f"{shared_folder(spark).removeprefix('file:')}/derby-{uuid.uuid4().hex}.log"
-        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", derby_log)
+        # Derby would log to the working directory, and keep a large cache for every database.
+        system = spark._jvm.System.getProperties()
+        system.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
+        system.putIfAbsent("derby.storage.pageCacheSize", "100")
         # Embedded Derby is slower with several writers than with one.
-        return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=1)
+        return cls(spark, f"jdbc:derby:{folder.path};create=true", connections=1)
 
     def exists(self, table: str) -> bool:
         """Whether the database has the table."""

@@ -47,16 +47,17 @@ class Inputs:
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
 
-    def _path(self, name: str) -> str:
+    def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.data_dir}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         """A plain scan of one table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
         """One table as a stream of its files, about ``batch_bytes`` of them at a time."""
-        stored = Folder(self.spark, self._path(name))
+        stored = Folder(self.spark, self.path(name))
         batch_bytes = batch_bytes or max(MICRO_BATCH_BYTES, stored.size() // _BACKLOG_BATCHES)
         # The file source takes folders and patterns, but not the name of a single file.
         path = f"{self.data_dir}/{{{name}}}.parquet" if stored.is_file() else stored.path
@@ -66,7 +67,7 @@ class Inputs:
     def _for_parsing(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
         """A table whose text is costly to parse. A small one is first dealt out to all cores."""
         rows = read(name)
-        if Folder(self.spark, self._path(name)).size() >= SPREAD_BELOW_BYTES:
+        if Folder(self.spark, self.path(name)).size() >= SPREAD_BELOW_BYTES:
             return rows
         runs = rows.withColumn("run", F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}"))
         return runs.repartition(self.spark.sparkContext.defaultParallelism, "run").drop("run")

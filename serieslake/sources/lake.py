@@ -39,10 +39,14 @@ class Lake:
         return f"{self.root}/{name}"
 
     def table(
-        self, name: str, partition_by: str | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        partition_by: str | None = None,
+        file_format: str = "parquet",
+        rebalance: bool | None = None,
     ) -> Table:
         """The table of that name, whether or not it exists yet."""
-        return Table(self.spark, self.path(name), partition_by, file_format)
+        return Table(self.spark, self.path(name), partition_by, file_format, rebalance)
 
     def layer(
         self, name: str, partition_by: str | None = None, rebalance: bool | None = None
@@ -79,7 +83,7 @@ class Lake:
 
     def quarantine(self, name: str, partition_by: str | None = None) -> Table:
         """The table of what a job has refused."""
-        return Table(self.spark, self.path(f"quarantine_{name}"), partition_by, rebalance=True)
+        return self.table(f"quarantine_{name}", partition_by, rebalance=True)
 
     def set_aside(self, name: str, rejects: DataFrame) -> None:
         """Replace a quarantine table by ``rejects`` and report them."""

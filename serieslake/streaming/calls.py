@@ -20,7 +20,7 @@ from serieslake.streaming.runner import Batch, start
 
 def streamed_bronze(lake: Lake) -> Table:
     """The table that ``ingest_responses`` appends to, under the month of each call."""
-    return lake.table("streamed_bronze", partition_by="month")
+    return lake.table("streamed_bronze", partition_by="month", rebalance=False)
 
 
 def fetch_health(lake: Lake) -> Table:

@@ -10,6 +10,13 @@ from serieslake.session import SHUFFLE_PARTITIONS, session_settings, shuffle_par
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Notes, Table
 
+# Streams and caches turn adaptive execution off, but the work on a batch needs it to split skewed
+# partitions and to merge small ones.
+_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": True,
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True,
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -53,15 +60,14 @@ def start(
     """
 
     def on_batch(source: DataFrame, number: int) -> None:
-        rows = (prepare(source) if prepare else source).persist()
-        try:
-            # Computing every batch in full, even a repeated one, is what commits the query's state.
-            rows.count()
-            # A stateful stream turns adaptive execution off, but the writes need it against skew.
-            with session_settings(source.sparkSession, {"spark.sql.adaptive.enabled": True}):
+        with session_settings(source.sparkSession, _BATCH_SETTINGS):
+            rows = (prepare(source) if prepare else source).persist()
+            try:
+                # Computing every batch in full, even a repeated one, commits the query's state.
+                rows.count()
                 apply(Batch(name, number, source, rows))
-        finally:
-            rows.unpersist()
+            finally:
+                rows.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = (

@@ -1,5 +1,6 @@
 """The command line, stage by stage."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from serieslake.cli import main
@@ -9,7 +10,7 @@ from serieslake.plans.registry import QUERIES
 from serieslake.session import session_settings
 from serieslake.sources.database import SETTINGS_PREFIX
 from tests.compare import assert_same_table, run_sql
-from tests.rows import tuples
+from tests.rows import arrow_table, tuples
 
 
 @pytest.mark.parametrize("first, rest", [("ingest", "bronze silver gold serve"), ("refresh", "")])
@@ -39,10 +40,23 @@ def test_dropped_files_become_layers_that_sql_can_query(lake, tmp_path, capsys):
     assert "6000.0" in capsys.readouterr().out
 
 
-def test_queries_and_streams_store_their_results(lake, data_dirs):
-    main(["query", "plan_requests", "--data-dir", data_dirs["sf0.001"], "--into", lake.root])
-    main(["stream", "bounds", "--data-dir", data_dirs["sf0.001"], "--lake", lake.root])
-    assert set(lake.stored()) == {"plan_requests", "bound_alerts"}
+def test_queries_jobs_and_streams_store_their_results(spark, lake, database, data_dirs):
+    data = ["--data-dir", data_dirs["sf0.001"]]
+    main(["query", "plan_requests", *data, "--into", lake.root])
+    with session_settings(spark, {f"{SETTINGS_PREFIX}url": database.url}):
+        for command in (["stream", "bounds"], ["job", "start-merged-silver"], ["serve-latest"]):
+            main([*command, *data, "--lake", lake.root])
+    names = {"plan_requests", "bound_alerts", "merged_silver", "newest_observations"}
+    assert set(lake.stored()) == names
+
+
+def test_calls_that_reach_nobody_are_logged_and_retried(spark, tmp_path):
+    pq.write_table(arrow_table("series_catalog", [(7,)]), tmp_path / "series_catalog.parquet")
+    options = ["--data-dir", str(tmp_path), "--since", "2026-05-01", "--run-date", "2026-05-25"]
+    for plan in ("backfill", "retry"):
+        main(["fetch", plan, "nowhere:{id}/{start}", *options])
+    calls = spark.read.parquet(str(tmp_path / "api_responses.parquet"))
+    assert tuples(calls, "url", "status") == [("nowhere:7/01/05/2026", None)] * 2
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -11,11 +11,12 @@ import uuid
 import pytest
 
 from serieslake.jobs import ingest, refresh, serving
+from serieslake.operators.requests import backfill_requests, retry_ranges, with_url
 from serieslake.plans.fetching import REFRESH_KEEP_LAST_GOOD_SQL
 from serieslake.sources.inputs import Inputs
 from serieslake.sources.service import http_get, live_service, recorded_service
 from tests.compare import assert_same_table, run_sql
-from tests.rows import RUN_DATE, START, body, call, frame, tuples
+from tests.rows import LOOKBACK_START, RUN_DATE, START, body, call, frame, tuples
 
 SAMPLE = [("27/05/2016", "0.052531"), ("30/05/2016", "0.052531"), ("31/05/2016", "0.052531")]
 
@@ -88,6 +89,22 @@ def test_http_failures_become_answers(monkeypatch, error, answer):
     assert http_get("https://series.example/", {"Accept": "application/json"}, 30) == answer
 
 
+def test_logged_calls_feed_the_retry_plan(spark, catalog, tmp_path):
+    def flaky(url, headers, timeout):
+        return (503, None) if "/2/" in url else (200, "[]")
+
+    inputs = Inputs(spark, str(tmp_path))
+    log_folder = inputs.path("api_responses")
+    ingest.log_calls(backfill_requests(catalog, LOOKBACK_START, RUN_DATE, 2000), log_folder, flaky)
+    assert spark.read.parquet(log_folder).schema == inputs.responses.schema
+    owed = retry_ranges(inputs.responses)
+    assert tuples(owed) == [(2, LOOKBACK_START, RUN_DATE, 3651)]
+
+    ingest.log_calls(with_url(owed), log_folder, lambda *_: (200, "[]"))
+    assert inputs.responses.select("response_id").distinct().count() == 13
+    assert retry_ranges(inputs.responses).isEmpty()
+
+
 def test_a_full_refresh_can_be_repeated(spark, lake, catalog, database, capsys):
     for _ in range(2):
         refresh.full_refresh(lake, catalog, answering(spark, body(*SAMPLE)), database, RUN_DATE)
