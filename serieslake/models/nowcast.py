@@ -30,6 +30,7 @@ PERIOD_MONTHS = {"D": 1, "W": 1, "M": 1, "Q": 3}
 MONTH_OFFSETS = (-2, -1, 0, 1, 2)
 
 _FEWEST_MOVES = 12
+_SHARE_WITHIN_ONE_DEVIATION = 0.68
 _LARGEST_SURPRISE = 4.0
 _GROSS_ERROR = 20.0
 _PENALTIES = np.geomspace(0.01, 1000, 16)
@@ -86,6 +87,7 @@ def _periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     closing = F.max(F.struct("obs_date", "ingested_at", "value"))["value"]
     follows = F.col("month_no") - F.lag("month_no").over(in_order) == F.col("length")
     whole = Window.partitionBy("series_id")
+    deviation = F.percentile(F.abs(move - F.col("usual")), _SHARE_WITHIN_ONE_DEVIATION)
     return (
         lookup_join(rows, series, ["series_id"], "inner")
         .groupBy("series_id", "length", (month - month % F.col("length")).alias("month_no"))
@@ -93,7 +95,7 @@ def _periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
         .withColumn("season", F.col("month_no") % 12)
         .withColumn("move", F.when(follows, F.col("level") - F.lag("level").over(in_order)))
         .withColumn("usual", F.median(move).over(Window.partitionBy("series_id", "season")))
-        .withColumn("scale", F.percentile(F.abs(move - F.col("usual")), 0.68).over(whole))
+        .withColumn("scale", deviation.over(whole))
         .withColumn("surprise", F.when(F.count(move).over(whole) >= _FEWEST_MOVES, _surprise(move)))
     )
 

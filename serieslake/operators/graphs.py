@@ -58,10 +58,10 @@ def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     return _edges(joined.withColumn("node", F.explode(F.array("high", "low"))), "node", "smallest")
 
 
-def _stretch_prints(observations: DataFrame, length: int, fewest_values: int) -> DataFrame:
-    """Per observation, a 128-bit ``print`` of the stretch that ends on it, if that is varied.
+def _stretch_digests(observations: DataFrame, length: int, fewest_values: int) -> DataFrame:
+    """Per observation, a 128-bit ``digest`` of the stretch that ends on it, if that is varied.
 
-    The other rows are dropped, except for the first of each series, whose print is null.
+    The other rows are dropped, except for the first of each series, whose digest is null.
     """
     stretch = along_series().rowsBetween(1 - length, 0)
     stretches = observations.select(
@@ -74,8 +74,8 @@ def _stretch_prints(observations: DataFrame, length: int, fewest_values: int) ->
         F.xxhash64("dates", "values").alias("upper"),
         F.xxhash64(F.lit(length), "values", "dates").alias("lower"),
     )
-    prints = stretches.where(is_varied | (F.size("dates") == 1))
-    return prints.select("series_id", F.when(F.size("dates") == length, halves).alias("print"))
+    digests = stretches.where(is_varied | (F.size("dates") == 1))
+    return digests.select("series_id", F.when(F.size("dates") == length, halves).alias("digest"))
 
 
 def recoded_groups(observations: DataFrame, length: int = 12, fewest_values: int = 6) -> DataFrame:
@@ -85,20 +85,20 @@ def recoded_groups(observations: DataFrame, length: int = 12, fewest_values: int
     numbers. Each holder of a stretch is linked to its smallest holder only, so a history with a
     million copies gives a million links and no more.
     """
-    stretches = materialize(_stretch_prints(observations, length, fewest_values))
-    prints = stretches.where(F.col("print").isNotNull())
+    stretches = materialize(_stretch_digests(observations, length, fewest_values))
+    digests = stretches.where(F.col("digest").isNotNull())
     shared = materialize(
-        prints.groupBy("print")
+        digests.groupBy("digest")
         .agg(F.min("series_id").alias("first_holder"), F.count("*").alias("n_holders"))
         .where("n_holders > 1")
     )
-    links = lookup_join(prints, shared, ["print"], "inner")
+    links = lookup_join(digests, shared, ["digest"], "inner")
     members = connected_components(links, "series_id", "first_holder").toDF("series_id", "group_id")
 
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     roots = sizes.withColumn("series_id", F.col("group_id"))
     grouped = lookup_join(members, sizes, ["group_id"]).unionByName(roots)
-    series = stretches.where(F.col("print").isNull()).select("series_id")
+    series = stretches.where(F.col("digest").isNull()).select("series_id")
     return series.join(grouped, "series_id", "left").select(
         "series_id",
         F.coalesce("group_id", "series_id").alias("group_id"),

@@ -26,32 +26,64 @@ def first_value() -> Column:
     return -F.min(F.struct("ingested_at", (-F.col("value")).alias("negated")))["negated"]
 
 
-def _drop_repeats(rows: DataFrame, *within: Column) -> DataFrame:
+def _drop_repeats(rows: DataFrame, *within: str) -> DataFrame:
     in_order = Window.partitionBy(*OBSERVATION_KEY, *within).orderBy("ingested_at")
     is_repeat = F.col("value").eqNullSafe(F.lag("value").over(in_order))
     return rows.withColumn("is_repeat", is_repeat).where("NOT is_repeat").drop("is_repeat")
 
 
-def new_values(published: DataFrame) -> DataFrame:
-    """The ``publications`` that brought an observation or changed its value.
+def _hourly_changes(published: DataFrame) -> DataFrame:
+    """``publications`` without the repeats inside each ``hour`` of ingestion.
 
-    An observation that is fetched over and over has any number of publications. Repeats are
-    first dropped within each hour of ingestion, so that its own window only sees real changes and
-    one row an hour.
+    An observation that is fetched over and over has any number of publications, but only so many
+    hours, and those can be worked on side by side.
     """
-    hour_no = F.floor(minute_no("ingested_at") / 60)
-    return _drop_repeats(_drop_repeats(published, hour_no))
+    hour = F.floor(minute_no("ingested_at") / 60)
+    return _drop_repeats(published.withColumn("hour", hour), "hour")
+
+
+def new_values(published: DataFrame) -> DataFrame:
+    """The ``publications`` that brought an observation or changed its value."""
+    return _drop_repeats(_hourly_changes(published)).drop("hour")
 
 
 def history(bronze: DataFrame) -> DataFrame:
-    """Every version of every observation, with the time span in which it was the current one."""
-    in_order = Window.partitionBy(*OBSERVATION_KEY).orderBy("ingested_at")
-    return new_values(publications(bronze)).select(
+    """Every version of every observation, with the time span in which it was the current one.
+
+    Only the first row of each hour enters the window over a whole observation. It works out the
+    hour's last version number and when that version ends, and hands both to the hour's other rows.
+    """
+    hour_key = [*OBSERVATION_KEY, "hour"]
+    in_hour = Window.partitionBy(*hour_key).orderBy("ingested_at")
+    whole_hour = in_hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = _hourly_changes(publications(bronze)).withColumns(
+        {
+            "place": F.row_number().over(in_hour),
+            "next_at": F.lead("ingested_at").over(in_hour),
+            "n_changes": F.count("*").over(whole_hour),
+            "closing": F.last("value").over(whole_hour),
+        }
+    )
+
+    by_hour, is_new = Window.partitionBy(*OBSERVATION_KEY).orderBy("hour"), F.col("is_new")
+    first_version_at = F.when(is_new, F.col("ingested_at")).otherwise(F.col("next_at"))
+    openers = materialize(
+        changes.where("place = 1")
+        .withColumn("is_new", ~F.col("value").eqNullSafe(F.lag("closing").over(by_hour)))
+        .withColumn("n_versions", F.col("n_changes") - (~is_new).cast("int"))
+        .where("n_versions > 0")
+        .withColumn("last_no", F.sum("n_versions").over(by_hour))
+        .withColumn("last_until", F.lead(first_version_at).over(by_hour))
+    )
+    busy_hours = openers.where("n_changes > 1").select(*hour_key, "last_no", "last_until")
+    others = changes.where("place > 1").join(busy_hours, hour_key)
+    versions = openers.where(is_new).unionByName(others, allowMissingColumns=True)
+    return versions.select(
         *OBSERVATION_KEY,
-        F.row_number().over(in_order).alias("version_no"),
+        F.expr("int(last_no - n_changes + place)").alias("version_no"),
         "value",
         F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(in_order).alias("valid_to"),
+        F.coalesce("next_at", "last_until").alias("valid_to"),
     )
 
 

@@ -92,7 +92,7 @@ def watch_bounds(
     """Log each value that breaks its series' bounds, once; the log itself screens out repeats."""
     alerts = bound_alerts(lake)
 
-    def judge(rows: DataFrame) -> DataFrame:
+    def find_breaches(rows: DataFrame) -> DataFrame:
         return with_obs_year(bound_breaches(rows, catalog))
 
     def apply(batch: Batch) -> None:
@@ -100,4 +100,4 @@ def watch_bounds(
             alerts.append(batch.rows, batch.notes, unless=[*OBSERVATION_KEY, "value"])
 
     readings = bronze.select("series_id", "data", "valor")
-    return start(lake, "bounds", readings, apply, every, prepare=judge)
+    return start(lake, "bounds", readings, apply, every, prepare=find_breaches)

@@ -2,7 +2,7 @@
 
 import random
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -16,7 +16,7 @@ from serieslake.session import session_settings
 from serieslake.sources import inputs
 from serieslake.sources.inputs import Inputs
 from tests.compare import assert_same_table, run_sql
-from tests.rows import frame, tuples
+from tests.rows import START, bronze_row, frame, tuples, write_tables
 
 
 @pytest.fixture
@@ -107,6 +107,15 @@ def test_a_sliced_asof_join_equals_a_search(spark, strict):
     ]
 
 
+def test_versions_of_a_restless_observation_are_numbered_across_hours(spark, tmp_path):
+    chance = random.Random(0)
+    times = [START + timedelta(minutes=chance.randrange(20_000)) for _ in range(1500)]
+    rows = [bronze_row(1, date(2020, 1, 1), chance.choice([1, 1, 1, 2, 3]), at) for at in times]
+    data_dir = write_tables(tmp_path, bronze_observations=rows)
+    expected = run_sql(data_dir, stated_sql("revision_history"))
+    assert_same_table(QUERIES["revision_history"](spark, data_dir), expected)
+
+
 def test_a_hot_theme_is_cut_to_its_top_rows_before_the_shuffle(as_if_large, data_dirs):
     plan = final_plan(QUERIES["top_movers"](as_if_large, data_dirs["sf0.001"]))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
