@@ -73,6 +73,20 @@ def chunks(
             yield batch.slice(start, stop - start)
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by a whole-number ``key`` so that no key spans two tables."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch[key].to_numpy()
+        last_group = np.searchsorted(keys, keys[-1])
+        if last_group or (pending and pending[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*pending, batch[:last_group]])
+            pending = []
+        pending.append(batch[last_group:])
+    if pending:
+        yield pa.Table.from_batches(pending)
+
+
 def map_chunks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],

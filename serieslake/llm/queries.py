@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from serieslake.llm.decontamination import find_contamination
 from serieslake.llm.doubling_dedup import remove_repeated_passages
+from serieslake.llm.language_model import train_language_model
 from serieslake.llm.mixing import Mixture, cycled_weights
+from serieslake.llm.near_dedup import near_duplicate_classes
+from serieslake.llm.perspectives import rotate_perspectives
+from serieslake.llm.search import build_index
 from serieslake.llm.suffix_dedup import remove_repeated_bytes
 from serieslake.llm.token_files import TokenFiles, write_token_files
 from serieslake.llm.tokenizing import Encoder, vocabulary_path
+from serieslake.llm.toxicity import ToxicityModel, fit_toxicity
 from serieslake.session import scratch_folder
 
 
@@ -21,6 +26,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out(folds: int) -> Column:
+    """Whether a document is in the one fold, by a checksum of its id, that no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def standard_toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labels, less the fifth that is held out to judge it by."""
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return fit_toxicity(docs, labels.where(~is_held_out(5)))
+
+
 def standard_mixture(docs: DataFrame) -> Mixture:
     """Sources weigh 3, 1 and 2 in turn and share 150% of all words, in at most two epochs."""
     return Mixture(docs, cycled_weights([3, 1, 2]), share=1.5, max_epochs=2)
@@ -41,6 +57,12 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return standard_token_files(read_table(spark, data_dir, "documents")).documents(with_ids=False)
 
 
+def speaker_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation once for each participant as the assistant, with text, ids and masks."""
+    encoder = Encoder(vocabulary_path("byte_bpe_50k.json"))
+    return rotate_perspectives(read_table(spark, data_dir, "conversations"), encoder=encoder)
+
+
 def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur more than once."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_bytes=200).select(
@@ -52,6 +74,11 @@ def repeated_byte_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document, when five-word shingles that are 80% alike make a link."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of which benchmark items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -65,11 +92,41 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of every document under a trigram model of nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = train_language_model(docs.where(~is_held_out(10)), scratch_folder(spark), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out(10).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, and the verdict at one half."""
+    docs = read_table(spark, data_dir, "documents")
+    score = standard_toxicity_model(docs, data_dir).score()
+    scored = docs.select("doc_id", is_held_out(5).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the standard mixture takes from each document."""
     return standard_mixture(read_table(spark, data_dir, "documents")).counts()
 
 
+def similar_document_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every hundredth."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 100 == 0).selectExpr("doc_id AS query_id", "text")
+    return build_index(docs, scratch_folder(spark)).search(queries, k=10)
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages of earlier ones."""
     return remove_repeated_passages(read_table(spark, data_dir, "documents"), min_words=50).select(
