@@ -6,6 +6,8 @@ import numpy as np
 
 _BINS = 64
 _LEAF_PENALTY = 1.0
+# The share of the uncalibrated probability that keeps margins in order beyond the outer knots.
+_TIE_BREAK = 0.01
 
 
 def _logistic(margins: np.ndarray) -> np.ndarray:
@@ -77,20 +79,16 @@ def _best_splits(
 
 @dataclass(frozen=True)
 class Isotonic:
-    """A non-decreasing map from margins to probabilities, linear between its knots."""
+    """A rising map from margins to probabilities, linear between its knots."""
 
     margins: np.ndarray
     chances: np.ndarray
 
     @classmethod
     def fit(cls, margins: np.ndarray, labels: np.ndarray) -> "Isotonic":
-        """Pool adjacent violators, and put a knot at the centre of each pool.
-
-        A positive example is added at the top and a negative one at the bottom, far out, which
-        keeps the map rising beyond the last knots.
-        """
-        distinct, which = np.unique(np.append(margins, [-50, 50]), return_inverse=True)
-        sizes, positives = np.bincount(which), np.bincount(which, np.append(labels, [0, 1]))
+        """Pool adjacent violators, and put a knot at the centre of each pool."""
+        distinct, which = np.unique(margins, return_inverse=True)
+        sizes, positives = np.bincount(which), np.bincount(which, labels)
         pools: list[np.ndarray] = []
         for pool in np.column_stack([sizes, positives, sizes * distinct]):
             while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:
@@ -100,7 +98,8 @@ class Isotonic:
         return cls(margin_sums / sizes, positives / sizes)
 
     def __call__(self, margins: np.ndarray) -> np.ndarray:
-        return np.interp(margins, self.margins, self.chances)
+        pooled = np.interp(margins, self.margins, self.chances)
+        return (1 - _TIE_BREAK) * pooled + _TIE_BREAK * _logistic(margins)
 
 
 def fit_calibrated(

@@ -92,6 +92,42 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = r"""
+WITH texts AS (
+    SELECT * EXCLUDE (text), regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (
+        SELECT doc_id AS id, false AS is_item, text FROM documents
+        UNION ALL SELECT item_id, true, text FROM benchmark)),
+windows AS (
+    SELECT id::VARCHAR AS item_id, least(len(words), 10) AS width, unnest(list_transform(
+        range(len(words) - width + 1),
+        lambda place: array_to_string(words[place + 1:place + width], ' '))) AS phrase
+    FROM texts WHERE is_item AND len(words) > 0),
+phrases AS (
+    SELECT id, place, unnest((SELECT list(DISTINCT width) FROM windows)) AS width, onward
+    FROM (
+        SELECT id, place, list(word) OVER (
+            PARTITION BY id ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS onward
+        FROM (
+            SELECT id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+            FROM texts WHERE NOT is_item))),
+hits AS (
+    SELECT id, count(DISTINCT word_no) AS n_hit, list_sort(list_distinct(list(item_id))) AS items
+    FROM (
+        SELECT id, item_id, unnest(range(place, place + width)) AS word_no
+        FROM (SELECT *, array_to_string(onward[:width], ' ') AS phrase FROM phrases)
+        JOIN windows USING (width, phrase))
+    GROUP BY id)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(len(items), 0) AS n_items,
+    sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256,
+    hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of every document under a trigram model of nine tenths of them."""
     docs = read_table(spark, data_dir, "documents")
@@ -135,3 +171,24 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         _total_length("spans").alias("n_removed"),
         F.sha2("text", 256).alias("kept_sha256"),
     )
+
+
+REPEATED_PASSAGE_REMOVAL_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)),
+passages AS (
+    SELECT *, md5(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)) AS passage
+    FROM words),
+judged AS (
+    SELECT *, bool_or(starts_repeat) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS goes
+    FROM (
+        SELECT *, place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY passage)
+            AS starts_repeat
+        FROM passages))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (goes) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT goes), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
+"""
