@@ -5,12 +5,24 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
-from serieslake.jobs import cleaning, incremental, ingest, layers, maintenance, refresh, serving
+from serieslake.jobs import (
+    cleaning,
+    incremental,
+    ingest,
+    layers,
+    maintenance,
+    refresh,
+    retraction,
+    serving,
+    star,
+    wide_landing,
+)
 from serieslake.operators import requests
+from serieslake.operators.responses import RECORD_FIELDS
 from serieslake.plans.fetching import BACKFILL_START
 from serieslake.plans.registry import QUERIES
 from serieslake.sources.database import SETTINGS_PREFIX, Database
@@ -32,7 +44,9 @@ _JOBS = {
     "apply-refreshes": (ingest.apply_refreshes, ["responses"]),
     "start-merged-silver": (incremental.start_merged_silver, ["bronze"]),
     "merge-files": (incremental.merge_files, ["landing_files"]),
-    "refresh-means": (incremental.refresh_annual_means, ["bronze"]),
+    "refresh-means": (incremental.refresh_annual_means, ["bronze_path"]),
+    "land-all-fields": (wide_landing.land_all_fields, ["responses"]),
+    "build-star": (star.build_star, ["bronze", "catalog", "holidays"]),
 }
 _STREAMS = {
     "responses": (calls.ingest_responses, ["response_stream"]),
@@ -59,21 +73,26 @@ def _database(spark: SparkSession) -> Database:
 def _source(inputs: Inputs, args: Namespace) -> tuple[Service, str]:
     if args.url_template:
         return live_service(), args.url_template
-    return recorded_service(inputs.table("api_responses")), requests.URL_TEMPLATE
+    return recorded_service(inputs.responses), requests.URL_TEMPLATE
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Fetch every catalog series into the landing and the raw database table."""
     inputs, lake, database = Inputs(spark, args.data_dir), _lake(spark, args), _database(spark)
     service, template = _source(inputs, args)
-    ingest.land_series(lake, inputs.catalog, service, args.run_date, template, args.allow_empty)
+    ingest.land_series(
+        lake, inputs.catalog, service, args.run_date, template, args.allow_empty, fields=args.fields
+    )
     ingest.copy_landing(lake, database)
 
 
 def _bronze(spark: SparkSession, args: Namespace) -> None:
-    """Replace bronze by the records of the landing."""
-    files = read_dropped_files(spark, args.files) if args.files else None
-    layers.build_bronze(_lake(spark, args), files)
+    """Replace bronze by the records of the landing, or by those of other CSV files."""
+    if args.csv:
+        layers.load_csv(_lake(spark, args), args.csv)
+    else:
+        files = read_dropped_files(spark, args.files) if args.files else None
+        layers.build_bronze(_lake(spark, args), files)
 
 
 def _silver(spark: SparkSession, args: Namespace) -> None:
@@ -125,10 +144,16 @@ def _fetch(spark: SparkSession, args: Namespace) -> None:
 
 def _serve_latest(spark: SparkSession, args: Namespace) -> None:
     """Bring the database table of each series' latest value up to date."""
-    bronze = Inputs(spark, args.data_dir).bronze
+    bronze = Inputs(spark, args.data_dir).bronze_path
     serving.serve_latest_values(Lake(spark, args.lake), bronze, _database(spark))
 
 
+def _retract(spark: SparkSession, args: Namespace) -> None:
+    """Withdraw the loads of a period from the stored observations and annual means."""
+    bronze = Inputs(spark, args.data_dir).bronze
+    retraction.withdraw_loads(Lake(spark, args.lake), bronze, args.start, args.end)
+
+
 def _job(spark: SparkSession, args: Namespace) -> None:
     """Run a cleaning or incremental job."""
     run, sources = _JOBS[args.job]
@@ -151,7 +176,7 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its result or store it."""
     result = QUERIES[args.name](spark, args.data_dir)
     if args.into:
-        Lake(spark, args.into).table(args.name).replace(result)
+        Lake(spark, args.into).plain_table(args.name).replace(result)
     else:
         result.show(args.show)
 
@@ -168,6 +193,8 @@ _ARGUMENTS = {
     "--allow-empty": dict(action="store_true", help="let a fetch without records wipe the landing"),
     "--run-id": dict(help="the id of a stopped run, to resume it"),
     "--files": dict(help="load the series_id=N/*.csv files of this folder instead"),
+    "--csv": dict(help="load this CSV file or folder instead, with inferred column types"),
+    "--fields": dict(nargs="+", default=RECORD_FIELDS, help="the keys of each record to land"),
     "--bronze": dict(help="type this Parquet table instead"),
     "--every": dict(help="keep running at this interval, such as '1 minute'"),
     "--into": dict(metavar="LAKE", help="store the result in this lake, under the query's name"),
@@ -176,6 +203,8 @@ _ARGUMENTS = {
     "--since": dict(type=date.fromisoformat, default=BACKFILL_START, help="a backfill's first day"),
     "plan": dict(choices=["backfill", "incremental", "retry"]),
     "url": dict(help="the live service's address, with {id}, {start} and {end}"),
+    "start": dict(type=datetime.fromisoformat, help="the period's first moment of ingestion"),
+    "end": dict(type=datetime.fromisoformat, help="the first moment after the period"),
     "job": dict(choices=_JOBS),
     "stream": dict(choices=_STREAMS),
     "name": dict(choices=QUERIES, metavar="name", help="see the list command"),
@@ -184,8 +213,8 @@ _ARGUMENTS = {
 _LAKE = ["--lake", "--layer-format"]
 _FETCH = [*_LAKE, "--data-dir", "--run-date", "--url-template"]
 _COMMANDS = {
-    "ingest": (_ingest, [*_FETCH, "--allow-empty"]),
-    "bronze": (_bronze, [*_LAKE, "--files"]),
+    "ingest": (_ingest, [*_FETCH, "--allow-empty", "--fields"]),
+    "bronze": (_bronze, [*_LAKE, "--files", "--csv"]),
     "silver": (_silver, [*_LAKE, "--bronze"]),
     "gold": (_gold, _LAKE),
     "serve": (_serve, _LAKE),
@@ -194,6 +223,7 @@ _COMMANDS = {
     "compact": (_compact, [*_LAKE, "--show"]),
     "fetch": (_fetch, ["plan", "url", "--data-dir", "--run-date", "--since"]),
     "serve-latest": (_serve_latest, ["--lake", "--data-dir"]),
+    "retract": (_retract, ["start", "end", "--lake", "--data-dir"]),
     "job": (_job, ["job", "--lake", "--data-dir"]),
     "stream": (_stream, ["stream", "--lake", "--data-dir", "--every"]),
     "sql": (_sql, ["question", *_LAKE, "--show"]),

@@ -52,6 +52,11 @@ def time_literal(moment: date | datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def is_within(moment: str, since: datetime, until: datetime) -> Column:
+    """Whether a zoneless timestamp lies from ``since`` up to, not including, ``until``."""
+    return (F.col(moment) >= time_literal(since)) & (F.col(moment) < time_literal(until))
+
+
 def minute_no(moment: Column | str) -> Column:
     """The minute of a zoneless timestamp as a running number."""
     return F.timestamp_diff("MINUTE", time_literal(date.min), moment)

@@ -5,10 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.operators.conform import valid_rows
+from serieslake.operators.conform import is_valid, with_readings
 from serieslake.operators.landing import header_names
 from serieslake.operators.quality import load_verdicts, validate
-from serieslake.operators.skew import lookup_join
+from serieslake.operators.skew import fits_broadcast, lookup_join
+from serieslake.session import scratch_table
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Table
 
@@ -49,14 +50,15 @@ def gate_loads(lake: Lake, bronze: DataFrame) -> Table:
     The usable rows of loads that pass replace ``gated_silver``. Loads that fail are quarantined
     whole, since their readable rows are suspect too.
     """
-    verdicts = lake.table("load_verdicts")
-    verdicts.replace(load_verdicts(bronze))
+    rows, verdicts = scratch_table(with_readings(bronze)), lake.table("load_verdicts")
+    verdicts.replace(load_verdicts(rows))
 
     load = ["load_id", "series_id"]
     failed = verdicts.read().where("NOT passed").select(*load)
-    lake.quarantine("loads").replace(lookup_join(bronze, failed, load, "left_semi"))
-    usable = valid_rows(lookup_join(bronze, failed, load, "left_anti"))
-    lake.table("gated_silver").replace(usable)
+    are_few = fits_broadcast(failed)
+    held_back, passed = (lookup_join(rows, failed, load, how, are_few) for how in ("semi", "anti"))
+    lake.quarantine("loads").replace(held_back.select(*bronze.columns))
+    lake.table("gated_silver").replace(passed.where(is_valid()).drop("data", "valor"))
     return verdicts
 
 

@@ -1,7 +1,6 @@
 """Keep stored observations and their annual means current without rebuilding them.
 
-The tables are laid out by year of observation. New loads mostly concern recent dates, so a merge
-usually rewrites one or two years.
+The tables are laid out by year of observation, and a merge writes only the rows that it brings.
 """
 
 from datetime import datetime
@@ -9,13 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.jobs.progress import next_increment
+from serieslake.functions.dates import is_within
+from serieslake.jobs.progress import unread_rows
 from serieslake.operators.conform import invalid_rows, latest_per_date, observations, valid_rows
 from serieslake.operators.landing import file_records, unreadable_files
 from serieslake.operators.periods import with_obs_year, yearly_means
+from serieslake.operators.revisions import OBSERVATION_KEY
 from serieslake.session import materialize
 from serieslake.sources.lake import Lake
-from serieslake.sources.tables import Table
+from serieslake.sources.tables import Notes, Table
+
+YEAR_KEY = ["series_id", "obs_year"]
 
 
 def current_observations(lake: Lake) -> Table:
@@ -23,35 +26,53 @@ def current_observations(lake: Lake) -> Table:
     return lake.table("observations", partition_by="obs_year")
 
 
-def keep_latest(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge two sets of observations. Their order does not matter, nor does doing it twice."""
-    return with_obs_year(latest_per_date(stored.unionByName(changes)))
+def annual_means(lake: Lake) -> Table:
+    """The count and mean of ``current_observations`` per series and year."""
+    return lake.table("annual_means", partition_by="obs_year")
+
+
+def withdrawn_periods(lake: Lake) -> Table:
+    """The periods of ingestion, ``since`` and ``until``, whose loads no longer count."""
+    return lake.table("withdrawn_periods")
+
+
+def without_withdrawn(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """The rows outside the withdrawn periods, of which there is one per withdrawal."""
+    if withdrawn_periods(lake).exists():
+        for period in withdrawn_periods(lake).read().collect():
+            bronze = bronze.where(~is_within("ingested_at", period.since, period.until))
+    return bronze
+
 
+def merge_observations(
+    lake: Lake, changes: DataFrame, notes: Notes | None = None, delete: DataFrame | None = None
+) -> None:
+    """Let observations replace older ones. Their order does not matter, nor does doing it twice."""
+    newest_by = ["ingested_at", "value"]
+    current_observations(lake).upsert(changes, OBSERVATION_KEY, notes, delete, newest_by)
 
-def refresh_annual_means(lake: Lake, bronze: DataFrame, until: datetime | None = None) -> Table:
+
+def average_again(lake: Lake, years: DataFrame) -> None:
+    """Bring ``annual_means`` up to date for some series and years, dropping those that went."""
+    gold = annual_means(lake)
+    means = yearly_means(current_observations(lake).read(years))
+    numbered = materialize(means.withColumn("refresh_no", F.lit(gold.version().number)))
+    gold.upsert(numbered, YEAR_KEY, delete=years.distinct().join(numbered, YEAR_KEY, "left_anti"))
+
+
+def refresh_annual_means(lake: Lake, bronze_path: str, until: datetime | None = None) -> Table:
     """Fold the bronze rows not yet processed into the observations and into ``annual_means``.
 
     Only the series and years that those rows touch are averaged again. Their ``refresh_no`` is 0
-    after the first build and counts up from there. Progress is published with the means, so a run
-    that stops between the two tables is simply repeated.
+    after the first build and counts up from there. Progress is recorded last, so a run that stops
+    between the tables is simply repeated.
     """
-    silver, gold = current_observations(lake), lake.table("annual_means", partition_by="obs_year")
-    increment = next_increment(gold, bronze, until)
-    if increment is None:
-        return gold
-
-    changes = materialize(with_obs_year(observations(increment.rows)))
-    is_first_load = not silver.exists()
-    silver.merge(changes, keep_latest)
-
-    key = ["series_id", "obs_year"]
-    affected = changes
-    if not is_first_load:
-        touched = changes.select(*key).distinct()
-        affected = silver.read_partitions_of(changes).join(touched, key, "left_semi")
-    means = yearly_means(affected).withColumn("refresh_no", F.lit(gold.version().number))
-    gold.upsert(means, key, increment.notes)
-    return gold
+    with unread_rows(lake.table("annual_means_progress"), bronze_path, until) as rows:
+        if rows is not None:
+            changes = materialize(with_obs_year(observations(without_withdrawn(lake, rows))))
+            merge_observations(lake, changes)
+            average_again(lake, changes.select(*YEAR_KEY))
+    return annual_means(lake)
 
 
 def merged_silver(lake: Lake) -> Table:
@@ -77,13 +98,14 @@ def merge_files(lake: Lake, files: DataFrame) -> DataFrame:
     lake.quarantine("records").replace(invalid_rows(records))
 
     landed = valid_rows(records).withColumnRenamed("landed_at", "updated_at")
-    table.merge(_as_insertions(latest_per_date(landed, "updated_at"), table), _if_newer)
+    changes = materialize(_as_insertions(latest_per_date(landed, "updated_at"), table))
+    if table.exists():
+        changes = _if_newer(changes, table.read(changes.select(*OBSERVATION_KEY, "obs_year")))
+    table.upsert(changes, OBSERVATION_KEY)
 
     is_from_this_merge = F.col("merge_no") == table.version().number
     outcome = F.when(is_from_this_merge, F.col("outcome")).otherwise("kept")
-    return table.read().select(
-        "series_id", "obs_date", "value", "updated_at", outcome.alias("outcome")
-    )
+    return table.read().select(*OBSERVATION_KEY, "value", "updated_at", outcome.alias("outcome"))
 
 
 def _as_insertions(rows: DataFrame, table: Table) -> DataFrame:
@@ -91,17 +113,16 @@ def _as_insertions(rows: DataFrame, table: Table) -> DataFrame:
     return with_obs_year(rows).withColumns(audit)
 
 
-def _if_newer(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    key = ["series_id", "obs_date"]
-    content = F.struct("value", "updated_at", "outcome", "merge_no")
-    old, new = F.col("old"), F.col("new")
-    replacement = F.when(new["value"] == old["value"], "confirmed").otherwise("updated")
-    winner = (
-        F.when(old.isNull(), new)
-        .when(new["updated_at"] > old["updated_at"], new.withField("outcome", replacement))
-        .otherwise(old)
+def _if_newer(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    old = stored.select(*OBSERVATION_KEY, F.struct("value", "updated_at").alias("old"))
+    outcome = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.col("value") == F.col("old.value"), "confirmed")
+        .otherwise("updated")
     )
-    both = stored.select(*key, content.alias("old")).join(
-        changes.select(*key, content.alias("new")), key, "full"
+    return (
+        changes.join(old, OBSERVATION_KEY, "left")
+        .where("old IS NULL OR updated_at > old.updated_at")
+        .withColumn("outcome", outcome)
+        .drop("old")
     )
-    return with_obs_year(both.select(*key, winner.alias("row")).select(*key, "row.*"))

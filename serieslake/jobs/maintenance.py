@@ -1,7 +1,8 @@
 """Rewrite stored silver in place. If a rewrite fails, readers keep the table they had."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from serieslake.jobs.cleaning import RowCountError
 from serieslake.operators.conform import LOOKBACK_DAYS, conform, trailing_window
 from serieslake.session import session_settings
 from serieslake.sources.lake import Lake
+from serieslake.sources.tables import Table
 
 TARGET_FILE_BYTES = 128 * 2**20
 
@@ -18,8 +20,16 @@ _FILES_PER_TASK = 8
 
 
 def apply_retention(lake: Lake, run_date: date, days: int = LOOKBACK_DAYS) -> None:
-    """Keep only the silver rows dated within ``days`` before ``run_date``."""
-    lake.silver.replace(trailing_window(lake.silver.read(), run_date, days))
+    """Keep only the silver rows dated within ``days`` before ``run_date``, in the same layout.
+
+    Of a table that is compacted by year, only the first and the last year are read and rewritten.
+    """
+    keep, layout = partial(trailing_window, as_of=run_date, days=days), lake.silver.layout()
+    first, last = (run_date - timedelta(days)).year, run_date.year
+    if layout == "ano" and isinstance(lake.silver, Table):
+        lake.silver.trim(keep, whole=range(first + 1, last), partly=[first, last])
+    else:
+        lake.layer("silver", layout, rebalance=False).replace(keep(lake.silver.read()))
 
 
 def build_silver_by_arrival(lake: Lake, bronze: DataFrame) -> None:

@@ -1,183 +1,225 @@
-"""Approximate nearest neighbours among series profiles, through an inverted file.
+"""Approximate nearest neighbours among series profiles, through an inverted file of small cells.
 
-Profiles are filed in about ``sqrt(n)`` cells by k-means, and each series is compared only with
-the members of its nearest cells. How many cells that must be depends on the data, so it is
-measured: a sample of series is searched exhaustively first.
+The cells keep their size as the lake grows, and each series is compared only with the members of
+its nearest ones. How many those must be depends on the data, so it is measured: a sample of series
+is searched exhaustively first. Cells that differ only in their last digit form a district, and a
+profile travels once to each district that it visits.
+
+Where series move in groups, each meets a few dozen others among thousands and a few hundred among
+100,000. Profiles of pure noise have no near neighbours, and cost their number to the power 1.7.
 """
 
 import logging
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.models.clusters import lloyd_step
+from serieslake.models.cells import nearest_cells, train_codebooks
 from serieslake.models.profiles import dense, dense_chunks, draw, first_copies, month_axis
+from serieslake.operators.frames import single_row, spread
+from serieslake.operators.skew import lookup_join
 from serieslake.session import materialize
+from serieslake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-PROFILES_PER_BLOCK = 2048
+_PROFILE = ["series_id", "months", "weights"]
+_PLACED = "series_id bigint, months array<int>, weights array<double>, cells array<bigint>"
+_MATCHES = "series_id bigint, neighbor_id bigint, similarity double"
+_AUDIT_DEPTH = 12
 
-# Bounds the broadcast centres, and with them the number of cells.
-_MOST_CENTRE_BYTES = 64 * 2**20
-_TRAINING_STEPS = 2
-_AUDITED_SERIES = 256
-_AUDIT_DEPTH = 4
 
-_PROFILE = ["series_id", "months", "weights"]
-_FILED = "series_id bigint, months array<int>, weights array<double>, cell bigint"
-_MATCHES = "series_id bigint, neighbor_id bigint, similarity double, cell bigint"
+@dataclass(frozen=True)
+class Search:
+    """How hard to look.
+
+    ``audited_series`` are searched exhaustively, and decide how many cells all series visit: enough
+    to bring ``hit_rate`` of their rows within ``tolerance`` of the true last place, but at most
+    ``most_probes``. Cells are made for ``cell_size`` profiles each, from a sample of
+    ``training_series``. One task meets at most ``profiles_per_block`` visitors and as many members.
+    """
+
+    tolerance: float = 0.05
+    hit_rate: float = 0.93
+    audited_series: int = 256
+    most_probes: int = 4096
+    cell_size: int = 8
+    training_series: int = 20_000
+    profiles_per_block: int = 8192
 
 
 def similar_series(
-    profiled: DataFrame,
-    places: int = 5,
-    tolerance: float = 0.05,
-    hit_rate: float = 0.95,
-    profiles_per_block: int = PROFILES_PER_BLOCK,
+    profiled: DataFrame, places: int = 5, search: Search | None = None, report: Table | None = None
 ) -> DataFrame:
     """For each series, ``places`` others that resemble it most, with their exact similarity.
 
-    About ``hit_rate`` of the rows come within ``tolerance`` of the series' true last place.
+    ``report`` gets one row: the cells visited per series, the pairs that meet in them, and the hit
+    rate of the result on a second sample, which had no say in the search.
     """
-    profiled = materialize(profiled)
+    search, spark, profiled = search or Search(), profiled.sparkSession, materialize(profiled)
     # Ties go to the smaller id, so later copies of a profile can never be anybody's neighbour.
     candidates = materialize(first_copies(profiled, places + 1))
-    axis = month_axis(candidates)
+    axis, distinct = month_axis(candidates), candidates.where("copy_no = 1")
     if not len(axis):
-        matches = profiled.sparkSession.createDataFrame([], _MATCHES)
-    else:
-        centres = profiled.sparkSession.sparkContext.broadcast(_train_cells(candidates, axis))
-        members = materialize(_file(candidates, axis, centres))
-        n_probes = _probes_needed(profiled, members, axis, centres, places, tolerance, hit_rate)
-        log.info("searching %d of %d cells for each series", n_probes, len(centres.value))
-        probes = materialize(_probe(profiled, members, axis, centres, n_probes, places))
-        matches = _search(probes, members, axis, places, profiles_per_block)
-    return _ranked(matches, places).select("series_id", "place", "neighbor_id", "similarity")
-
-
-def _train_cells(candidates: DataFrame, axis: np.ndarray) -> np.ndarray:
-    distinct = candidates.where("copy_no = 1")
-    n_cells = min(math.isqrt(distinct.count()), _MOST_CENTRE_BYTES // (8 * len(axis)))
-    centres = dense(draw(distinct, n_cells), axis)
-    for _ in range(_TRAINING_STEPS):
-        # Counting a centre as its own member keeps an emptied cell in place.
-        sums = lloyd_step(distinct, axis, centres).sums + centres
-        centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
-    return centres
-
-
-def _file(candidates: DataFrame, axis: np.ndarray, centres: Broadcast) -> DataFrame:
-    """Put each profile into its nearest ``cell``."""
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, matrix in dense_chunks(batches, axis):
-            yield chunk.append_column("cell", pa.array((matrix @ centres.value.T).argmax(axis=1)))
-
-    return candidates.select(*_PROFILE).mapInArrow(file, _FILED)
-
-
-def _cells_by_nearness(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort(-matrix @ centres.T, axis=1, kind="stable")
+        return _ranked(spark.createDataFrame([], _MATCHES), places)
+
+    sample = dense(draw(distinct, search.training_series), axis)
+    codebooks = train_codebooks(sample, distinct.count() // search.cell_size + 1)
+    members = materialize(_place(candidates, axis, codebooks, 1))
+    n_probes = _probes_needed(profiled, members, axis, codebooks, places, search)
+    visitors = materialize(_place(profiled, axis, codebooks, n_probes))
+    # Cells may be empty, so everybody also meets a few fixed series, enough to fill all places.
+    stand_ins = _meet(profiled, draw(candidates, places + 1), axis, places)
+    matches = _search_districts(visitors, members, axis, codebooks.shape[1], places, search)
+    found = _ranked(matches.union(stand_ins).dropDuplicates(["series_id", "neighbor_id"]), places)
+    if report:
+        found = materialize(found)
+        figures = {
+            "n_probes": n_probes,
+            "n_pairs": _count_pairs(visitors, members),
+            "hit_rate": _hit_rate(found, profiled, members, axis, places, search),
+        }
+        report.replace(single_row(spark, figures))
+        log.info("searched for similar series: %s", figures)
+    return found
 
 
-def _probe(
-    profiled: DataFrame,
-    members: DataFrame,
-    axis: np.ndarray,
-    centres: Broadcast,
-    n_probes: int,
-    places: int,
-) -> DataFrame:
-    """Send each profile to its ``n_probes`` nearest cells, and on until they hold enough others."""
-    sizes = np.zeros(len(centres.value), np.int64)
-    for cell, size in members.groupBy("cell").count().collect():
-        sizes[cell] = size
+def _place(profiled: DataFrame, axis: np.ndarray, codebooks: np.ndarray, n_cells: int) -> DataFrame:
+    """Add each profile's nearest ``cells``."""
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, matrix in dense_chunks(batches, axis):
-            cells = _cells_by_nearness(matrix, centres.value)
-            is_visited = np.cumsum(sizes[cells], axis=1) - sizes[cells] <= places
-            is_visited[:, :n_probes] = True
-            visitors = chunk.take(np.nonzero(is_visited)[0])
-            yield visitors.append_column("cell", pa.array(cells[is_visited]))
+            cells = nearest_cells(matrix, codebooks, n_cells)
+            yield chunk.append_column("cells", pa.array(list(cells)))
 
-    return profiled.select(*_PROFILE).mapInArrow(probe, _FILED)
+    return spread(profiled.select(*_PROFILE), "series_id").mapInArrow(place, _PLACED)
 
 
 def _best_matches(
-    ids: np.ndarray, matrix: np.ndarray, members: pa.Table, axis: np.ndarray, n: int
-) -> pa.Table:
-    """For each row of ``matrix``, its ``n`` most similar ``members`` other than itself."""
-    members = members.sort_by("series_id")
-    member_ids, cells = members["series_id"].to_numpy(), members["cell"].to_numpy()
+    ids: np.ndarray, matrix: np.ndarray, other_ids: np.ndarray, others: np.ndarray, n: int
+) -> pa.RecordBatch:
+    """For each row of ``matrix``, the ``n`` most similar ``others`` but itself."""
     # Rounding makes equal profiles tie exactly, wherever in a matrix product they fall.
-    similarity = (matrix @ dense(members, axis).T).round(12)
-    similarity[ids[:, None] == member_ids] = -np.inf
-    left = similarity.copy()
-    for _ in range(min(n, len(member_ids))):
-        left[np.arange(len(ids)), left.argmax(axis=1)] = -np.inf
-    rows, columns = np.nonzero(left != similarity)
-    return pa.table(
-        {
-            "series_id": ids[rows],
-            "neighbor_id": member_ids[columns],
-            "similarity": similarity[rows, columns],
-            "cell": cells[columns],
-        }
-    )
+    similarity = (matrix @ others.T).round(12)
+    similarity[ids[:, None] == other_ids] = -np.inf
+    best = np.lexsort((np.broadcast_to(other_ids, similarity.shape), -similarity))[:, :n]
+    matches = {
+        "series_id": np.repeat(ids, best.shape[1]),
+        "neighbor_id": other_ids[best].ravel(),
+        "similarity": np.take_along_axis(similarity, best, axis=1).ravel(),
+    }
+    return pa.record_batch(matches).filter(np.isfinite(matches["similarity"]))
 
 
 def _ranked(matches: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("series_id").orderBy(F.desc("similarity"), "neighbor_id")
-    placed = matches.withColumn("place", F.row_number().over(best_first))
-    return placed.where(F.col("place") <= places)
+    place = F.row_number().over(best_first).alias("place")
+    return matches.select("series_id", place, "neighbor_id", "similarity").where(
+        F.col("place") <= places
+    )
+
+
+def _meet(
+    profiled: DataFrame, sample: pa.Table, axis: np.ndarray, n: int, for_sample: bool = False
+) -> DataFrame:
+    """The best ``n`` of a sample for each profile or, chunk by chunk, the other way round."""
+    drawn = sample["series_id"].to_numpy(), dense(sample, axis)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, matrix in dense_chunks(batches, axis):
+            own = chunk["series_id"].to_numpy(), matrix
+            yield _best_matches(*(drawn + own if for_sample else own + drawn), n)
+
+    return profiled.mapInArrow(compare, _MATCHES)
+
+
+def _good_neighbours(
+    audited: pa.Table, members: DataFrame, axis: np.ndarray, places: int, search: Search
+) -> pd.DataFrame:
+    """The true neighbours of a sample that reach its ``bar``, with the ``cell`` of each."""
+    truth = _ranked(
+        _meet(members, audited, axis, _AUDIT_DEPTH * places, True), _AUDIT_DEPTH * places
+    )
+    last_place = F.min(F.when(F.col("place") <= places, F.col("similarity")))
+    bar = last_place.over(Window.partitionBy("series_id")) - search.tolerance
+    cells = members.selectExpr("series_id AS neighbor_id", "cells[0] AS cell")
+    good = truth.withColumn("bar", bar).where("similarity >= bar").join(cells, "neighbor_id")
+    return good.toArrow().to_pandas()
 
 
 def _probes_needed(
     profiled: DataFrame,
     members: DataFrame,
     axis: np.ndarray,
-    centres: Broadcast,
+    codebooks: np.ndarray,
     places: int,
-    tolerance: float,
-    hit_rate: float,
+    search: Search,
 ) -> int:
     """How many cells a sample of series must visit to fill ``hit_rate`` of its places well."""
-    audited = draw(profiled, _AUDITED_SERIES, seed=1)
-    ids, matrix = audited["series_id"].to_numpy(), dense(audited, axis)
-    depth = _AUDIT_DEPTH * places
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _best_matches(ids, matrix, pa.table(batch), axis, depth).to_batches()
-
-    truth = _ranked(members.mapInArrow(compare, _MATCHES), depth).toArrow().to_pandas()
-    visit_no = dict(zip(ids, np.argsort(_cells_by_nearness(matrix, centres.value), axis=1) + 1))
-    needed = [1]
-    for series_id, best in truth.groupby("series_id"):
-        is_good = best["similarity"] >= best["similarity"].nlargest(places).min() - tolerance
-        needed += sorted(visit_no[series_id][best["cell"][is_good]])[:places]
-    return int(np.quantile(needed, hit_rate, method="higher"))
+    audited = draw(profiled, search.audited_series, seed=1)
+    routes = nearest_cells(dense(audited, axis), codebooks, search.most_probes)
+    route_of, needed = dict(zip(audited["series_id"].to_numpy(), routes, strict=True)), [1]
+    for series_id, good in _good_neighbours(
+        audited, members, axis, places, search
+    ).groupby("series_id"):
+        visit_no = pd.Index(route_of[series_id]).get_indexer(good["cell"]) + 1
+        needed += sorted(np.where(visit_no, visit_no, search.most_probes))[:places]
+    return int(np.quantile(needed, search.hit_rate, method="higher"))
+
+
+def _hit_rate(
+    found: DataFrame,
+    profiled: DataFrame,
+    members: DataFrame,
+    axis: np.ndarray,
+    places: int,
+    search: Search,
+) -> float:
+    audited = draw(profiled, search.audited_series, seed=2)
+    bars = _good_neighbours(
+        audited, members, axis, places, search
+    ).groupby("series_id")["bar"].min()
+    rows = found.where(F.col("series_id").isin(bars.index.tolist())).toArrow().to_pandas()
+    return float((rows["similarity"] >= rows["series_id"].map(bars)).mean())
+
+
+def _count_pairs(visitors: DataFrame, members: DataFrame) -> int:
+    visits, sizes = (
+        rows.select(F.explode("cells").alias("cell")).groupBy("cell").agg(F.count("*").alias(name))
+        for rows, name in ((visitors, "n_visitors"), (members, "n_members"))
+    )
+    return visits.join(sizes, "cell").selectExpr("sum(n_visitors * n_members)").first()[0] or 0
 
 
-def _search(
-    probes: DataFrame, members: DataFrame, axis: np.ndarray, places: int, block_size: int
+def _search_districts(
+    visitors: DataFrame,
+    members: DataFrame,
+    axis: np.ndarray,
+    district_cells: int,
+    places: int,
+    search: Search,
 ) -> DataFrame:
     """Compare the visitors of each cell with its members, in tiles of a bounded size."""
-    is_probe = F.col("is_probe")
-    both = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        members.withColumn("is_probe", F.lit(False))
+    is_visitor, size = F.col("is_visitor"), search.profiles_per_block
+    districts = F.expr(f"array_distinct(transform(cells, cell -> cell div {district_cells}))")
+    both = (
+        visitors.withColumn("is_visitor", F.lit(True))
+        .unionByName(members.withColumn("is_visitor", F.lit(False)))
+        .withColumn("district", F.explode(districts))
     )
-    blocks_per_cell = both.groupBy("cell").agg(
-        F.ceil(F.count_if(is_probe) / block_size).alias("probe_blocks"),
-        F.ceil(F.count_if(~is_probe) / block_size).alias("member_blocks"),
+    n_blocks = materialize(
+        both.groupBy("district")
+        .agg(
+            F.ceil(F.count_if(is_visitor) / size).alias("visitor_blocks"),
+            F.ceil(F.count_if(~is_visitor) / size).alias("member_blocks"),
+        )
+        .where("visitor_blocks * member_blocks > 0")
     )
 
     def blocks(is_own_side: Column, n_blocks: str) -> Column:
@@ -185,16 +227,28 @@ def _search(
         every = F.sequence(F.lit(0), F.col(n_blocks) - 1)
         return F.explode(F.when(is_own_side, own).otherwise(every))
 
+    def by_cell(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+        cells = rows["cells"].combine_chunks()
+        owners = pd.Index(pc.list_parent_indices(cells).to_numpy())
+        return rows["series_id"].to_numpy(), dense(rows, axis), owners.groupby(
+            cells.flatten().to_numpy()
+        )
+
     def compare(tile: pa.Table) -> pa.Table:
-        visitors, residents = (tile.filter(pc.field("is_probe") == side) for side in (True, False))
-        ids = visitors["series_id"].to_numpy()
-        return _best_matches(ids, dense(visitors, axis), residents, axis, places)
-
-    # One short row per cell, and _MOST_CENTRE_BYTES bounds the cells.
-    return (
-        both.join(F.broadcast(blocks_per_cell.where("probe_blocks * member_blocks > 0")), "cell")
-        .withColumn("probe_block", blocks(is_probe, "probe_blocks"))
-        .withColumn("member_block", blocks(~is_probe, "member_blocks"))
-        .groupBy("cell", "probe_block", "member_block")
-        .applyInArrow(compare, _MATCHES)
+        sides = (by_cell(tile.filter(pc.field("is_visitor") == side)) for side in (True, False))
+        (ids, matrix, visits), (member_ids, others, residents) = sides
+        matches = [_best_matches(ids[:0], matrix[:0], member_ids, others, places)]
+        for cell in visits.keys() & residents.keys():
+            ours, theirs = visits[cell], residents[cell]
+            matches.append(
+                _best_matches(ids[ours], matrix[ours], member_ids[theirs], others[theirs], places)
+            )
+        return pa.Table.from_batches(matches).combine_chunks()
+
+    tile = ["district", "visitor_block", "member_block"]
+    tiled = (
+        lookup_join(both, n_blocks, ["district"], "inner")
+        .withColumn("visitor_block", blocks(is_visitor, "visitor_blocks"))
+        .withColumn("member_block", blocks(~is_visitor, "member_blocks"))
     )
+    return spread(tiled, *tile).groupBy(*tile).applyInArrow(compare, _MATCHES)

@@ -5,6 +5,9 @@ a few indicators: an unrestricted mixed-data-sampling regression, fitted with a
 month that has not come in counts as no surprise. The estimate is therefore defined at every
 moment, and each change in it belongs to exactly one load.
 
+Nothing is known before its time. The model is fitted on what had arrived by a fixed moment, a path
+starts no earlier than that, and later loads only ever add rows to it.
+
 Moves are differences of ``asinh(value)``: growth rates for large numbers, plain differences near
 zero, and defined for negative values.
 """
@@ -20,9 +23,9 @@ from serieslake.functions.values import clamp, mapped
 from serieslake.operators.conform import along_series
 from serieslake.operators.frames import Arrays, apply_per_group
 from serieslake.operators.quality import plausible_rows
-from serieslake.operators.revisions import OBSERVATION_KEY, new_values
+from serieslake.operators.revisions import OBSERVATION_KEY, hourly_new_values
 from serieslake.operators.skew import lookup_join, salted_join
-from serieslake.session import materialize
+from serieslake.session import materialize, scratch_table
 
 # The length in months of the periods in which a series of each periodicity is measured.
 PERIOD_MONTHS = {"D": 1, "W": 1, "M": 1, "Q": 3}
@@ -38,19 +41,29 @@ _TARGETS_PER_SPLIT = 200
 
 
 def nowcast(
-    bronze: DataFrame, catalog: DataFrame, as_of: datetime, leaders_per_circle: int = 3
+    bronze: DataFrame,
+    catalog: DataFrame,
+    as_of: datetime,
+    fitted_at: datetime | None = None,
+    leaders_per_circle: int = 3,
 ) -> DataFrame:
     """The path of each quarterly series' estimate, from the rows ingested before ``as_of``.
 
-    ``update_no`` 0 is the estimate without any indicator. Each later row is one load of one
-    indicator, with its ``impact`` and the ``nowcast`` after it; the row marked ``is_current``
-    holds the estimate as of now. The weights are fitted once and held fixed along the path.
+    The model dates from ``fitted_at``, by default the start of the calendar quarter of ``as_of``.
+    A path starts then, or once the series' previous quarter is out if that is later. ``update_no``
+    0 is the estimate without any indicator. Each later row is one load of one indicator, or a
+    revision of the series' own last quarter, with its ``impact`` and the ``nowcast`` after it. What
+    was ``loaded_at`` a time before the start is ``known_at`` the start. The row marked
+    ``is_current`` holds the estimate as of now.
     """
-    rows = plausible_rows(bronze.where(F.col("ingested_at") < time_literal(as_of)), catalog)
-    periods = materialize(_periods(rows, catalog))
+    fitted_at = fitted_at or datetime(as_of.year, as_of.month - (as_of.month - 1) % 3, 1)
+    rows = bronze.where(F.col("ingested_at") < time_literal(as_of))
+    rows = scratch_table(_with_period(plausible_rows(rows, catalog), catalog))
+    periods = materialize(_periods(rows.where(F.col("ingested_at") < time_literal(fitted_at))))
     quarters, months = periods.where("length = 3"), periods.where("length = 1")
 
-    targets = _next_quarters(quarters)
+    own_steps = materialize(_last_quarter_steps(rows.where("length = 3")))
+    targets = materialize(_next_quarters(own_steps.where("is_first"), quarters, fitted_at))
     pairs = materialize(_indicators(months, catalog, leaders_per_circle))
     weights = materialize(
         _fit_weights(quarters, months, pairs)
@@ -64,10 +77,13 @@ def nowcast(
     )
     watched = weights.select(F.col("indicator_id").alias("series_id"), "month_no").distinct()
     news = _news(rows, months, watched).withColumnRenamed("series_id", "indicator_id")
+    steps = salted_join(weights, news, ["indicator_id", "month_no"], ["series_id"])
+    revisions = own_steps.where("NOT is_first").withColumn("indicator_id", F.col("series_id"))
     updates = (
-        salted_join(weights, news, ["indicator_id", "month_no"], ["series_id"])
-        .groupBy("series_id", "known_at", "indicator_id", "load_id")
-        .agg(F.sum(F.col("weight") * F.col("news")).alias("step"))
+        steps.withColumn("step", F.col("weight") * F.col("news"))
+        .unionByName(revisions, allowMissingColumns=True)
+        .groupBy("series_id", F.col("ingested_at").alias("loaded_at"), "indicator_id", "load_id")
+        .agg(F.sum("step").alias("step"))
     )
     return _paths(targets, updates)
 
@@ -79,18 +95,23 @@ def _surprise(move: Column) -> Column:
     return F.when(F.abs(standardised) > _GROSS_ERROR, 0.0).otherwise(limited)
 
 
-def _periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per series and month or quarter: its closing ``level``, ``usual`` move and ``surprise``."""
-    length = mapped("periodicity", PERIOD_MONTHS)
+def _with_period(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add the ``length`` and the first ``month_no`` of the month or quarter of each row."""
+    length, month = mapped("periodicity", PERIOD_MONTHS), month_no("obs_date")
     series = catalog.where(length.isNotNull()).select("series_id", length.alias("length"))
-    month, move, in_order = month_no("obs_date"), F.col("move"), along_series("month_no")
+    measured = lookup_join(rows, series, ["series_id"], "inner")
+    return measured.withColumn("month_no", month - month % F.col("length"))
+
+
+def _periods(rows: DataFrame) -> DataFrame:
+    """Per series and month or quarter: its closing ``level``, ``usual`` move and ``surprise``."""
+    move, in_order = F.col("move"), along_series("month_no")
     closing = F.max(F.struct("obs_date", "ingested_at", "value"))["value"]
     follows = F.col("month_no") - F.lag("month_no").over(in_order) == F.col("length")
     whole = Window.partitionBy("series_id")
     deviation = F.percentile(F.abs(move - F.col("usual")), _SHARE_WITHIN_ONE_DEVIATION)
     return (
-        lookup_join(rows, series, ["series_id"], "inner")
-        .groupBy("series_id", "length", (month - month % F.col("length")).alias("month_no"))
+        rows.groupBy("series_id", "length", "month_no")
         .agg(F.asinh(closing).alias("level"))
         .withColumn("season", F.col("month_no") % 12)
         .withColumn("move", F.when(follows, F.col("level") - F.lag("level").over(in_order)))
@@ -100,15 +121,45 @@ def _periods(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def _next_quarters(quarters: DataFrame) -> DataFrame:
-    """Per series: the first unpublished ``quarter`` and its ``baseline`` level."""
-    quarter = F.max("month_no").over(Window.partitionBy("series_id")) + 3
+def _changes(rows: DataFrame, periods: DataFrame) -> DataFrame:
+    """The loads that changed an observation of the given series and periods.
+
+    Changes within one hour are netted and booked to the last of them. However often a value is
+    fetched or flips, the windows that follow then hold only as many rows as the calendar has hours.
+    """
+    key = [*OBSERVATION_KEY, "month_no"]
+    published = (
+        lookup_join(rows, periods, ["series_id", "month_no"], "left_semi")
+        .groupBy(*key, "ingested_at")
+        .agg(F.max(F.struct("value", "load_id")).alias("row"))
+        .select(*key, "ingested_at", "row.*")
+    )
+    return hourly_new_values(published)
+
+
+def _last_quarter_steps(rows: DataFrame) -> DataFrame:
+    """The level at which each series' last quarter came out first, and each ``step`` since."""
+    last_quarters = materialize(rows.groupBy("series_id").agg(F.max("month_no").alias("month_no")))
+    in_time = Window.partitionBy("series_id").orderBy("ingested_at", "load_id", "obs_date")
+    level = F.asinh(F.max(F.struct("obs_date", "ingested_at", "value")).over(in_time)["value"])
+    return (
+        _changes(rows, last_quarters)
+        .withColumns({"level": level, "is_first": F.row_number().over(in_time) == 1})
+        .withColumn("step", F.col("level") - F.lag("level", default=0.0).over(in_time))
+        .where("is_first OR step != 0")
+    )
+
+
+def _next_quarters(first_levels: DataFrame, quarters: DataFrame, fitted_at: datetime) -> DataFrame:
+    """Per series: the first unpublished ``quarter``, its ``baseline`` and when it ``starts``."""
     usual = F.max(F.when(F.col("season") == F.col("quarter") % 12, F.col("usual")))
+    starts = F.greatest("ingested_at", time_literal(fitted_at)).alias("starts")
     return (
-        quarters.withColumn("quarter", quarter)
-        .groupBy("series_id", "quarter")
+        first_levels.select("series_id", (F.col("month_no") + 3).alias("quarter"), starts, "step")
+        .join(quarters, "series_id", "left")
+        .groupBy("series_id", "quarter", "starts")
         .agg(
-            (F.max_by("level", "month_no") + F.coalesce(usual, F.lit(0.0))).alias("baseline"),
+            (F.max("step") + F.coalesce(usual, F.lit(0.0))).alias("baseline"),
             F.max("scale").alias("scale"),
         )
     )
@@ -184,12 +235,6 @@ def _news(rows: DataFrame, months: DataFrame, watched: DataFrame) -> DataFrame:
     """
     key, month = ["series_id", "month_no"], F.col("month_no")
     needed = watched.withColumn("month_no", F.explode(F.array(month, month - 1))).distinct()
-    published = (
-        lookup_join(rows.withColumn("month_no", month_no("obs_date")), needed, key, "left_semi")
-        .groupBy(*OBSERVATION_KEY, "month_no", "ingested_at")
-        .agg(F.max(F.struct("value", "load_id")).alias("row"))
-        .select("*", "row.*")
-    )
     in_time = Window.partitionBy(*key).orderBy("ingested_at", "load_id", "obs_date")
 
     def closing(months_back: int) -> Column:
@@ -198,7 +243,7 @@ def _news(rows: DataFrame, months: DataFrame, watched: DataFrame) -> DataFrame:
 
     seasons = months.select("series_id", "season", "usual", "scale").distinct()
     return (
-        new_values(published)
+        _changes(rows, needed)
         .withColumn("back", F.explode(F.lit([0, 1])))
         .withColumn("month_no", month + F.col("back"))
         .withColumn("season", month % 12)
@@ -206,13 +251,13 @@ def _news(rows: DataFrame, months: DataFrame, watched: DataFrame) -> DataFrame:
         .withColumn("surprise", F.coalesce(_surprise(closing(0) - closing(1)), F.lit(0.0)))
         .withColumn("news", F.col("surprise") - F.lag("surprise", default=0.0).over(in_time))
         .where("news != 0")
-        .select(*key, F.col("ingested_at").alias("known_at"), "load_id", "news")
+        .select(*key, "ingested_at", "load_id", "news")
     )
 
 
 def _paths(targets: DataFrame, updates: DataFrame) -> DataFrame:
-    starts = targets.select("series_id", "quarter", F.col("baseline").alias("step"))
-    in_time = Window.partitionBy("series_id").orderBy("known_at", "load_id", "indicator_id")
+    starts = targets.select("series_id", "quarter", "starts", F.col("baseline").alias("step"))
+    in_time = Window.partitionBy("series_id").orderBy("loaded_at", "load_id", "indicator_id")
     estimate = F.col("nowcast")
     return (
         starts.unionByName(updates, allowMissingColumns=True)
@@ -221,7 +266,8 @@ def _paths(targets: DataFrame, updates: DataFrame) -> DataFrame:
             "series_id",
             month_start(F.first("quarter").over(in_time)).alias("quarter_start"),
             (F.row_number().over(in_time) - 1).alias("update_no"),
-            "known_at",
+            F.greatest("loaded_at", F.first("starts").over(in_time)).alias("known_at"),
+            "loaded_at",
             "indicator_id",
             "load_id",
             (estimate - F.lag(estimate).over(in_time)).alias("impact"),

@@ -11,7 +11,7 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import time_literal
@@ -29,7 +29,7 @@ SITUATION = ["periodicity", "age_class", "is_implausible"]
 
 # How many revisions' worth of evidence the wider group counts for.
 _PRIOR_REVISIONS = 1.0
-_RISK_DIGITS = 5
+_BUCKETS_PER_OCTAVE = 1024
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,7 @@ def score(new_cases: DataFrame, model: RiskModel) -> DataFrame:
     """Add the saved model's ``risk``. An observation that arrived with two values is certain."""
     base_rate = F.coalesce("base_rate", F.lit(model.base_rates.notes()["overall_rate"]))
     chance = -F.expm1(-base_rate * F.coalesce("factor", F.lit(1.0)))
-    risk = F.when(F.col("is_disputed"), 1.0).otherwise(F.round(chance, _RISK_DIGITS))
+    risk = F.when(F.col("is_disputed"), 1.0).otherwise(chance)
     return (
         lookup_join(new_cases, model.base_rates.read(), SITUATION)
         .join(model.series_factors.read(), "series_id", "left")
@@ -123,16 +123,26 @@ def score(new_cases: DataFrame, model: RiskModel) -> DataFrame:
 def area_under_curve(scored: DataFrame) -> DataFrame:
     """One row with the exact ``auc`` of ``risk`` for ``revised``; null if either class is empty.
 
-    Risks are rounded, so the running sum covers a bounded number of distinct values.
+    Cases are ranked within narrow buckets of risk, and then the buckets against each other, of
+    which there is a bounded number.
     """
     hits, others = F.col("hits"), F.col("others")
     levels = scored.groupBy("risk").agg(
         F.count_if("revised").cast("double").alias("hits"),
         F.count_if(~F.col("revised")).cast("double").alias("others"),
     )
-    outranked = F.sum(others).over(Window.orderBy("risk")) - others / 2
-    return levels.withColumn("wins", hits * outranked).agg(
-        F.try_divide(F.sum("wins"), F.sum(hits) * F.sum(others)).alias("auc")
+
+    def outranked(order: WindowSpec) -> Column:
+        return F.sum(others).over(order) - others
+
+    in_bucket = outranked(Window.partitionBy("bucket").orderBy("risk")) + others / 2
+    return (
+        levels.withColumn("bucket", F.floor(F.log2("risk") * _BUCKETS_PER_OCTAVE))
+        .withColumn("wins", hits * in_bucket)
+        .groupBy("bucket")
+        .agg(*(F.sum(name).alias(name) for name in ("hits", "others", "wins")))
+        .withColumn("wins", F.col("wins") + hits * outranked(Window.orderBy("bucket")))
+        .agg(F.try_divide(F.sum("wins"), F.sum(hits) * F.sum(others)).alias("auc"))
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from serieslake.functions.dates import is_weekday, month_no, month_start, weekdays_between
 from serieslake.functions.values import mapped
+from serieslake.models.structural import Covariance, tail_sums, wandering_parts
 from serieslake.operators.conform import along_series
 from serieslake.operators.frames import Arrays, apply_per_group, spread
 from serieslake.operators.skew import lookup_join
@@ -20,9 +21,8 @@ from serieslake.operators.skew import lookup_join
 MONTHS_PER_PERIOD = {"M": 1, "Q": 3}
 OUTLIER_T_VALUE = 4.0
 
-# A series is fitted in separate spans across longer pauses, and beyond this many periods.
+# After a longer pause a series starts anew. An unbroken one is fitted whole, however long it is.
 _LONGEST_PAUSE_MONTHS = 60
-_LONGEST_SPAN = 1200
 _FEWEST_YEARS = 3
 # The variances tried, as shares of level plus noise. The search starts from the first of each.
 _VARIANCES = {
@@ -40,11 +40,12 @@ def adjust(months: DataFrame, catalog: DataFrame, holidays: DataFrame) -> DataFr
 
     Outliers and shifts stay in ``adjusted`` but do not bend the seasonal pattern. ``model`` is
     ``multiplicative``, ``additive``, or ``none`` for a span that does not show each season in
-    three years and is passed through unchanged.
+    three years and is passed through unchanged. ``is_erratic`` marks a doubtful fit, whose search
+    for outliers was given up after it had taken a quarter of the periods.
     """
     schema = (
         "month_no int, value double, trend double, seasonal double, calendar double, "
-        "outlier string, model string"
+        "outlier string, model string, is_erratic boolean"
     )
     periods = _with_spans(_with_calendar(_period_values(months, catalog), holidays))
     return apply_per_group(periods, ["series_id", "span"], "month_no", _adjust_span, schema).select(
@@ -57,6 +58,7 @@ def adjust(months: DataFrame, catalog: DataFrame, holidays: DataFrame) -> DataFr
         "calendar",
         "outlier",
         "model",
+        "is_erratic",
     )
 
 
@@ -95,9 +97,7 @@ def _with_calendar(periods: DataFrame, holidays: DataFrame) -> DataFrame:
 def _with_spans(periods: DataFrame) -> DataFrame:
     in_order = along_series("month_no")
     resumes = F.col("month_no") - F.lag("month_no").over(in_order) > _LONGEST_PAUSE_MONTHS
-    starts_span = resumes | (F.row_number().over(in_order) % _LONGEST_SPAN == 0)
-    marked = periods.withColumn("span", starts_span)
-    return marked.withColumn("span", F.count_if("span").over(in_order))
+    return periods.withColumn("span", resumes).withColumn("span", F.count_if("span").over(in_order))
 
 
 def _adjust_span(month_no, value, length, is_rate, weekdays, holidays) -> Arrays:
@@ -108,7 +108,7 @@ def _adjust_span(month_no, value, length, is_rate, weekdays, holidays) -> Arrays
     if np.bincount(time[usable] % per_year, minlength=per_year).min() < _FEWEST_YEARS:
         nothing, zeros = [None] * len(value), np.zeros(len(value))
         unadjusted = dict(trend=nothing, seasonal=zeros, calendar=zeros, outlier=nothing)
-        return dict(**result, **unadjusted, model=["none"] * len(value))
+        return dict(**result, **unadjusted, model=["none"] * len(value), is_erratic=zeros > 0)
 
     # What the calendar does every year belongs to the season; only its departures are regressors.
     seasons = np.eye(per_year)[time % per_year]
@@ -119,7 +119,7 @@ def _adjust_span(month_no, value, length, is_rate, weekdays, holidays) -> Arrays
     observed = np.log(value[usable]) if is_multiplicative else value
     centre, unit = np.median(observed), np.ptp(observed) or 1.0
     scaled = (observed - centre) / unit
-    parts, outlier = _decompose(scaled, usable, time.astype(float), seasons, days)
+    parts, outlier, is_erratic = _decompose(scaled, usable, time.astype(float), seasons, days)
     trend, seasonal, calendar = unit * parts + [[centre], [0], [0]]
     if is_multiplicative:
         without_season = value / np.exp(seasonal)
@@ -127,40 +127,70 @@ def _adjust_span(month_no, value, length, is_rate, weekdays, holidays) -> Arrays
         calendar = without_season - without_season / np.exp(calendar)
     fitted = dict(trend=trend, seasonal=seasonal, calendar=calendar, outlier=outlier)
     model = "multiplicative" if is_multiplicative else "additive"
-    return dict(**result, **fitted, model=[model] * len(value))
+    return dict(
+        **result, **fitted, model=[model] * len(value), is_erratic=[is_erratic] * len(value)
+    )
 
 
-def _deviance(observed: np.ndarray, design: np.ndarray, covariance: np.ndarray) -> float:
+def _deviance(observed: np.ndarray, design: np.ndarray, covariance: Covariance) -> float:
     """Minus twice the restricted log-likelihood, with the overall scale profiled out."""
-    size, columns = len(observed), np.column_stack([design, observed])
-    # Factoring the covariance with the columns as its border whitens them on the way.
-    bordered = np.block([[covariance, columns], [columns.T, 1e300 * np.eye(columns.shape[1])]])
-    factor = np.linalg.cholesky(bordered)
-    lengths = np.abs(np.diag(np.linalg.qr(factor[size:, :size].T, mode="r"))).clip(1e-150)
-    log_determinants = np.log(np.diag(factor)[:size]).sum() + np.log(lengths[:-1]).sum()
-    return 2 * (log_determinants + (size - design.shape[1]) * np.log(lengths[-1]))
-
-
-def _regress(design: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The matrices that turn observations into coefficients and into weighted residuals."""
-    weighted = precision @ design
-    to_coefficients = np.linalg.pinv(design.T @ weighted, rtol=1e-12, hermitian=True) @ weighted.T
-    return to_coefficients, precision - weighted @ to_coefficients
-
-
-def _find_events(observed: np.ndarray, shapes: np.ndarray, to_residuals: np.ndarray) -> list[int]:
-    """Pick columns of ``shapes`` one by one, for as long as the best has a significant t-value."""
-    responses, picked = to_residuals @ shapes, []
-    while len(picked) < len(observed) // 4:
-        variances = np.einsum("ij,ij->j", shapes, responses)
-        is_open = variances > 1e-6
-        sizes = np.abs(observed @ responses) / np.sqrt(np.where(is_open, variances, np.inf))
+    whitened = covariance.whiten(np.column_stack([design, observed]))
+    logs = np.log(np.abs(np.diag(np.linalg.qr(whitened, mode="r"))).clip(1e-150))
+    freedom = len(observed) - design.shape[1]
+    return covariance.log_determinant + 2 * (logs[:-1].sum() + freedom * logs[-1])
+
+
+class _Regression:
+    """Generalised least squares on one design."""
+
+    def __init__(self, design: np.ndarray, covariance: Covariance):
+        self._covariance, self._weighted = covariance, covariance.solve(design)
+        self._spread = np.linalg.pinv(design.T @ self._weighted, rtol=1e-12, hermitian=True)
+
+    def coefficients(self, observed: np.ndarray) -> np.ndarray:
+        return self._spread @ (observed @ self._weighted)
+
+    def pulls(self, observed: np.ndarray) -> np.ndarray:
+        """The residuals, times the inverse of the covariance."""
+        return self._covariance.solve(observed) - self._weighted @ self.coefficients(observed)
+
+    def event_precisions(self) -> np.ndarray:
+        """``shape @ pulls(shape)`` for the shape of every event."""
+        overlaps = _along_events(self._weighted)
+        return self._covariance.event_precisions() - (
+            overlaps @ self._spread * overlaps
+        ).sum(axis=1)
+
+
+def _along_events(values: np.ndarray) -> np.ndarray:
+    """The products with an outlier at each period, and then with a level shift at each."""
+    return np.concatenate([values, tail_sums(values)])
+
+
+def _shapes(events: list[int], places: np.ndarray, size: int) -> np.ndarray:
+    """A column over all periods for each event, numbered as in ``_along_events`` on ``places``."""
+    is_shift, at = np.divmod(np.array(events, int), len(places))
+    since = np.arange(size)[:, None] - places[at]
+    return np.where(is_shift, since >= 0, since == 0).astype(float)
+
+
+def _find_events(observed: np.ndarray, regression: _Regression) -> tuple[list[int], bool]:
+    """Pick events while the best has a significant t-value, and say if there are too many."""
+    size, picked, directions = len(observed), [], []
+    evidence, precisions = _along_events(regression.pulls(observed)), regression.event_precisions()
+    while True:
+        is_open = precisions > 1e-6
+        sizes = np.abs(evidence) / np.sqrt(np.where(is_open, precisions, np.inf))
         best, noise = int(sizes.argmax()), _MAD_TO_DEVIATION * np.median(sizes[is_open])
-        if sizes[best] <= OUTLIER_T_VALUE * max(noise, _ROUNDING):
-            break
+        is_significant = bool(sizes[best] > OUTLIER_T_VALUE * max(noise, _ROUNDING))
+        if not is_significant or len(picked) == size // 4:
+            return picked, is_significant
+        direction = _along_events(regression.pulls(_shapes([best], np.arange(size), size)[:, 0]))
+        direction -= sum(earlier * earlier[best] for earlier in directions)
+        evidence -= direction * evidence[best] / precisions[best]
+        directions.append(direction / np.sqrt(precisions[best]))
+        precisions -= directions[-1] ** 2
         picked.append(best)
-        responses -= np.outer(responses[:, best] / variances[best], shapes[:, best] @ responses)
-    return picked
 
 
 def _decompose(
@@ -169,57 +199,45 @@ def _decompose(
     time: np.ndarray,
     seasons: np.ndarray,
     days: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Trend, seasonal and calendar parts, and outlier labels, at all times, usable or not."""
-    size, earlier, later = len(time), np.minimum.outer(time, time), np.maximum.outer(time, time)
-    same_season = seasons @ seasons.T - 1 / seasons.shape[1]
-    # The covariance that each source of variance adds, in the order of _VARIANCES.
-    kernels = np.array(
-        [
-            earlier + 1,
-            earlier**2 * (3 * later - earlier) / 6,
-            earlier * later * same_season,
-            earlier * same_season,
-        ]
-    )[:, :, usable]
-    observed_kernels = np.ascontiguousarray(kernels[:, usable])
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Trend, seasonal and calendar parts and outlier labels at all times, usable or not."""
+    size, places, centred = len(time), np.flatnonzero(usable), seasons - 1 / seasons.shape[1]
     line = np.column_stack([np.ones(size), time / time[-1]])
     contrasts = seasons[:, 1:] - seasons[:, :1]
-    shapes = np.hstack([np.eye(size), np.tri(size)])
 
-    def covariance(variances: np.ndarray) -> np.ndarray:
-        noise = (1 - variances[0]) * np.eye(len(observed))
-        return np.tensordot(variances, observed_kernels, 1) + noise
+    def covariance(variances: np.ndarray) -> Covariance:
+        return Covariance(variances, time[usable], centred[usable])
 
     def design(*regressors: np.ndarray) -> np.ndarray:
         return np.hstack([line, contrasts, *regressors])[usable]
 
     # Outliers distort the variances and the other way round, so each is settled given the other.
     variances = np.array([tried[0] for tried in _VARIANCES.values()])
-    precision = np.linalg.inv(covariance(variances))
-    picked = _find_events(observed, shapes[usable], _regress(design(days), precision)[1])
-    cleaned = design(shapes[:, picked], days)
+    picked, _ = _find_events(observed, _Regression(design(days), covariance(variances)))
+    cleaned = design(_shapes(picked, places, size), days)
     for at, tried in enumerate(_VARIANCES.values()):
         options = np.tile(variances, (len(tried), 1))
         options[:, at] = tried
         deviances = [_deviance(observed, cleaned, covariance(option)) for option in options]
         variances = options[np.argmin(deviances)]
-    precision = np.linalg.inv(covariance(variances))
-    picked = _find_events(observed, shapes[usable], _regress(design(days), precision)[1])
-    events = shapes[:, picked]
+    settled = covariance(variances)
+    picked, is_erratic = _find_events(observed, _Regression(design(days), settled))
+    events = _shapes(picked, places, size)
 
     def schwarz_criterion(calendar: np.ndarray) -> float:
-        misfit = observed @ _regress(design(events, calendar), precision)[1] @ observed
+        misfit = observed @ _Regression(design(events, calendar), settled).pulls(observed)
         return size * np.log(max(misfit, _ROUNDING**2)) + calendar.shape[1] * np.log(size)
 
     days = min(days[:, :0], days, key=schwarz_criterion)
-    coefficients, residuals = (to @ observed for to in _regress(design(events, days), precision))
+    regression, pulls = _Regression(design(events, days), settled), np.zeros(size)
     widths = np.cumsum([part.shape[1] for part in (line, contrasts, events)])
-    of_line, of_seasons, of_events, of_days = np.split(coefficients, widths)
-    level, slope, *drifts = variances[:, None] * (kernels @ residuals)
+    of_line, of_seasons, of_events, of_days = np.split(regression.coefficients(observed), widths)
+    pulls[usable] = regression.pulls(observed)
+    wandering_trend, wandering_season = wandering_parts(variances, time, centred, pulls)
 
-    is_shift, event_at = np.divmod(np.array(picked, int), size)
+    is_shift, event_at = np.divmod(np.array(picked, int), len(places))
     labels = np.where(usable, None, "additive")
-    labels[event_at] = np.where(is_shift, "level_shift", "additive")
-    trend = line @ of_line + level + slope + events @ (of_events * is_shift)
-    return np.array([trend, contrasts @ of_seasons + sum(drifts), days @ of_days]), labels
+    labels[places[event_at]] = np.where(is_shift, "level_shift", "additive")
+    trend = line @ of_line + wandering_trend + events @ (of_events * is_shift)
+    parts = np.array([trend, contrasts @ of_seasons + wandering_season, days @ of_days])
+    return parts, labels, is_erratic

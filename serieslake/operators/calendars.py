@@ -1,17 +1,14 @@
 """Lay series on regular calendars, and find where they have holes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from serieslake.functions.dates import is_weekday, month_start, weekdays_between
-from serieslake.functions.values import mapped
 from serieslake.operators.conform import along_series
-from serieslake.operators.periods import yearly_means
+from serieslake.operators.frames import spread
+from serieslake.operators.periods import count_and_mean, per_series_and_year
 from serieslake.operators.skew import lookup_join
 
-# How many observations make a full year, for the periodicities other than business days.
-PERIODS_A_YEAR = {"W": 52, "M": 12, "Q": 4, "A": 1}
-
 
 def _with_days_to_next(observations: DataFrame) -> DataFrame:
     """Add ``days_to_next``, which is 1 for the last observation of a series."""
@@ -57,23 +54,75 @@ def fill_business_days(observations: DataFrame, holidays: DataFrame) -> DataFram
     )
 
 
+def _with_is_business_day(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    closed = holidays.selectExpr("holiday_date AS obs_date", "false AS is_business_day").distinct()
+    is_open = F.coalesce("is_business_day", is_weekday("obs_date"))
+    return lookup_join(rows, closed, ["obs_date"]).withColumn("is_business_day", is_open)
+
+
+def calendar_days(rows: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Every ``obs_date`` from the first of ``rows`` through the last, numbered within its month."""
+    first, last = rows.agg(*(F.unix_date(end("obs_date")) for end in (F.min, F.max))).first()
+    # The days before the first are needed only to number those of its month.
+    numbers = rows.sparkSession.range(*((0, 0) if first is None else (first - 30, last + 1)))
+    days = numbers.selectExpr("id", "date_from_unix_date(int(id)) AS obs_date")
+    month_so_far = Window.partitionBy(F.trunc("obs_date", "month")).orderBy("obs_date")
+    number = F.count_if("is_business_day").over(month_so_far).cast("int")
+    numbered = _with_is_business_day(days, holidays).withColumn("business_day_no", number)
+    return numbered.where(F.col("id") >= first).drop("id")
+
+
 def year_coverage(observations: DataFrame, catalog: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Each annual mean with the share of a full year's observations that stands behind it."""
+    """Each annual mean with the share of that year's periods in which the series was observed.
+
+    The periods are business days, weeks, months, quarters or the year. A year has 52 or 53 weeks:
+    those in which the weekday of the series' first observation of that year falls into it.
+    """
     closures = (
         holidays.where(is_weekday("holiday_date"))
         .groupBy(F.year("holiday_date").alias("obs_year"))
         .agg(F.count_distinct("holiday_date").alias("n_closed"))
     )
-    january = F.col("obs_year") * 12
-    weekdays = weekdays_between(month_start(january), month_start(january + 12))
-    business_days = F.when(F.col("periodicity") == "D", weekdays - F.coalesce("n_closed", F.lit(0)))
-    expected = F.coalesce(business_days, mapped("periodicity", PERIODS_A_YEAR))
-    years = yearly_means(observations)
+    dates, first = F.col("dates"), F.array_min("dates")
+    new_year, next_year = (month_start((F.col("obs_year") + ahead) * 12) for ahead in (0, 1))
+    n_open = weekdays_between(new_year, next_year) - F.coalesce("n_closed", F.lit(0))
+    weeks_before = F.floor(F.datediff(first, new_year) / 7)
+    weeks_from = F.ceil(F.datediff(next_year, first) / 7)
+    weeks = F.transform(dates, lambda day: F.floor((F.datediff(day, first) + F.weekday(first)) / 7))
+
+    def n_different(values: Column) -> Column:
+        return F.size(F.array_distinct(values))
+
+    covered_and_expected = {
+        "D": (F.col("n_business_days"), n_open),
+        "W": (
+            n_different(F.filter(weeks, lambda week: week < weeks_from)), weeks_before + weeks_from
+        ),
+        "M": (n_different(F.transform(dates, F.month)), F.lit(12)),
+        "Q": (n_different(F.transform(dates, F.quarter)), F.lit(4)),
+        "A": (F.lit(1), F.lit(1)),
+    }
+    covered, expected = (
+        F.coalesce(
+            *(
+                F.when(F.col("periodicity") == name, own)
+                for name, own in zip(covered_and_expected, side)
+            )
+        )
+        for side in zip(*covered_and_expected.values())
+    )
+    years = per_series_and_year(
+        _with_is_business_day(spread(observations, "series_id"), holidays)
+    ).agg(
+        *count_and_mean(),
+        F.count_if("is_business_day").alias("n_business_days"),
+        F.collect_list("obs_date").alias("dates"),
+    )
     declared = years.join(catalog.select("series_id", "periodicity"), "series_id", "left")
     return lookup_join(declared, closures, ["obs_year"]).select(
-        *years.columns,
+        *years.drop("n_business_days", "dates").columns,
         expected.alias("n_expected"),
-        F.try_divide("n_obs", expected).alias("coverage"),
+        F.try_divide(covered, expected).alias("coverage"),
     )
 
 

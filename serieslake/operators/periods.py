@@ -72,7 +72,7 @@ def annual_changes(observations: DataFrame) -> DataFrame:
     """Each year's mean and its absolute and percent change from the calendar year before."""
     earlier = periods_back("mean_value", 1, "obs_year")
     change = F.col("mean_value") - earlier
-    return yearly_means(observations).select(
+    return yearly_means(spread(observations, "series_id")).select(
         "series_id",
         "obs_year",
         "mean_value",

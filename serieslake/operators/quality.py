@@ -23,7 +23,7 @@ from serieslake.operators.conform import (
 )
 from serieslake.operators.frames import with_columns_once
 from serieslake.operators.skew import lookup_join
-from serieslake.session import materialize
+from serieslake.session import scratch_table
 
 # Per periodicity: the age in days beyond which a series is stale.
 STALE_AFTER_DAYS = {"D": 14, "W": 30, "M": 120, "Q": 270, "A": 850}
@@ -79,7 +79,10 @@ class Validation:
 
 
 def validate(bronze: DataFrame, catalog: DataFrame) -> Validation:
-    """Reject rows that are faulty on their own, then dates whose latest rows disagree."""
+    """Reject rows that are faulty on their own, then dates whose latest rows disagree.
+
+    Bronze is parsed once and stored with its faults. Only the sound rows are ever shuffled.
+    """
     fault = (
         F.when(F.coalesce("data", F.lit("")) == "", "missing_date")
         .when(F.col("obs_date").isNull(), "bad_date")
@@ -88,12 +91,13 @@ def validate(bronze: DataFrame, catalog: DataFrame) -> Validation:
         .when(~is_finite(F.col("value")), "not_finite")
         .when(_is_low() | _is_high(), "out_of_bounds")
     )
-    rows = with_readings(_with_bounds(bronze, catalog)).withColumn("fault", fault)
+    typed = with_readings(_with_bounds(bronze, catalog))
+    rows = scratch_table(typed.withColumn("reason", fault).drop("lower_bound", "upper_bound"))
+    sound = rows.where("reason IS NULL")
 
     delivery = ["series_id", "obs_date", "ingested_at"]
-    dates = materialize(
-        rows.where(F.col("fault").isNull())
-        .groupBy(*delivery)
+    dates = scratch_table(
+        sound.groupBy(*delivery)
         .agg(
             F.max("value").alias("value"),
             (F.min("value") == F.max("value")).alias("agrees"),
@@ -107,12 +111,13 @@ def validate(bronze: DataFrame, catalog: DataFrame) -> Validation:
         .select("series_id", "obs_date", "n_rows", "latest.*")
     )
 
-    conflicts = dates.where("NOT agrees").select(*delivery, F.lit("conflict").alias("conflict"))
-    reason = F.coalesce("fault", "conflict")
-    rejected = lookup_join(rows, conflicts, delivery).where(reason.isNotNull())
+    disputed = lookup_join(
+        sound, dates.where("NOT agrees").select(*delivery), delivery, "left_semi"
+    )
+    rejected = rows.where("reason IS NOT NULL").union(disputed.fillna({"reason": "conflict"}))
     return Validation(
         accepted=dates.where("agrees").select("series_id", "obs_date", "value", "ingested_at"),
-        rejected=rejected.select("series_id", "load_id", "data", "valor", reason.alias("reason")),
+        rejected=rejected.select("series_id", "load_id", "data", "valor", "reason"),
         absorbed=dates.selectExpr(
             "coalesce(sum(n_latest - 1) FILTER (WHERE agrees), 0) AS repeated",
             "coalesce(sum(n_rows - n_latest), 0) AS superseded",
@@ -120,11 +125,10 @@ def validate(bronze: DataFrame, catalog: DataFrame) -> Validation:
     )
 
 
-def load_verdicts(bronze: DataFrame, most_bad_percent: int = 5) -> DataFrame:
-    """The faults of each load of each series, and whether they are few enough for it to pass."""
+def load_verdicts(readings: DataFrame, most_bad_percent: int = 5) -> DataFrame:
+    """From rows ``with_readings``: the faults of each load and series, and whether they are few."""
     return (
-        with_readings(bronze)
-        .groupBy("load_id", "series_id")
+        readings.groupBy("load_id", "series_id")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("obs_date").isNull()).alias("n_bad_dates"),

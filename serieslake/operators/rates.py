@@ -6,8 +6,11 @@ Rates are compounded as sums of logarithms, which keeps the digits of rates near
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from serieslake.functions.dates import month_start
+from serieslake.functions.dates import month_no, month_start
 from serieslake.operators.conform import along_series
+from serieslake.operators.frames import spread
+from serieslake.operators.skew import lookup_join
+from serieslake.session import materialize
 
 BUSINESS_DAYS_A_YEAR = 252
 
@@ -88,11 +91,43 @@ def compound_daily(observations: DataFrame) -> DataFrame:
     )
 
 
+def _over_twelve_months(growth: str) -> Column:
+    """The sum over this month and the eleven before, if none of them is missing."""
+    last_year = along_series("month_no").rangeBetween(-11, 0)
+    return F.when(F.count("*").over(last_year) == 12, F.sum(growth).over(last_year))
+
+
+def real_rates(observations: DataFrame, rates: DataFrame) -> DataFrame:
+    """What daily rates earn over twelve months, before and after the inflation of the same months.
+
+    ``rates`` has each rate's ``series_id`` and, if any, the ``deflator_id`` of its inflation in
+    percent a month. A rate earns on all its days; of a deflator, a month's last value counts.
+    """
+    growth = F.col("log_growth")
+    years = materialize(
+        with_log_growth(spread(observations, "series_id"))
+        .groupBy("series_id", month_no("obs_date").alias("month_no"))
+        .agg(F.sum(growth).alias("nominal"), F.max_by(growth, "obs_date").alias("inflation"))
+        .withColumns({name: _over_twelve_months(name) for name in ("nominal", "inflation")})
+    )
+    inflation = years.selectExpr("series_id AS deflator_id", "month_no", "inflation").join(
+        rates.select("deflator_id").distinct(), "deflator_id", "left_semi"
+    )
+    nominal = years.drop("inflation").join(rates, "series_id")
+    return lookup_join(nominal, inflation, ["deflator_id", "month_no"]).select(
+        "series_id",
+        month_start().alias("month_start"),
+        "deflator_id",
+        _percent(F.col("nominal")).alias("nominal_pct"),
+        _percent(F.col("inflation")).alias("inflation_pct"),
+        _percent(F.col("nominal") - F.col("inflation")).alias("real_pct"),
+    )
+
+
 def accumulate_monthly(months: DataFrame) -> DataFrame:
     """Compound percent-a-month rates over each full twelve months, and chain them from 100."""
     in_order, growth = along_series("month_no"), F.sum("log_growth")
-    last_year = in_order.rangeBetween(-11, 0)
-    accumulated = F.when(F.count("*").over(last_year) == 12, _percent(growth.over(last_year)))
+    accumulated = _percent(_over_twelve_months("log_growth"))
     return with_log_growth(months).select(
         "series_id",
         month_start().alias("month_start"),

@@ -42,9 +42,12 @@ def _hourly_changes(published: DataFrame) -> DataFrame:
     return _drop_repeats(published.withColumn("hour", hour), "hour")
 
 
-def new_values(published: DataFrame) -> DataFrame:
-    """The ``publications`` that brought an observation or changed its value."""
-    return _drop_repeats(_hourly_changes(published)).drop("hour")
+def hourly_new_values(published: DataFrame) -> DataFrame:
+    """Of each hour that brought an observation or changed its value, the last change."""
+    others = [name for name in published.columns if name not in OBSERVATION_KEY]
+    last = F.max_by(F.struct(*others), "ingested_at").alias("last")
+    hours = _hourly_changes(published).groupBy(*OBSERVATION_KEY, "hour").agg(last)
+    return _drop_repeats(hours.select(*OBSERVATION_KEY, "last.*"))
 
 
 def history(bronze: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from serieslake.session import shuffle_partitions
+from serieslake.session import setting, shuffle_partitions
 
 SALT = "salt"
 
@@ -13,9 +13,12 @@ ROWS_PER_SPLIT = 10_000
 BROADCAST_SETTING = "spark.serieslake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 
-# Bounds the broadcast list of hot keys. Every key beyond it has under 1/10,000 of the rows, and
-# is joined like any other, just not split.
-_MOST_HOT_KEYS = 10_000
+# Bounds the broadcast list of hot keys. Each key beyond the hottest n has under 1/n of the rows,
+# and is joined like any other, just not split.
+HOT_KEYS_SETTING = "spark.serieslake.hotKeys"
+DEFAULT_HOT_KEYS = 10_000
+# Into how many parts one hot key may be split; by default four for each shuffle partition.
+SPLITS_SETTING = "spark.serieslake.splitsPerKey"
 
 
 def salt_hot_keys(
@@ -31,14 +34,15 @@ def salt_hot_keys(
     in ``few`` are copied to each of its salts. Other keys get the single salt 0. ``many`` is
     scanned one extra time to find the hot keys.
     """
-    most_splits = 4 * shuffle_partitions(many.sparkSession)
+    spark = many.sparkSession
+    most_splits = setting(spark, SPLITS_SETTING, 4 * shuffle_partitions(spark))
     needed = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(most_splits))
     hot = F.broadcast(
         many.groupBy(*keys)
         .count()
         .where(F.col("count") > rows_per_split)
         .orderBy(F.desc("count"), *keys)
-        .limit(_MOST_HOT_KEYS)
+        .limit(setting(spark, HOT_KEYS_SETTING, DEFAULT_HOT_KEYS))
         .select(*keys, needed.cast("int").alias("n_splits"))
     )
     n_splits = F.coalesce("n_splits", F.lit(1))
@@ -70,7 +74,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     fixed_width = F.lit(8 * (len(rows.columns) + 1))
     width = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed_width)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    limit = setting(rows.sparkSession, BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES)
     return (rows.agg(F.sum(width)).first()[0] or 0) <= limit
 
 

@@ -26,8 +26,8 @@ def serving_database(spark: SparkSession) -> Database:
 
 
 def stored(rows: DataFrame, name: str, file_format: str = "parquet") -> DataFrame:
-    """Publish ``rows`` as a table of a new lake, and read them back."""
-    table = Lake.scratch(rows.sparkSession).table(name, file_format=file_format)
+    """Publish ``rows`` as a plain folder of a new lake, and read them back."""
+    table = Lake.scratch(rows.sparkSession).plain_table(name, file_format)
     table.replace(rows)
     return table.read()
 

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from serieslake.jobs import ingest
+from serieslake.jobs import ingest, wide_landing
 from serieslake.operators import requests, responses
 from serieslake.plans.common import (
     CALL_RECORDS,
@@ -126,6 +126,13 @@ FROM members GROUP BY ALL
 """
 
 
+def land_all_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all sound answers as CSV with a column per key, and read the filled cells back."""
+    lake = Lake.scratch(spark)
+    wide_landing.land_all_fields(lake, Inputs(spark, data_dir).responses)
+    return wide_landing.landed_cells(lake)
+
+
 def refresh_keep_last_good(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all full refreshes so that bad ones wipe nothing, and report what each series holds."""
     lake = Lake.scratch(spark)

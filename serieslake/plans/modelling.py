@@ -86,7 +86,8 @@ def pooled_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series, five others from the whole lake that move most like it."""
-    return neighbours.similar_series(_profiles(Inputs(spark, data_dir)))
+    report = Lake.scratch(spark).table("similar_series_report")
+    return neighbours.similar_series(_profiles(Inputs(spark, data_dir)), report=report)
 
 
 def series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from serieslake.jobs.serving import ask
 from serieslake.operators import calendars, periods
 from serieslake.operators.conform import observations
+from serieslake.operators.frames import spread
 from serieslake.plans.common import WITH_OBSERVATIONS, stored
 from serieslake.sources.inputs import Inputs
 
@@ -44,21 +45,29 @@ def annual_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ANNUAL_COVERAGE_SQL = f"""{WITH_OBSERVATIONS},
 years AS (
-    SELECT series_id, year(obs_date)::INT AS obs_year, count(*) AS n_obs, avg(value) AS mean_value
+    SELECT series_id, year(obs_date)::INT AS obs_year, count(*) AS n_obs, avg(value) AS mean_value,
+        list(obs_date ORDER BY obs_date) AS dates
     FROM obs GROUP BY ALL),
-open_days AS (
-    SELECT obs_year, count(*) AS n_open
+periods AS (
+    SELECT DISTINCT series_id, obs_year,
+        MAP {{'D': 'day', 'W': 'week', 'M': 'month', 'Q': 'quarter', 'A': 'year'}}[periodicity]
+            AS grain,
+        date_trunc(grain, day) AS period
     FROM (
-        SELECT obs_year, make_date(obs_year, 1, 1) + unnest(range(366))::INT AS day
-        FROM (SELECT DISTINCT obs_year FROM years))
-    WHERE year(day) = obs_year AND isodow(day) <= 5
-        AND day NOT IN (SELECT holiday_date FROM holidays)
-    GROUP BY ALL)
-SELECT years.*,
-    CASE periodicity WHEN 'D' THEN n_open WHEN 'W' THEN 52 WHEN 'M' THEN 12 WHEN 'Q' THEN 4
-        WHEN 'A' THEN 1 END AS n_expected,
-    n_obs / n_expected AS coverage
-FROM years JOIN open_days USING (obs_year) LEFT JOIN series_catalog USING (series_id)
+        SELECT series_id, obs_year, periodicity, dates[1] AS first_date,
+            make_date(obs_year, 1, 1) + unnest(range(366))::INT AS day
+        FROM years JOIN series_catalog USING (series_id))
+    WHERE year(day) = obs_year AND CASE periodicity
+        WHEN 'D' THEN isodow(day) <= 5 AND day NOT IN (SELECT holiday_date FROM holidays)
+        WHEN 'W' THEN isodow(day) = isodow(first_date) ELSE periodicity IN ('M', 'Q', 'A') END),
+observed AS (
+    SELECT DISTINCT series_id, year(obs_date) AS obs_year, grain,
+        date_trunc(grain, obs_date) AS period, true AS is_covered
+    FROM (SELECT *, unnest(['day', 'week', 'month', 'quarter', 'year']) AS grain FROM obs)),
+shares AS (
+    SELECT series_id, obs_year, count(*) AS n_expected, count(is_covered) / count(*) AS coverage
+    FROM periods LEFT JOIN observed USING (series_id, obs_year, grain, period) GROUP BY ALL)
+SELECT * EXCLUDE (dates) FROM years LEFT JOIN shares USING (series_id, obs_year)
 """
 
 
@@ -156,7 +165,7 @@ def sql_over_layers(
 ) -> DataFrame:
     """Answer Spark SQL over ``silver``, ``gold`` and ``catalog``; by default, on yearly peaks."""
     inputs = Inputs(spark, data_dir)
-    silver = observations(inputs.bronze)
+    silver = spread(observations(inputs.bronze), "series_id")
     layers = {"silver": silver, "gold": periods.yearly_means(silver), "catalog": inputs.catalog}
     return ask(spark, layers, question)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.operators import rates
 from serieslake.operators.conform import month_values, observations
+from serieslake.operators.skew import lookup_join
 from serieslake.plans.common import WITH_MONTHS, WITH_OBSERVATIONS, bronze_of
 from serieslake.sources.inputs import Inputs
 
@@ -79,3 +80,32 @@ FROM months JOIN series_catalog USING (series_id) WHERE unit = 'pct_month' AND v
 WINDOW so_far AS (PARTITION BY series_id ORDER BY month_start),
     recent AS (PARTITION BY series_id ORDER BY month_start RANGE INTERVAL 11 MONTHS PRECEDING)
 """
+
+
+def real_interest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily rate compounded over twelve months, and deflated by those months' inflation."""
+    inputs = Inputs(spark, data_dir)
+    daily = inputs.catalog.where("unit = 'pct_day'").select("series_id")
+    paired = daily.join(inputs.deflators, "series_id", "left")
+    needed = daily.union(paired.select("deflator_id")).distinct()
+    bronze = lookup_join(inputs.bronze, needed, ["series_id"], "left_semi")
+    return rates.real_rates(observations(bronze), paired)
+
+
+REAL_INTEREST_RATES_SQL = f"""{WITH_OBSERVATIONS},
+factors AS (
+    SELECT series_id, date_trunc('month', obs_date)::DATE AS month_start,
+        product(1 + value / 100) AS of_days, arg_max(1 + value / 100, obs_date) AS closing
+    FROM obs WHERE value > -100 GROUP BY ALL),
+years AS (
+    SELECT series_id, month_start,
+        CASE WHEN count(*) OVER w = 12 THEN product(of_days) OVER w END AS earned,
+        CASE WHEN count(*) OVER w = 12 THEN product(closing) OVER w END AS inflated
+    FROM factors
+    WINDOW w AS (PARTITION BY series_id ORDER BY month_start RANGE INTERVAL 11 MONTHS PRECEDING))
+SELECT r.series_id, r.month_start, deflator_id, 100 * (r.earned - 1) AS nominal_pct,
+    100 * (p.inflated - 1) AS inflation_pct, 100 * (r.earned / p.inflated - 1) AS real_pct
+FROM years r JOIN series_catalog USING (series_id) LEFT JOIN series_deflators USING (series_id)
+LEFT JOIN years p ON p.series_id = deflator_id AND p.month_start = r.month_start
+WHERE unit = 'pct_day'
+"""

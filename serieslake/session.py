@@ -9,6 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Small row groups keep the batches of a later scan small, however large the single values are.
+_SCRATCH_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": 1,
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
+
+
+def setting(spark: SparkSession, key: str, default: int) -> int:
+    """A whole-number setting of the session."""
+    return int(spark.conf.get(key, str(default)))
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -54,6 +67,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, as Parquet: smaller, and later scans skip unneeded columns."""
+    path = scratch_folder(rows.sparkSession)
+    rows.write.options(**_SCRATCH_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Hold SQL settings at the given values for the actions run inside the block."""

@@ -70,8 +70,7 @@ class Database:
         system = spark._jvm.System.getProperties()
         system.putIfAbsent("derby.stream.error.file", f"{folder.path}.log")
         system.putIfAbsent("derby.storage.pageCacheSize", "100")
-        # Embedded Derby is slower with several writers than with one.
-        return cls(spark, f"jdbc:derby:{folder.path};create=true", connections=1)
+        return cls(spark, f"jdbc:derby:{folder.path};create=true")
 
     def exists(self, table: str) -> bool:
         """Whether the database has the table."""

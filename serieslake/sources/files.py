@@ -2,9 +2,12 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from serieslake.functions.parsing import is_integer, parse_iso_date, parse_number
+
 # With these options a CSV round trip keeps padding, quotes and line breaks inside fields.
 CSV_OPTIONS = {
     "header": "true",
@@ -14,16 +17,56 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_TIMESTAMP = r"^\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)?\z"
+
+# The types that inference tries in turn, each with a reader that gives null for other text.
+_READERS = {
+    "bigint": lambda text: F.when(is_integer(text), text.try_cast("bigint")),
+    "double": parse_number,
+    "date": parse_iso_date,
+    "timestamp_ntz": lambda text: F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz")),
+}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, infer: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header.
+    """Read a CSV file, or all files below a folder. They must share one header.
 
-    Columns stay text unless a schema is given or ``infer`` asks for the extra pass that guesses
-    their types.
+    Large files are split between tasks, unless a first pass finds a line break inside quotes.
+    Columns stay text unless a schema is given or ``infer`` asks for one more pass over all records.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema=schema, inferSchema=infer)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    n_quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    options = {
+        "multiLine": lines.where(n_quotes % 2 == 1).count() > 0,
+        "recursiveFileLookup": True,
+        "enforceSchema": schema is not None,
+    }
+    rows = spark.read.options(**CSV_OPTIONS | options).csv(path, schema=schema)
+    return _with_inferred_types(rows) if infer and schema is None else rows
+
+
+def _with_inferred_types(rows: DataFrame) -> DataFrame:
+    """Give each text column the first type that all its values have. Without any, it stays text."""
+    numbered = rows.toDF(*(f"column{at}" for at in range(len(rows.columns))))
+
+    def first_type(text: Column) -> Column:
+        kinds = [
+            F.when(read(text).isNotNull(), 1 << at) for at, read in enumerate(_READERS.values())
+        ]
+        return F.when(text.isNotNull(), F.coalesce(*kinds, F.lit(1 << len(_READERS))))
+
+    def typed(text: Column, seen: int | None) -> Column:
+        kinds = {name for at, name in enumerate([*_READERS, "string"]) if (seen or 0) >> at & 1}
+        for narrow, wide in (("bigint", "double"), ("date", "timestamp_ntz")):
+            if kinds and kinds <= {narrow, wide}:
+                return _READERS[wide if wide in kinds else narrow](text)
+        return text
+
+    texts = [F.col(name) for name in numbered.columns]
+    seen = numbered.agg(*(F.bit_or(first_type(text)) for text in texts)).first()
+    return numbered.select(*map(typed, texts, seen)).toDF(*rows.columns)
 
 
 class Folder:
@@ -66,11 +109,15 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear complete or not at all. Raises ``FileExistsError`` if it is taken."""
-        draft, target = self._child(f"{name}.{uuid.uuid4().hex}.draft"), self._child(name)
-        stream = self._file_system.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._file_system.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Rename a file or subfolder. Raises ``FileExistsError`` if the new name is taken."""
+        if self.has(new) or not self._file_system.rename(self._child(old), self._child(new)):
+            raise FileExistsError(f"{self.path}/{new}")

@@ -1,10 +1,9 @@
 """The input tables: one ``NAME.parquet`` file or folder each, side by side in a data folder."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from serieslake.session import setting
 from serieslake.sources.files import Folder
 
 SCHEMAS = {
@@ -25,17 +24,13 @@ SCHEMAS = {
         "lookup_id bigint, series_id bigint, start_date date, end_date date, "
         "asked_at timestamp_ntz, amount decimal(18,2)"
     ),
+    "series_deflators": "series_id bigint, deflator_id bigint",
     "holidays": "holiday_date date, holiday_name string",
     "orders": "o_orderdate timestamp_ntz, o_totalprice double",
 }
 
-# Below this size Spark scans a table in too few tasks to keep the cores busy with parsing it.
-SPREAD_BELOW_BYTES = 24 * 2**20
-_ROWS_PER_RUN = 16
-
-MICRO_BATCH_BYTES = 64 * 2**30
-# Every batch of a backlog may rewrite the same partitions, so a large one is cut into few batches.
-_BACKLOG_BATCHES = 8
+BATCH_SETTING = "spark.serieslake.batchBytes"
+DEFAULT_BATCH_BYTES = 16 * 2**30
 # By default the file source overlooks a file that is a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -56,36 +51,36 @@ class Inputs:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, batch_bytes: int | None = None) -> DataFrame:
-        """One table as a stream of its files, about ``batch_bytes`` of them at a time."""
+        """One table as a stream of its files, about ``batch_bytes`` of them at a time.
+
+        The default is the setting ``spark.serieslake.batchBytes``.
+        """
         stored = Folder(self.spark, self.path(name))
-        batch_bytes = batch_bytes or max(MICRO_BATCH_BYTES, stored.size() // _BACKLOG_BATCHES)
+        batch_bytes = batch_bytes or setting(self.spark, BATCH_SETTING, DEFAULT_BATCH_BYTES)
         # The file source takes folders and patterns, but not the name of a single file.
         path = f"{self.data_dir}/{{{name}}}.parquet" if stored.is_file() else stored.path
         options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": _ANY_FILE_AGE}
         return self.spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
-    def _for_parsing(self, name: str, read: Callable[[str], DataFrame]) -> DataFrame:
-        """A table whose text is costly to parse. A small one is first dealt out to all cores."""
-        rows = read(name)
-        if Folder(self.spark, self.path(name)).size() >= SPREAD_BELOW_BYTES:
-            return rows
-        runs = rows.withColumn("run", F.expr(f"_metadata.row_index div {_ROWS_PER_RUN}"))
-        return runs.repartition(self.spark.sparkContext.defaultParallelism, "run").drop("run")
-
     @property
     def bronze(self) -> DataFrame:
         """Every loaded observation, as untyped text."""
-        return self._for_parsing("bronze_observations", self.table)
+        return self.table("bronze_observations")
+
+    @property
+    def bronze_path(self) -> str:
+        """Where ``bronze`` lies, for the jobs that keep track of its files."""
+        return self.path("bronze_observations")
 
     @property
     def bronze_stream(self) -> DataFrame:
         """``bronze`` as a stream."""
-        return self._for_parsing("bronze_observations", self.stream)
+        return self.stream("bronze_observations")
 
     @property
     def responses(self) -> DataFrame:
         """The log of calls to the service, with their bodies."""
-        return self._for_parsing("api_responses", self.table)
+        return self.table("api_responses")
 
     @property
     def response_stream(self) -> DataFrame:
@@ -95,7 +90,7 @@ class Inputs:
     @property
     def landing_files(self) -> DataFrame:
         """CSV files waiting to be loaded, one per row."""
-        return self._for_parsing("landing_files", self.table)
+        return self.table("landing_files")
 
     @property
     def catalog(self) -> DataFrame:
@@ -107,6 +102,11 @@ class Inputs:
         """What dashboards and reports asked for."""
         return self.table("series_lookups")
 
+    @property
+    def deflators(self) -> DataFrame:
+        """The inflation series that goes with each daily rate."""
+        return self.table("series_deflators")
+
     @property
     def holidays(self) -> DataFrame:
         """The days on which banks are closed."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.session import scratch_folder
 from serieslake.sources.files import Folder
-from serieslake.sources.tables import DeltaTable, Table
+from serieslake.sources.tables import DeltaTable, PlainTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -18,8 +18,8 @@ _LOGGED_REJECTS = 20
 class Lake:
     """A root folder with one subfolder per table.
 
-    ``layer_format`` is how silver and gold are stored. Bronze is always Parquet and the landing
-    always CSV.
+    ``layer_format`` is how silver and gold are stored. Bronze is always a plain Parquet folder
+    and the landing a plain CSV folder.
     """
 
     def __init__(self, spark: SparkSession, root: str, layer_format: str = "parquet"):
@@ -48,6 +48,10 @@ class Lake:
         """The table of that name, whether or not it exists yet."""
         return Table(self.spark, self.path(name), partition_by, file_format, rebalance)
 
+    def plain_table(self, name: str, file_format: str = "parquet") -> PlainTable:
+        """The table of that name as a folder that any tool can read."""
+        return PlainTable(self.spark, self.path(name), file_format)
+
     def layer(
         self, name: str, partition_by: str | None = None, rebalance: bool | None = None
     ) -> Table | DeltaTable:
@@ -56,14 +60,14 @@ class Lake:
         return table_type(self.spark, self.path(name), partition_by, rebalance=rebalance)
 
     @property
-    def landing(self) -> Table:
+    def landing(self) -> PlainTable:
         """The records of the last fetch, as CSV."""
-        return self.table("landing", file_format="csv")
+        return self.plain_table("landing", "csv")
 
     @property
-    def bronze(self) -> Table:
+    def bronze(self) -> PlainTable:
         """The landed records, unchanged."""
-        return self.table("bronze")
+        return self.plain_table("bronze")
 
     @property
     def silver(self) -> Table | DeltaTable:
@@ -78,8 +82,12 @@ class Lake:
     def stored(self) -> dict[str, DataFrame]:
         """The current rows of every complete table, by name."""
         layers = {"silver": self.silver, "gold": self.gold}
-        tables = {name: self.table(name) for name in Folder(self.spark, self.root).names()} | layers
-        return {name: table.read() for name, table in tables.items() if table.exists()}
+        return {
+            name: table.read()
+            for name in Folder(self.spark, self.root).names()
+            for table in (layers.get(name) or self.table(name), self.plain_table(name))
+            if table.exists()
+        }
 
     def quarantine(self, name: str, partition_by: str | None = None) -> Table:
         """The table of what a job has refused."""
@@ -91,9 +99,11 @@ class Lake:
         self.report(name)
 
     def report(self, name: str) -> None:
-        """Log how many rows a quarantine table holds, and the first of them."""
+        """Log how many rows a quarantine table holds for each reason, and some of them."""
         table = self.quarantine(name)
         rows = table.read()
         if first_rows := rows.take(_LOGGED_REJECTS):
             shown = "".join(f"\n  {str(row.asDict()):.200}" for row in first_rows)
-            log.warning("set %d rows aside in %s, first:%s", rows.count(), table.path, shown)
+            has_reasons = "reason" in rows.columns
+            counts = dict(rows.groupBy("reason").count().collect()) if has_reasons else rows.count()
+            log.warning("rows set aside in %s: %s, such as:%s", table.path, counts, shown)

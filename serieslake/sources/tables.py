@@ -1,19 +1,20 @@
 """Lake tables that change all at once or not at all.
 
-Overwriting a Parquet folder destroys the old table before the new one is complete. Here every
-write goes to a folder of its own, and a small numbered file then publishes the list of folders
-that make up the table. Readers follow the newest such file, so they never meet unfinished output,
-and a job may rewrite the very table it reads. Nothing is ever deleted.
+Overwriting a Parquet folder destroys the old table before the new one is complete. So every write
+here goes to a folder of its own first. A ``PlainTable`` then swaps that folder into place, for any
+tool to read. A ``Table`` leaves it where it is and publishes a list of the current folders, which
+also keeps earlier readers going and lets a change cost only its own rows. Nothing is ever deleted.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from serieslake.session import materialize
 from serieslake.sources.files import CSV_OPTIONS, Folder
@@ -21,7 +22,11 @@ from serieslake.sources.files import CSV_OPTIONS, Folder
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, str | int | float | None]
 
+MOST_WRITES = 12
+
 _WRITE_COLUMN = "write_id"
+_DELETED = "_deleted"
+_DESCRIPTION = "_table.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -29,23 +34,118 @@ _FORMAT_OPTIONS = {
 }
 
 
+class PlainTable:
+    """A Parquet or CSV folder that holds the current rows and nothing else. One writer at a time.
+
+    Unfinished and superseded writes lie beside it, below ``_writes``. A replacement is two renames,
+    so readers never find a mix, but a scan that is under way at that moment has to start again.
+    If a writer dies between the two, the next use of the table completes its swap.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+        self.spark, self.path, self.file_format = spark, path.rstrip("/"), file_format
+        parent, slash, self._name = self.path.rpartition("/")
+        self._parent = Folder(spark, parent if slash else ".")
+        self._writes = f"_writes/{self._name}"
+
+    def exists(self) -> bool:
+        """Whether any write has been published."""
+        self._swap_in_ready()
+        return self._parent.has(f"{self._name}/{_DESCRIPTION}")
+
+    def notes(self) -> dict:
+        """What the last writer recorded."""
+        return self._description(self._name)["notes"] if self.exists() else {}
+
+    def unused_folders(self) -> list[str]:
+        """Superseded and unfinished writes, which an operator may remove."""
+        return [
+            f"{self._parent.path}/{self._writes}/{name}"
+            for name in self._parent.names(self._writes)
+        ]
+
+    def column_names(self) -> list[str]:
+        """The names under which the columns were written."""
+        return StructType.fromJson(self._description(self._name)["schema"]).names
+
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
+        """The current rows, by default with the schema that they were written with."""
+        if not self.exists():
+            raise FileNotFoundError(f"no complete table at {self.path}")
+        return self._scan(self._name, schema)
+
+    def replace(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Make ``rows`` the whole table."""
+        self.publish(self.stage(rows, notes))
+
+    def stage(self, rows: DataFrame, notes: Notes | None = None) -> str:
+        """Write ``rows`` out of sight, and return the name by which to read or publish them."""
+        if not self.exists() and self._parent.names(self._name):
+            raise FileExistsError(f"{self.path} holds files that are not a table of this library")
+        staged = f"{self._writes}/staged-{uuid.uuid4().hex}"
+        options = _FORMAT_OPTIONS[self.file_format]
+        rows.write.save(f"{self._parent.path}/{staged}", self.file_format, **options)
+        description = {
+            "format": self.file_format,
+            "schema": rows.schema.jsonValue(),
+            "notes": dict(notes or {}),
+        }
+        self._parent.create_text(f"{staged}/{_DESCRIPTION}", json.dumps(description))
+        return staged
+
+    def read_staged(self, staged: str) -> DataFrame:
+        """The rows of a write that is not published yet."""
+        return self._scan(staged)
+
+    def publish(self, staged: str) -> None:
+        """Let a staged write take the table's place."""
+        self._parent.rename(staged, f"{self._writes}/ready")
+        self._swap_in_ready()
+
+    def _swap_in_ready(self) -> None:
+        if self._parent.has(f"{self._writes}/ready"):
+            if self._parent.has(self._name):
+                self._parent.rename(self._name, f"{self._writes}/superseded-{uuid.uuid4().hex}")
+            self._parent.rename(f"{self._writes}/ready", self._name)
+
+    def _description(self, folder: str) -> dict:
+        return json.loads(self._parent.read_text(f"{folder}/{_DESCRIPTION}"))
+
+    def _scan(self, folder: str, schema: StructType | str | None = None) -> DataFrame:
+        description = self._description(folder)
+        schema = schema or _unambiguous(StructType.fromJson(description["schema"]))
+        reader = self.spark.read.options(**_FORMAT_OPTIONS[description["format"]])
+        return reader.load(f"{self._parent.path}/{folder}", description["format"], schema)
+
+
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 is the table before its first write."""
+    """One published state of a ``Table``. Number 0 is the table before its first write."""
 
     number: int = 0
     file_format: str = "parquet"
     schema: dict | None = None
+    partition_by: str | None = None
+    keys: list[str] = field(default_factory=list)
+    newest_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    @property
+    def writes(self) -> list[str]:
+        """The writes that the folders belong to, oldest first."""
+        return list(dict.fromkeys(map(_write_of, self.folders)))
+
 
 class Table:
-    """A Parquet or CSV table with one writer at a time.
+    """A Parquet or CSV table with one writer at a time, which can also be added to and upserted.
+
+    Both only append. Reading keeps the newest rows of each key, and once there are more than
+    ``MOST_WRITES``, the small recent writes are gathered into one.
 
-    ``partition_by`` names an integer or date column with few values, such as the year. Merges
-    rewrite only the partitions that they touch. ``notes`` are published together with the rows,
-    which lets a job record its progress atomically.
+    ``partition_by`` names an integer or date column with few values, such as the year; rows with
+    the same keys must agree in it. ``notes`` are published together with the rows, which lets a job
+    record its progress atomically.
 
     Each task writes its own file, so ``rows.repartition(n)`` gives ``n`` of them. After a scan or
     a shuffle, tasks are well filled already. Where they are not, as after a narrow filter,
@@ -66,6 +166,7 @@ class Table:
         self.rebalance = rebalance
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        self._writes = Folder(spark, f"{self.path}/_writes")
 
     def version(self) -> Version:
         """The newest published state.
@@ -80,36 +181,47 @@ class Table:
             else:
                 stride //= 2
         if not number:
-            return Version()
+            return Version(file_format=self.file_format, partition_by=self.partition_by)
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
 
     def exists(self) -> bool:
         """Whether any write has been published."""
-        return self.version().number > 0
+        return self._folder.has(_version_file(1))
 
     def notes(self) -> dict:
         """What the writers have recorded so far."""
         return self.version().notes
 
+    def layout(self) -> str | None:
+        """The column by which the stored rows are partitioned."""
+        return self.version().partition_by
+
     def size(self) -> int:
         """The bytes of the current state."""
-        return sum(self._folder.size(folder) for folder in self.version().folders)
+        return sum(map(self._writes.size, self.version().folders))
 
     def unused_folders(self) -> list[str]:
         """Superseded and unfinished writes, which an operator may remove once nobody reads them."""
-        used = {folder.split("/")[0] for folder in self.version().folders}
-        writes = [name for name in self._folder.names() if name.startswith(f"{_WRITE_COLUMN}=")]
-        return [f"{self.path}/{name}" for name in writes if name not in used]
+        used = self.version().writes
+        return [f"{self._writes.path}/{name}" for name in self._writes.names() if name not in used]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change the returned frame."""
-        version = self.version()
-        return self._scan(version, version.folders)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not change the returned frame.
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions into which ``rows`` would fall."""
+        ``matching`` has some of the key columns or the partition column. Only the partitions and
+        rows that equal one of its rows, null or not, are then looked at.
+        """
         version = self.version()
-        return self._scan(version, self._touched_folders(version, rows))
+        folders = version.folders
+        if matching is not None and version.partition_by in matching.columns:
+            values = matching.select(version.partition_by).distinct().collect()
+            folders = _folders_of(version, [value for (value,) in values])
+        rows = self._scan(version, folders)
+        if matching is not None:
+            wanted = matching.distinct().toDF(*(f"_wanted_{name}" for name in matching.columns))
+            same = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
+            rows = rows.join(wanted, same, "left_semi")
+        return _current(rows, version)
 
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None
@@ -118,41 +230,33 @@ class Table:
 
         ``check`` sees the written rows before readers do, and keeps the old table by raising.
         """
-        staged = self._stage(self.version(), rows, [], notes or {})
+        number, schema = self.version().number + 1, rows.schema.jsonValue()
+        empty = Version(
+            number, self.file_format, schema, self.partition_by, notes=dict(notes or {})
+        )
+        staged = self._with_write(empty, rows)
         if check:
-            check(self._scan(staged, staged.folders))
+            check(_current(self._scan(staged, staged.folders), staged))
         self._publish(staged)
 
+    def trim(
+        self, keep: Callable[[DataFrame], DataFrame], whole: Collection, partly: Collection
+    ) -> None:
+        """Leave the partitions ``whole`` untouched, filter those ``partly`` and drop all others."""
+        base = self.version()
+        rows = keep(_current(self._scan(base, _folders_of(base, partly)), base))
+        untouched = replace(base, number=base.number + 1, folders=_folders_of(base, whole))
+        self._publish(self._with_write(untouched, rows))
+
     def append(
         self, rows: DataFrame, notes: Notes | None = None, unless: Sequence[str] = ()
     ) -> None:
         """Add ``rows``, except those whose ``unless`` columns their partition already holds."""
-        base = self.version()
-        if unless and base.folders:
+        if unless and self.exists():
             rows = materialize(rows)
-            held = self.read_partitions_of(rows).select(*unless).distinct()
-            rows = rows.join(held, list(unless), "left_anti").select(*rows.columns)
-        self._publish(self._stage(base, rows, base.folders, {**base.notes, **(notes or {})}))
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        notes: Notes | None = None,
-    ) -> None:
-        """Replace the partitions that ``changes`` touch by ``combine(stored, changes)``.
-
-        The first merge into a table stores ``changes`` as they are.
-        """
-        base = self.version()
-        if not base.number:
-            self.replace(changes, notes)
-            return
-        changes = materialize(changes)
-        touched = self._touched_folders(base, changes)
-        merged = combine(self._scan(base, touched), changes)
-        kept = sorted(set(base.folders) - set(touched))
-        self._publish(self._stage(base, merged, kept, {**base.notes, **(notes or {})}))
+            held = self.read(rows.select(*unless, *filter(None, [self.partition_by])))
+            rows = rows.join(held.select(*unless), list(unless), "left_anti").select(*rows.columns)
+        self._add(rows, notes)
 
     def upsert(
         self,
@@ -160,58 +264,63 @@ class Table:
         keys: Sequence[str],
         notes: Notes | None = None,
         delete: DataFrame | None = None,
+        newest_by: Sequence[str] = (),
     ) -> None:
         """Let ``changes`` take the place of all stored rows with the same keys, null or not.
 
-        Stored rows with the keys of ``delete`` go in the same step.
+        A stored row that is greater in the columns ``newest_by`` keeps its place. Stored rows with
+        the keys of ``delete`` go in any case, in the same step.
         """
-        if not self.exists():
-            self.replace(changes, notes)
-            return
-
-        def overlay(stored: DataFrame, marked: DataFrame) -> DataFrame:
-            replaced = marked.select(*keys).distinct()
-            same_key = [stored[key].eqNullSafe(replaced[key]) for key in keys]
-            new = marked.where("_stays").drop("_stays")
-            return stored.join(replaced, same_key, "left_anti").unionByName(new)
-
-        marked = changes.withColumn("_stays", F.lit(True))
         if delete is not None:
-            marked = marked.unionByName(delete.withColumn("_stays", F.lit(False)))
-        self.merge(marked, overlay, notes)
+            deletions = delete.withColumn(_DELETED, F.lit(True))
+            changes = changes.unionByName(deletions, allowMissingColumns=True)
+        self._add(changes, notes, keys=list(keys), newest_by=list(newest_by))
 
     def compact(self) -> None:
-        """Gather what many small appends have left into one write, keeping the notes."""
-        self.replace(self.read(), self.notes())
-
-    def _touched_folders(self, base: Version, changes: DataFrame) -> list[str]:
-        if not self.partition_by:
-            return base.folders
-        names = {
-            f"{self.partition_by}={_NULL_PARTITION if value is None else value}"
-            for (value,) in changes.select(self.partition_by).distinct().collect()
-        }
-        return [folder for folder in base.folders if folder.split("/")[-1] in names]
+        """Gather all writes into one, so that reading needs no shuffle."""
+        base = self.version()
+        self._publish(self._gathered(replace(base, number=base.number + 1), base.writes))
 
-    def _stage(self, base: Version, rows: DataFrame, kept: list[str], notes: Notes) -> Version:
-        """Write ``rows`` to a new folder and describe the state made of them and ``kept``."""
-        name = f"{_WRITE_COLUMN}={uuid.uuid4().hex}"
-        writer = _writer(rows, self.partition_by, self.rebalance)
-        writer.save(f"{self.path}/{name}", self.file_format, **_FORMAT_OPTIONS[self.file_format])
+    def _add(self, rows: DataFrame, notes: Notes | None, **key_columns: list[str]) -> None:
+        base = self.version()
+        schema, notes = rows.drop(_DELETED).schema.jsonValue(), {**base.notes, **(notes or {})}
+        staged = replace(base, number=base.number + 1, schema=schema, notes=notes, **key_columns)
+        staged = self._with_write(staged, rows)
+        if len(staged.writes) > MOST_WRITES:
+            # A write is left alone while it is larger than all later ones together.
+            sizes = [self._writes.size(write) for write in staged.writes]
+            small = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+            staged = self._gathered(staged, staged.writes[next(small, -2) :])
+        self._publish(staged)
+
+    def _gathered(self, version: Version, writes: list[str]) -> Version:
+        """The same rows, with the last ``writes`` rewritten as one."""
+        older = [folder for folder in version.folders if _write_of(folder) not in writes]
+        rows = self._scan(version, version.folders[len(older) :])
+        # Deletions have to stay for as long as older writes do.
+        rows = _newest(rows, version).drop(_WRITE_COLUMN) if older else _current(rows, version)
+        return self._with_write(replace(version, folders=older), rows, rebalance=True)
+
+    def _with_write(self, version: Version, rows: DataFrame, rebalance: bool = False) -> Version:
+        """Write ``rows`` to a new folder, and add that to an unpublished version."""
+        name = f"{_WRITE_COLUMN}={version.number:012d}-{uuid.uuid4().hex}"
+        writer = _writer(rows, version.partition_by, rebalance or self.rebalance)
+        options = _FORMAT_OPTIONS[version.file_format]
+        writer.save(f"{self._writes.path}/{name}", version.file_format, **options)
         written = [name]
-        if self.partition_by:
-            written = [f"{name}/{part}" for part in self._folder.names(name) if "=" in part]
-        schema = rows.schema.jsonValue()
-        return Version(base.number + 1, self.file_format, schema, kept + written, dict(notes))
+        if version.partition_by:
+            written = [f"{name}/{part}" for part in self._writes.names(name) if "=" in part]
+        return replace(version, folders=version.folders + written)
 
     def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
         if not version.number:
             raise FileNotFoundError(f"no complete table at {self.path}")
-        schema = StructType.fromJson(version.schema)
-        with_write_id = StructType(list(schema.fields)).add(_WRITE_COLUMN, "string")
-        reader = self.spark.read.options(basePath=self.path, **_FORMAT_OPTIONS[version.file_format])
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        return reader.load(paths, version.file_format, with_write_id).select(*schema.names)
+        schema = StructType.fromJson(version.schema).add(_WRITE_COLUMN, "string")
+        if version.keys:
+            schema.add(_DELETED, "boolean")
+        options = {"basePath": self._writes.path, **_FORMAT_OPTIONS[version.file_format]}
+        paths = [f"{self._writes.path}/{folder}" for folder in folders]
+        return self.spark.read.load(paths, version.file_format, schema, **options)
 
     def _publish(self, version: Version) -> None:
         """Fails with ``FileExistsError`` if another writer has published in the meantime."""
@@ -244,9 +353,16 @@ class DeltaTable:
         commit = self.spark.sql(f"DESCRIBE HISTORY delta.`{self.path}` LIMIT 1").first()
         return json.loads(commit["userMetadata"] or "{}")
 
+    def layout(self) -> str | None:
+        """The column by which the stored rows are partitioned."""
+        return next(iter(self._detail("partitionColumns")), None)
+
     def size(self) -> int:
         """The bytes of the latest snapshot."""
-        return self.spark.sql(f"DESCRIBE DETAIL delta.`{self.path}`").first()["sizeInBytes"]
+        return self._detail("sizeInBytes")
+
+    def _detail(self, name: str):
+        return self.spark.sql(f"DESCRIBE DETAIL delta.`{self.path}`").first()[name]
 
     def read(self) -> DataFrame:
         """The latest snapshot."""
@@ -263,6 +379,50 @@ class DeltaTable:
         writer.save(self.path, "delta", "overwrite", **options)
 
 
+def _newest(rows: DataFrame, version: Version) -> DataFrame:
+    """Per key, its last deletion and the winning rows among those written since."""
+    if not version.keys or len(version.writes) < 2:
+        return rows
+    keys = list(dict.fromkeys(filter(None, [*version.keys, version.partition_by])))
+    write = F.col(_WRITE_COLUMN)
+    last_deletion = F.max(F.when(F.col(_DELETED), write).otherwise("")).over(
+        Window.partitionBy(*keys)
+    )
+    newest_first = Window.partitionBy(*keys, _DELETED).orderBy(
+        *map(F.desc, [*version.newest_by, write])
+    )
+    for stays in (write >= last_deletion, F.rank().over(newest_first) == 1):
+        rows = rows.withColumn("_stays", stays).where("_stays").drop("_stays")
+    return rows
+
+
+def _current(rows: DataFrame, version: Version) -> DataFrame:
+    if version.keys:
+        rows = _newest(rows, version).where(F.isnull(_DELETED))
+    return rows.select(*StructType.fromJson(version.schema).names)
+
+
+def _unambiguous(schema: StructType) -> StructType:
+    """Add its position to each name that differs from another only in case, as Spark's CSV does."""
+    counts = Counter(name.lower() for name in schema.names)
+    return StructType(
+        [
+            StructField(f"{one.name}{at}", one.dataType) if counts[one.name.lower()] > 1 else one
+            for at, one in enumerate(schema)
+        ]
+    )
+
+
+def _write_of(folder: str) -> str:
+    return folder.split("/")[0]
+
+
+def _folders_of(version: Version, values: Collection) -> list[str]:
+    """The folders of the partitions with these values."""
+    names = {f"{version.partition_by}={_NULL_PARTITION if one is None else one}" for one in values}
+    return [folder for folder in version.folders if folder.split("/")[-1] in names]
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
 

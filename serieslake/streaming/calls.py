@@ -1,5 +1,9 @@
 """Jobs on the stream of service calls. A call may be logged again, any time later."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +17,7 @@ from serieslake.operators.calls import (
     merge_episodes,
 )
 from serieslake.operators.responses import is_good, numbered_records, with_records
+from serieslake.session import materialize
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Table
 from serieslake.streaming.runner import Batch, start
@@ -36,12 +41,15 @@ def failure_episodes(lake: Lake) -> Table:
 def _once_each(calls: DataFrame) -> DataFrame:
     """Drop copies by keeping the ids seen in Spark's state store.
 
-    Streaming deduplication has no map-side step. A first pass per input partition stands in for
-    one, so that a flood of copies of one call does not end up in one task.
+    Streaming deduplication has no map-side step. A stateless pass over each Arrow batch stands in
+    for one, so that a flood of copies of one call does not end up in one task.
     """
-    salted = calls.withColumn("salt", F.spark_partition_id())
-    thinned = salted.dropDuplicates(["response_id", "salt"]).drop("salt")
-    return thinned.dropDuplicates(["response_id"])
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["response_id"], return_index=True)[1])
+
+    return calls.mapInArrow(thin, calls.schema).dropDuplicates(["response_id"])
 
 
 def _with_month(rows: DataFrame, time_col: str) -> DataFrame:
@@ -51,9 +59,11 @@ def _with_month(rows: DataFrame, time_col: str) -> DataFrame:
 def ingest_responses(lake: Lake, responses: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append the records of sound answers to bronze, and quarantine the other answers.
 
-    Copies of a call share its month, so the tables themselves tell which calls they already hold.
+    A table with one id per call tells which are known. It is written last, and since copies of a
+    call share its month, a batch reads only its own months of it.
     """
     bronze, quarantine = streamed_bronze(lake), lake.quarantine("responses", partition_by="month")
+    known = lake.table("streamed_calls", partition_by="month")
 
     def decode(calls: DataFrame) -> DataFrame:
         answers = with_records(calls.dropDuplicates(["response_id"]))
@@ -61,10 +71,20 @@ def ingest_responses(lake: Lake, responses: DataFrame, every: str | None = None)
         return answers.withColumn("body", F.when(~is_good(), F.col("body")))
 
     def apply(batch: Batch) -> None:
-        refused = batch.rows.where(~is_good()).drop("records")
-        for table, rows in ((quarantine, refused), (bronze, numbered_records(batch.rows))):
+        if not batch.is_new_to(known):
+            return
+        calls = batch.rows
+        if known.exists():
+            ids = _with_month(calls, "requested_at").select("response_id", "month")
+            calls = calls.join(materialize(known.read(ids)), "response_id", "left_anti")
+        additions = (
+            (quarantine, calls.where(~is_good()).drop("records")),
+            (bronze, numbered_records(calls)),
+            (known, calls.select("response_id", "requested_at")),
+        )
+        for table, rows in additions:
             if batch.is_new_to(table):
-                table.append(_with_month(rows, "requested_at"), batch.notes, unless=["response_id"])
+                table.append(_with_month(rows, "requested_at"), batch.notes)
 
     return start(lake, "responses", responses, apply, every, prepare=decode)
 
@@ -96,8 +116,7 @@ def track_episodes(lake: Lake, responses: DataFrame, every: str | None = None) -
             episodes.replace(_with_month(merge_episodes(bursts), "started_at"), batch.notes)
         elif earliest := batch.rows.agg(F.min("requested_at")).first()[0]:
             in_reach = F.col("ended_at") >= time_literal(earliest) - episode_gap()
-            series = batch.rows.select("series_id").distinct()
-            reopened = episodes.read().where(in_reach).join(series, "series_id", "left_semi")
+            reopened = episodes.read(batch.rows.select("series_id")).where(in_reach)
             merged = merge_episodes(reopened.drop("month").unionByName(bursts))
             key = ["series_id", "started_at"]
             episodes.upsert(_with_month(merged, "started_at"), key, batch.notes, delete=reopened)

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from serieslake.jobs.incremental import current_observations, keep_latest
+from serieslake.jobs.incremental import current_observations, merge_observations
 from serieslake.operators import revisions
 from serieslake.operators.conform import conform, invalid_rows, observations, valid_rows
 from serieslake.operators.periods import annual_mean, with_obs_year
 from serieslake.operators.quality import bound_breaches
 from serieslake.operators.revisions import OBSERVATION_KEY
+from serieslake.session import materialize
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Table
 from serieslake.streaming.runner import Batch, start
@@ -43,7 +44,7 @@ def keep_observations(lake: Lake, bronze: DataFrame, every: str | None = None) -
         if batch.is_new_to(quarantine):
             quarantine.append(invalid_rows(batch.source), batch.notes)
         if batch.is_new_to(silver):
-            silver.merge(batch.rows, keep_latest, batch.notes)
+            merge_observations(lake, batch.rows, batch.notes)
 
     return start(lake, "observations", bronze, apply, every, prepare=condense)
 
@@ -68,20 +69,19 @@ def watch_revisions(lake: Lake, bronze: DataFrame, every: str | None = None) ->
     """
     seen, alerts = lake.table("value_sightings", partition_by="obs_year"), revision_alerts(lake)
 
-    def add_sightings(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return with_obs_year(revisions.merge_sightings(stored.unionByName(new)))
-
     def sight(rows: DataFrame) -> DataFrame:
         return with_obs_year(revisions.sightings(valid_rows(rows)))
 
     def apply(batch: Batch) -> None:
+        sightings = batch.rows
+        if seen.exists():
+            earlier = seen.read(batch.rows.select(*OBSERVATION_KEY, "obs_year"))
+            merged = revisions.merge_sightings(earlier.unionByName(batch.rows))
+            sightings = materialize(with_obs_year(merged))
         if batch.is_new_to(seen):
-            seen.merge(batch.rows, add_sightings, batch.notes)
+            seen.upsert(sightings, [*OBSERVATION_KEY, "value"], batch.notes)
         if batch.is_new_to(alerts):
-            touched = batch.rows.select(*OBSERVATION_KEY).distinct()
-            revised = revisions.alerts(seen.read_partitions_of(batch.rows))
-            changed = with_obs_year(revised.join(touched, OBSERVATION_KEY))
-            alerts.upsert(changed, OBSERVATION_KEY, batch.notes)
+            alerts.upsert(with_obs_year(revisions.alerts(sightings)), OBSERVATION_KEY, batch.notes)
 
     return start(lake, "revisions", bronze.drop("load_id"), apply, every, prepare=sight)
 

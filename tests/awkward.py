@@ -168,6 +168,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list]:
         "api_responses": _responses(chance),
         "landing_files": _files(chance),
         "series_lookups": _lookups(chance),
+        "series_deflators": [(n, chance.choice([None, 1, 2, 8, n, 999])) for n in range(40)],
         "holidays": [(day, f"holiday {n}") for n, day in enumerate(closed)],
         "orders": [
             (None, 1.0),

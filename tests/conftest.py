@@ -31,15 +31,23 @@ def spark(tmp_path_factory):
     return session
 
 
+class DataDirs(dict):
+    """Hand-made data folders by name. Any other name is one of the samples in ``TEST_DATA_DIR``."""
+
+    def __missing__(self, name: str) -> str:
+        folder = Path(os.environ["TEST_DATA_DIR"]) / name
+        if name == "odd" and not folder.exists():
+            pytest.skip("there is no sample with nulls and repeated rows")
+        return str(folder)
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory) -> dict[str, str]:
-    """The sample data in three sizes, plus hand-made awkward tables and empty ones."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{size: str(samples / size) for size in ("sf0.001", "sf0.01", "sf0.1")},
-        "awkward": write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty")),
-    }
+def data_dirs(tmp_path_factory) -> DataDirs:
+    """The sample data, plus hand-made awkward tables and empty ones."""
+    return DataDirs(
+        awkward=write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables()),
+        empty=write_tables(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(params=["sf0.01", "awkward"])

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from serieslake.cli import main
 from serieslake.jobs.serving import GOLD_TABLE
@@ -47,7 +48,7 @@ def test_queries_jobs_and_streams_store_their_results(spark, lake, database, dat
         for command in (["stream", "bounds"], ["job", "start-merged-silver"], ["serve-latest"]):
             main([*command, *data, "--lake", lake.root])
     names = {"plan_requests", "bound_alerts", "merged_silver", "newest_observations"}
-    assert set(lake.stored()) == names
+    assert set(lake.stored()) == {*names, "latest_values_progress"}
 
 
 def test_calls_that_reach_nobody_are_logged_and_retried(spark, tmp_path):
@@ -68,3 +69,17 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 def test_serving_needs_a_database(lake):
     with pytest.raises(SystemExit, match="jdbc.url"):
         main(["serve", "--lake", lake.root])
+
+
+def test_an_ordinary_csv_file_becomes_bronze(spark, lake, tmp_path):
+    (tmp_path / "rates.csv").write_text("series_id,data,valor\n7,01/01/2020,0.5\n7,02/01/2020,1\n")
+    main(["bronze", "--lake", lake.root, "--csv", str(tmp_path / "rates.csv")])
+    with pytest.raises(AnalysisException):
+        main(["bronze", "--lake", lake.root, "--csv", str(tmp_path / "missing.csv")])
+    assert tuples(spark.read.parquet(lake.bronze.path)) == [
+        (7, "01/01/2020", 0.5),
+        (7, "02/01/2020", 1),
+    ]
+    for command in ("silver", "gold"):
+        main([command, "--lake", lake.root])
+    assert tuples(lake.gold.read()) == [(7, 2020, 2, 0.75)]

@@ -1,16 +1,18 @@
 """Fetching, landing and the full refresh. The service and its answers are made up for the tests."""
 
-import email.message
+import csv
+import email
 import io
 import json
 import urllib.error
 import urllib.request
 import urllib.response
 import uuid
+from pathlib import Path
 
 import pytest
 
-from serieslake.jobs import ingest, refresh, serving
+from serieslake.jobs import ingest, refresh, serving, wide_landing
 from serieslake.operators.requests import backfill_requests, retry_ranges, with_url
 from serieslake.plans.fetching import REFRESH_KEEP_LAST_GOOD_SQL
 from serieslake.sources.inputs import Inputs
@@ -46,6 +48,7 @@ def test_each_series_is_called_once_and_failures_do_not_stop_the_rest(
     failed = tuples(lake.quarantine("failed_series").read(), "series_id", "reason")
     assert failed == [(3, "not_json"), (4, "http_error"), (5, "no_answer"), (6, "not_records")]
     assert "'series_id': 4, 'reason': 'http_error'" in caplog.text
+    assert "'no_answer': 1" in caplog.text
     calls = [json.loads(path.read_text()) for path in tmp_path.glob("*.call")]
     assert len(calls) == len(answers)
     for url, headers, timeout in calls:
@@ -83,7 +86,8 @@ def test_http_failures_become_answers(monkeypatch, error, answer):
         if error:
             raise error
         content = io.BytesIO('["é"]'.encode())
-        return urllib.response.addinfourl(content, email.message.Message(), request.full_url, 200)
+        headers = email.message_from_string("Content-Type: application/json; charset=unheard-of")
+        return urllib.response.addinfourl(content, headers, request.full_url, 200)
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
     assert http_get("https://series.example/", {"Accept": "application/json"}, 30) == answer
@@ -111,6 +115,8 @@ def test_a_full_refresh_can_be_repeated(spark, lake, catalog, database, capsys):
         raw = tuples(database.read(ingest.RAW_TABLE))
         assert raw == tuples(lake.bronze.read()) == [(1, *record) for record in SAMPLE]
         assert tuples(database.read(serving.GOLD_TABLE)) == [(1, 2016, pytest.approx(0.052531))]
+        assert tuples(spark.read.parquet(lake.bronze.path)) == raw
+        assert tuples(spark.read.csv(lake.landing.path, header=True), "data", "valor") == SAMPLE
         assert "media_valor" in capsys.readouterr().out
 
 
@@ -126,9 +132,9 @@ def test_a_stopped_run_resumes_without_redoing_finished_layers(spark, lake, capl
     assert lake.silver.unused_folders() and not lake.silver.exists() and not lake.gold.exists()
     assert tuples(lake.quarantine("files").read(), "file_id", "csv_text") == [(1, texts[1])]
 
-    bronze = lake.bronze.version()
+    bronze = lake.bronze.read().inputFiles()
     refresh.refine(lake, "night", files)
-    assert lake.bronze.version() == bronze
+    assert lake.bronze.read().inputFiles() == bronze
     assert tuples(lake.gold.read()) == [(1, 2020, 2, 2.0)]
 
 
@@ -138,3 +144,35 @@ def test_refreshes_can_be_applied_in_any_instalments(spark, lake, data_dirs):
         ingest.apply_refreshes(lake, responses.where(instalment))
     expected = run_sql(data_dirs["awkward"], REFRESH_KEEP_LAST_GOOD_SQL)
     assert_same_table(ingest.landing_status(lake), expected)
+
+
+def test_the_landing_keeps_the_keys_that_it_is_told_to(spark, lake, catalog):
+    service = answering(spark, '[{"data": "01/01/2020", "valor": 1.50, "dataFim": "31/01/2020"}]')
+    ingest.land_series(lake, catalog, service, RUN_DATE, fields=["data", "dataFim", "valor"])
+    assert tuples(lake.landing.read()) == [(1, "01/01/2020", "31/01/2020", "1.50")]
+
+
+def test_the_wide_landing_has_a_column_for_every_key_and_values_as_sent(spark, lake):
+    text = r"""[{"valor": 1, "val\u006fr": 1.50, "Valor": " a,\"b\"\n", "series_id": true}, {},
+        {"": "x", "a.`b": {"k y": [1e3, "\u00e9 😀", null]}, "none": null, "empty": ""}]"""
+    calls = [call(1, 7, text), call(1, 7, text), call(2, 7, '[{"lost": 1}]', status=500)]
+    wide_landing.land_all_fields(lake, frame(spark, "api_responses", [call(3, 7, '[{"old": 1}]')]))
+    wide_landing.land_all_fields(lake, frame(spark, "api_responses", calls))
+    with pytest.raises(ValueError, match="more than 2 different keys"):
+        wide_landing.land_all_fields(lake, frame(spark, "api_responses", calls), most_keys=2)
+
+    assert tuples(wide_landing.landed_cells(lake)) == [
+        (1, 1, "Valor", 7, ' a,"b"\n'),
+        (1, 1, "series_id", 7, "true"),
+        (1, 1, "valor", 7, "1.50"),
+        (1, 3, "", 7, "x"),
+        (1, 3, "a.`b", 7, r'{"k y":[1e3,"\u00e9 😀",null]}'),
+    ]
+    assert tuples(
+        lake.quarantine("bad_responses").read(), "response_id", "reason"
+    ) == [(2, "http_error")]
+    paths = Path(wide_landing.wide_landing(lake).path).glob("*.csv")
+    files = [list(csv.reader(io.StringIO(path.read_text()))) for path in paths]
+    keys = ("", "Valor", "a.`b", "empty", "none", "series_id", "valor")
+    assert {tuple(header[3:]) for header, *_ in files} == {keys}
+    assert sum(len(records) for _, *records in files) == lake.stored()["wide_landing"].count() == 3

@@ -3,13 +3,16 @@
 from datetime import date, datetime, time, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from serieslake.models import clusters, factors, forecasting, neighbours, risk, seasonal, smoothing
 from serieslake.models.nowcast import nowcast
 from serieslake.models.profiles import profiles
+from serieslake.models.structural import Covariance, wandering_parts
 from serieslake.operators.conform import month_changes, month_values, observations
+from serieslake.plans.modelling import model_seasonal_adjustment
 from serieslake.session import materialize
 from serieslake.sources.inputs import Inputs
 from tests.compare import assert_same_table
@@ -52,7 +55,7 @@ def test_a_straight_line_is_its_own_trend_across_centuries(spark):
 def test_blocks_and_partitions_do_not_change_profile_models(sample, sample_profiles, lake):
     scattered = sample_profiles.repartition(5)
     assert_same_table(
-        neighbours.similar_series(scattered, profiles_per_block=10),
+        neighbours.similar_series(scattered, search=neighbours.Search(profiles_per_block=10)),
         neighbours.similar_series(sample_profiles),
     )
     assert_same_table(
@@ -187,3 +190,85 @@ def test_nowcasts_beat_the_seasonal_baseline_on_quarters_published_later(spark,
     error = (rows.nowcast / rows.value - 1).abs()
     assert rows.is_current.sum() > 100 and rows.known_at.max() < as_of
     assert error[rows.is_current].median() < 0.9 * error[rows.update_no == 0].median()
+
+
+def test_later_loads_change_no_earlier_row_of_a_nowcast(sample):
+    cut = datetime(2026, 4, 10)
+    early, late = (
+        nowcast(sample.bronze, sample.catalog, as_of).drop("is_current").toArrow().to_pandas()
+        for as_of in (cut, datetime(2026, 5, 26))
+    )
+    path = ["series_id", "quarter_start"]
+    shared = early[path].merge(late[path]).drop_duplicates()
+    early, late = early.merge(shared), late.merge(shared)
+    assert len(late) > len(early) > 2 * len(shared) > 0
+    known_then = late[late.known_at < cut].reset_index(drop=True)
+    assert_same_table(pa.Table.from_pandas(known_then), pa.Table.from_pandas(early))
+
+
+def test_the_blockwise_covariance_equals_the_dense_one():
+    chance = np.random.default_rng(0)
+    at = np.sort(chance.choice(200, 130, replace=False))
+    seasons, variances = np.eye(12)[at % 12] - 1 / 12, np.array([0.3, 1e-3, 1e-4, 1e-2])
+    early, late, alike = np.minimum.outer(at, at), np.maximum.outer(at, at), seasons @ seasons.T
+    kernels = [early + 1, early**2 * (3 * late - early) / 6, early * late * alike, early * alike]
+    kernels = variances[:, None, None] * kernels
+    dense, blockwise = kernels.sum(axis=0) + 0.7 * np.eye(130), Covariance(variances, at, seasons)
+
+    shapes, pulls = np.hstack([np.eye(130), np.tri(130)]), chance.normal(size=130)
+    solved = np.linalg.solve(dense, shapes)
+    assert np.allclose(blockwise.solve(shapes), solved)
+    assert np.allclose(blockwise.event_precisions(), (shapes * solved).sum(axis=0))
+    assert blockwise.log_determinant == pytest.approx(np.linalg.slogdet(dense)[1])
+    parts = (kernels @ pulls).reshape(2, 2, -1).sum(axis=1)
+    assert np.allclose(wandering_parts(variances, at, seasons, pulls), parts)
+
+
+def test_long_series_are_adjusted_whole_and_erratic_ones_are_marked(spark):
+    chance, at = np.random.default_rng(0), np.arange(12_000)
+    values = np.sin(2 * np.pi * at / 12) + chance.normal(0, 0.01, len(at))
+    erratic = values[:120].copy()
+    erratic[chance.choice(120, 45, replace=False)] += 1.3 ** np.arange(45)
+    catalog = [{"series_id": n, "periodicity": "M", "unit": "pct_month"} for n in (1, 2, 3)]
+    result = seasonal.adjust(
+        months_of(spark, {1: values[:1210], 2: values, 3: erratic}),
+        frame(spark, "series_catalog", catalog),
+        frame(spark, "holidays", []),
+    )
+    rows = result.toArrow().to_pandas()
+    assert set(rows.model) == {"additive"} and list(rows.is_erratic) == list(rows.series_id == 3)
+    assert rows.adjusted[rows.series_id < 3].abs().max() < 0.06
+
+
+def test_no_seasonality_is_left_in_the_sample_data(spark, data_dirs):
+    def is_seasonal(rows, column: str) -> bool:
+        """The Kruskal-Wallis test on the changes, at a level of one in a thousand."""
+        ranks = rows[column].diff().dropna().rank()
+        by_season = ranks.groupby(rows.period_start.map(lambda day: day.month))
+        spread = (by_season.size() * (by_season.mean() - ranks.mean()) ** 2).sum()
+        return spread > {4: 16.3, 12: 31.3}[by_season.ngroups] * len(ranks) * (len(ranks) + 1) / 12
+
+    rows = model_seasonal_adjustment(spark, data_dirs["sf0.01"]).toArrow().to_pandas()
+    fitted = rows[rows.model != "none"].sort_values("period_start").groupby("series_id")
+    assert sum(is_seasonal(own, "value") for _, own in fitted) > 20
+    assert not any(is_seasonal(own, "adjusted") for _, own in fitted)
+
+
+@pytest.mark.parametrize("common_part, growth", [(1.5, 1.3), (0, 1.75)], ids=["groups", "noise"])
+def test_how_the_neighbour_search_grows(spark, lake, common_part, growth):
+    n_pairs = []
+    for n_series in (2000, 16_000):
+        own, of_group = np.random.default_rng(0).normal(size=(2, n_series, 120))
+        matrix = own + common_part * of_group[np.arange(n_series) // 40]
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        rows = pa.table({"series_id": np.arange(n_series), "weights": list(matrix)})
+        profiled = spark.createDataFrame(rows).withColumn("months", F.expr("sequence(1, 120)"))
+        found = neighbours.similar_series(profiled, report=lake.table("report"))
+        report, some = lake.table("report").read().first(), found.where("series_id < 500").toArrow()
+
+        fifth_best = np.sort(matrix[:500] @ matrix.T)[some["series_id"].to_numpy(), -6]
+        hit_rate = np.mean(some["similarity"].to_numpy() >= fifth_best - 0.05)
+        assert hit_rate > 0.85 and report.hit_rate == pytest.approx(hit_rate, abs=0.05)
+        assert found.count() == 5 * n_series
+        n_pairs.append(report.n_pairs)
+    assert n_pairs[1] / n_pairs[0] < 8**growth

@@ -8,7 +8,7 @@ from serieslake.plans.registry import QUERIES, stated_sql
 from tests.compare import assert_same_table, run_sql
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd", "awkward", "empty"])
 def tables(request) -> str:
     return request.param
 

@@ -10,19 +10,18 @@ from pyspark.sql import DataFrame
 from serieslake.operators import benchmarks, conform, cross_section, graphs, lookups, periods
 from serieslake.operators.asof import sliced_asof_join
 from serieslake.operators.conform import month_changes, month_values, observations
+from serieslake.operators.quality import validate
 from serieslake.operators.skew import BROADCAST_SETTING, lookup_join, salt_hot_keys
 from serieslake.plans.registry import QUERIES, stated_sql
 from serieslake.session import session_settings
-from serieslake.sources import inputs
 from serieslake.sources.inputs import Inputs
 from tests.compare import assert_same_table, run_sql
 from tests.rows import START, bronze_row, frame, tuples, write_tables
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Nothing counts as small: no input is dealt out and nothing is broadcast for its size."""
-    monkeypatch.setattr(inputs, "SPREAD_BELOW_BYTES", 0)
+def as_if_large(spark):
+    """Nothing is broadcast for its size."""
     never_broadcast = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
     with session_settings(spark, never_broadcast):
         yield spark
@@ -42,6 +41,8 @@ def final_plan(rows: DataFrame) -> str:
         "recoded_series_groups",
         "composite_rollup",
         "lookup_accrual",
+        "real_interest_rates",
+        "retract_loads",
     ],
 )
 def test_results_do_not_depend_on_broadcasts(as_if_large, data_dirs, name):
@@ -144,6 +145,27 @@ def test_silver_needs_no_shuffle_and_gold_one(as_if_large, data_dirs):
     assert "ReadSchema: struct<series_id:bigint,data:string,valor:string>" in plan
 
 
+@pytest.mark.parametrize("name", ["annual_changes", "sql_over_layers"])
+def test_observations_are_shuffled_by_series_only_once(spark, data_dirs, name):
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(QUERIES[name](spark, data_dirs["sf0.001"]))
+    assert len(re.findall(r"- Exchange hashpartitioning", plan)) == 2
+
+
+def test_cleaning_parses_each_row_of_bronze_once(spark, lake, data_dirs):
+    inputs, n_read = Inputs(spark, data_dirs["sf0.001"]), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    validation = validate(inputs.bronze.mapInArrow(count, inputs.bronze.schema), inputs.catalog)
+    for rows in (validation.accepted, validation.rejected, validation.absorbed):
+        assert "RLIKE" not in final_plan(rows)
+    assert n_read.value == inputs.bronze.count()
+
+
 def test_the_lookback_reaches_the_scan(spark, lake):
     lake.silver.replace(frame(spark, "data date", [(date(2020, 1, 1),)]))
     plan = final_plan(conform.trailing_window(lake.silver.read(), date(2026, 5, 25)))

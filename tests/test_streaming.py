@@ -14,10 +14,10 @@ from serieslake.jobs.incremental import current_observations
 from serieslake.plans.common import CALLS, WITH_TYPED
 from serieslake.plans.registry import stated_sql
 from serieslake.sources.inputs import Inputs
-from serieslake.sources.tables import Table
+from serieslake.sources.tables import MOST_WRITES, Table
 from serieslake.streaming import calls, observations
 from tests.compare import assert_same_table, run_sql
-from tests.rows import arrow_table, call, tuples
+from tests.rows import arrow_table, body, call, tuples
 
 CALL_JOBS = {
     "stream_bronze_ingest": (calls.ingest_responses, calls.streamed_bronze),
@@ -100,5 +100,28 @@ def test_a_late_failure_unites_episodes_across_months_in_a_running_stream(spark,
         assert deliver([-30, 30, 61]) == [(1,), (1,), (1,)]
         assert deliver([1], status=200) == [(1,), (1,), (1,)]
         assert deliver([0]) == [(1,), (3,)]
+        assert len(query.lastProgress["stateOperators"]) == 1
     finally:
         query.stop()
+
+
+def test_fifty_batches_leave_few_folders_and_never_read_stored_records(spark, lake, tmp_path):
+    inbox = tmp_path / "api_responses.parquet"
+    inbox.mkdir()
+    for number in range(50):
+        logged = [call(n, 1, body(("01/01/2020", str(n)))) for n in (number, number // 2)]
+        pq.write_table(arrow_table("api_responses", logged), inbox / f"{number}.parquet")
+    bronze, read, tables_read = calls.streamed_bronze(lake), Table.read, set()
+
+    def note_and_read(table, matching=None):
+        tables_read.add(Path(table.path).name)
+        return read(table, matching)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "read", note_and_read)
+        file_by_file = Inputs(spark, str(tmp_path)).stream("api_responses", batch_bytes=1)
+        calls.ingest_responses(lake, file_by_file).awaitTermination()
+
+    assert tables_read == {"streamed_calls"}
+    assert bronze.version().number == 50 and len(bronze.version().folders) <= MOST_WRITES
+    assert tuples(bronze.read(), "response_id") == [(n,) for n in range(50)]

@@ -1,12 +1,14 @@
 """Lake tables, plain files and the scratch folder."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from serieslake.session import materialize, scratch_folder, shared_folder
-from serieslake.sources.files import read_csv
+from serieslake.session import materialize, scratch_folder, session_settings, shared_folder
+from serieslake.sources import tables
+from serieslake.sources.files import Folder, read_csv
 from serieslake.sources.lake import Lake
 from tests.rows import frame, tuples
 
@@ -54,21 +56,77 @@ def test_a_writer_that_was_overtaken_fails(spark, lake):
     assert tuples(table.read()) == [(0,)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, lake):
+def test_an_upsert_leaves_all_stored_files_untouched(spark, lake):
     table = lake.table("years", partition_by="year")
     first_rows = [(1, 2020, 1.0), (1, 2021, 2.0), (2, 2021, 3.0), (1, None, 4.0)]
     table.replace(frame(spark, YEARS, first_rows))
-    untouched = [name for name in table.read().inputFiles() if "year=2020" in name]
+    untouched = set(table.read().inputFiles())
 
     changes = frame(spark, YEARS, [(1, 2021, 5.0), (1, None, 6.0), (3, 2022, 7.0)])
     table.upsert(changes, ["key", "year"], {"batch": 1})
     table.upsert(changes.limit(0), ["key", "year"], delete=changes.where("key = 3"))
 
-    assert tuples(table.read()) == [(1, None, 6.0), (1, 2020, 1.0), (1, 2021, 5.0), (2, 2021, 3.0)]
-    assert [name for name in table.read().inputFiles() if "year=2020" in name] == untouched
+    current = [(1, None, 6.0), (1, 2020, 1.0), (1, 2021, 5.0), (2, 2021, 3.0)]
+    assert tuples(lake.stored()["years"]) == current
+    assert tuples(table.read(changes.select("key", "year"))) == [current[0], current[2]]
+    assert untouched < set(table.read().inputFiles())
     assert table.notes() == {"batch": 1}
 
 
+def test_gathering_small_writes_keeps_winners_and_deletions(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_WRITES", 3)
+    table, chance = lake.table("years", partition_by="year"), random.Random(0)
+    table.replace(spark.range(20_000).selectExpr("int(id) AS key", "2020 AS year", "5D AS value"))
+    (large,), expected = table.version().writes, dict.fromkeys(range(8), 5.0)
+    for _ in range(10):
+        new = {key: float(chance.randrange(10)) for key in chance.sample(range(8), 2)}
+        gone = chance.randrange(8)
+        changes = frame(spark, YEARS, [(key, 2020, value) for key, value in new.items()])
+        table.upsert(
+            changes, ["key"], delete=frame(spark, YEARS, [(gone, 2020)]), newest_by=["value"]
+        )
+        expected.pop(gone, None)
+        expected |= {key: max(value, expected.get(key, 0)) for key, value in new.items()}
+
+    assert table.version().writes[0] == large and len(table.version().writes) <= 3
+    before = table.read()
+    table.compact()
+    for rows in (before, table.read()):
+        assert dict(tuples(rows.where("key < 8"), "key", "value")) == expected
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_any_reader_finds_only_the_current_rows_of_a_plain_table(spark, lake, file_format):
+    table = lake.plain_table("numbers", file_format)
+    table.replace(spark.range(5))
+    table.replace(table.read().where("id > 2").selectExpr("string(id) AS text"), {"run": "b"})
+    with pytest.raises(Exception, match="broken row"):
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('broken row')) AS id"))
+
+    outside = spark.read.load(table.path, file_format, header=True)
+    assert (outside.columns, tuples(outside)) == (["text"], [("3",), ("4",)])
+    assert table.notes() == {"run": "b"} and len(table.unused_folders()) == 2
+
+
+def test_an_interrupted_swap_is_completed_and_foreign_folders_are_left_alone(spark, lake):
+    table, rename = lake.plain_table("numbers"), Folder.rename
+
+    def rename_and_crash(folder, old, new):
+        rename(folder, old, new)
+        if "superseded" in new:
+            raise OSError("power cut")
+
+    table.replace(spark.range(5))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "rename", rename_and_crash)
+        table.replace(spark.range(1))
+    assert tuples(table.read()) == [(0,)]
+
+    spark.range(1).write.parquet(lake.path("foreign"))
+    with pytest.raises(FileExistsError):
+        lake.plain_table("foreign").replace(spark.range(2))
+
+
 def test_appends_skip_known_keys_and_can_be_compacted(spark, lake):
     table = lake.table("years", partition_by="year")
     for batch, rows in enumerate([[(1, 2020, 1.0)], [(1, 2020, 9.0), (2, 2020, 2.0)]]):
@@ -91,7 +149,7 @@ def test_csv_tables_have_a_header_and_keep_any_text(spark, lake):
     table, rows = lake.landing, frame(spark, "at int, text string", enumerate(texts))
     table.replace(rows)
     assert tuples(table.read()) == tuples(rows)
-    files = Path(table.path).glob("*/*.csv")
+    files = Path(table.path).glob("*.csv")
     assert {file.read_text().splitlines()[0] for file in files} == {"at,text"}
 
 
@@ -99,9 +157,11 @@ def test_csv_tables_have_a_header_and_keep_any_text(spark, lake):
     "lines, inferred",
     [
         (["27/05/2016,0.05", "30/05/2016,"], ["string", "double"]),
-        (["27/05/2016,5"], ["string", "int"]),
+        (["27/05/2016,5"], ["string", "bigint"]),
         (['27/05/2016,"0,05"'], ["string", "string"]),
         (["2016-05-27,0.05"], ["date", "double"]),
+        (["2016-05-27,1", "2016-05-27 10:00:00.5,1e3"], ["timestamp_ntz", "double"]),
+        (["2016-05-27,", "7,"], ["string", "string"]),
     ],
 )
 def test_csv_types_are_inferred_only_on_request(spark, tmp_path, lines, inferred):
@@ -110,6 +170,18 @@ def test_csv_types_are_inferred_only_on_request(spark, tmp_path, lines, inferred
     assert list(dict(read_csv(spark, str(tmp_path), infer=True).dtypes).values()) == inferred
 
 
+def test_one_large_csv_file_is_split_unless_its_fields_span_lines(spark, tmp_path):
+    lines = ["\ufeffid,some.text", *(f'{n}," a,""b"" "' for n in range(5000))]
+    path = tmp_path / "export.txt"
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 20_000}):
+        for last, text, is_split in (("x", "x", True), ('"x\ny"', "x\ny", False)):
+            path.write_text("\n".join([*lines, f"0.5,{last}"]))
+            rows = read_csv(spark, str(path), infer=True)
+            assert rows.dtypes == [("id", "double"), ("some.text", "string")]
+            assert tuples(rows)[:2] == [(0.0, ' a,"b" '), (0.5, text)] and rows.count() == 5001
+            assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+
+
 def has_delta(spark) -> bool:
     return "delta" in spark.conf.get("spark.sql.extensions", "")
 

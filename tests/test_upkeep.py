@@ -1,31 +1,41 @@
 """Cleaning, incremental jobs and table maintenance."""
 
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
-from serieslake.jobs import cleaning, incremental, layers, maintenance, serving
+from serieslake.jobs import cleaning, incremental, layers, maintenance, retraction, serving, star
 from serieslake.operators.quality import validate
 from serieslake.plans.quality import REJECTED_RECORDS_SQL
 from serieslake.sources.inputs import Inputs
+from serieslake.sources.tables import Table
 from tests.compare import assert_same_table, run_sql
-from tests.rows import RUN_DATE, START, bronze_row, frame, month, tuples
+from tests.rows import RUN_DATE, START, arrow_table, bronze_row, frame, month, tuples
 
 LATER = datetime(2026, 2, 1)
 
 
+def deliver(tmp_path, name: str, rows: list[tuple]) -> str:
+    """Add a file to a bronze folder, and return that folder."""
+    folder = tmp_path / "bronze files"
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table("bronze_observations", rows), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def awkward(spark, data_dirs) -> Inputs:
     return Inputs(spark, data_dirs["awkward"])
 
 
 @pytest.fixture
-def revised_bronze(spark):
+def revised_bronze(tmp_path) -> str:
     """Two series; later on, one value is revised and one old date comes in late."""
     rows = [bronze_row(key, month(n), n) for key in (1, 2) for n in (0, 12, 13)]
     rows += [bronze_row(1, month(12), 20, LATER), bronze_row(2, month(-12), 5, LATER)]
-    return frame(spark, "bronze_observations", rows)
+    return deliver(tmp_path, "first", rows)
 
 
 def test_cleaning_quarantines_rejects_and_notices_lost_rows(lake, awkward, monkeypatch):
@@ -120,3 +130,107 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, lake, dat
     target = lake.silver.size() // 50
     maintenance.compact_silver(lake, target)
     assert target / 2 < lake.silver.size() / len(lake.silver.read().inputFiles()) < target * 2
+
+
+def test_retention_after_compaction_rewrites_only_the_outer_years(spark, lake):
+    rows = [bronze_row(1, day, 1) for day in (None, *map(month, range(150)))]
+    layers.build_silver(lake, frame(spark, "bronze_observations", rows))
+    maintenance.compact_silver(lake)
+    before = set(lake.silver.read().inputFiles())
+    maintenance.apply_retention(lake, RUN_DATE)
+
+    assert tuples(lake.silver.read(), "data") == [(month(n),) for n in range(17, 137)]
+    rewritten = set(lake.silver.read().inputFiles()) - before
+    assert sorted(name.split("/")[-2] for name in rewritten) == ["ano=2016", "ano=2026"]
+
+
+def test_a_file_stamped_sixty_days_back_still_counts(lake, database, tmp_path):
+    deliveries = {
+        "first": [bronze_row(1, month(0), 1, LATER)],
+        "late": [
+            bronze_row(1, month(2), 9, LATER - timedelta(60)),
+            bronze_row(1, month(0), 50, START),
+        ],
+        "next": [bronze_row(1, month(1), 2, LATER + timedelta(1))],
+    }
+    for name, rows in deliveries.items():
+        bronze = deliver(tmp_path, name, rows)
+        gold = incremental.refresh_annual_means(lake, bronze)
+        serving.serve_latest_values(lake, bronze, database)
+    assert tuples(gold.read(), "n_obs", "mean_value") == [(3, 4.0)]
+    assert tuples(database.read(serving.LATEST_TABLE)) == [(1, month(2), 9.0, 2.0)]
+
+
+def test_a_small_batch_across_all_years_writes_only_its_own_rows(spark, lake, tmp_path):
+    history = [bronze_row(key, month(n), n) for key in range(20) for n in range(144)]
+    incremental.refresh_annual_means(lake, deliver(tmp_path, "history", history))
+    tables = incremental.current_observations(lake), incremental.annual_means(lake)
+    before = {name for table in tables for name in table.read().inputFiles()}
+
+    batch = [bronze_row(3, month(12 * year), -1, LATER) for year in range(12)]
+    incremental.refresh_annual_means(lake, deliver(tmp_path, "batch", batch))
+    for table in tables:
+        assert spark.read.parquet(*set(table.read().inputFiles()) - before).count() == len(batch)
+
+
+def test_a_withdrawal_restores_and_deletes_even_across_a_crash(spark, lake, tmp_path):
+    faulty, mended = LATER + timedelta(1), LATER + timedelta(28)
+    rows = [
+        *(bronze_row(1, month(0), value, at) for value, at in ((1, START), (100, faulty))),
+        *(bronze_row(1, month(1), value, at) for value, at in ((200, LATER), (3, mended))),
+        *(bronze_row(1, month(n), 300, faulty, load_id=2) for n in (2, 12)),
+    ]
+    path = deliver(tmp_path, "first", rows)
+    gold, publish = incremental.refresh_annual_means(lake, path), Table._publish
+
+    def publish_all_but_gold(table, version):
+        if table.path == gold.path:
+            raise OSError("power cut")
+        publish(table, version)
+
+    def withdraw():
+        retraction.withdraw_loads(lake, spark.read.parquet(path), LATER, mended)
+        return gold.version()
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "_publish", publish_all_but_gold)
+        withdraw()
+    assert withdraw() == withdraw()
+    incremental.refresh_annual_means(lake, deliver(tmp_path, "again", rows))
+
+    assert tuples(gold.read().drop("refresh_no")) == [(1, 2015, 2, 2.0)]
+    changes = tuples(retraction.retractions(lake).read(), "obs_date", "old_value", "new_value")
+    assert changes == [(month(0), 100, 1), (month(2), 300, None), (month(12), 300, None)]
+    assert tuples(lake.table("withdrawn_loads").read()) == [
+        (1, LATER, 1),
+        (1, faulty, 1),
+        (2, faulty, 2),
+    ]
+
+
+def test_the_star_has_whole_dimensions_and_is_not_published_with_a_doubled_key(spark, lake):
+    def stored(name: str, *columns: str) -> list[tuple]:
+        return tuples(spark.read.parquet(lake.path(name)), *columns)
+
+    rows = [bronze_row(1, date(2025, 5, 30), 1), bronze_row(9, date(2025, 6, 3), 2)]
+    bronze = frame(spark, "bronze_observations", rows)
+    catalog = frame(spark, "series_catalog", [(1, "rate", "credit"), (2,)])
+    holidays = frame(spark, "holidays", [(date(2025, 6, 2), name) for name in "ab"])
+    for _ in range(2):
+        star.build_star(lake, bronze, catalog, holidays)
+    with pytest.raises(star.BrokenKeyError):
+        star.build_star(lake, bronze.limit(1), catalog.union(catalog), holidays)
+
+    assert stored(star.FACTS) == [(1, 20250530, 1.0), (9, 20250603, 2.0)]
+    assert stored("dim_series") == [
+        (1, "credit", "unknown", True),
+        (2, "unknown", "unknown", True),
+        (9, "unknown", "unknown", False),
+    ]
+    assert stored("dim_calendar", "date_key", "is_business_day", "business_day_no") == [
+        (20250530, True, 22),
+        (20250531, False, 22),
+        (20250601, False, 0),
+        (20250602, False, 0),
+        (20250603, True, 1),
+    ]
