@@ -24,8 +24,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates.
 
-    Null and blank texts are one group. Rows that share an id stay or go together, and rows without
-    one stay. All columns are passed on.
+    Null and blank texts are one group. Of rows that share an id at most one stays; rows without an
+    id all do. All columns are passed on.
     """
     return drop_near_duplicates(docs)
 
