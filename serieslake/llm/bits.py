@@ -189,7 +189,7 @@ class EliasFano:
         return (self._high.select(positions) - positions) << self._low.width | self._low[positions]
 
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The position of the first value that is not below each target, and if the two are equal."""
+        """The position of the first value not below each target, and if the two are equal."""
         positions, is_equal = np.full(len(targets), len(self)), np.zeros(len(targets), bool)
         searching = np.flatnonzero(targets <= self._largest)
         high, low = np.divmod(targets[searching], 2**self._low.width)
@@ -199,5 +199,6 @@ class EliasFano:
             in_bucket, found = self._high[bit], self._low[bit - high]
             is_equal[searching] = in_bucket & (found == low)
             onward = np.flatnonzero(in_bucket & (found < low))
-            searching, high, low, bit = searching[onward], high[onward], low[onward], bit[onward] + 1
+            searching, high, low = searching[onward], high[onward], low[onward]
+            bit = bit[onward] + 1
         return positions, is_equal

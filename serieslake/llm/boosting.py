@@ -25,7 +25,12 @@ class BoostedTrees:
 
     @classmethod
     def fit(
-        cls, rows: np.ndarray, labels: np.ndarray, n_trees: int = 60, depth: int = 3, rate: float = 0.15
+        cls,
+        rows: np.ndarray,
+        labels: np.ndarray,
+        n_trees: int = 60,
+        depth: int = 3,
+        rate: float = 0.15,
     ) -> "BoostedTrees":
         """Lower the logistic loss by Newton steps, splitting at quantiles of the features."""
         n_rows, n_features = rows.shape

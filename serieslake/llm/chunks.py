@@ -57,7 +57,9 @@ def batch_maker(schema: StructType | str) -> Callable[[Columns], pa.RecordBatch]
     def typed(values: object, data_type: pa.DataType) -> pa.Array:
         if isinstance(values, pa.ChunkedArray):
             values = values.combine_chunks()
-        return values.cast(data_type) if isinstance(values, pa.Array) else pa.array(values, data_type)
+        if isinstance(values, pa.Array):
+            return values.cast(data_type)
+        return pa.array(values, data_type)
 
     return lambda columns: pa.record_batch([typed(columns[f.name], f.type) for f in fields], fields)
 

@@ -46,7 +46,7 @@ def find_contamination(
 
     Null and empty texts have no words on either side, and long ones are scanned whole. An item
     without an id hits but is not listed. Repeated items count once; repeated documents and null
-    document ids are rows like any other. Other columns are ignored. An empty benchmark hits nothing.
+    ids are rows like any other. Other columns are ignored. An empty benchmark hits nothing.
     """
     found = _scan(docs.select("doc_id", "text"), benchmark, width, part_bytes)
     n_hit = F.aggregate(
@@ -69,7 +69,7 @@ def decontaminate(
     width: int = 10,
     part_bytes: int = 16 * 2**20,
 ) -> DataFrame:
-    """``docs`` with all its columns, less the contaminated ``"documents"`` or just their ``"spans"``.
+    """``docs`` with all its columns, less the contaminated ``"documents"`` or their ``"spans"``.
 
     See ``find_contamination`` for what counts, and for odd rows.
     """
@@ -78,7 +78,9 @@ def decontaminate(
     found = _scan(docs, benchmark, width, part_bytes)
     if remove == "documents":
         return found.where(F.size("found.spans") == 0).select("row.*")
-    return found.select(F.col("row").withField("text", _without_spans()).alias("row")).select("row.*")
+    return found.select(
+        F.col("row").withField("text", _without_spans()).alias("row")
+    ).select("row.*")
 
 
 def _without_spans() -> Column:
@@ -173,7 +175,9 @@ class _WindowSet:
         n_slots = 2 ** (2 * len(distinct)).bit_length()
         slots = hashes.view(np.int64) & (n_slots - 1)
         order = np.argsort(slots)
-        entry, item = np.divmod(np.unique(np.argsort(order)[names] << 32 | words.owner_of(places)), 2**32)
+        entry, item = np.divmod(
+            np.unique(np.argsort(order)[names] << 32 | words.owner_of(places)), 2**32
+        )
         return cls(
             length,
             np.searchsorted(slots[order], np.arange(n_slots + 1)).astype(np.int32),
@@ -190,7 +194,9 @@ class _WindowSet:
         first = self.slot_bounds[slots]
         sizes = self.slot_bounds[slots + 1] - first
         occupied = np.flatnonzero(sizes)
-        positions, entries = np.repeat(occupied, sizes[occupied]), ranges(first[occupied], sizes[occupied])
+        positions, entries = np.repeat(occupied, sizes[occupied]), ranges(
+            first[occupied], sizes[occupied]
+        )
         is_hit = self.hashes[entries] == hashes[positions]
         return positions[is_hit], entries[is_hit]
 
@@ -209,7 +215,9 @@ class BenchmarkIndex:
             places = ranges(words.bounds[:-1][chosen], words.counts[chosen] - length + 1)
             self._window_sets.append(_WindowSet.build(words, places, length))
 
-    def search(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    def search(
+        self, words: Words
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """The text, first word and end of each hit; then the text and id of each item met."""
         word_hashes = words.hashes()
         found = [(np.zeros(0, np.int64),) * 4]

@@ -105,7 +105,10 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _packets(rows: np.ndarray, shards: np.ndarray) -> dict[str, object]:
     """One compressed ``packet`` per ``shard``, of the columns of ``rows`` that belong to it."""
     starts = run_starts(shards)
-    return {"shard": shards[starts], "packet": [squeeze(own) for own in np.hsplit(rows, starts[1:])]}
+    return {
+        "shard": shards[starts],
+        "packet": [squeeze(own) for own in np.hsplit(rows, starts[1:])],
+    }
 
 
 def _open(packets: pa.Array, n_rows: int, dtype: type = np.int64) -> list[np.ndarray]:
@@ -175,7 +178,9 @@ def _count_cutoff(words: DataFrame, most_words: int) -> int:
     octave = F.floor(F.log2("n"))
     groups = words.groupBy(octave, F.floor(F.col("n") / F.pow(2, octave - 4)))
     n_above = 0
-    for group in groups.agg(F.max("n").alias("top"), F.count("*").alias("n_words")).sort(F.desc("top")).collect():
+    for group in groups.agg(
+        F.max("n").alias("top"), F.count("*").alias("n_words")
+    ).sort(F.desc("top")).collect():
         n_above += group.n_words
         if n_above > most_words:
             return group.top
@@ -231,7 +236,9 @@ class LanguageModel:
         blocks = stored(self._blocks(docs).withColumn("block", F.monotonically_increasing_id()))
         answers = self._answers(self._questions(blocks.select("block", "ids")))
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
-        both = spread(blocks, "block").groupBy("block").cogroup(spread(answers, "block").groupBy("block"))
+        both = spread(blocks, "block").groupBy("block").cogroup(
+            spread(answers, "block").groupBy("block")
+        )
         return both.applyInArrow(self._block_scorer(batch_maker(schema)), schema)
 
     def _blocks(self, docs: DataFrame) -> DataFrame:
@@ -291,7 +298,9 @@ class LanguageModel:
             base = probabilities = (counts + _PSEUDO_COUNT) / total
             for back, (backoffs, shares) in enumerate(zip(codes[::2], codes[1::2]), start=1):
                 own, weight = (CODE_VALUES[np.roll(column, back)] for column in (shares, backoffs))
-                probabilities = np.where(places >= back, own + weight * probabilities, probabilities)
+                probabilities = np.where(
+                    places >= back, own + weight * probabilities, probabilities
+                )
 
             def per_text(values: np.ndarray) -> np.ndarray:
                 return np.add.reduceat(np.where(places > 0, values, 0), starts)

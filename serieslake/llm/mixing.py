@@ -78,8 +78,8 @@ class Mixture:
     in a seeded random order, up to the one that comes closest; so a target is missed by at most
     half of one document, and reruns agree however the table is partitioned.
 
-    ``size`` measures a document, by default in words; null counts as 0. A null source is a source of
-    its own, and one without any size gets nothing. Rows that are equal in id and text, null or not,
+    ``size`` measures a document, by default in words; null counts as 0. A null source is a source
+    too, and one without any size gets nothing. Rows that are equal in id and text, null or not,
     share a draw and count as one larger document in filling the rest. Other columns play no part.
     An empty table gives empty results.
     """
@@ -101,7 +101,9 @@ class Mixture:
         draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1)
         self._key_and_draw = key.alias("key"), draw.alias("draw")
         size = F.greatest((word_count() if size is None else size).cast("bigint"), F.lit(0))
-        self._sizes = stored(docs.select("doc_id", "source", size.alias("size"), *self._key_and_draw))
+        self._sizes = stored(
+            docs.select("doc_id", "source", size.alias("size"), *self._key_and_draw)
+        )
 
         totals = self._sizes.groupBy("key", "source").agg(F.sum("size").alias("source_size"))
         targets = water_fill(materialize(weigh(totals)), share, max_epochs)
@@ -113,7 +115,7 @@ class Mixture:
         return self._plan.select("source", "source_size", "weight", "target")
 
     def counts(self) -> DataFrame:
-        """Per row: its size, its source's size and target, its ``repeats`` and the size ``taken``."""
+        """Per row: its size, its source's size and target, its ``repeats`` and size ``taken``."""
         taken = (F.col("repeats") * F.col("size")).alias("taken")
         return self._with_repeats(self._sizes).select(
             "doc_id", "size", "source_size", "target", taken, "repeats", "source"
@@ -121,7 +123,9 @@ class Mixture:
 
     def rows(self) -> DataFrame:
         """The mixed corpus: each row with all its columns, as often as it is taken."""
-        counted = self._with_repeats(self._docs.select(F.struct("*").alias("row"), *self._key_and_draw))
+        counted = self._with_repeats(
+            self._docs.select(F.struct("*").alias("row"), *self._key_and_draw)
+        )
         copies = F.explode(F.array_repeat(F.lit(True), F.col("repeats").cast("int")))
         return counted.select("row", copies).select("row.*")
 

@@ -6,8 +6,11 @@ Jaccard of two such multisets. Signatures only propose pairs; every link is chec
 1. Documents with the same words collapse into their first.
 2. Each member of a band's bucket is compared with the bucket's first member alone. That is linear
    in the bucket, and unites nearly all near copies.
-3. Where a bucket still holds several classes, members of different classes are compared by
-   signature, in tiles of bounded size. So no link is lost to a bucket's size or to its first member.
+3. A bucket that is still crowded with other classes, as by pages of one template, is thinned out
+   exactly: a member leaves if too few of its shingles occur in any other class to match even the
+   bucket's shortest member. The rest are compared with that shortest one.
+4. What is then left in different classes of a bucket is compared by signature, in tiles of bounded
+   size. So no link is lost to a bucket's size or to the choice of its first member.
 """
 
 import math
@@ -45,6 +48,7 @@ class Likeness:
     """When two documents are near duplicates, and how they are looked for.
 
     With the defaults, a pair right at the threshold shares no band once in 20,000 times.
+    A bucket is crowded with more than ``crowd_size`` members outside its largest class, and
     ``block_size`` is the number of documents on each side of one unit of comparing.
     """
 
@@ -52,6 +56,7 @@ class Likeness:
     shingle_words: int = 5
     bands: int = 25
     band_width: int = 5
+    crowd_size: int = 128
     block_size: int = 1024
 
     @property
@@ -71,7 +76,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
 
     A text of fewer words than a shingle is one shingle, and a long one counts whole. Null and
     blank texts are copies of each other. Rows that share an id are in one class. A row without an
-    id takes no part and has a null class. Other columns are ignored, and an empty table gives no rows.
+    id takes no part and has a null class. Other columns are ignored. An empty table gives no rows.
     """
     likeness = likeness or Likeness()
     texts = ids_and_bytes(docs)
@@ -80,37 +85,51 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
         signed.dropna().groupBy("digest", "signature").agg(F.min("doc_id").alias("doc_id"))
     )
     members = stored(_bucket_members(distinct, likeness))
-    candidates = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "semi").distinct())
-
-    with_first = members.where("doc_id != hub").selectExpr(
-        "hub", "doc_id AS one", "hub AS other", "doc_id AS one_class", "hub AS other_class"
+    candidates = stored(
+        texts.join(members.select("doc_id").distinct(), "doc_id", "semi").distinct()
     )
-    links = _components(_verified(with_first.distinct(), candidates, likeness))
-    remaining = _pairs_across_classes(_with_class(members, links), distinct, likeness)
+
+    def extended(links: DataFrame, pairs: DataFrame) -> DataFrame:
+        found = links.union(_verified(pairs, candidates, likeness))
+        return connected_components(found, *found.columns).toDF("doc_id", "class_id")
+
+    no_links = members.selectExpr("doc_id", "hub AS class_id").limit(0)
+    links = extended(no_links, _spokes(members, no_links))
+    members = stored(_in_mixed_buckets(members, links))
+    is_crowded = F.col("n_minor") > likeness.crowd_size
+    if not members.where(is_crowded).isEmpty():
+        thinned = stored(_thinned(members.where(is_crowded), candidates, likeness))
+        links = extended(links, _spokes(thinned, links))
+        calm = members.where(~is_crowded).select(*thinned.columns)
+        members = stored(_in_mixed_buckets(calm.union(thinned), links))
+
     copies = signed.join(distinct.selectExpr("digest", "doc_id AS original"), "digest")
-    links = _components(
-        links.union(_verified(remaining, candidates, likeness))
-        .union(copies.select("doc_id", "original"))
-    )
+    links = links.union(copies.select("doc_id", "original"))
+    links = extended(links, _pairs_across_classes(members, distinct, likeness))
     return _with_class(signed.select("doc_id"), links)
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
     """``docs`` with all its columns, less the rows whose id is not the smallest of their class.
 
-    Rows that share an id stay or go together, and rows without one stay.
+    Of several rows with that id, the one with the greatest text stays. Rows without an id all stay.
     """
-    surplus = near_duplicate_classes(docs, likeness).where("doc_id != class_id").select("doc_id")
+    classes = near_duplicate_classes(docs, likeness).groupBy("doc_id", "class_id").count()
+    special = stored(classes.dropna().where("doc_id != class_id OR count > 1"))
     rows = docs.select("doc_id", F.struct("*").alias("row"))
-    return rows.join(surplus, "doc_id", "left_anti").select("row.*")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links, *links.columns).toDF("doc_id", "class_id")
+    kept, repeated = rows.join(special, "doc_id", "left_anti"), special.where("doc_id = class_id")
+    if not repeated.isEmpty():
+        greatest = F.max_by("row", F.struct("row.text"))
+        kept = kept.union(
+            rows.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(greatest)
+        )
+    return kept.select("row.*")
 
 
 def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
-    return rows.join(links, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    return rows.join(links, "doc_id", "left").withColumn(
+        "class_id", F.coalesce("class_id", "doc_id")
+    )
 
 
 def _shingles(column: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -145,7 +164,7 @@ def _signatures(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """``bucket, doc_id`` for the buckets with several members, the first of which is the ``hub``."""
+    """``bucket, doc_id`` for the buckets with several members, the first being the ``hub``."""
     width = 2 * likeness.band_width
     keys = [
         F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
@@ -157,6 +176,62 @@ def _bucket_members(distinct: DataFrame, likeness: Likeness) -> DataFrame:
     return banded.join(stored(buckets.where("n > 1").drop("n")), "bucket")
 
 
+def _spokes(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs of a member and its hub that are in different classes."""
+    own = _with_class(members.select("doc_id", "hub").distinct(), links)
+    both = _with_class(own.toDF("one", "doc_id", "one_class"), links).where("one_class != class_id")
+    return both.selectExpr(
+        "doc_id AS hub", "one", "doc_id AS other", "one_class", "class_id AS other_class"
+    )
+
+
+def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets with several classes, with the ``major`` class and both sizes."""
+    members = stored(_with_class(members, links))
+    mixed = (
+        members.groupBy("bucket", "class_id")
+        .count()
+        .groupBy("bucket")
+        .agg(F.sum("count").alias("n"), F.max(F.struct("count", "class_id")).alias("top"))
+        .selectExpr(
+            "bucket", "top.class_id AS major", "top.count AS n_major", "n - top.count AS n_minor"
+        )
+    )
+    return members.join(stored(mixed.where("n_minor > 0")), "bucket")
+
+
+def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members that might still match another class, with the shortest as each bucket's ``hub``.
+
+    Two documents match only if they share ``t / (1 + t)`` of their two sizes together. So what a
+    document shares with all other classes puts a ceiling on the size of its partners.
+    """
+
+    def list_shingles(chunk: pa.RecordBatch) -> Columns:
+        multisets = _multisets(chunk["text"], likeness)
+        sizes = np.array([len(multiset) for multiset in multisets])
+        ids = {name: chunk[name].take(owners(sizes)) for name in ("doc_id", "class_id")}
+        return ids | {
+            "size": np.repeat(sizes, sizes),
+            "shingle": np.concatenate(multisets).view(np.int64),
+        }
+
+    crowd = spread(texts.join(members.select("doc_id", "class_id").distinct(), "doc_id"), "doc_id")
+    schema = "doc_id bigint, class_id bigint, size int, shingle bigint"
+    shingles = stored(map_chunks(crowd, list_shingles, schema))
+    in_several = shingles.groupBy("shingle").agg(
+        (F.min("class_id") < F.max("class_id")).alias("is_so")
+    )
+    shared = shingles.join(stored(in_several.where("is_so")), "shingle", "left_semi")
+    ceiling = F.ceil(F.count("*") * (1 + 1 / likeness.threshold)) - F.min("size")
+    reach = shared.groupBy("doc_id").agg(F.min("size").alias("size"), ceiling.alias("ceiling"))
+    able = reach.where(F.col("ceiling") >= F.floor(likeness.threshold * F.col("size")))
+    able = stored(members.select("bucket", "doc_id").join(able, "doc_id"))
+    shortest = able.groupBy("bucket").agg(F.min(F.struct("size", "doc_id")).alias("shortest"))
+    staying = able.join(stored(shortest), "bucket").where("ceiling >= shortest.size")
+    return staying.selectExpr("bucket", "doc_id", "shortest.doc_id AS hub")
+
+
 def _slice(doc_id: str, n_slices: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), n_slices)
 
@@ -167,26 +242,19 @@ def _pairs_across_classes(members: DataFrame, distinct: DataFrame, likeness: Lik
     A bucket's largest class and its other members are cut into blocks, and a tile is a pair of
     blocks. No tile lies within the largest class, so a huge class costs only a linear number.
     """
-    members = stored(members)
-    n_blocks = {"n_major": F.col("major.count"), "n_minor": F.col("n") - F.col("major.count")}
-    mixed = stored(
-        members.groupBy("bucket", "class_id")
-        .count()
-        .groupBy("bucket")
-        .agg(F.sum("count").alias("n"), F.max(F.struct("count", "class_id")).alias("major"))
-        .withColumns({name: F.ceil(size / likeness.block_size) for name, size in n_blocks.items()})
-        .where("n_minor > 0")
+    n_major, n_minor = (
+        F.ceil(F.col(side) / likeness.block_size) for side in ("n_major", "n_minor")
     )
-    is_major, n_minor = F.col("class_id") == F.col("major.class_id"), F.col("n_minor")
-    block = F.when(is_major, n_minor + _slice("doc_id", F.col("n_major")))
-    block = block.otherwise(_slice("doc_id", n_minor))
-    n_partners = n_minor + F.when(is_major, 0).otherwise(F.col("n_major"))
+    is_major = F.col("class_id") == F.col("major")
+    block = F.when(is_major, n_minor + _slice("doc_id", n_major)).otherwise(
+        _slice("doc_id", n_minor)
+    )
+    partners = F.sequence(F.lit(0), n_minor + F.when(is_major, 0).otherwise(n_major) - 1)
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     tiled = (
-        members.join(mixed, "bucket")
-        .join(distinct.select("doc_id", "signature"), "doc_id")
-        .select("*", block.alias("block"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
-        .withColumn("tile", F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner")))
-        .select("tile", "block", "partner", "hub", "doc_id", "class_id", "signature")
+        members.join(distinct.select("doc_id", "signature"), "doc_id")
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        .select(tile.alias("tile"), "block", "partner", "hub", "doc_id", "class_id", "signature")
     )
     schema = "hub bigint, one bigint, other bigint, one_class bigint, other_class bigint"
     make_batch = batch_maker(schema)
@@ -195,13 +263,17 @@ def _pairs_across_classes(members: DataFrame, distinct: DataFrame, likeness: Lik
         for tiles in whole_groups(batches, "tile"):
             yield make_batch(_close_signatures(tiles, likeness))
 
-    pairs = spread(tiled, "tile").sortWithinPartitions("tile", "class_id").mapInArrow(compare, schema)
+    pairs = spread(tiled, "tile").sortWithinPartitions(
+        "tile", "class_id"
+    ).mapInArrow(compare, schema)
     return pairs.groupBy(*pairs.columns[1:]).agg(F.min("hub").alias("hub"))
 
 
 def _close_signatures(tiles: pa.Table, likeness: Likeness) -> Columns:
     """Let every row walk over the later classes of its tile, all rows in step."""
-    tile, block, partner, hub, doc_id, class_id = (column.to_numpy() for column in tiles.columns[:6])
+    tile, block, partner, hub, doc_id, class_id = (
+        column.to_numpy() for column in tiles.columns[:6]
+    )
     signatures = Texts.of(tiles["signature"]).data.view("<u2").reshape(len(tile), -1)
 
     def ends(*columns: np.ndarray) -> np.ndarray:
@@ -244,7 +316,9 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in whole_groups(chunks(batches), "cell"):
-            one_class, other_class = np.array(list(_links(cells, likeness)), np.int64).reshape(-1, 2).T
+            one_class, other_class = np.array(
+                list(_links(cells, likeness)), np.int64
+            ).reshape(-1, 2).T
             yield make_batch({"one_class": one_class, "other_class": other_class})
 
     together = placed.unionByName(needed, allowMissingColumns=True)
@@ -255,10 +329,8 @@ def _links(cells: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
     """Check the pairs of some cells, but for those whose classes are already united."""
     multisets: dict[int, list[np.ndarray]] = {}
     for chunk in chunks(cells.select(["doc_id", "text"]).drop_null().to_batches()):
-        shingles, n_shingles = _shingles(chunk["text"], likeness.shingle_words)
-        per_text = np.split(shingles, np.cumsum(n_shingles)[:-1])
-        for doc_id, own in zip(chunk["doc_id"].to_pylist(), per_text, strict=True):
-            multisets.setdefault(doc_id, []).append(_numbered(own))
+        for doc_id, own in zip(chunk["doc_id"].to_pylist(), _multisets(chunk["text"], likeness)):
+            multisets.setdefault(doc_id, []).append(own)
 
     parents: dict[int, int] = {}
 
@@ -279,10 +351,15 @@ def _links(cells: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
             yield high, low
 
 
-def _numbered(shingles: np.ndarray) -> np.ndarray:
-    """A multiset as a sorted set, in which the n-th copy of a shingle is an element of its own."""
-    ordered = np.sort(shingles)
-    return ordered + ranges(0, np.diff(run_starts(ordered), append=len(ordered))).view(np.uint64)
+def _multisets(column: pa.Array, likeness: Likeness) -> list[np.ndarray]:
+    """Each text's shingles as a sorted set, in which the n-th copy is an element of its own."""
+    shingles, n_shingles = _shingles(column, likeness.shingle_words)
+    per_text = np.split(shingles, np.cumsum(n_shingles)[:-1])
+    for own in per_text:
+        own.sort()
+    n_copies = np.diff(run_starts(owners(n_shingles), shingles), append=len(shingles))
+    shingles += ranges(0, n_copies).view(np.uint64)
+    return per_text
 
 
 def _similarity(one: np.ndarray, other: np.ndarray) -> float:

@@ -104,9 +104,14 @@ class NgramTrie:
             placed[places[places >= 0]] = values[places >= 0]
             return placed
 
-        arrays = {"vocabulary": vocabulary, **nested("counts", Packed.encode(by_node(levels[0].counts)))}
+        arrays = {
+            "vocabulary": vocabulary,
+            **nested("counts", Packed.encode(by_node(levels[0].counts))),
+        }
         for depth, (level, longer, rows) in enumerate(zip(levels, levels[1:], kept)):
-            parents, words = places[longer.contexts[rows]], np.searchsorted(vocabulary, longer.words[rows])
+            parents, words = places[longer.contexts[rows]], np.searchsorted(
+                vocabulary, longer.words[rows]
+            )
             order = np.lexsort((words, parents))
             rows, parents, words = rows[order], parents[order], words[order]
             widths = np.zeros(n_nodes, np.int64)
@@ -150,7 +155,9 @@ class NgramTrie:
         known = np.flatnonzero((self._vocabulary[places] == distinct)[names])
         return known, places[names[known]]
 
-    def _descend(self, depth: int, nodes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _descend(
+        self, depth: int, nodes: np.ndarray, words: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Which nodes have their word as a successor, and those successors' places."""
         pointers = EliasFano(part(f"pointers{depth}", self._arrays))
         values = EliasFano(part(f"words{depth}", self._arrays))

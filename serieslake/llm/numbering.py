@@ -9,7 +9,11 @@ from serieslake.llm.storage import stored
 
 
 def with_total_before(
-    rows: DataFrame, name: str, amount: Column, order: Sequence[Column | str], keys: Sequence[str] = ()
+    rows: DataFrame,
+    name: str,
+    amount: Column,
+    order: Sequence[Column | str],
+    keys: Sequence[str] = (),
 ) -> DataFrame:
     """Add the sum of ``amount`` over the earlier rows that have the same ``keys``.
 

@@ -44,7 +44,7 @@ def rotate_perspectives(
     encoder: Encoder | None = None,
     part_turns: int = 512,
 ) -> DataFrame:
-    """One example per conversation and participant, from rows of ``conv_id``, ``turn`` and ``text``.
+    """One example per conversation and participant, from rows of ``conv_id, turn, text``.
 
     An example has ``conv_id``, ``part``, its ``speaker``, the ``messages`` with their new roles,
     the rendered ``text``, and ``loss_spans``: the characters of the speaker's own words and of the
@@ -63,16 +63,22 @@ def rotate_perspectives(
         return name.isin(list(system_speakers))
 
     def as_message(turn: Column) -> Column:
-        role = F.when(is_system(turn.speaker), "system").when(turn.speaker == F.col("speaker"), "assistant")
+        role = F.when(is_system(turn.speaker), "system").when(
+            turn.speaker == F.col("speaker"), "assistant"
+        )
         name = F.when(role.isNull(), F.regexp_replace(turn.speaker, r"\s+", "_"))
-        return F.struct(role.otherwise("user").alias("role"), name.alias("name"), turn.text.alias("content"))
+        return F.struct(
+            role.otherwise("user").alias("role"), name.alias("name"), turn.text.alias("content")
+        )
 
     participants = F.filter(F.array_distinct("turns.speaker"), lambda name: ~is_system(name))
     examples = (
         _parts(turns, speaker, part_turns)
         .select("*", F.explode(participants).alias("speaker"))
         .select("conv_id", "part", "speaker", F.transform("turns", as_message).alias("messages"))
-        .withColumn("pieces", F.flatten(F.transform("messages", lambda one: _pieces(one, template))))
+        .withColumn(
+            "pieces", F.flatten(F.transform("messages", lambda one: _pieces(one, template)))
+        )
         .withColumn("text", F.array_join("pieces.text", ""))
     )
     return _with_masks(examples, encoder)
@@ -94,7 +100,9 @@ def _parts(turns: DataFrame, speaker: str, part_turns: int) -> DataFrame:
     of_short = lookup_join(rows, long, ["key"], "left_anti", are_few).withColumn("place", F.lit(0))
     of_long = lookup_join(rows, long, ["key"], "left_semi", are_few).distinct()
     placed = of_short.unionByName(with_total_before(of_long, "place", F.lit(1), ["order"], ["key"]))
-    placed = placed.select("key.conv_id", F.expr(f"place div {part_turns}").alias("part"), "order", "text")
+    placed = placed.select(
+        "key.conv_id", F.expr(f"place div {part_turns}").alias("part"), "order", "text"
+    )
     gathered = F.sort_array(F.collect_set(F.struct("order.*", "text"))).alias("turns")
     return spread(placed, "conv_id", "part").groupBy("conv_id", "part").agg(gathered)
 

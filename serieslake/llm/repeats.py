@@ -127,7 +127,11 @@ def _search_pieces(pieces: DataFrame, search: Search) -> DataFrame:
         "key", "anchor AS outer_anchor", "digest AS outer_digest", "copies", "text"
     )
     by_window = _repeated_runs(as_texts, replace(search, anchor_width=search.width)).selectExpr(
-        "outer_anchor AS anchor", "outer_digest AS digest", "start AS offset", "n_windows", "first_key"
+        "outer_anchor AS anchor",
+        "outer_digest AS digest",
+        "start AS offset",
+        "n_windows",
+        "first_key",
     )
     calm = pieces.join(crowded, "anchor", "left_anti")
     return _search_shards(calm, search, n_shards).unionByName(by_window)
@@ -163,9 +167,13 @@ def _cut_into_pieces(texts: DataFrame, ids: list[str], search: Search) -> DataFr
         words = text.words() if search.in_words else None
         units, bounds = (words.hashes(), words.bounds) if words else (text.data, text.bounds)
         owner, start, stop, anchor, recurs = _pieces(units, bounds, search)
-        first_byte, stop_byte = (words.starts[start], words.stops[stop - 1]) if words else (start, stop)
+        first_byte, stop_byte = (
+            words.starts[start], words.stops[stop - 1]
+        ) if words else (start, stop)
         view = memoryview(units)
-        digests = [xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())]
+        digests = [
+            xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())
+        ]
         return {
             **{name: chunk[name].take(owner) for name in (*ids, "copies")},
             "anchor": anchor.view(np.int64),
@@ -190,7 +198,7 @@ def _pieces(units: np.ndarray, bounds: np.ndarray, search: Search) -> tuple[np.n
     cuts = np.unique(np.concatenate(edges))
     owner = np.searchsorted(bounds, cuts[:-1], "right") - 1
     is_inside = cuts[:-1] + width <= bounds[owner + 1]
-    # Periodic text keeps one anchor for ever, so a piece ends after ``width`` windows at the latest.
+    # Periodic text keeps one anchor for ever, so a piece has at most ``width`` windows.
     n_pieces = -(-np.diff(cuts) // width) * is_inside
     run = owners(n_pieces)
     start = cuts[run] + width * ranges(0, n_pieces)
@@ -201,7 +209,7 @@ def _pieces(units: np.ndarray, bounds: np.ndarray, search: Search) -> tuple[np.n
 
 
 def _anchor_changes(units: np.ndarray, search: Search) -> tuple[np.ndarray, ...]:
-    """The windows at which the anchor changes, those anchors, and the windows that meet theirs anew."""
+    """The windows where the anchor changes, those anchors, and the windows where one recurs."""
     choices = search.width - search.anchor_width + 1
     found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     for first in range(0, len(units) - search.width + 1, _WINDOWS_PER_SLAB):

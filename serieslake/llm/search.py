@@ -92,7 +92,7 @@ class SearchIndex:
     def search(
         self, queries: DataFrame, k: int = 10, bm25: Bm25 | None = None, block_terms: int = 500_000
     ) -> DataFrame:
-        """``query_id, rank, doc_id, score`` of the ``k`` best documents for each ``query_id, text``.
+        """``query_id, rank, doc_id, score`` of the ``k`` best documents per ``query_id, text``.
 
         A term weighs ``ln(1 + (N - n + 0.5) / (n + 0.5))`` for each time that the query has it.
         Equal scores go by ``doc_id``. Only documents that share a term are returned, so a null or
@@ -121,12 +121,20 @@ class SearchIndex:
                 "score": np.concatenate(scores),
             }
 
-        tasks = self._shards.select("file", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        tasks = self._shards.select(
+            "file", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
+        )
         tasks = tasks.repartition(shuffle_partitions(self.spark))
-        hits = map_chunks(tasks, search_shard, "query_id bigint, doc_id bigint, score double", "file", 1)
+        hits = map_chunks(
+            tasks, search_shard, "query_id bigint, doc_id bigint, score double", "file", 1
+        )
         # Spark keeps only the best k per query on the map side of this window.
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
-        return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
+        rank = F.row_number().over(
+            Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        )
+        return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(
+            F.col("rank") <= k
+        )
 
     def _weighted_terms(self, queries: DataFrame) -> DataFrame:
         def count_terms(chunk: pa.RecordBatch) -> Columns:

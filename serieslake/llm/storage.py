@@ -10,25 +10,15 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from serieslake.session import scratch_folder, session_settings
+from serieslake.session import scratch_table, session_settings
 
-_STORE_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# Small row groups keep the batches of a later scan small, however large the single values are.
-_PARQUET_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": 1,
-    "parquet.block.size": 8 * 2**20,
-    "parquet.page.size.row.check.min": 1,
-}
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles behind them, and read them back."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark)
-    with session_settings(spark, _STORE_SETTINGS):
-        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return scratch_table(rows)
 
 
 def _locate(path: str) -> tuple[fs.FileSystem, str]:

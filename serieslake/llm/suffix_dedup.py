@@ -78,19 +78,23 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
 def _sort_directly(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Sort suffixes by their next few bytes, again and again for those that are still tied."""
     padded = np.append(data, np.zeros(_WIDEST_SORT_KEY, np.uint8))
-    # With the shortest first and stable sorts, a suffix that runs out precedes those it is tied with.
+    # With the shortest first and stable sorts, a suffix that runs out wins its tie.
     order = positions[::-1].copy()
     tied, groups = np.arange(len(order)), np.zeros(len(order), ">u4")
     depth, step = 0, 12
     while len(tied):
         suffixes = order[tied]
         next_bytes = sliding_window_view(padded, step)[suffixes + depth]
-        keys = np.hstack([groups.view(np.uint8).reshape(-1, 4), next_bytes]).view(f"S{4 + step}")[:, 0]
+        keys = np.hstack(
+            [groups.view(np.uint8).reshape(-1, 4), next_bytes]
+        ).view(f"S{4 + step}")[:, 0]
         ranking = np.argsort(keys, kind="stable")
         keys, suffixes = keys[ranking], suffixes[ranking]
         order[tied] = suffixes
         depth, step = depth + step, min(2 * step, _WIDEST_SORT_KEY)
-        like_previous = np.append(False, (keys[1:] == keys[:-1]) & (suffixes[:-1] + depth < len(data)))
+        like_previous = np.append(
+            False, (keys[1:] == keys[:-1]) & (suffixes[:-1] + depth < len(data))
+        )
         still_tied = like_previous | np.roll(like_previous, -1)
         tied, groups = tied[still_tied], np.cumsum(~like_previous)[still_tied].astype(">u4")
     return order

@@ -102,7 +102,7 @@ class Texts:
 
 @dataclass(frozen=True)
 class Words:
-    """Word ``j`` is ``texts.raw[starts[j]:stops[j]]``; those of text ``i`` begin at ``bounds[i]``."""
+    """Word ``j`` is ``texts.raw[starts[j]:stops[j]]``; text ``i`` begins at word ``bounds[i]``."""
 
     texts: Texts
     starts: np.ndarray

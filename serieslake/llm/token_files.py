@@ -107,7 +107,7 @@ def _in_id_order(docs: DataFrame) -> DataFrame:
 
 
 class TokenFiles:
-    """Reads what ``write_token_files`` wrote. Positions count tokens from the start of the corpus."""
+    """Reads what ``write_token_files`` wrote. Positions count tokens through all shards."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = folder
@@ -147,7 +147,9 @@ class TokenFiles:
             doc_ids, token_ids = [], []
             for file, wanted in zip(files.dictionary.to_pylist(), per_file, strict=True):
                 shard = TokenShard(f"{folder}/{file}")
-                doc_ids.append(shard.doc_ids.take(np.searchsorted(shard.bounds, wanted, "right") - 1))
+                doc_ids.append(
+                    shard.doc_ids.take(np.searchsorted(shard.bounds, wanted, "right") - 1)
+                )
                 token_ids.append(shard.tokens[wanted])
             return {
                 "position": chunk["position"],

@@ -129,6 +129,8 @@ def _wording(
     for lexicon in lexicons:
         hits = lexicon.find(vocabulary)
         different = hits[~pd.Index(owner[hits] << 32 | vocabulary.names[hits]).duplicated()]
-        reach = np.searchsorted(line[addressing], [line[hits] - _NEAR_WORDS, line[hits] + _NEAR_WORDS + 1])
+        reach = np.searchsorted(
+            line[addressing], [line[hits] - _NEAR_WORDS, line[hits] + _NEAR_WORDS + 1]
+        )
         yield from (count(hits), density(hits), count(different))
         yield from (count(hits[reach[0] < reach[1]]), count(hits[is_masked[hits]]))

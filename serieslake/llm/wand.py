@@ -89,7 +89,9 @@ class ShardSearcher:
         is_held[is_held] = self._terms[places[is_held]] == terms[is_held]
         return np.where(is_held, places, -1)
 
-    def top_k(self, lists: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def top_k(
+        self, lists: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of the ``k`` best documents that have a term; ties go to small ids."""
         lists, weights = lists[lists >= 0], weights[lists >= 0] / SCORE_UNIT
         is_long = self._long_number[lists] >= 0
@@ -118,10 +120,14 @@ class ShardSearcher:
             scores = np.bincount(docs[met], of_short, n_docs)[pivots] + np.rint(of_long).sum(axis=1)
             self.n_scored += len(pivots)
 
-            best, best_scores = np.append(best, pivots[scores > 0]), np.append(best_scores, scores[scores > 0])
+            best, best_scores = np.append(best, pivots[scores > 0]), np.append(
+                best_scores, scores[scores > 0]
+            )
             if len(best) >= k:
                 threshold = np.partition(best_scores, -k)[-k]
-                best, best_scores = best[best_scores >= threshold], best_scores[best_scores >= threshold]
+                best, best_scores = best[best_scores >= threshold], best_scores[
+                    best_scores >= threshold
+                ]
                 waiting = waiting[bounds[waiting] + slack >= threshold]
             batch *= _BATCH_GROWTH
         order = np.lexsort((self._doc_ids[best], -best_scores))[:k]

@@ -62,7 +62,9 @@ def expected_scores(order: int, smoothing: Smoothing) -> list[tuple]:
         (4, Smoothing(0.75, 0.5), {"shard_tokens": 9000, "common_words": 0}),
     ],
 )
-def test_scores_follow_the_formula_however_the_model_is_sharded(spark, tmp_path, order, smoothing, layout):
+def test_scores_follow_the_formula_however_the_model_is_sharded(
+    spark, tmp_path, order, smoothing, layout
+):
     train_language_model(documents(spark, TRAINING), str(tmp_path), order, smoothing, **layout)
     scored = in_order(LanguageModel(spark, str(tmp_path)).score(documents(spark, SCORED)).collect())
     for got, wanted in zip(scored, expected_scores(order, smoothing), strict=True):

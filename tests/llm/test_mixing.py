@@ -13,7 +13,12 @@ from tests.rows import frame, tuples
 ROWS = [
     *((n, prose(n, 1 + n % 40), "hot") for n in range(3000)),
     *((n, prose(n, 30), source) for n, source in enumerate(["", "Z", "é", None] * 400, 3000)),
-    *((9000, None, "blank"), (9001, " \n", "blank"), (None, "a b", "Z"), (3000, prose(3000, 30), "")),
+    *(
+        (9000, None, "blank"),
+        (9001, " \n", "blank"),
+        (None, "a b", "Z"),
+        (3000, prose(3000, 30), ""),
+    ),
     (9002, prose(0, 50_000), "long"),
 ]
 
@@ -28,7 +33,9 @@ ROWS = [
 )
 def test_overflow_is_shared_out_until_no_source_is_above_its_cap(spark, share, targets):
     sizes = [("a", 10), ("b", 100), ("c", 800), ("d", 90)]
-    sources = named_weights({"a": 2, "b": 2, "c": 1})(frame(spark, "source string, source_size bigint", sizes))
+    sources = named_weights({"a": 2, "b": 2, "c": 1})(
+        frame(spark, "source string, source_size bigint", sizes)
+    )
     filled = tuples(water_fill(sources, share, max_epochs=2), "source", "target")
     assert [target for _, target in filled] == pytest.approx(targets)
 

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from serieslake.llm import near_dedup
 from serieslake.llm.darts import dart_minhash
 from serieslake.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.llm.corpora import documents, in_order, lower, prose, with_odd_rows, words_of
@@ -63,17 +64,36 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_says(n_elements, scal
     assert signatures[0].all() and not signatures[1].any()
 
 
-@pytest.mark.parametrize("block_size", [1024, 7])
-def test_classes_equal_those_of_comparing_all_pairs(spark, block_size):
-    classes = near_duplicate_classes(documents(spark, ROWS), Likeness(block_size=block_size))
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(crowd_size=3, block_size=7)])
+def test_classes_equal_those_of_comparing_all_pairs(spark, likeness):
+    classes = near_duplicate_classes(documents(spark, ROWS), likeness)
     assert in_order(classes.collect()) == brute_force_classes(ROWS)
 
 
+def test_pages_of_one_template_are_never_compared_all_with_all(spark, monkeypatch):
+    def few_rows_only(tiles, likeness, compare=near_dedup._close_signatures):
+        if tiles.num_rows > 1000:
+            raise MemoryError(f"{tiles.num_rows} rows in tiles")
+        return compare(tiles, likeness)
+
+    # 200 shingles in common make a match wherever the two pages' own words are at most 50.
+    n_own = [59 - n % 40 for n in range(4000)]
+    template = " ".join(f"t{at}" for at in range(204))
+    rows = [
+        (n, template + "".join(f" p{n}x{at}" for at in range(own))) for n, own in enumerate(n_own)
+    ]
+    monkeypatch.setattr(near_dedup, "_close_signatures", few_rows_only)
+    classes = near_duplicate_classes(documents(spark, rows))
+    assert in_order(classes.collect()) == [
+        (n, 29 if own <= 30 else n) for n, own in enumerate(n_own)
+    ]
+
+
 def test_the_first_of_each_class_stays_with_all_its_columns(spark):
     rows = [(5, prose(1, 200)), (3, edited(prose(1, 200), 1, 0)), (4, "x"), (None, "x"), (9, None)]
-    docs = documents(spark, rows)
+    docs = documents(spark, [*rows, rows[0], rows[1]])
     assert in_order(drop_near_duplicates(docs).collect()) == in_order(
-        row for row in docs.collect() if row.doc_id != 5
+        row for row in set(docs.collect()) if row.doc_id != 5
     )
 
 

@@ -47,7 +47,9 @@ def test_each_participant_becomes_the_assistant_once(spark):
     decode = Tokenizer.from_file(path).decode
     for example in rotated:
         assert decode(example.input_ids) == example.text
-        assert decode(list(compress(example.input_ids, example.loss_mask))) == "".join(learned(example))
+        assert decode(
+            list(compress(example.input_ids, example.loss_mask))
+        ) == "".join(learned(example))
 
 
 def test_odd_turns(spark):
@@ -55,7 +57,9 @@ def test_odd_turns(spark):
         *((1, None, "a", "last"), (1, 0, "b", None), (1, 0, "a", "first"), (1, 0, "a", "first")),
         *((None, 0, None, "x" * 10**6), (2, 0, "system", "alone")),
     ]
-    examples = rotate_perspectives(turns(spark, rows)).select("conv_id", "speaker", "messages.content")
+    examples = rotate_perspectives(turns(spark, rows)).select(
+        "conv_id", "speaker", "messages.content"
+    )
     assert in_order(examples.collect()) == [
         (None, "unknown", ["x" * 10**6]),
         (1, "a", ["first", "", "last"]),
@@ -69,7 +73,9 @@ def test_a_huge_conversation_is_parted_and_every_turn_is_learned_once(spark):
     examples = rotate_perspectives(turns(spark, [*rows, *rows, *MEETING]), part_turns=50).collect()
     for conv_id in (None, 7):
         own = [example for example in examples if example.conv_id == conv_id]
-        assert {(example.part, tuple(one.content for one in example.messages)) for example in own} == {
+        assert {
+            (example.part, tuple(one.content for one in example.messages)) for example in own
+        } == {
             (at // 50, tuple(map(str, range(at, min(at + 50, 1005))))) for at in range(0, 1005, 50)
         }
         spans = [span for example in own for span in learned(example)]

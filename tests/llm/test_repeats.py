@@ -60,7 +60,11 @@ def spans_of(mask: list[bool]) -> list[tuple[int, int]]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"\0" * 20, b"\0a" * 45]), min_size=1, max_size=12))
+@given(
+    st.lists(
+        st.sampled_from([b"\0", b"a", b"\xff", b"\0" * 20, b"\0a" * 45]), min_size=1, max_size=12
+    )
+)
 def test_two_stage_sorting_gives_the_suffix_array_and_common_prefixes(pieces):
     text = b"".join(pieces)
     data = np.frombuffer(text, np.uint8)
@@ -75,7 +79,11 @@ def test_doubling_names_exactly_the_repeated_windows(width):
     pieces = [random.Random(n).choices("ab", k=40) for n in range(30)]
     copies = np.where(np.arange(30) == 7, 2, 1)
     named = repeated_windows(Texts.of(pa.array(map(" ".join, pieces))), copies, width)
-    windows = {(n, at): tuple(own[at : at + width]) for n, own in enumerate(pieces) for at in range(41 - width)}
+    windows = {
+        (n, at): tuple(own[at : at + width])
+        for n, own in enumerate(pieces)
+        for at in range(41 - width)
+    }
     counts = Counter(windows.values())
     assert list(zip(named.piece, named.offset)) == [
         place for place, window in windows.items() if counts[window] > 1 or place[0] == 7
@@ -100,7 +108,12 @@ def test_repeated_bytes_are_removed(spark, width, keep_first, shard_bytes):
 def test_passages_of_earlier_documents_are_removed(spark, width, shard_bytes):
     rows = [(doc_id, tuple(words_of(text))) for doc_id, text in ROWS]
     expected = [
-        (doc_id, len(words), spans_of(mask), " ".join(w for w, goes in zip(words, mask) if not goes))
+        (
+            doc_id,
+            len(words),
+            spans_of(mask),
+            " ".join(w for w, goes in zip(words, mask) if not goes),
+        )
         for (doc_id, words), mask in zip(rows, covered(rows, width, keep_first=True))
     ]
     result = remove_repeated_passages(documents(spark, ROWS), width, shard_bytes)

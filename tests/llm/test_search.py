@@ -11,11 +11,22 @@ from serieslake.llm.wand import Bm25, ShardSearcher, index_arrays
 from tests.llm.corpora import documents, in_order, prose, terms_of, with_odd_rows
 
 ROWS = with_odd_rows(
-    [*(prose(n, 5 + n % 150, 2000) for n in range(1500)), *[prose(7, 40)] * 30, f"{prose(0, 50_000)} Needle"]
+    [
+        *(prose(n, 5 + n % 150, 2000) for n in range(1500)),
+        *[prose(7, 40)] * 30,
+        f"{prose(0, 50_000)} Needle",
+    ]
 )
 QUERIES = [
     *((n, prose(n, 1 + 7 * n, 2000)) for n in range(20)),
-    *((20, prose(7, 40)), (20, prose(7, 40)), (21, "needle!"), (22, "absent"), (23, None), (None, "w1")),
+    *(
+        (20, prose(7, 40)),
+        (20, prose(7, 40)),
+        (21, "needle!"),
+        (22, "absent"),
+        (23, None),
+        (None, "w1"),
+    ),
 ]
 
 

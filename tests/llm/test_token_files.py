@@ -35,9 +35,13 @@ def test_encoding_word_by_word_changes_no_id(word_level, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
-@pytest.mark.parametrize("name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_files_hold_every_row_in_order_and_give_any_token(spark, tmp_path, name, by_word):
-    tokenizer, encoder = Tokenizer.from_file(vocabulary_path(name)), Encoder(vocabulary_path(name), by_word)
+    tokenizer, encoder = Tokenizer.from_file(vocabulary_path(name)), Encoder(
+        vocabulary_path(name), by_word
+    )
     files = write_token_files(documents(spark, ROWS), str(tmp_path), encoder, 1, shard_bytes=4000)
     read = files.documents().orderBy("start").collect()
 
@@ -45,7 +49,11 @@ def test_files_hold_every_row_in_order_and_give_any_token(spark, tmp_path, name,
         (doc_id, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1])
         for doc_id, text in ROWS
     )
-    assert [row.doc_id for row in read] == [*sorted(n for n, _ in ROWS if n is not None), None, None]
+    assert [row.doc_id for row in read] == [
+        *sorted(n for n, _ in ROWS if n is not None),
+        None,
+        None,
+    ]
     assert [row.start for row in read] == [0, *accumulate(row.n_tokens for row in read[:-1])]
     assert all(row.ids_crc32 == zlib.crc32(np.array(row.ids, "<u4")) for row in read)
 
@@ -56,7 +64,9 @@ def test_files_hold_every_row_in_order_and_give_any_token(spark, tmp_path, name,
 
 
 def test_an_empty_table_gives_empty_files_that_are_not_overwritten(spark, tmp_path):
-    arguments = documents(spark, []), str(tmp_path), Encoder(vocabulary_path("word_bpe_49k.json")), 1
+    arguments = documents(spark, []), str(tmp_path), Encoder(
+        vocabulary_path("word_bpe_49k.json")
+    ), 1
     assert write_token_files(*arguments).documents().collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(*arguments)
