@@ -29,6 +29,25 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_start)
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order by some columns of numbers below 2**32, the first deciding most.
+
+    Sorting plain words is several times faster than sorting indexes, so each pass packs as many
+    columns as fit into one word with the position.
+    """
+    positions = np.arange(len(columns[0]), dtype=np.uint64)
+    order, position_bits = positions.view(np.int64), len(positions).bit_length()
+    waiting = [(column, int(column.max(initial=0)).bit_length()) for column in columns]
+    while waiting:
+        words, n_bits = np.zeros(len(order), np.uint64), position_bits
+        while waiting and n_bits + waiting[-1][1] <= 64:
+            column, width = waiting.pop()
+            words |= column.astype(np.uint64) << n_bits
+            n_bits += width
+        order = order[np.sort(words[order] | positions).view(np.int64) & (2**position_bits - 1)]
+    return order
+
+
 def name_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Number the distinct pairs of two arrays of numbers below 2**31, from 0 and without gaps."""
     return pd.factorize(left.astype(np.int64) << 32 | right)[0]

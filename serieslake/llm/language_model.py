@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from serieslake.llm.arrays import bounds_of, lists, name_pairs, one_of_each, ranges, run_starts
+from serieslake.llm.arrays import bounds_of, lists, owners, ranges, run_starts, sort_order
 from serieslake.llm.chunks import (
     Columns,
     batch_maker,
@@ -81,20 +81,24 @@ class _Router:
 
     def route(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The distinct n-grams as columns, their ascending shards, and the one at each position."""
-        codes, distinct = pd.factorize(np.append(NO_WORD, ids))
-        columns = [codes[1:]]
-        names, is_inside = columns[0], ids != _END
+        codes, distinct = pd.factorize(np.append(NO_WORD, ids), sort=True)
+        columns, is_end = [codes[1:].astype(np.uint32)], ids == _END
         for _ in range(1, self.order):
-            columns.append(np.append(columns[-1][1:], 0) * is_inside)
-            names = name_pairs(names, columns[-1])
-        once = one_of_each(names)
-        first, second = distinct[columns[0][once]], distinct[columns[1][once]]
-        is_spread = self.common_counts(first) > self.spread_above
-        keys = pd.util.hash_array(first) + pd.util.hash_array(~second) * is_spread
-        shards = (keys % np.uint64(self.n_shards)).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        grams = np.stack([distinct[column[once[order]]] for column in columns])
-        return grams, shards[order], one_of_each(order)[names]
+            columns.append(np.where(is_end, np.uint32(codes[0]), np.roll(columns[-1], -1)))
+        is_spread = self.common_counts(distinct) > self.spread_above
+        as_first, as_second = (
+            (pd.util.hash_array(key) % self.n_shards).astype(np.uint32)
+            for key in (distinct, ~distinct)
+        )
+        shards = as_first[columns[0]] + as_second[columns[1]] * is_spread[columns[0]]
+        shards %= self.n_shards
+
+        order = sort_order(shards, *columns)
+        columns = [column[order] for column in columns]
+        starts, at_position = run_starts(*columns), np.empty(len(ids), np.int64)
+        at_position[order] = owners(np.diff(starts, append=len(ids)))
+        grams = np.stack([distinct[column[starts]] for column in columns])
+        return grams, shards[order[starts]], at_position
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,8 +115,8 @@ def _packets(rows: np.ndarray, shards: np.ndarray) -> dict[str, object]:
     }
 
 
-def _open(packets: pa.Array, n_rows: int, dtype: type = np.int64) -> list[np.ndarray]:
-    return [unsqueeze(packet, dtype).reshape(n_rows, -1) for packet in packets.to_pylist()]
+def _open(packets: pa.Array, n_rows: int) -> list[np.ndarray]:
+    return [unsqueeze(packet).reshape(n_rows, -1) for packet in packets.to_pylist()]
 
 
 def _trie_path(folder: str, shard: int) -> str:
@@ -148,7 +152,7 @@ def train_language_model(
         common["word"].to_numpy(),
         np.append([0, n_docs, n_docs], common["n"].to_numpy()),
     )
-    spread_words = _write_tries(texts, folder, router, smoothing).toArrow()
+    spread_words = stored(_write_tries(texts, folder, router, smoothing)).toArrow()
     successors = np.zeros(len(router.counts), np.int64)
     successors[spread_words["word"].to_numpy()] = spread_words["n"].to_numpy()
     header = {
@@ -178,9 +182,8 @@ def _count_cutoff(words: DataFrame, most_words: int) -> int:
     octave = F.floor(F.log2("n"))
     groups = words.groupBy(octave, F.floor(F.col("n") / F.pow(2, octave - 4)))
     n_above = 0
-    for group in groups.agg(
-        F.max("n").alias("top"), F.count("*").alias("n_words")
-    ).sort(F.desc("top")).collect():
+    sizes = groups.agg(F.max("n").alias("top"), F.count("*").alias("n_words"))
+    for group in sorted(sizes.collect(), key=lambda group: -group.top):
         n_above += group.n_words
         if n_above > most_words:
             return group.top
@@ -234,7 +237,7 @@ class LanguageModel:
         empty table gives no rows.
         """
         blocks = stored(self._blocks(docs).withColumn("block", F.monotonically_increasing_id()))
-        answers = self._answers(self._questions(blocks.select("block", "ids")))
+        answers = stored(self._answers(self._questions(blocks.select("block", "ids"))))
         schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
         both = spread(blocks, "block").groupBy("block").cogroup(
             spread(answers, "block").groupBy("block")
@@ -255,7 +258,7 @@ class LanguageModel:
         router = self._router
 
         def ask(block: pa.RecordBatch) -> Columns:
-            grams, shards, _ = router.value.route(unsqueeze(block["ids"][0].as_py(), np.int64))
+            grams, shards, _ = router.value.route(unsqueeze(block["ids"][0].as_py()))
             packets = _packets(grams, shards)
             return packets | {"block": pa.repeat(block["block"][0], len(packets["shard"]))}
 
@@ -285,9 +288,10 @@ class LanguageModel:
         total = self.n_tokens + _PSEUDO_COUNT * (self.n_types + 1)
 
         def score_block(block: pa.Table, replies: pa.Table) -> pa.Table:
-            router, ids = shared_router.value, unsqueeze(block["ids"][0].as_py(), np.int64)
-            packets = _open(replies.sort_by("shard")["packet"], 2 * router.order - 1, np.uint32)
-            rare_counts, *codes = np.take(np.hstack(packets), router.route(ids)[2], axis=1)
+            router, ids = shared_router.value, unsqueeze(block["ids"][0].as_py())
+            packets = _open(replies.sort_by("shard")["packet"], 2 * router.order - 1)
+            answers = np.hstack(packets, dtype=np.uint32, casting="unsafe")
+            rare_counts, *codes = np.take(answers, router.route(ids)[2], axis=1)
             common_counts = router.common_counts(ids)
             is_spread = common_counts > router.spread_above
             codes[0][is_spread] = spread_backoffs.value[ids[is_spread]]

@@ -61,12 +61,20 @@ def part(prefix: str, arrays: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Compress whole numbers for a shuffle. Bytes of equal weight are put side by side first."""
-    planes = np.ascontiguousarray(values).reshape(-1, 1).view(np.uint8).T
-    return zstandard.compress(planes.tobytes(), 1)
+    """Compress 64-bit numbers, most of them small and not negative, for a shuffle.
 
+    Of the small ones, bytes of equal weight are put side by side. The others follow as they are.
+    """
+    values = values.ravel().astype(np.int64, copy=False)
+    is_small = values.view(np.uint64) < 2**31
+    planes = ((values.astype("<u4") + 1) * is_small).reshape(-1, 1).view(np.uint8).T
+    return zstandard.compress(planes.tobytes(), 1) + values[~is_small].tobytes()
 
-def unsqueeze(packet: bytes, dtype: type) -> np.ndarray:
+
+def unsqueeze(packet: bytes) -> np.ndarray:
     """The flat array of the numbers that ``squeeze`` was given."""
-    planes = np.frombuffer(zstandard.decompress(packet), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.ravel().view(dtype)
+    planes = np.frombuffer(zstandard.decompress(packet), np.uint8).reshape(4, -1)
+    values = np.column_stack(planes).view("<u4").ravel().astype(np.int64) - 1
+    others = np.flatnonzero(values < 0)
+    values[others] = np.frombuffer(packet[len(packet) - 8 * len(others) :], np.int64)
+    return values

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from serieslake.llm.arrays import sort_order
 from serieslake.llm.bits import AddressableCodes, Bitmap, EliasFano, Packed
 from serieslake.llm.chunks import whole_groups
 from serieslake.llm.storage import read_arrays, squeeze, unsqueeze, write_arrays
@@ -61,13 +62,13 @@ def test_elias_fano_access_and_successor(values, others):
 
 
 def test_arrays_are_mapped_from_their_file_and_survive_squeezing(tmp_path):
-    arrays = {"some": np.arange(-5, 10**5), "none": np.zeros(0, np.uint8)}
+    arrays = {"some": np.arange(-5, 10**5) ** 3, "none": np.zeros(0, np.uint8)}
     write_arrays(f"file://{tmp_path}/new/arrays", arrays)
     allocated = pa.total_allocated_bytes()
     read = read_arrays(f"{tmp_path}/new/arrays")
     assert pa.total_allocated_bytes() <= allocated + 10_000
     for name, values in arrays.items():
-        assert np.array_equal(unsqueeze(squeeze(read[name]), values.dtype), values)
+        assert np.array_equal(unsqueeze(squeeze(read[name])), values)
 
 
 @patiently
@@ -84,3 +85,8 @@ def test_groups_are_never_split_between_tables():
     batches = [pa.record_batch({"k": keys}) for keys in ([1, 1], [1], [1, 2, 3], [3], [4], [5, 5])]
     tables = [table["k"].to_pylist() for table in whole_groups(batches, "k")]
     assert tables == [[1, 1, 1, 1, 2], [3, 3], [4], [5, 5]]
+
+
+def test_sorting_packed_columns_equals_sorting_indexes():
+    columns = np.random.default_rng(0).integers(0, 4, (5, 3000)) << [[30], [0], [25], [30], [3]]
+    assert np.array_equal(sort_order(*columns), np.lexsort(columns[::-1]))
