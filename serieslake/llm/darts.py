@@ -15,10 +15,9 @@ import numpy as np
 from serieslake.llm.arrays import owners, ranges
 from serieslake.llm.texts import GOLDEN, mix
 
-# A cell holds as many darts as it has of these limits below its hash: Poisson, with a mean of one.
-_POISSON_LIMITS = (
-    np.cumsum([2**64 / math.e / math.factorial(n) for n in range(15)])
-).astype(np.uint64)
+# A cell holds one dart for each limit below its hash, which makes one on average.
+_POISSON_CHANCES = [1 / math.e / math.factorial(n_darts) for n_darts in range(15)]
+_POISSON_LIMITS = (np.cumsum(_POISSON_CHANCES) * 2.0**64).astype(np.uint64)
 
 
 def dart_minhash(
@@ -64,17 +63,14 @@ def _hits(
             if not len(reaching):
                 break
             height = 2.0 ** (rank_level - weight_level)
-            across, up = (weights[reaching] - left) * height, (
-                rank_limits[reaching] - bottom
-            ) / height
+            across = (weights[reaching] - left) * height
+            up = (rank_limits[reaching] - bottom) / height
             n_columns = np.minimum(np.ceil(across), 2**rank_level).astype(np.int64)
             n_cells = n_columns * np.minimum(np.ceil(up), 2**weight_level).astype(np.int64)
             board = owners(n_cells)
             row, column = np.divmod(ranges(0, n_cells), n_columns[board])
-            place = (
-                (row << rank_level | column) << 12 | weight_level << 6 | rank_level
-            ).view(np.uint64)
-            cells = mix(elements[reaching][board] + place * GOLDEN)
+            place = (row << rank_level | column) << 12 | weight_level << 6 | rank_level
+            cells = mix(elements[reaching][board] + place.view(np.uint64) * GOLDEN)
 
             n_darts = np.searchsorted(_POISSON_LIMITS, cells)
             cell = owners(n_darts)

@@ -78,9 +78,8 @@ def decontaminate(
     found = _scan(docs, benchmark, width, part_bytes)
     if remove == "documents":
         return found.where(F.size("found.spans") == 0).select("row.*")
-    return found.select(
-        F.col("row").withField("text", _without_spans()).alias("row")
-    ).select("row.*")
+    cut = F.col("row").withField("text", _without_spans())
+    return found.withColumn("row", cut).select("row.*")
 
 
 def _without_spans() -> Column:
@@ -194,9 +193,8 @@ class _WindowSet:
         first = self.slot_bounds[slots]
         sizes = self.slot_bounds[slots + 1] - first
         occupied = np.flatnonzero(sizes)
-        positions, entries = np.repeat(occupied, sizes[occupied]), ranges(
-            first[occupied], sizes[occupied]
-        )
+        positions = np.repeat(occupied, sizes[occupied])
+        entries = ranges(first[occupied], sizes[occupied])
         is_hit = self.hashes[entries] == hashes[positions]
         return positions[is_hit], entries[is_hit]
 

@@ -246,9 +246,8 @@ def _pairs_across_classes(members: DataFrame, distinct: DataFrame, likeness: Lik
         F.ceil(F.col(side) / likeness.block_size) for side in ("n_major", "n_minor")
     )
     is_major = F.col("class_id") == F.col("major")
-    block = F.when(is_major, n_minor + _slice("doc_id", n_major)).otherwise(
-        _slice("doc_id", n_minor)
-    )
+    major_block, minor_block = n_minor + _slice("doc_id", n_major), _slice("doc_id", n_minor)
+    block = F.when(is_major, major_block).otherwise(minor_block)
     partners = F.sequence(F.lit(0), n_minor + F.when(is_major, 0).otherwise(n_major) - 1)
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     tiled = (
@@ -263,9 +262,8 @@ def _pairs_across_classes(members: DataFrame, distinct: DataFrame, likeness: Lik
         for tiles in whole_groups(batches, "tile"):
             yield make_batch(_close_signatures(tiles, likeness))
 
-    pairs = spread(tiled, "tile").sortWithinPartitions(
-        "tile", "class_id"
-    ).mapInArrow(compare, schema)
+    by_tile = spread(tiled, "tile").sortWithinPartitions("tile", "class_id")
+    pairs = by_tile.mapInArrow(compare, schema)
     return pairs.groupBy(*pairs.columns[1:]).agg(F.min("hub").alias("hub"))
 
 
@@ -316,10 +314,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells in whole_groups(chunks(batches), "cell"):
-            one_class, other_class = np.array(
-                list(_links(cells, likeness)), np.int64
-            ).reshape(-1, 2).T
-            yield make_batch({"one_class": one_class, "other_class": other_class})
+            links = np.array(list(_links(cells, likeness)), np.int64).reshape(-1, 2)
+            yield make_batch({"one_class": links[:, 0], "other_class": links[:, 1]})
 
     together = placed.unionByName(needed, allowMissingColumns=True)
     return spread(together, "cell").sortWithinPartitions("cell").mapInArrow(check, schema)

@@ -109,9 +109,8 @@ class NgramTrie:
             **nested("counts", Packed.encode(by_node(levels[0].counts))),
         }
         for depth, (level, longer, rows) in enumerate(zip(levels, levels[1:], kept)):
-            parents, words = places[longer.contexts[rows]], np.searchsorted(
-                vocabulary, longer.words[rows]
-            )
+            parents = places[longer.contexts[rows]]
+            words = np.searchsorted(vocabulary, longer.words[rows])
             order = np.lexsort((words, parents))
             rows, parents, words = rows[order], parents[order], words[order]
             widths = np.zeros(n_nodes, np.int64)

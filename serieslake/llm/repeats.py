@@ -167,9 +167,8 @@ def _cut_into_pieces(texts: DataFrame, ids: list[str], search: Search) -> DataFr
         words = text.words() if search.in_words else None
         units, bounds = (words.hashes(), words.bounds) if words else (text.data, text.bounds)
         owner, start, stop, anchor, recurs = _pieces(units, bounds, search)
-        first_byte, stop_byte = (
-            words.starts[start], words.stops[stop - 1]
-        ) if words else (start, stop)
+        first_byte = words.starts[start] if words else start
+        stop_byte = words.stops[stop - 1] if words else stop
         view = memoryview(units)
         digests = [
             xxhash.xxh3_64_intdigest(view[a:b]) for a, b in zip(start.tolist(), stop.tolist())

@@ -85,9 +85,8 @@ def _sort_directly(data: np.ndarray, positions: np.ndarray) -> np.ndarray:
     while len(tied):
         suffixes = order[tied]
         next_bytes = sliding_window_view(padded, step)[suffixes + depth]
-        keys = np.hstack(
-            [groups.view(np.uint8).reshape(-1, 4), next_bytes]
-        ).view(f"S{4 + step}")[:, 0]
+        key_bytes = np.hstack([groups.view(np.uint8).reshape(-1, 4), next_bytes])
+        keys = key_bytes.view(f"S{4 + step}").ravel()
         ranking = np.argsort(keys, kind="stable")
         keys, suffixes = keys[ranking], suffixes[ranking]
         order[tied] = suffixes

@@ -160,15 +160,13 @@ def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[list[Lexicon]
         .toArrow()
     )
     stem_bytes, keys = candidates["stem_bytes"].to_numpy(), candidates["key"].to_numpy()
-    counts = np.array([candidates[name].to_numpy() for name in counted]).reshape(
-        _FOLDS, 2, len(keys)
-    )
+    columns = [candidates[name].to_numpy() for name in counted]
+    counts = np.reshape(columns, (_FOLDS, 2, len(keys)))
 
     def select(n_clean: np.ndarray, n_toxic: np.ndarray) -> list[Lexicon]:
         rate = (n_toxic + 0.01) / (n_clean + n_toxic + 0.02)
-        evidence = n_toxic * np.log(rate / base_rate) + n_clean * np.log(
-            (1 - rate) / (1 - base_rate)
-        )
+        evidence = n_toxic * np.log(rate / base_rate)
+        evidence += n_clean * np.log((1 - rate) / (1 - base_rate))
         purity = (rate - base_rate) / (1 - base_rate)
         tiers = ((evidence >= _LEAST_EVIDENCE) & (purity >= least) for least in _LEXICON_PURITIES)
         return [Lexicon(stem_bytes[chosen], keys[chosen]) for chosen in tiers]

@@ -47,9 +47,8 @@ def test_each_participant_becomes_the_assistant_once(spark):
     decode = Tokenizer.from_file(path).decode
     for example in rotated:
         assert decode(example.input_ids) == example.text
-        assert decode(
-            list(compress(example.input_ids, example.loss_mask))
-        ) == "".join(learned(example))
+        masked_in = list(compress(example.input_ids, example.loss_mask))
+        assert decode(masked_in) == "".join(learned(example))
 
 
 def test_odd_turns(spark):

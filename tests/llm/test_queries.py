@@ -49,9 +49,8 @@ def test_repeated_bytes_equal_a_count_of_all_strings(spark, data_dirs):
 
 def test_toxicity_is_recognised_in_held_out_documents(spark, data_dirs):
     labels = queries.read_table(spark, data_dirs["sf0.1"], "labels")
-    judged = queries.toxicity_scores(
-        spark, data_dirs["sf0.1"]
-    ).where("held_out").join(labels, "doc_id")
+    scores = queries.toxicity_scores(spark, data_dirs["sf0.1"])
+    judged = scores.where("held_out").join(labels, "doc_id")
     flagged = dict(judged.groupBy("toxic").avg("predicted").collect())
     assert flagged[1] > 0.75 and flagged[0] < 0.02
 

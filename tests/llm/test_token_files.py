@@ -39,9 +39,8 @@ def test_encoding_word_by_word_changes_no_id(word_level, texts):
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
 def test_files_hold_every_row_in_order_and_give_any_token(spark, tmp_path, name, by_word):
-    tokenizer, encoder = Tokenizer.from_file(vocabulary_path(name)), Encoder(
-        vocabulary_path(name), by_word
-    )
+    path = vocabulary_path(name)
+    tokenizer, encoder = Tokenizer.from_file(path), Encoder(path, by_word)
     files = write_token_files(documents(spark, ROWS), str(tmp_path), encoder, 1, shard_bytes=4000)
     read = files.documents().orderBy("start").collect()
 
@@ -64,9 +63,8 @@ def test_files_hold_every_row_in_order_and_give_any_token(spark, tmp_path, name,
 
 
 def test_an_empty_table_gives_empty_files_that_are_not_overwritten(spark, tmp_path):
-    arguments = documents(spark, []), str(tmp_path), Encoder(
-        vocabulary_path("word_bpe_49k.json")
-    ), 1
+    encoder = Encoder(vocabulary_path("word_bpe_49k.json"))
+    arguments = documents(spark, []), str(tmp_path), encoder, 1
     assert write_token_files(*arguments).documents().collect() == []
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(*arguments)
