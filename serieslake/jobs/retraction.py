@@ -41,9 +41,8 @@ def withdraw_loads(lake: Lake, bronze: DataFrame, since: datetime, until: dateti
     if finished.exists() and not finished.read(period).isEmpty():
         return
     is_faulty = is_within("ingested_at", since, until)
-    loads = bronze.where(is_faulty).groupBy("load_id", "ingested_at").agg(
-        F.count("*").alias("n_rows")
-    )
+    faulty = bronze.where(is_faulty)
+    loads = faulty.groupBy("load_id", "ingested_at").agg(F.count("*").alias("n_rows"))
     lake.table("withdrawn_loads").upsert(loads, ["load_id", "ingested_at"])
 
     affected = current_observations(lake).read().where(is_faulty)

@@ -120,9 +120,8 @@ def _best_matches(
 def _ranked(matches: DataFrame, places: int) -> DataFrame:
     best_first = Window.partitionBy("series_id").orderBy(F.desc("similarity"), "neighbor_id")
     place = F.row_number().over(best_first).alias("place")
-    return matches.select("series_id", place, "neighbor_id", "similarity").where(
-        F.col("place") <= places
-    )
+    placed = matches.select("series_id", place, "neighbor_id", "similarity")
+    return placed.where(F.col("place") <= places)
 
 
 def _meet(
@@ -165,9 +164,8 @@ def _probes_needed(
     audited = draw(profiled, search.audited_series, seed=1)
     routes = nearest_cells(dense(audited, axis), codebooks, search.most_probes)
     route_of, needed = dict(zip(audited["series_id"].to_numpy(), routes, strict=True)), [1]
-    for series_id, good in _good_neighbours(
-        audited, members, axis, places, search
-    ).groupby("series_id"):
+    truth = _good_neighbours(audited, members, axis, places, search)
+    for series_id, good in truth.groupby("series_id"):
         visit_no = pd.Index(route_of[series_id]).get_indexer(good["cell"]) + 1
         needed += sorted(np.where(visit_no, visit_no, search.most_probes))[:places]
     return int(np.quantile(needed, search.hit_rate, method="higher"))
@@ -182,9 +180,8 @@ def _hit_rate(
     search: Search,
 ) -> float:
     audited = draw(profiled, search.audited_series, seed=2)
-    bars = _good_neighbours(
-        audited, members, axis, places, search
-    ).groupby("series_id")["bar"].min()
+    truth = _good_neighbours(audited, members, axis, places, search)
+    bars = truth.groupby("series_id")["bar"].min()
     rows = found.where(F.col("series_id").isin(bars.index.tolist())).toArrow().to_pandas()
     return float((rows["similarity"] >= rows["series_id"].map(bars)).mean())
 
@@ -230,9 +227,8 @@ def _search_districts(
     def by_cell(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
         cells = rows["cells"].combine_chunks()
         owners = pd.Index(pc.list_parent_indices(cells).to_numpy())
-        return rows["series_id"].to_numpy(), dense(rows, axis), owners.groupby(
-            cells.flatten().to_numpy()
-        )
+        rows_of_cell = owners.groupby(cells.flatten().to_numpy())
+        return rows["series_id"].to_numpy(), dense(rows, axis), rows_of_cell
 
     def compare(tile: pa.Table) -> pa.Table:
         sides = (by_cell(tile.filter(pc.field("is_visitor") == side)) for side in (True, False))

@@ -157,9 +157,8 @@ class _Regression:
     def event_precisions(self) -> np.ndarray:
         """``shape @ pulls(shape)`` for the shape of every event."""
         overlaps = _along_events(self._weighted)
-        return self._covariance.event_precisions() - (
-            overlaps @ self._spread * overlaps
-        ).sum(axis=1)
+        explained = (overlaps @ self._spread * overlaps).sum(axis=1)
+        return self._covariance.event_precisions() - explained
 
 
 def _along_events(values: np.ndarray) -> np.ndarray:

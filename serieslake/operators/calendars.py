@@ -111,9 +111,8 @@ def year_coverage(observations: DataFrame, catalog: DataFrame, holidays: DataFra
         )
         for side in zip(*covered_and_expected.values())
     )
-    years = per_series_and_year(
-        _with_is_business_day(spread(observations, "series_id"), holidays)
-    ).agg(
+    days = _with_is_business_day(spread(observations, "series_id"), holidays)
+    years = per_series_and_year(days).agg(
         *count_and_mean(),
         F.count_if("is_business_day").alias("n_business_days"),
         F.collect_list("obs_date").alias("dates"),

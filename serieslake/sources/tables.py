@@ -385,9 +385,8 @@ def _newest(rows: DataFrame, version: Version) -> DataFrame:
         return rows
     keys = list(dict.fromkeys(filter(None, [*version.keys, version.partition_by])))
     write = F.col(_WRITE_COLUMN)
-    last_deletion = F.max(F.when(F.col(_DELETED), write).otherwise("")).over(
-        Window.partitionBy(*keys)
-    )
+    deleted_in = F.when(F.col(_DELETED), write).otherwise("")
+    last_deletion = F.max(deleted_in).over(Window.partitionBy(*keys))
     newest_first = Window.partitionBy(*keys, _DELETED).orderBy(
         *map(F.desc, [*version.newest_by, write])
     )

@@ -33,9 +33,8 @@ def monthly(*values) -> dict:
 
 
 def test_a_week_may_cross_the_end_of_a_year(run):
-    assert run(
-        "period_means", {1: {day("2024-12-31"): 1, day("2025-01-05"): 2, day("2025-01-06"): 6}}
-    ) == [
+    values = {day("2024-12-31"): 1, day("2025-01-05"): 2, day("2025-01-06"): 6}
+    assert run("period_means", {1: values}) == [
         (1, "month", day("2024-12-01"), 1, 1.0),
         (1, "month", day("2025-01-01"), 2, 4.0),
         (1, "quarter", day("2024-10-01"), 1, 1.0),
@@ -73,9 +72,8 @@ def test_a_value_stays_in_force_through_a_year_without_observations(run):
 
 
 def test_plateaus_span_gaps_and_spellings(run):
-    assert run(
-        "rate_plateaus", {1: monthly("1.5", None, "15e-1", 2, 1.5)}, {"unit": "pct_day"}
-    ) == [
+    values = monthly("1.5", None, "15e-1", 2, 1.5)
+    assert run("rate_plateaus", {1: values}, {"unit": "pct_day"}) == [
         (1, month(0), month(2), 2, 1.5, None),
         (1, month(3), month(3), 1, 2.0, 0.5),
         (1, month(4), month(4), 1, 1.5, -0.5),
@@ -83,9 +81,8 @@ def test_plateaus_span_gaps_and_spellings(run):
 
 
 def test_a_pause_does_not_end_a_cycle(run):
-    assert run(
-        "rate_cycles", {1: monthly(1, 2, 2, None, 5, 4), 2: monthly(3, 3)}, {"unit": "pct_day"}
-    ) == [
+    series = {1: monthly(1, 2, 2, None, 5, 4), 2: monthly(3, 3)}
+    assert run("rate_cycles", series, {"unit": "pct_day"}) == [
         (1, month(1), month(4), "up", 2, 1.0, 5.0),
         (1, month(5), month(5), "down", 1, 5.0, 4.0),
     ]

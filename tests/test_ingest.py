@@ -168,9 +168,8 @@ def test_the_wide_landing_has_a_column_for_every_key_and_values_as_sent(spark, l
         (1, 3, "", 7, "x"),
         (1, 3, "a.`b", 7, r'{"k y":[1e3,"\u00e9 😀",null]}'),
     ]
-    assert tuples(
-        lake.quarantine("bad_responses").read(), "response_id", "reason"
-    ) == [(2, "http_error")]
+    refused = lake.quarantine("bad_responses").read()
+    assert tuples(refused, "response_id", "reason") == [(2, "http_error")]
     paths = Path(wide_landing.wide_landing(lake).path).glob("*.csv")
     files = [list(csv.reader(io.StringIO(path.read_text()))) for path in paths]
     keys = ("", "Valor", "a.`b", "empty", "none", "series_id", "valor")
