@@ -80,6 +80,11 @@ class Folder:
     def _child(self, name: str):
         return self._path_type(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelt out, so that it means the same on every machine."""
+        return self._file_system.makeQualified(self._child("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or subfolder of that name exists."""
         return self._file_system.exists(self._child(name))

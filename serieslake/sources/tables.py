@@ -128,6 +128,7 @@ class Version:
     partition_by: str | None = None
     keys: list[str] = field(default_factory=list)
     newest_by: list[str] = field(default_factory=list)
+    has_deletions: bool = False
     folders: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
@@ -285,7 +286,8 @@ class Table:
         base = self.version()
         schema, notes = rows.drop(_DELETED).schema.jsonValue(), {**base.notes, **(notes or {})}
         staged = replace(base, number=base.number + 1, schema=schema, notes=notes, **key_columns)
-        staged = self._with_write(staged, rows)
+        has_deletions = base.has_deletions or _DELETED in rows.columns
+        staged = self._with_write(replace(staged, has_deletions=has_deletions), rows)
         if len(staged.writes) > MOST_WRITES:
             # A write is left alone while it is larger than all later ones together.
             sizes = [self._writes.size(write) for write in staged.writes]
@@ -316,7 +318,7 @@ class Table:
         if not version.number:
             raise FileNotFoundError(f"no complete table at {self.path}")
         schema = StructType.fromJson(version.schema).add(_WRITE_COLUMN, "string")
-        if version.keys:
+        if version.has_deletions:
             schema.add(_DELETED, "boolean")
         options = {"basePath": self._writes.path, **_FORMAT_OPTIONS[version.file_format]}
         paths = [f"{self._writes.path}/{folder}" for folder in folders]
@@ -384,20 +386,21 @@ def _newest(rows: DataFrame, version: Version) -> DataFrame:
     if not version.keys or len(version.writes) < 2:
         return rows
     keys = list(dict.fromkeys(filter(None, [*version.keys, version.partition_by])))
-    write = F.col(_WRITE_COLUMN)
-    deleted_in = F.when(F.col(_DELETED), write).otherwise("")
-    last_deletion = F.max(deleted_in).over(Window.partitionBy(*keys))
-    newest_first = Window.partitionBy(*keys, _DELETED).orderBy(
-        *map(F.desc, [*version.newest_by, write])
-    )
-    for stays in (write >= last_deletion, F.rank().over(newest_first) == 1):
+    write, conditions = F.col(_WRITE_COLUMN), []
+    if version.has_deletions:
+        deleted_in = F.when(F.col(_DELETED), write).otherwise("")
+        conditions.append(write >= F.max(deleted_in).over(Window.partitionBy(*keys)))
+        keys.append(_DELETED)
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, [*version.newest_by, write]))
+    for stays in (*conditions, F.rank().over(newest_first) == 1):
         rows = rows.withColumn("_stays", stays).where("_stays").drop("_stays")
     return rows
 
 
 def _current(rows: DataFrame, version: Version) -> DataFrame:
-    if version.keys:
-        rows = _newest(rows, version).where(F.isnull(_DELETED))
+    rows = _newest(rows, version)
+    if version.has_deletions:
+        rows = rows.where(F.isnull(_DELETED))
     return rows.select(*StructType.fromJson(version.schema).names)
 
 
