@@ -37,9 +37,10 @@ from serieslake.llm.ngram_trie import (
     count_levels,
     n_successors,
 )
-from serieslake.llm.storage import read_arrays, squeeze, stored, unsqueeze, write_arrays
+from serieslake.llm.storage import new_folder, read_arrays, squeeze, stored, unsqueeze, write_arrays
 from serieslake.llm.texts import Texts
 from serieslake.operators.frames import spread
+from serieslake.sources.files import Folder
 
 _START, _END, _FIRST_RANK = 1, 2, 3
 _PSEUDO_COUNT = 0.1
@@ -140,6 +141,7 @@ def train_language_model(
     if order < 2:
         raise ValueError("the order must be at least 2")
     spark, texts, smoothing = docs.sparkSession, ids_and_bytes(docs), smoothing or Smoothing()
+    folder = new_folder(spark, folder, "header")
     words = stored(_word_counts(texts))
     n_docs, (n_words, n_distinct) = docs.count(), words.agg(F.sum("n"), F.count("*")).first()
     n_tokens, n_types = (n_words or 0) + n_docs, n_distinct + (n_docs > 0)
@@ -222,9 +224,9 @@ class LanguageModel:
     """The model that ``train_language_model`` left in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        header = read_arrays(f"{folder}/header")
+        self.folder = Folder(spark, folder).uri
+        header = read_arrays(f"{self.folder}/header")
         *layout, self.n_tokens, self.n_types = header["shape"].tolist()
-        self.folder = folder
         self._router = broadcast(spark, _Router(*layout, header["common"], header["counts"]))
         self._spread_backoffs = broadcast(spark, header["spread_backoffs"])
 

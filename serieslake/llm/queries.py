@@ -42,10 +42,10 @@ def standard_mixture(docs: DataFrame) -> Mixture:
     return Mixture(docs, cycled_weights([3, 1, 2]), share=1.5, max_epochs=2)
 
 
-def standard_token_files(docs: DataFrame) -> TokenFiles:
-    """The documents in the 49k word-level vocabulary, in a new folder below the shared one."""
+def standard_token_files(docs: DataFrame, folder: str | None = None) -> TokenFiles:
+    """The documents in the 49k word-level vocabulary; by default below the shared folder."""
     encoder = Encoder(vocabulary_path("word_bpe_49k.json"), word_by_word=True)
-    return write_token_files(docs, scratch_folder(docs.sparkSession), encoder, end_id=1)
+    return write_token_files(docs, folder or scratch_folder(docs.sparkSession), encoder, end_id=1)
 
 
 def _total_length(spans: str) -> Column:

@@ -25,11 +25,12 @@ from serieslake.llm.chunks import (
     map_chunks,
     map_shards,
 )
-from serieslake.llm.storage import read_arrays, stored, write_arrays
+from serieslake.llm.storage import new_folder, read_arrays, stored, write_arrays
 from serieslake.llm.texts import ALPHANUMERIC, Texts
 from serieslake.llm.wand import Bm25, ShardSearcher, index_arrays
 from serieslake.operators.frames import spread
 from serieslake.session import scratch_folder, shuffle_partitions
+from serieslake.sources.files import Folder
 
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,6 +49,7 @@ def build_index(docs: DataFrame, folder: str, shard_postings: int = 1_500_000) -
     often as they come, rows without an id not at all, and other columns are ignored. Only the
     manifest makes a shard part of the index, so files left by failed tasks do no harm.
     """
+    folder = new_folder(docs.sparkSession, folder, "terms")
     schema = "file string, n_docs bigint, n_words bigint"
     make_batch = batch_maker(schema)
 
@@ -84,7 +86,7 @@ class SearchIndex:
     """The index that ``build_index`` left in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark, self.folder = spark, folder
+        self.spark, self.folder = spark, Folder(spark, folder).uri
         self._shards = spark.read.parquet(f"{folder}/manifest")
         n_docs, n_words = self._shards.agg(F.sum("n_docs"), F.sum("n_words")).first()
         self.n_docs, self.mean_length = n_docs or 0, (n_words or 0) / (n_docs or 1)

@@ -8,9 +8,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from serieslake.session import scratch_table, session_settings
+from serieslake.sources.files import Folder
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -21,10 +22,18 @@ def stored(rows: DataFrame) -> DataFrame:
         return scratch_table(rows)
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    if ":" in path.split("/")[0]:
-        return fs.FileSystem.from_uri(path)
-    return fs.LocalFileSystem(), os.path.abspath(path)
+def new_folder(spark: SparkSession, folder: str, marker: str) -> str:
+    """The full URI of a folder for tasks to write to, unless a ``marker`` shows it to be taken."""
+    location = Folder(spark, folder)
+    if location.has(marker):
+        raise FileExistsError(f"{folder}/{marker} already exists")
+    return location.uri
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    if uri.startswith(("/", "file:")):
+        return fs.LocalFileSystem(), os.path.normpath(uri.removeprefix("file:"))
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
 def write_arrays(path: str, arrays: Mapping[str, np.ndarray]) -> None:

@@ -5,6 +5,7 @@ as directly addressable codes, the id of each of its documents, and where each o
 manifest makes a shard part of the corpus, so files left by failed or repeated tasks do no harm.
 """
 
+import logging
 import uuid
 import zlib
 from collections.abc import Iterator, Sequence
@@ -20,11 +21,14 @@ from serieslake.llm.arrays import bounds_of, lists, run_starts
 from serieslake.llm.bits import AddressableCodes
 from serieslake.llm.chunks import Columns, batch_maker, broadcast, chunks, map_chunks
 from serieslake.llm.numbering import with_total_before
-from serieslake.llm.storage import nested, part, read_arrays, stored, write_arrays
+from serieslake.llm.storage import nested, new_folder, part, read_arrays, stored, write_arrays
 from serieslake.llm.tokenizing import Encoder
 from serieslake.operators.frames import spread
 from serieslake.operators.skew import lookup_join
 from serieslake.session import shuffle_partitions
+from serieslake.sources.files import Folder
+
+log = logging.getLogger(__name__)
 
 _TOKENS_PER_READ = 2**16
 _TOKENS_PER_PAGE = 2**20
@@ -72,6 +76,7 @@ def write_token_files(
     manifest is refused.
     """
     spark = docs.sparkSession
+    folder = new_folder(spark, folder, "manifest")
     # A broadcast value lives as long as its worker, and with it the encoder's memory of words.
     shared_encoder = broadcast(spark, encoder)
     schema = "task int, number int, file string, n_docs bigint, n_tokens bigint"
@@ -89,6 +94,7 @@ def write_token_files(
     shards = stored(_in_id_order(docs).mapInArrow(write_shards, schema))
     manifest = with_total_before(shards, "start", F.col("n_tokens"), ["task", "number"])
     manifest.select("file", "start", "n_docs", "n_tokens").write.parquet(f"{folder}/manifest")
+    log.info("wrote the token files to %s", folder)
     return TokenFiles(spark, folder)
 
 
@@ -110,7 +116,7 @@ class TokenFiles:
     """Reads what ``write_token_files`` wrote. Positions count tokens through all shards."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.folder = folder
+        self.folder = Folder(spark, folder).uri
         self.manifest = spark.read.parquet(f"{folder}/manifest")
 
     def documents(self, with_ids: bool = True) -> DataFrame:

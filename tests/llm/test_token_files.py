@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from serieslake.llm.token_files import write_token_files
@@ -66,5 +65,5 @@ def test_an_empty_table_gives_empty_files_that_are_not_overwritten(spark, tmp_pa
     encoder = Encoder(vocabulary_path("word_bpe_49k.json"))
     arguments = documents(spark, []), str(tmp_path), encoder, 1
     assert write_token_files(*arguments).documents().collect() == []
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         write_token_files(*arguments)
