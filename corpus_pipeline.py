@@ -12,6 +12,9 @@ from serieslake.llm.queries import (
 )
 from serieslake.llm.storage import stored
 
+# Names a new folder for the token files. Without it they go below ``spark.checkpoint.dir``.
+TOKEN_FOLDER_SETTING = "spark.serieslake.tokenFolder"
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that a model of the ``labels`` table finds harmless.
@@ -51,7 +54,8 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Every row is written, repeats included and null ids last. A null text is just the end id.
     """
-    return standard_token_files(docs).documents(with_ids=False)
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None)
+    return standard_token_files(docs, folder).documents(with_ids=False)
 
 
 STAGES = [
