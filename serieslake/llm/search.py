@@ -2,8 +2,11 @@
 
 Documents are indexed where they are read, without a shuffle. Only document frequencies are summed
 across shards. Every shard then scores with those global statistics, so the best ``k`` overall are
-among the best ``k`` of the shards. Terms are runs of ASCII letters, digits and anything beyond
-ASCII, with A to Z in lower case, and are kept as 64-bit hashes.
+among the best ``k`` of the shards. Shards are searched in growing waves, each starting from the
+k-th best scores of the waves before, so most shards prune early and return almost nothing.
+
+Terms are runs of ASCII letters, digits and anything beyond ASCII, with A to Z in lower case, and
+are kept as 64-bit hashes.
 """
 
 import uuid
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from serieslake.llm.arrays import name_pairs, one_of_each, owners, run_starts
+from serieslake.llm.arrays import name_pairs, one_of_each, owners
 from serieslake.llm.chunks import (
     Columns,
     batch_maker,
@@ -25,6 +28,7 @@ from serieslake.llm.chunks import (
     map_chunks,
     map_shards,
 )
+from serieslake.llm.numbering import with_total_before
 from serieslake.llm.storage import new_folder, read_arrays, stored, write_arrays
 from serieslake.llm.texts import ALPHANUMERIC, Texts
 from serieslake.llm.wand import Bm25, ShardSearcher, index_arrays
@@ -32,6 +36,9 @@ from serieslake.operators.frames import spread
 from serieslake.session import scratch_folder, shuffle_partitions
 from serieslake.sources.files import Folder
 
+_HITS = "query_id bigint, doc_id bigint, score double"
+_WAVE_GROWTH = 6
+
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, term and frequency of each distinct term of each text."""
@@ -42,7 +49,7 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return owner[once].astype(np.int32), terms[once], np.bincount(names).astype(np.int32)
 
 
-def build_index(docs: DataFrame, folder: str, shard_postings: int = 1_500_000) -> "SearchIndex":
+def build_index(docs: DataFrame, folder: str, shard_postings: int = 2_500_000) -> "SearchIndex":
     """Index every whole text into shards of about ``shard_postings`` in a new folder.
 
     A null text is empty: it counts as a document but is never found. Repeated rows are indexed as
@@ -78,7 +85,7 @@ def build_index(docs: DataFrame, folder: str, shard_postings: int = 1_500_000) -
     shards = stored(ids_and_bytes(docs).dropna().mapInArrow(index, schema))
     terms = map_chunks(spread(shards, "file"), list_terms, "term bigint, n_docs int", "file", 1)
     terms.groupBy("term").agg(F.sum("n_docs").alias("n_docs")).write.parquet(f"{folder}/terms")
-    shards.write.parquet(f"{folder}/manifest")
+    with_total_before(shards, "number", F.lit(1), ["file"]).write.parquet(f"{folder}/manifest")
     return SearchIndex(docs.sparkSession, folder)
 
 
@@ -104,17 +111,44 @@ class SearchIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        folder, mean_length, bm25 = self.folder, self.mean_length, bm25 or Bm25()
-        blocks_folder = scratch_folder(self.spark)
-        blocks = self._write_blocks(self._weighted_terms(queries), blocks_folder, block_terms)
+        terms = self._weighted_terms(queries)
+        n_blocks = terms.count() // block_terms + 1
+        # Spark keeps only the best k per query on the map side of this window.
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
+        best = terms.selectExpr("query_id", "0 AS rank", "0L AS doc_id", "0D AS score").limit(0)
+        for shards in self._waves():
+            thresholds = best.where(F.col("rank") == k).select("query_id", "score")
+            blocks = self._write_blocks(terms, thresholds, n_blocks)
+            hits = self._search_shards(shards, blocks, n_blocks, k, bm25 or Bm25())
+            best = stored(
+                hits.union(best.drop("rank"))
+                .select(
+                    "query_id", F.row_number().over(best_first).alias("rank"), "doc_id", "score"
+                )
+                .where(F.col("rank") <= k)
+            )
+        return best
+
+    def _waves(self) -> list[DataFrame]:
+        """All shards, in random groups that are several times as large as those before together."""
+        stops = [self._shards.count()]
+        while stops[0] > _WAVE_GROWTH:
+            stops.insert(0, -(-stops[0] // _WAVE_GROWTH))
+        number = F.col("number")
+        return [self._shards.where(number.between(a, b - 1)) for a, b in pairwise([0, *stops])]
+
+    def _search_shards(
+        self, shards: DataFrame, blocks: str, n_blocks: int, k: int, bm25: Bm25
+    ) -> DataFrame:
+        folder, mean_length = self.folder, self.mean_length
 
         def search_shard(task: pa.RecordBatch) -> Columns:
             searcher = ShardSearcher(read_arrays(f"{folder}/{task['file'][0]}"), bm25, mean_length)
-            block = read_arrays(f"{blocks_folder}/{task['block'][0]}")
+            block = read_arrays(f"{blocks}/{task['block'][0]}")
             lists = searcher.lists_of(block["terms"])[block["term_numbers"]]
             found = [
-                searcher.top_k(lists[start:stop], block["weights"][start:stop], k)
-                for start, stop in pairwise(block["bounds"])
+                searcher.top_k(lists[start:stop], block["weights"][start:stop], k, threshold)
+                for (start, stop), threshold in zip(pairwise(block["bounds"]), block["thresholds"])
             ]
             doc_ids, scores = zip((np.zeros(0, np.int64), np.zeros(0)), *found)
             return {
@@ -123,20 +157,11 @@ class SearchIndex:
                 "score": np.concatenate(scores),
             }
 
-        tasks = self._shards.select(
-            "file", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-        )
-        tasks = tasks.repartition(shuffle_partitions(self.spark))
-        hits = map_chunks(
-            tasks, search_shard, "query_id bigint, doc_id bigint, score double", "file", 1
-        )
-        # Spark keeps only the best k per query on the map side of this window.
-        rank = F.row_number().over(
-            Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-        )
-        return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(
-            F.col("rank") <= k
-        )
+        block = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block")
+        n_tasks = shuffle_partitions(self.spark)
+        task = ((F.col("number") * n_blocks + F.col("block")) % n_tasks).cast("int")
+        tasks = shards.select("number", "file", block).repartitionById(n_tasks, task)
+        return map_chunks(tasks, search_shard, _HITS, sized_by="file", chunk_bytes=1)
 
     def _weighted_terms(self, queries: DataFrame) -> DataFrame:
         def count_terms(chunk: pa.RecordBatch) -> Columns:
@@ -151,27 +176,32 @@ class SearchIndex:
             .select("query_id", "term", (F.col("n") * rarity).alias("weight"))
         )
 
-    def _write_blocks(self, terms: DataFrame, folder: str, block_terms: int) -> int:
-        """Write the queries as numbered files that each shard's task can read; return how many."""
-        n_blocks = terms.count() // block_terms + 1
+    def _write_blocks(self, terms: DataFrame, thresholds: DataFrame, n_blocks: int) -> str:
+        """Write the queries into a new folder, as numbered files that every task can read."""
+        folder = scratch_folder(self.spark)
 
         def write_block(rows: pa.Table) -> Columns:
-            number, rows = rows["shard"][0], rows.drop_null().sort_by("query_id")
-            query_ids = rows["query_id"].to_numpy()
-            starts = run_starts(query_ids)
-            distinct, numbers = np.unique(rows["term"].to_numpy(), return_inverse=True)
+            own_terms = rows.drop_columns("score").drop_null().sort_by("query_id")
+            known = rows.select(["query_id", "score"]).drop_null()
+            query_ids, starts = np.unique(own_terms["query_id"].to_numpy(), return_index=True)
+            distinct, numbers = np.unique(own_terms["term"].to_numpy(), return_inverse=True)
+            least_scores = np.zeros(len(query_ids))
+            least_scores[np.searchsorted(query_ids, known["query_id"].to_numpy())] = known["score"]
             arrays = {
-                "query_ids": query_ids[starts],
-                "bounds": np.append(starts, len(query_ids)),
+                "query_ids": query_ids,
+                "thresholds": least_scores,
+                "bounds": np.append(starts, len(own_terms)),
                 "terms": distinct,
                 "term_numbers": numbers.astype(np.int32),
-                "weights": rows["weight"].to_numpy(),
+                "weights": own_terms["weight"].to_numpy(),
             }
-            write_arrays(f"{folder}/{number}", arrays)
-            return {"n_queries": [len(starts)]}
-
-        dealt = terms.withColumn("shard", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
-        every_block = self.spark.range(n_blocks).toDF("shard")
-        dealt = dealt.unionByName(every_block, allowMissingColumns=True)
-        map_shards(dealt, write_block, "n_queries int").agg(F.sum("n_queries")).first()
-        return n_blocks
+            write_arrays(f"{folder}/{rows['shard'][0]}", arrays)
+            return {"n_queries": [len(query_ids)]}
+
+        dealt = (
+            terms.unionByName(thresholds, allowMissingColumns=True)
+            .withColumn("shard", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
+            .unionByName(self.spark.range(n_blocks).toDF("shard"), allowMissingColumns=True)
+        )
+        map_shards(dealt, write_block, "n_queries int").write.format("noop").mode("append").save()
+        return folder

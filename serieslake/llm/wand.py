@@ -17,12 +17,14 @@ import numpy as np
 
 from serieslake.llm.arrays import owners, ranges, run_starts
 
-BLOCK_DOCS = 16
+BLOCK_DOCS = 8
 # Scores are sums of whole multiples of this, so they do not depend on the order of adding up.
 SCORE_UNIT = 2.0**-32
 
 # A list is long if it holds at least this share of the shard's documents.
 _LONG_SHARE = 1 / 8
+# The first batch has so many pivots per result, and each further one is so many times larger.
+_FIRST_BATCH = 20
 _BATCH_GROWTH = 8
 
 
@@ -62,7 +64,8 @@ class ShardSearcher:
     """Finds the exact best documents of a shard, under the statistics of the whole index."""
 
     def __init__(self, arrays: Mapping[str, np.ndarray], bm25: Bm25, mean_length: float):
-        self._doc_ids, self._terms, self._docs = arrays["doc_ids"], arrays["terms"], arrays["docs"]
+        self._doc_ids, self._terms = arrays["doc_ids"], arrays["terms"]
+        self._docs = arrays["docs"].astype(np.intp)
         self._starts, self._sizes = arrays["list_bounds"][:-1], np.diff(arrays["list_bounds"])
         relative_lengths = arrays["lengths"] / (mean_length or 1.0)
         self._impacts = bm25.impacts(arrays["frequencies"], relative_lengths[self._docs])
@@ -90,45 +93,45 @@ class ShardSearcher:
         return np.where(is_held, places, -1)
 
     def top_k(
-        self, lists: np.ndarray, weights: np.ndarray, k: int
+        self, lists: np.ndarray, weights: np.ndarray, k: int, least_score: float = 0.0
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the ``k`` best documents that have a term; ties go to small ids."""
+        """The ids and scores of the ``k`` best documents that have a term; ties go to small ids.
+
+        ``least_score`` is a threshold to start from, such as the k-th best of other shards.
+        """
         lists, weights = lists[lists >= 0], weights[lists >= 0] / SCORE_UNIT
         is_long = self._long_number[lists] >= 0
         long, long_weights = self._long_number[lists[is_long]], weights[is_long]
         sizes = self._sizes[lists[~is_long]]
         postings = ranges(self._starts[lists[~is_long]], sizes)
-        docs, weights = self._docs[postings].astype(np.intp), np.repeat(weights[~is_long], sizes)
+        docs, weights = self._docs.take(postings), np.repeat(weights[~is_long], sizes)
 
         n_docs = len(self._doc_ids)
         bounds = np.repeat(long_weights @ self._long_maxima[long], BLOCK_DOCS)[:n_docs]
-        bounds += np.bincount(docs, weights * self._block_maxima[postings], n_docs)
+        bounds += np.bincount(docs, weights * self._block_maxima.take(postings), n_docs)
         # Rounding may add half a unit per term to a score.
         slack = len(lists) + 1e-12 * bounds.max(initial=0)
 
-        best, best_scores = np.zeros(0, np.intp), np.zeros(0)
-        waiting, batch = np.flatnonzero(bounds), _BATCH_GROWTH * k
-        while len(waiting):
-            if len(waiting) > batch:
-                waiting = waiting[np.argpartition(-bounds[waiting], batch)]
-            pivots, waiting = waiting[:batch], waiting[batch:]
+        def score(pivots: np.ndarray) -> np.ndarray:
+            self.n_scored += len(pivots)
             is_pivot = np.zeros(n_docs, bool)
             is_pivot[pivots] = True
-            met = np.flatnonzero(is_pivot[docs])
+            met = np.flatnonzero(is_pivot.take(docs))
             of_short = np.rint(weights[met] * self._impacts[postings[met]])
             of_long = self._long_impacts.take(pivots, axis=0).take(long, axis=1) * long_weights
-            scores = np.bincount(docs[met], of_short, n_docs)[pivots] + np.rint(of_long).sum(axis=1)
-            self.n_scored += len(pivots)
+            return np.bincount(docs[met], of_short, n_docs)[pivots] + np.rint(of_long).sum(axis=1)
 
-            best, best_scores = np.append(best, pivots[scores > 0]), np.append(
-                best_scores, scores[scores > 0]
-            )
+        best, scores = np.zeros(0, np.intp), np.zeros(0)
+        threshold = max(least_score / SCORE_UNIT, 1)
+        waiting, batch = np.flatnonzero(bounds > max(threshold - slack, 0)), _FIRST_BATCH * k
+        while len(waiting):
+            if len(waiting) > batch:
+                waiting = waiting[np.argpartition(-bounds[waiting], batch)]
+            pivots, waiting = waiting[:batch], waiting[batch:]
+            best, scores = np.append(best, pivots), np.append(scores, score(pivots))
             if len(best) >= k:
-                threshold = np.partition(best_scores, -k)[-k]
-                best, best_scores = best[best_scores >= threshold], best_scores[
-                    best_scores >= threshold
-                ]
-                waiting = waiting[bounds[waiting] + slack >= threshold]
-            batch *= _BATCH_GROWTH
-        order = np.lexsort((self._doc_ids[best], -best_scores))[:k]
-        return self._doc_ids[best[order]], best_scores[order] * SCORE_UNIT
+                threshold = max(threshold, np.partition(scores, -k)[-k])
+            best, scores = best[scores >= threshold], scores[scores >= threshold]
+            waiting, batch = waiting[bounds[waiting] > threshold - slack], _BATCH_GROWTH * batch
+        order = np.lexsort((self._doc_ids[best], -scores))[:k]
+        return self._doc_ids[best[order]], scores[order] * SCORE_UNIT
