@@ -9,8 +9,9 @@ Jaccard of two such multisets. Signatures only propose pairs; every link is chec
 3. A bucket that is still crowded with other classes, as by pages of one template, is thinned out
    exactly: a member leaves if too few of its shingles occur in any other class to match even the
    bucket's shortest member. The rest are compared with that shortest one.
-4. What is then left in different classes of a bucket is compared by signature, in tiles of bounded
-   size. So no link is lost to a bucket's size or to the choice of its first member.
+4. What is then left in different classes of a bucket is compared in tiles of bounded size, by
+   signature and by a parity sketch that rules nearly all pairs below the threshold out exactly. So
+   no link is lost to a bucket's size or to the choice of its first member.
 """
 
 import math
@@ -38,9 +39,11 @@ from serieslake.llm.storage import stored
 from serieslake.llm.texts import GOLDEN, Texts, window_hashes
 from serieslake.operators.frames import spread
 from serieslake.operators.graphs import connected_components
+from serieslake.operators.skew import lookup_join
 
 # Signatures that agree this many standard deviations less than the threshold are not followed up.
 _DEVIATIONS = 4.5
+_SKETCH_BITS = 2048
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class Likeness:
     """When two documents are near duplicates, and how they are looked for.
 
     With the defaults, a pair right at the threshold shares no band once in 20,000 times.
-    A bucket is crowded with more than ``crowd_size`` members outside its largest class, and
+    A bucket is crowded if it may hold more than ``crowd_pairs`` pairs of different classes, and
     ``block_size`` is the number of documents on each side of one unit of comparing.
     """
 
@@ -56,7 +59,7 @@ class Likeness:
     shingle_words: int = 5
     bands: int = 25
     band_width: int = 5
-    crowd_size: int = 128
+    crowd_pairs: int = 100_000
     block_size: int = 1024
 
     @property
@@ -96,7 +99,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
     no_links = members.selectExpr("doc_id", "hub AS class_id").limit(0)
     links = extended(no_links, _spokes(members, no_links))
     members = stored(_in_mixed_buckets(members, links))
-    is_crowded = F.col("n_minor") > likeness.crowd_size
+    is_crowded = F.expr("n_minor * (n_minor / 2 + n_major)") > likeness.crowd_pairs
     if not members.where(is_crowded).isEmpty():
         thinned = stored(_thinned(members.where(is_crowded), candidates, likeness))
         links = extended(links, _spokes(thinned, links))
@@ -105,7 +108,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
 
     copies = signed.join(distinct.selectExpr("digest", "doc_id AS original"), "digest")
     links = links.union(copies.select("doc_id", "original"))
-    links = extended(links, _pairs_across_classes(members, distinct, likeness))
+    sketched = _sketches(candidates, likeness).join(distinct.drop("digest"), "doc_id")
+    links = extended(links, _pairs_across_classes(members, sketched, likeness))
     return _with_class(signed.select("doc_id"), links)
 
 
@@ -219,10 +223,9 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     crowd = spread(texts.join(members.select("doc_id", "class_id").distinct(), "doc_id"), "doc_id")
     schema = "doc_id bigint, class_id bigint, size int, shingle bigint"
     shingles = stored(map_chunks(crowd, list_shingles, schema))
-    in_several = shingles.groupBy("shingle").agg(
-        (F.min("class_id") < F.max("class_id")).alias("is_so")
-    )
-    shared = shingles.join(stored(in_several.where("is_so")), "shingle", "left_semi")
+    is_shared = (F.min("class_id") < F.max("class_id")).alias("is_shared")
+    in_several = stored(shingles.groupBy("shingle").agg(is_shared).where("is_shared"))
+    shared = lookup_join(shingles, in_several, ["shingle"], "left_semi")
     ceiling = F.ceil(F.count("*") * (1 + 1 / likeness.threshold)) - F.min("size")
     reach = shared.groupBy("doc_id").agg(F.min("size").alias("size"), ceiling.alias("ceiling"))
     able = reach.where(F.col("ceiling") >= F.floor(likeness.threshold * F.col("size")))
@@ -232,12 +235,32 @@ def _thinned(members: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFr
     return staying.selectExpr("bucket", "doc_id", "shortest.doc_id AS hub")
 
 
+def _sketches(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Per text, its ``size`` and a ``sketch`` in which each shingle has flipped one bit.
+
+    Shared shingles flip the same bits, so two sketches differ in no more bits than the texts do in
+    shingles (Sandes, Teodoro and Melo, 2020).
+    """
+
+    def sketch(chunk: pa.RecordBatch) -> Columns:
+        multisets = _multisets(chunk["text"], likeness)
+        bits = (multiset.view(np.int64) & (_SKETCH_BITS - 1) for multiset in multisets)
+        flips = (np.bincount(own, minlength=_SKETCH_BITS) for own in bits)
+        return {
+            "doc_id": chunk["doc_id"],
+            "size": [len(multiset) for multiset in multisets],
+            "sketch": [np.packbits(counts & 1).tobytes() for counts in flips],
+        }
+
+    return map_chunks(texts, sketch, "doc_id bigint, size bigint, sketch binary")
+
+
 def _slice(doc_id: str, n_slices: Column) -> Column:
     return F.pmod(F.xxhash64(doc_id), n_slices)
 
 
-def _pairs_across_classes(members: DataFrame, distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of a bucket that are in different classes although their signatures are close.
+def _pairs_across_classes(members: DataFrame, sketched: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of a bucket that are in different classes although they look alike.
 
     A bucket's largest class and its other members are cut into blocks, and a tile is a pair of
     blocks. No tile lies within the largest class, so a huge class costs only a linear number.
@@ -251,27 +274,29 @@ def _pairs_across_classes(members: DataFrame, distinct: DataFrame, likeness: Lik
     partners = F.sequence(F.lit(0), n_minor + F.when(is_major, 0).otherwise(n_major) - 1)
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     tiled = (
-        members.join(distinct.select("doc_id", "signature"), "doc_id")
+        members.join(sketched, "doc_id")
         .select("*", block.alias("block"), F.explode(partners).alias("partner"))
-        .select(tile.alias("tile"), "block", "partner", "hub", "doc_id", "class_id", "signature")
+        .select(tile.alias("tile"), "block", "partner", "hub", "class_id", *sketched.columns)
     )
     schema = "hub bigint, one bigint, other bigint, one_class bigint, other_class bigint"
     make_batch = batch_maker(schema)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in whole_groups(batches, "tile"):
-            yield make_batch(_close_signatures(tiles, likeness))
+            yield make_batch(_close_pairs(tiles, likeness))
 
     by_tile = spread(tiled, "tile").sortWithinPartitions("tile", "class_id")
     pairs = by_tile.mapInArrow(compare, schema)
     return pairs.groupBy(*pairs.columns[1:]).agg(F.min("hub").alias("hub"))
 
 
-def _close_signatures(tiles: pa.Table, likeness: Likeness) -> Columns:
+def _close_pairs(tiles: pa.Table, likeness: Likeness) -> Columns:
     """Let every row walk over the later classes of its tile, all rows in step."""
-    tile, block, partner, hub, doc_id, class_id = (
-        column.to_numpy() for column in tiles.columns[:6]
+    tile, block, partner, hub, class_id, doc_id, size = (
+        tiles[name].to_numpy()
+        for name in ("tile", "block", "partner", "hub", "class_id", "doc_id", "size")
     )
+    sketches = Texts.of(tiles["sketch"]).data.view("<u8").reshape(len(tile), -1)
     signatures = Texts.of(tiles["signature"]).data.view("<u2").reshape(len(tile), -1)
 
     def ends(*columns: np.ndarray) -> np.ndarray:
@@ -283,6 +308,10 @@ def _close_signatures(tiles: pa.Table, likeness: Likeness) -> Columns:
     while len(inside := np.flatnonzero(other < tile_ends[one])):
         one, other = one[inside], other[inside]
         pairs = np.stack([one, other])[:, partner[one] == block[other]]
+        n_different = np.bitwise_count(sketches[pairs[0]] ^ sketches[pairs[1]]).sum(axis=1)
+        n_both = size[pairs].sum(axis=0)
+        at_most = (n_both - n_different) / np.maximum(n_both + n_different, 1)
+        pairs = pairs[:, at_most >= likeness.threshold]
         agreements = np.count_nonzero(signatures[pairs[0]] == signatures[pairs[1]], axis=1)
         close.append(pairs[:, agreements >= likeness.fewest_agreements])
         other = other + 1

@@ -64,14 +64,14 @@ def test_signatures_agree_as_often_as_the_weighted_jaccard_says(n_elements, scal
     assert signatures[0].all() and not signatures[1].any()
 
 
-@pytest.mark.parametrize("likeness", [Likeness(), Likeness(crowd_size=3, block_size=7)])
+@pytest.mark.parametrize("likeness", [Likeness(), Likeness(crowd_pairs=10, block_size=7)])
 def test_classes_equal_those_of_comparing_all_pairs(spark, likeness):
     classes = near_duplicate_classes(documents(spark, ROWS), likeness)
     assert in_order(classes.collect()) == brute_force_classes(ROWS)
 
 
 def test_pages_of_one_template_are_never_compared_all_with_all(spark, monkeypatch):
-    def few_rows_only(tiles, likeness, compare=near_dedup._close_signatures):
+    def few_rows_only(tiles, likeness, compare=near_dedup._close_pairs):
         if tiles.num_rows > 1000:
             raise MemoryError(f"{tiles.num_rows} rows in tiles")
         return compare(tiles, likeness)
@@ -82,7 +82,7 @@ def test_pages_of_one_template_are_never_compared_all_with_all(spark, monkeypatc
     rows = [
         (n, template + "".join(f" p{n}x{at}" for at in range(own))) for n, own in enumerate(n_own)
     ]
-    monkeypatch.setattr(near_dedup, "_close_signatures", few_rows_only)
+    monkeypatch.setattr(near_dedup, "_close_pairs", few_rows_only)
     classes = near_duplicate_classes(documents(spark, rows))
     assert in_order(classes.collect()) == [
         (n, 29 if own <= 30 else n) for n, own in enumerate(n_own)
