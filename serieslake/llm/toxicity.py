@@ -129,12 +129,9 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int, seed: int)
         return {"family": family, "toxic": chunk["toxic"], "text": chunk["text"]}
 
     named = map_chunks(sample, name_families, "family bigint, toxic int, text binary")
-    return (
-        spread(named, "family")
-        .groupBy("family", "toxic")
-        .agg(F.max("text").alias("text"))
-        .withColumn("fold", F.pmod("family", F.lit(_FOLDS)).cast("int"))
-    )
+    distinct = named.groupBy("family", "toxic").agg(F.max("text").alias("text"))
+    fold = F.pmod("family", F.lit(_FOLDS)).cast("int")
+    return spread(distinct, "family").withColumn("fold", fold)
 
 
 def _learn_lexicons(examples: DataFrame, max_entries: int) -> list[list[Lexicon]]:
