@@ -46,7 +46,8 @@ def test_trees_learn_an_interaction():
 
 def test_calibration_pools_violators_and_recovers_true_chances():
     pooled = Isotonic.fit(np.arange(4.0), np.array([0, 1, 0, 1]))
-    assert pooled(1.5) == 0.5 and np.all(np.diff(pooled(np.linspace(-9, 9))) > 0)
+    assert (list(pooled.margins), list(pooled.chances)) == ([0, 1.5, 3], [0, 0.5, 1])
+    assert np.all(np.diff(pooled(np.linspace(-9, 9))) > 0)
     chance = np.random.default_rng(0)
     rows = chance.random((8000, 1))
     outcomes = (chance.random(8000) < rows[:, 0] ** 2).astype(int)
