@@ -191,14 +191,17 @@ class EliasFano:
     def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value not below each target, and if the two are equal."""
         positions, is_equal = np.full(len(targets), len(self)), np.zeros(len(targets), bool)
-        searching = np.flatnonzero(targets <= self._largest)
-        high, low = np.divmod(targets[searching], 2**self._low.width)
-        bit = (self._high.select(np.maximum(high - 1, 0), bit=0) + 1) * (high > 0)
+        inside = np.flatnonzero(targets <= self._largest)
+        high, low = targets[inside] >> self._low.width, targets[inside] & (2**self._low.width - 1)
+        # The values with given high bits lie between two zeros, and are bisected by their low bits.
+        first = (self._high.select(np.maximum(high - 1, 0), bit=0) + 1 - high) * (high > 0)
+        stop = self._high.select(high, bit=0) - high
+        last, searching = stop.copy(), np.flatnonzero(first < stop)
         while len(searching):
-            positions[searching] = bit - high
-            in_bucket, found = self._high[bit], self._low[bit - high]
-            is_equal[searching] = in_bucket & (found == low)
-            onward = np.flatnonzero(in_bucket & (found < low))
-            searching, high, low = searching[onward], high[onward], low[onward]
-            bit = bit[onward] + 1
+            middle = (first[searching] + last[searching]) >> 1
+            is_below = self._low[middle] < low[searching]
+            first[searching] = np.where(is_below, middle + 1, first[searching])
+            last[searching] = np.where(is_below, last[searching], middle)
+            searching = searching[first[searching] < last[searching]]
+        positions[inside], is_equal[inside] = first, (first < stop) & (self._low[first] == low)
         return positions, is_equal

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from serieslake.llm.arrays import bounds_of, run_starts
-from serieslake.operators.frames import spread
+from serieslake.session import shuffle_partitions
 
 Columns = Mapping[str, object]
 
@@ -121,6 +121,12 @@ def chunk_column(
     return F.arrow_udf(run, schema).asNondeterministic()(*inputs.values())
 
 
+def deal_shards(rows: DataFrame) -> DataFrame:
+    """Shuffle by ``shard``, a number from 0. Taking turns fills tasks more evenly than hashing."""
+    numbered = rows.withColumn("shard", F.col("shard").cast("int"))
+    return numbered.repartitionById(shuffle_partitions(rows.sparkSession), "shard")
+
+
 def map_shards(rows: DataFrame, compute: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """Shuffle by the column ``shard`` and compute each whole. The caller bounds their size."""
     make_batch = batch_maker(schema)
@@ -128,4 +134,4 @@ def map_shards(rows: DataFrame, compute: Callable[[pa.Table], Columns], schema:
     def run(shard: pa.Table) -> pa.Table:
         return pa.Table.from_batches([make_batch(compute(shard))])
 
-    return spread(rows, "shard").groupBy("shard").applyInArrow(run, schema)
+    return deal_shards(rows).groupBy("shard").applyInArrow(run, schema)

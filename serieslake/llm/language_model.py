@@ -25,6 +25,7 @@ from serieslake.llm.chunks import (
     Columns,
     batch_maker,
     broadcast,
+    deal_shards,
     ids_and_bytes,
     map_chunks,
     map_shards,
@@ -282,7 +283,7 @@ class LanguageModel:
                 replies += map(squeeze, np.hsplit(answers, ends[:-1]))
             return {"shard": shards, "block": chunk["block"], "packet": replies}
 
-        by_shard = spread(questions, "shard").sortWithinPartitions("shard")
+        by_shard = deal_shards(questions).sortWithinPartitions("shard")
         return map_chunks(by_shard, answer, questions.schema, sized_by="packet", chunk_bytes=2**21)
 
     def _block_scorer(self, make_batch: Callable) -> Callable[[pa.Table, pa.Table], pa.Table]:

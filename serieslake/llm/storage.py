@@ -76,7 +76,8 @@ def squeeze(values: np.ndarray) -> bytes:
     """
     values = values.ravel().astype(np.int64, copy=False)
     is_small = values.view(np.uint64) < 2**31
-    planes = ((values.astype("<u4") + 1) * is_small).reshape(-1, 1).view(np.uint8).T
+    codes = (values.astype(np.uint32) + 1) * is_small
+    planes = np.concatenate([(codes >> shift).astype(np.uint8) for shift in (0, 8, 16, 24)])
     return zstandard.compress(planes.tobytes(), 1) + values[~is_small].tobytes()
 
 
