@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from serieslake.llm.arrays import bounds_of, lists, run_starts
 from serieslake.llm.bits import AddressableCodes
 from serieslake.llm.chunks import Columns, batch_maker, broadcast, chunks, map_chunks
+from serieslake.llm.memory import release_free_memory
 from serieslake.llm.numbering import with_total_before
 from serieslake.llm.storage import nested, new_folder, part, read_arrays, stored, write_arrays
 from serieslake.llm.tokenizing import Encoder
@@ -90,6 +91,7 @@ def write_token_files(
             n_tokens = TokenShard.write(f"{folder}/{file}", chunk["doc_id"], ids, end_id, widths)
             entry = {"task": [task], "number": [number], "file": [file]}
             yield make_batch(entry | {"n_docs": [chunk.num_rows], "n_tokens": [n_tokens]})
+        release_free_memory()
 
     shards = stored(_in_id_order(docs).mapInArrow(write_shards, schema))
     manifest = with_total_before(shards, "start", F.col("n_tokens"), ["task", "number"])
