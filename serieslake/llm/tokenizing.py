@@ -1,6 +1,8 @@
 """Token ids for chunks of texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -20,6 +22,22 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _by_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts, put together from those of their distinct words."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    word_ids = encode(words.dictionary).take(words.indices)
+    word_bounds = bounds_of(split.value_lengths().to_numpy())
+    return lists(word_ids.offsets.to_numpy()[word_bounds], word_ids.values)
+
+
+def _plain_spellings(words: pa.Array) -> pa.Array:
+    """Turn ``Word,`` into ``word ,``. Only words of ASCII letters and final stops are changed."""
+    stems, stops = pc.ascii_rtrim(words, ".,"), pc.ascii_ltrim(words, string.ascii_letters)
+    parted = pc.binary_join_element_wise(pc.ascii_lower(stems), stops, " ")
+    return pc.if_else(pc.ascii_is_alpha(stems), parted, words)
+
+
 class Encoder:
     """Encodes whole texts without adding special tokens. It travels to tasks with its vocabulary.
 
@@ -50,11 +68,18 @@ class Encoder:
         texts = texts.cast(pa.string()).fill_null("")
         if not self._word_by_word:
             return self._encode_each(texts)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        word_ids = self._recall(words.dictionary).take(words.indices)
-        word_bounds = bounds_of(split.value_lengths().to_numpy())
-        return lists(word_ids.offsets.to_numpy()[word_bounds], word_ids.values)
+        return _by_words(texts, self._recall_plainly if self._reads_plainly else self._recall)
+
+    @cached_property
+    def _reads_plainly(self) -> bool:
+        """Whether the tokenizer ignores case and parts a word from the stops that follow it."""
+        probes = pa.array(
+            [f"{word}{stops}" for word in ("The", "xQzv") for stops in ("", ".", ",.")]
+        )
+        return self._encode_each(probes) == self._encode_each(_plain_spellings(probes))
+
+    def _recall_plainly(self, distinct: pa.Array) -> pa.ListArray:
+        return _by_words(_plain_spellings(distinct), self._recall)
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]

@@ -27,7 +27,7 @@ def word_level():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text("aΣ'ś \n\x1c İ1."), max_size=5))
+@given(st.lists(st.text() | st.text("TheA., ") | st.text("aΣ'ś \n\x1c İ1."), max_size=5))
 def test_encoding_word_by_word_changes_no_id(word_level, texts):
     tokenizer, encoder = word_level
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
