@@ -23,6 +23,8 @@ from serieslake.operators.frames import spread
 from serieslake.operators.skew import fits_broadcast, lookup_join
 
 UNKNOWN_SPEAKER = "unknown"
+# The encoder goes through its memory of words once per chunk, so chunks are large.
+_CHUNK_BYTES = 4 * 2**20
 
 
 @dataclass(frozen=True)
@@ -145,4 +147,4 @@ def _with_masks(examples: DataFrame, encoder: Encoder | None) -> DataFrame:
     added = "loss_spans array<struct<start: int, stop: int>>"
     added += ", input_ids array<int>, loss_mask array<boolean>" if encoder else ""
     schema = StructType([*examples.drop("pieces").schema, *StructType.fromDDL(added)]).toNullable()
-    return map_chunks(examples, mask, schema)
+    return map_chunks(examples, mask, schema, chunk_bytes=_CHUNK_BYTES)

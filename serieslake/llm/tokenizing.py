@@ -1,5 +1,6 @@
 """Token ids for chunks of texts, from a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
 import string
 from collections.abc import Callable
@@ -13,8 +14,12 @@ from tokenizers import Tokenizer
 
 from serieslake.llm.arrays import bounds_of, lists
 from serieslake.llm.chunks import chunks
+from serieslake.llm.texts import NOT_SPACE, Texts, byte_class
 
 _IDS = pa.list_(pa.uint32())
+_LETTERS, _STOPS = byte_class(string.ascii_letters.encode()), byte_class(b".,")
+# The last bytes of all white space characters in UTF-8, of which U+3000 is the highest.
+_SPACE_ENDS = byte_class(bytes(c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()))
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -31,6 +36,28 @@ def _by_words(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa
     return lists(word_ids.offsets.to_numpy()[word_bounds], word_ids.values)
 
 
+def _by_pieces(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of texts, put together from those of their distinct pieces."""
+    joined = Texts.of(texts)
+    cuts = _piece_bounds(joined)
+    pieces = joined.slices(cuts[:-1], cuts[1:]).cast(pa.binary()).dictionary_encode()
+    piece_ids = encode(pieces.dictionary.view(pa.string())).take(pieces.indices)
+    offsets = piece_ids.offsets.to_numpy()
+    return lists(offsets[np.searchsorted(cuts, joined.bounds)], piece_ids.values)
+
+
+def _piece_bounds(texts: Texts) -> np.ndarray:
+    """Places at which the byte-level split pattern cuts whatever else a text holds.
+
+    They lie where white space begins, between a letter and a stop, and around each text.
+    """
+    is_cut = np.zeros(len(texts.raw) + 1, bool)
+    is_cut[1:-1] = ~(texts.marks(_SPACE_ENDS)[:-1] | texts.marks(NOT_SPACE)[1:])
+    is_cut[1:-1] |= texts.marks(_LETTERS)[:-1] & texts.marks(_STOPS)[1:]
+    is_cut[texts.bounds] = True
+    return np.flatnonzero(is_cut)
+
+
 def _plain_spellings(words: pa.Array) -> pa.Array:
     """Turn ``Word,`` into ``word ,``. Only words of ASCII letters and final stops are changed."""
     stems, stops = pc.ascii_rtrim(words, ".,"), pc.ascii_ltrim(words, string.ascii_letters)
@@ -43,7 +70,8 @@ class Encoder:
 
     Set ``word_by_word`` for a tokenizer that drops white space and never looks across it. Each
     distinct word is then encoded once and remembered, which gives the same ids several times
-    faster. The memory starts anew when it holds more than ``remembered_words``.
+    faster. A byte-level tokenizer is recognised by its definition and treated likewise, each word
+    with the white space before it. The memory starts anew beyond ``remembered_words``.
     """
 
     def __init__(self, path: str, word_by_word: bool = False, remembered_words: int = 2_000_000):
@@ -66,10 +94,28 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; a null text has none."""
         texts = texts.cast(pa.string()).fill_null("")
+        if self._keeps_pieces_apart:
+            return _by_pieces(texts, self._recall)
         if not self._word_by_word:
             return self._encode_each(texts)
         return _by_words(texts, self._recall_plainly if self._reads_plainly else self._recall)
 
+    @cached_property
+    def _keeps_pieces_apart(self) -> bool:
+        """Whether the byte-level pattern alone splits texts, and no added token spans a cut."""
+        definition = json.loads(self._definition)
+        splitter = definition.get("pre_tokenizer") or {}
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        spellings = Texts.of(pa.array([token.content for token in added], pa.string()))
+        return (
+            not definition.get("normalizer")
+            and splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not splitter["add_prefix_space"]
+            and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+            and np.array_equal(_piece_bounds(spellings), spellings.bounds)
+        )
+
     @cached_property
     def _reads_plainly(self) -> bool:
         """Whether the tokenizer ignores case and parts a word from the stops that follow it."""

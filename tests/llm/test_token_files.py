@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer, normalizers, pre_tokenizers
 
 from serieslake.llm.token_files import write_token_files
 from serieslake.llm.tokenizing import Encoder, vocabulary_path
@@ -34,6 +34,42 @@ def test_encoding_word_by_word_changes_no_id(word_level, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+@pytest.fixture(scope="module")
+def byte_level():
+    path = vocabulary_path("byte_bpe_50k.json")
+    return Tokenizer.from_file(path), Encoder(path, remembered_words=30)
+
+
+FRAGMENTS = st.sampled_from([*"as1.,' \n\t\x1c\x85\xa0\u2003\u3000àñ😀", "ll", "<|endoftext|>"])
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.none() | st.text() | st.lists(FRAGMENTS, max_size=30).map("".join), max_size=5))
+def test_encoding_piece_by_piece_changes_no_id(byte_level, texts):
+    tokenizer, encoder = byte_level
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+@pytest.mark.parametrize(
+    "added, parts",
+    [
+        (["New York"], {}),
+        ([AddedToken("in", rstrip=True)], {}),
+        ([], {"normalizer": normalizers.Strip()}),
+        ([], {"pre_tokenizer": pre_tokenizers.ByteLevel(add_prefix_space=True)}),
+    ],
+)
+def test_a_tokenizer_that_looks_across_pieces_gets_whole_texts(tmp_path, added, parts):
+    tokenizer = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
+    tokenizer.add_tokens(added)
+    for name, value in parts.items():
+        setattr(tokenizer, name, value)
+    path, text = str(tmp_path / "changed.json"), "Snow in New York, again."
+    tokenizer.save(path)
+    assert Encoder(path).encode(pa.array([text])).to_pylist() == [tokenizer.encode(text).ids]
+
+
 @pytest.mark.parametrize(
     "name, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
 )
