@@ -40,6 +40,7 @@ from serieslake.llm.texts import GOLDEN, Texts, window_hashes
 from serieslake.operators.frames import spread
 from serieslake.operators.graphs import connected_components
 from serieslake.operators.skew import lookup_join
+from serieslake.session import materialize
 
 # Signatures that agree this many standard deviations less than the threshold are not followed up.
 _DEVIATIONS = 4.5
@@ -93,8 +94,8 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
     )
 
     def extended(links: DataFrame, pairs: DataFrame) -> DataFrame:
-        found = links.union(_verified(pairs, candidates, likeness))
-        return connected_components(found, *found.columns).toDF("doc_id", "class_id")
+        pairs = stored(pairs)
+        return links if pairs.isEmpty() else _united(links, _verified(pairs, candidates, likeness))
 
     no_links = members.selectExpr("doc_id", "hub AS class_id").limit(0)
     links = extended(no_links, _spokes(members, no_links))
@@ -106,11 +107,14 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness | None = None) ->
         calm = members.where(~is_crowded).select(*thinned.columns)
         members = stored(_in_mixed_buckets(calm.union(thinned), links))
 
-    copies = signed.join(distinct.selectExpr("digest", "doc_id AS original"), "digest")
-    links = links.union(copies.select("doc_id", "original"))
-    sketched = _sketches(candidates, likeness).join(distinct.drop("digest"), "doc_id")
-    links = extended(links, _pairs_across_classes(members, sketched, likeness))
-    return _with_class(signed.select("doc_id"), links)
+    if not members.isEmpty():
+        sketched = _sketches(candidates, likeness).join(distinct.drop("digest"), "doc_id")
+        links = extended(links, _pairs_across_classes(members, sketched, likeness))
+
+    originals = _with_class(distinct, links).select("digest", "class_id")
+    # These are stars already, and need no search, unless one id has texts in several classes.
+    everyone = signed.dropna(subset="doc_id").join(originals, "digest").select("doc_id", "class_id")
+    return _with_class(signed.select("doc_id"), _components(everyone))
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness | None = None) -> DataFrame:
@@ -136,6 +140,20 @@ def _with_class(rows: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _components(edges: DataFrame) -> DataFrame:
+    return connected_components(edges, *edges.columns).toDF("doc_id", "class_id")
+
+
+def _united(links: DataFrame, between_classes: DataFrame) -> DataFrame:
+    """``links`` after uniting some classes. Only the classes are searched; their members follow."""
+    merges = _components(between_classes)
+    if links.isEmpty():
+        return merges
+    moved = lookup_join(links, merges.toDF("class_id", "merged"), ["class_id"])
+    moved = moved.select("doc_id", F.coalesce("merged", "class_id").alias("class_id"))
+    return materialize(moved.union(merges))
+
+
 def _shingles(column: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all shingles of some texts in order, and how many each text has."""
     words = Texts.of(column).lower().words()
@@ -326,12 +344,11 @@ def _close_pairs(tiles: pa.Table, likeness: Likeness) -> Columns:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links between the classes of those pairs whose texts reach the threshold.
+    """Links between the classes of those stored pairs whose texts reach the threshold.
 
     The pairs of one hub share most of their documents. They are checked in cells of two blocks of
     those, so that a text travels once per cell rather than once per pair.
     """
-    pairs = stored(pairs)
     ends = F.explode(F.array("one", "other")).alias("doc_id")
     n_blocks = F.ceil(F.count_distinct("doc_id") / likeness.block_size).alias("n_blocks")
     cell = F.xxhash64("hub", *(_slice(end, F.col("n_blocks")) for end in ("one", "other")))
@@ -351,7 +368,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFra
 
 
 def _links(cells: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
-    """Check the pairs of some cells, but for those whose classes are already united."""
+    """Check the pairs of some cells, but for those whose classes are already united.
+
+    Each class is linked straight to the smallest that it was united with, which keeps paths short.
+    """
     multisets: dict[int, list[np.ndarray]] = {}
     for chunk in chunks(cells.select(["doc_id", "text"]).drop_null().to_batches()):
         for doc_id, own in zip(chunk["doc_id"].to_pylist(), _multisets(chunk["text"], likeness)):
@@ -373,7 +393,7 @@ def _links(cells: pa.Table, likeness: Likeness) -> Iterator[tuple[int, int]]:
             for theirs in multisets[other]
         ):
             parents[high] = low
-            yield high, low
+    return ((node, root(node)) for node in parents)
 
 
 def _multisets(column: pa.Array, likeness: Likeness) -> list[np.ndarray]:

@@ -97,5 +97,13 @@ def test_the_first_of_each_class_stays_with_all_its_columns(spark):
     )
 
 
+def test_an_id_with_copies_from_two_classes_unites_them(spark):
+    one, other = prose(1, 200), prose(2, 200)
+    rows = [(1, edited(one, 1, 0)), (2, edited(other, 1, 1)), (3, one), (4, other), (5, "alone")]
+    rows += [(8, other), (9, one), (9, other)]
+    classes = in_order(near_duplicate_classes(documents(spark, rows)).collect())
+    assert classes == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 5), (8, 1), (9, 1), (9, 1)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
