@@ -16,7 +16,9 @@ from serieslake.sources.tables import Table
 TARGET_FILE_BYTES = 128 * 2**20
 
 # Only a task's last file can fall short of the target, so each task gets the bytes for several.
-_FILES_PER_TASK = 8
+_FILES_PER_TASK = 4
+# With a file open for each folder, a task streams its rows out instead of first sorting them all.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 64}
 
 
 def apply_retention(lake: Lake, run_date: date, days: int = LOOKBACK_DAYS) -> None:
@@ -39,7 +41,8 @@ def build_silver_by_arrival(lake: Lake, bronze: DataFrame) -> None:
     """
     load_month = F.trunc(F.to_date("ingested_at"), "month").alias("load_month")
     typed = conform(bronze.select("series_id", "data", "valor", load_month))
-    lake.layer("silver", partition_by="load_month", rebalance=False).replace(typed)
+    with session_settings(lake.spark, _UNSORTED_WRITE):
+        lake.layer("silver", partition_by="load_month", rebalance=False).replace(typed)
 
 
 def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -60,7 +63,7 @@ def compact_silver(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> No
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": _FILES_PER_TASK * target_file_bytes,
         "spark.sql.files.maxRecordsPerFile": rows_per_file,
     }
-    with session_settings(lake.spark, file_sizing):
+    with session_settings(lake.spark, file_sizing | _UNSORTED_WRITE):
         lake.layer("silver", partition_by="ano").replace(rows, check=check_count)
 
 

@@ -13,6 +13,7 @@ from serieslake.sources.inputs import Inputs
 from serieslake.sources.tables import Table
 from tests.compare import assert_same_table, run_sql
 from tests.rows import RUN_DATE, START, arrow_table, bronze_row, frame, month, tuples
+from tests.tasks import peak_task_memory
 
 LATER = datetime(2026, 2, 1)
 
@@ -132,6 +133,14 @@ def test_compaction_keeps_every_row_and_follows_the_target_size(spark, lake, dat
     assert target / 2 < lake.silver.size() / len(lake.silver.read().inputFiles()) < target * 2
 
 
+def test_fragments_and_compacted_years_are_written_without_holding_their_rows(spark, lake):
+    rows = [bronze_row(1, month(n), n, START + timedelta(10 * n)) for n in range(36)]
+    bronze = frame(spark, "bronze_observations", rows)
+    assert peak_task_memory(spark, lambda: maintenance.build_silver_by_arrival(lake, bronze)) == 0
+    assert peak_task_memory(spark, lambda: maintenance.compact_silver(lake)) == 0
+    assert tuples(lake.silver.read()) == [(1, month(n), n, month(n).year) for n in range(36)]
+
+
 def test_retention_after_compaction_rewrites_only_the_outer_years(spark, lake):
     rows = [bronze_row(1, day, 1) for day in (None, *map(month, range(150)))]
     layers.build_silver(lake, frame(spark, "bronze_observations", rows))
