@@ -9,7 +9,7 @@ from serieslake.operators.conform import is_valid, with_readings
 from serieslake.operators.landing import header_names
 from serieslake.operators.quality import load_verdicts, validate
 from serieslake.operators.skew import fits_broadcast, lookup_join
-from serieslake.session import scratch_table
+from serieslake.session import scratch_table, small_tasks
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Table
 
@@ -51,14 +51,16 @@ def gate_loads(lake: Lake, bronze: DataFrame) -> Table:
     whole, since their readable rows are suspect too.
     """
     rows, verdicts = scratch_table(with_readings(bronze)), lake.table("load_verdicts")
-    verdicts.replace(load_verdicts(rows))
-
-    load = ["load_id", "series_id"]
-    failed = verdicts.read().where("NOT passed").select(*load)
-    are_few = fits_broadcast(failed)
-    held_back, passed = (lookup_join(rows, failed, load, how, are_few) for how in ("semi", "anti"))
-    lake.quarantine("loads").replace(held_back.select(*bronze.columns))
-    lake.table("gated_silver").replace(passed.where(is_valid()).drop("data", "valor"))
+    with small_tasks(rows):
+        verdicts.replace(load_verdicts(rows))
+
+        load = ["load_id", "series_id"]
+        failed = verdicts.read().where("NOT passed").select(*load)
+        are_few = fits_broadcast(failed)
+        held_back = lookup_join(rows, failed, load, "semi", are_few)
+        passed = lookup_join(rows, failed, load, "anti", are_few)
+        lake.quarantine("loads").replace(held_back.select(*bronze.columns))
+        lake.table("gated_silver").replace(passed.where(is_valid()).drop("data", "valor"))
     return verdicts
 
 

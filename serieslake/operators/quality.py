@@ -126,16 +126,24 @@ def validate(bronze: DataFrame, catalog: DataFrame) -> Validation:
 
 
 def load_verdicts(readings: DataFrame, most_bad_percent: int = 5) -> DataFrame:
-    """From rows ``with_readings``: the faults of each load and series, and whether they are few."""
+    """From rows ``with_readings``: the faults of each load and series, and whether they are few.
+
+    Distinct dates are counted as bits, so a task keeps one entry for 64 days of a load.
+    """
+    day = F.unix_date("obs_date")
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day.bitwiseAND(63))
+    counts = {
+        "n_rows": F.count("*"),
+        "n_bad_dates": F.count_if(F.col("obs_date").isNull()),
+        "n_bad_values": F.count_if(finite_or_null(F.col("value")).isNull()),
+        "n_bad": F.count_if(~is_valid()),
+        "n_repeats": F.count("obs_date") - F.coalesce(F.bit_count(F.bit_or(day_bit)), F.lit(0)),
+    }
     return (
-        readings.groupBy("load_id", "series_id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("obs_date").isNull()).alias("n_bad_dates"),
-            F.count_if(finite_or_null(F.col("value")).isNull()).alias("n_bad_values"),
-            F.count_if(~is_valid()).alias("n_bad"),
-            (F.count("obs_date") - F.count_distinct("obs_date")).alias("n_repeats"),
-        )
+        readings.groupBy("load_id", "series_id", F.shiftright(day, 6))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("load_id", "series_id")
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("passed", F.col("n_bad") * 100 <= F.col("n_rows") * most_bad_percent)
     )
 

@@ -8,6 +8,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+TASK_BYTES_SETTING = "spark.serieslake.taskBytes"
+DEFAULT_TASK_BYTES = 8 * 2**20
+
+# In multiples of the task size. Rows take more room in a shuffle than in Parquet.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": 1,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 1,
+}
 
 # Small row groups keep the batches of a later scan small, however large the single values are.
 _SCRATCH_OPTIONS = {
@@ -88,3 +97,26 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+@contextmanager
+def small_tasks(rows: DataFrame) -> Iterator[None]:
+    """Give each task about ``spark.serieslake.taskBytes`` of ``rows`` as they are stored.
+
+    Spark sizes tasks by compressed bytes, which is too coarse for work that holds its rows in
+    memory. Inside the block, scans are split finely and shuffles are at least as wide as the scan,
+    so more input makes more tasks rather than larger ones. Finer session settings are kept.
+    """
+    spark = rows.sparkSession
+    task_bytes = setting(spark, TASK_BYTES_SETTING, DEFAULT_TASK_BYTES)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    sizes = {
+        key: min(as_bytes(spark.conf.get(key)), multiple * task_bytes)
+        for key, multiple in _TASK_SIZES.items()
+    }
+    with session_settings(spark, sizes):
+        # A frame keeps the splits that it was first planned with, so a new one is asked.
+        n_splits = 0 if rows.isStreaming else rows.select("*").rdd.getNumPartitions()
+        is_narrow = int(spark.conf.get(SHUFFLE_PARTITIONS)) < n_splits
+        with session_settings(spark, {SHUFFLE_PARTITIONS: n_splits} if is_narrow else {}):
+            yield

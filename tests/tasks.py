@@ -8,6 +8,15 @@ from pyspark.sql import SparkSession
 
 def peak_task_memory(spark: SparkSession, job: Callable[[], object]) -> int:
     """The most bytes that any task of ``job`` held for sorting and grouping."""
+    return max(task.peakExecutionMemory() for task in _task_metrics(spark, job))
+
+
+def records_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many records the tasks of ``job`` wrote to shuffles."""
+    return sum(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, job))
+
+
+def _task_metrics(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -16,10 +25,9 @@ def peak_task_memory(spark: SparkSession, job: Callable[[], object]) -> int:
         context.removeJobTag(tag)
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
-    peaks = []
+    metrics = []
     for job_id in core.statusTracker().getJobIdsForTag(tag):
         for stage_id in context.statusTracker().getJobInfo(job_id).stageIds:
             tasks = core.statusStore().taskList(stage_id, 0, 10_000)
-            metrics = (tasks.apply(at).taskMetrics().get() for at in range(tasks.size()))
-            peaks += [one.peakExecutionMemory() for one in metrics]
-    return max(peaks)
+            metrics += [tasks.apply(at).taskMetrics().get() for at in range(tasks.size())]
+    return metrics

@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame
 from serieslake.operators import benchmarks, conform, cross_section, graphs, lookups, periods
 from serieslake.operators.asof import sliced_asof_join
 from serieslake.operators.conform import month_changes, month_values, observations
-from serieslake.operators.quality import validate
+from serieslake.operators.quality import load_verdicts, validate
 from serieslake.operators.skew import BROADCAST_SETTING, lookup_join, salt_hot_keys
 from serieslake.plans.registry import QUERIES, stated_sql
-from serieslake.session import session_settings
+from serieslake.session import TASK_BYTES_SETTING, session_settings, small_tasks
 from serieslake.sources.inputs import Inputs
 from tests.compare import assert_same_table, run_sql
 from tests.rows import START, bronze_row, frame, tuples, write_tables
+from tests.tasks import records_shuffled
 
 
 @pytest.fixture
@@ -166,6 +167,30 @@ def test_cleaning_parses_each_row_of_bronze_once(spark, lake, data_dirs):
     assert n_read.value == inputs.bronze.count()
 
 
+def test_verdicts_do_not_hold_every_date_of_a_load_in_memory(spark):
+    readings = spark.range(120_000, numPartitions=1).selectExpr(
+        "id % 10 AS load_id",
+        "1 AS series_id",
+        "date_from_unix_date(int(id div 10 % 6000) - 70) AS obs_date",
+        "1d AS value",
+    )
+    verdicts = load_verdicts(readings)
+    assert records_shuffled(spark, verdicts.collect) < 1200
+    assert tuples(verdicts) == [(n, 1, 12_000, 0, 0, 0, 6000, True) for n in range(10)]
+
+
+def test_small_tasks_grow_in_number_with_the_input(spark, tmp_path):
+    path = str(tmp_path / "keys")
+    keys = spark.range(100_000, numPartitions=1).selectExpr("xxhash64(id) AS key")
+    keys.write.option("parquet.block.size", 10_000).parquet(path)
+    rows, before = spark.read.parquet(path), spark.conf.getAll
+    with session_settings(spark, {TASK_BYTES_SETTING: 20_000}), small_tasks(rows):
+        for stage in (rows, rows.distinct()):
+            per_task = stage.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            assert max(size for _, size in per_task.collect()) < 5000
+    assert spark.conf.getAll == before
+
+
 def test_the_lookback_reaches_the_scan(spark, lake):
     lake.silver.replace(frame(spark, "data date", [(date(2020, 1, 1),)]))
     plan = final_plan(conform.trailing_window(lake.silver.read(), date(2026, 5, 25)))
