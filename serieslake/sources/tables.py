@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from serieslake.session import materialize
+from serieslake.session import materialize, setting
 from serieslake.sources.files import CSV_OPTIONS, Folder
 
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, str | int | float | None]
 
 MOST_WRITES = 12
+CSV_CELLS_SETTING = "spark.serieslake.csvCellsPerFile"
+DEFAULT_CSV_CELLS = 2_000_000
 
 _WRITE_COLUMN = "write_id"
 _DELETED = "_deleted"
@@ -83,7 +85,7 @@ class PlainTable:
         if not self.exists() and self._parent.names(self._name):
             raise FileExistsError(f"{self.path} holds files that are not a table of this library")
         staged = f"{self._writes}/staged-{uuid.uuid4().hex}"
-        options = _FORMAT_OPTIONS[self.file_format]
+        options = _write_options(rows, self.file_format)
         rows.write.save(f"{self._parent.path}/{staged}", self.file_format, **options)
         description = {
             "format": self.file_format,
@@ -429,6 +431,16 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:012d}.json"
 
 
+def _write_options(rows: DataFrame, file_format: str) -> dict:
+    """CSV fields may hold line breaks, so one task reads a whole file, which has to stay small."""
+    options, spark = _FORMAT_OPTIONS[file_format], rows.sparkSession
+    if file_format != "csv":
+        return options
+    most_rows = max(setting(spark, CSV_CELLS_SETTING, DEFAULT_CSV_CELLS) // len(rows.columns), 1)
+    session_limit = setting(spark, "spark.sql.files.maxRecordsPerFile", 0)
+    return options if 0 < session_limit < most_rows else options | {"maxRecordsPerFile": most_rows}
+
+
 def _writer(rows: DataFrame, partition_by: str | None, rebalance: bool | None) -> DataFrameWriter:
     """Rebalancing merges small partitions and splits large ones, however skewed the column is."""
     layout = [partition_by] if partition_by else []

@@ -15,8 +15,10 @@ import pytest
 from serieslake.jobs import ingest, refresh, serving, wide_landing
 from serieslake.operators.requests import backfill_requests, retry_ranges, with_url
 from serieslake.plans.fetching import REFRESH_KEEP_LAST_GOOD_SQL
+from serieslake.session import session_settings
 from serieslake.sources.inputs import Inputs
 from serieslake.sources.service import http_get, live_service, recorded_service
+from serieslake.sources.tables import CSV_CELLS_SETTING
 from tests.compare import assert_same_table, run_sql
 from tests.rows import LOOKBACK_START, RUN_DATE, START, body, call, frame, tuples
 
@@ -175,3 +177,17 @@ def test_the_wide_landing_has_a_column_for_every_key_and_values_as_sent(spark, l
     keys = ("", "Valor", "a.`b", "empty", "none", "series_id", "valor")
     assert {tuple(header[3:]) for header, *_ in files} == {keys}
     assert sum(len(records) for _, *records in files) == lake.stored()["wide_landing"].count() == 3
+
+
+def records_per_file(table) -> list[int]:
+    files = table.read().selectExpr("input_file_name() AS file").groupBy("file").count()
+    return sorted(count for _, count in files.collect())
+
+
+def test_the_wide_landing_grows_by_more_files_rather_than_larger_ones(spark, lake):
+    text = body(*(("01/01/2020", f"line\n{n:03d}") for n in range(250)))
+    with session_settings(spark, {CSV_CELLS_SETTING: 500}):
+        wide_landing.land_all_fields(lake, frame(spark, "api_responses", [call(1, 7, text)]))
+    assert records_per_file(wide_landing.wide_landing(lake)) == [50, 100, 100]
+    values = wide_landing.landed_cells(lake).where("field_name = 'valor'")
+    assert tuples(values, "field_text") == [(f"line\n{n:03d}",) for n in range(250)]
