@@ -7,12 +7,13 @@ from serieslake.plans.common import CALL_RECORDS, WITH_OBSERVATIONS, WITH_TYPED,
 from serieslake.sources.inputs import Inputs
 from serieslake.sources.lake import Lake
 from serieslake.streaming import calls, observations
+from serieslake.streaming.runner import catch_up
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the service's answers into bronze, each record exactly once."""
     lake, responses = Lake.scratch(spark), Inputs(spark, data_dir).response_stream
-    calls.ingest_responses(lake, responses).awaitTermination()
+    catch_up(calls.ingest_responses, lake, responses)
     return calls.streamed_bronze(lake).read().drop("month")
 
 

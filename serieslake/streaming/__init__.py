@@ -3,4 +3,5 @@
 No row is too late for them, so none sets a watermark. Each function starts its query and returns
 it. By default the query works through what has arrived and stops; started again on the same
 lake, it resumes from its checkpoint. Pass ``every="1 minute"`` to keep it running.
+For a large backlog use ``runner.catch_up``, which also reads the files in small splits.
 """

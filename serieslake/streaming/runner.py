@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from serieslake.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions
+from serieslake.session import SHUFFLE_PARTITIONS, session_settings, shuffle_partitions, small_tasks
 from serieslake.sources.lake import Lake
 from serieslake.sources.tables import Notes, Table
 
@@ -56,11 +56,11 @@ def start(
     """Feed each micro-batch's new and changed rows to ``apply``, with progress kept in the lake.
 
     ``prepare`` is a batch transformation that the rows go through first. Its result is cached, so
-    ``apply`` may use it several times.
+    ``apply`` may use it several times. A larger batch is cached in more blocks, not larger ones.
     """
 
     def on_batch(source: DataFrame, number: int) -> None:
-        with session_settings(source.sparkSession, _BATCH_SETTINGS):
+        with session_settings(source.sparkSession, _BATCH_SETTINGS), small_tasks(source):
             rows = (prepare(source) if prepare else source).persist()
             try:
                 # Computing every batch in full, even a repeated one, commits the query's state.
@@ -78,3 +78,15 @@ def start(
     )
     with session_settings(lake.spark, {SHUFFLE_PARTITIONS: shuffle_partitions(lake.spark)}):
         return writer.start()
+
+
+def catch_up(
+    job: Callable[[Lake, DataFrame], StreamingQuery], lake: Lake, stream: DataFrame
+) -> None:
+    """Run a job until it has worked through all that has arrived, however large that backlog is.
+
+    The file source splits each batch by the settings that its session has at that moment, so they
+    are held until the job ends.
+    """
+    with small_tasks(stream):
+        job(lake, stream).awaitTermination()

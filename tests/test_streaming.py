@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 
 from serieslake.jobs.incremental import current_observations
 from serieslake.plans.common import CALLS, WITH_TYPED
-from serieslake.plans.registry import stated_sql
+from serieslake.plans.registry import QUERIES, stated_sql
+from serieslake.session import TASK_BYTES_SETTING, session_settings
 from serieslake.sources.inputs import Inputs
 from serieslake.sources.tables import MOST_WRITES, Table
 from serieslake.streaming import calls, observations
@@ -125,3 +126,33 @@ def test_fifty_batches_leave_few_folders_and_never_read_stored_records(spark, la
     assert tables_read == {"streamed_calls"}
     assert bronze.version().number == 50 and len(bronze.version().folders) <= MOST_WRITES
     assert tuples(bronze.read(), "response_id") == [(n,) for n in range(50)]
+
+
+def largest_share_of_a_task(spark, name: str, data_dir: Path, table_name: str) -> float:
+    """Check a query's result, and return how much of a table's rows came from a single task."""
+    add, sizes = Table._add, []
+
+    def measure_and_add(table, rows, *arguments, **options):
+        if Path(table.path).name == table_name:
+            per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+            sizes.extend(size for _, size in per_task.collect())
+        add(table, rows, *arguments, **options)
+
+    scaled_down = {TASK_BYTES_SETTING: 10_000}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, scaled_down):
+        patch.setattr(Table, "_add", measure_and_add)
+        result = QUERIES[name](spark, str(data_dir))
+    assert_same_table(result, run_sql(data_dir, stated_sql(name)))
+    return max(sizes) / sum(sizes)
+
+
+def test_a_backlog_of_answers_is_decoded_in_many_small_tasks(spark, tmp_path):
+    # The answers are made up for the test.
+    values = np.random.default_rng(0).random((2000, 8))
+    logged = [
+        call(n, 1, body(*(("01/01/2020", str(value)) for value in sent)))
+        for n, sent in enumerate(values)
+    ]
+    answers = arrow_table("api_responses", logged)
+    pq.write_table(answers, tmp_path / "api_responses.parquet", row_group_size=200)
+    assert largest_share_of_a_task(spark, "stream_bronze_ingest", tmp_path, "streamed_bronze") < 0.1
