@@ -16,6 +16,11 @@ def records_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
     return sum(task.shuffleWriteMetrics().recordsWritten() for task in _task_metrics(spark, job))
 
 
+def records_read(spark: SparkSession, job: Callable[[], object]) -> int:
+    """How many records the tasks of ``job`` read from files."""
+    return sum(task.inputMetrics().recordsRead() for task in _task_metrics(spark, job))
+
+
 def _task_metrics(spark: SparkSession, job: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)

@@ -9,11 +9,12 @@ import pytest
 from serieslake.jobs import cleaning, incremental, layers, maintenance, retraction, serving, star
 from serieslake.operators.quality import validate
 from serieslake.plans.quality import REJECTED_RECORDS_SQL
+from serieslake.sources.files import read_csv
 from serieslake.sources.inputs import Inputs
 from serieslake.sources.tables import Table
 from tests.compare import assert_same_table, run_sql
 from tests.rows import RUN_DATE, START, arrow_table, bronze_row, frame, month, tuples
-from tests.tasks import peak_task_memory
+from tests.tasks import peak_task_memory, records_read
 
 LATER = datetime(2026, 2, 1)
 
@@ -243,3 +244,31 @@ def test_the_star_has_whole_dimensions_and_is_not_published_with_a_doubled_key(s
         (20250602, False, 0),
         (20250603, True, 1),
     ]
+
+
+@pytest.mark.parametrize(
+    "last, types, passes",
+    [
+        ("7,2020-01-02,", ["bigint", "date", "string"], 1),
+        ("0.5,2020-01-02 10:00,3", ["double", "timestamp_ntz", "bigint"], 2),
+        ("2020-01-02,2020-02-30,x", ["string", "string", "string"], 2),
+        (" 7,2020-1-2,", ["double", "string", "string"], 2),
+    ],
+)
+def test_csv_is_parsed_again_only_if_a_late_record_changes_a_type(
+    spark, lake, tmp_path, last, types, passes
+):
+    path, lines = tmp_path / "export.csv", [f"{n},2020-01-01," for n in range(5000)]
+    path.write_text("\n".join(["id,the.day,rare", *lines, last]))
+    n_read = records_read(spark, lambda: layers.load_csv(lake, str(path)))
+    # One more pass looks for line breaks inside quotes.
+    assert n_read // len(lines) == passes + 1
+    assert lake.bronze.read().dtypes == list(zip(["id", "the.day", "rare"], types))
+    assert tuples(lake.bronze.read()) == tuples(read_csv(spark, str(path), infer=True))
+
+
+def test_a_csv_of_only_a_header_gives_an_empty_bronze(lake, tmp_path):
+    (tmp_path / "export.csv").write_text("data,valor\n")
+    layers.load_csv(lake, str(tmp_path / "export.csv"))
+    assert lake.bronze.read().dtypes == [("data", "string"), ("valor", "string")]
+    assert lake.bronze.read().isEmpty()
