@@ -26,7 +26,7 @@ SELECT response_id, record_no, series_id, data, valor, requested_at FROM call_re
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into a silver table that holds the current value of each observation."""
     lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream
-    observations.keep_observations(lake, bronze).awaitTermination()
+    catch_up(observations.keep_observations, lake, bronze)
     return current_observations(lake).read().drop("obs_year")
 
 
@@ -49,7 +49,7 @@ FROM typed GROUP BY ALL
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream bronze into alerts on the observations whose value has ever changed."""
     lake, bronze = Lake.scratch(spark), Inputs(spark, data_dir).bronze_stream
-    observations.watch_revisions(lake, bronze).awaitTermination()
+    catch_up(observations.watch_revisions, lake, bronze)
     return observations.revision_alerts(lake).read().drop("obs_year")
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from serieslake.jobs.incremental import current_observations
+from serieslake.operators import revisions
 from serieslake.plans.common import CALLS, WITH_TYPED
 from serieslake.plans.registry import QUERIES, stated_sql
 from serieslake.session import TASK_BYTES_SETTING, session_settings
@@ -18,7 +19,7 @@ from serieslake.sources.inputs import Inputs
 from serieslake.sources.tables import MOST_WRITES, Table
 from serieslake.streaming import calls, observations
 from tests.compare import assert_same_table, run_sql
-from tests.rows import arrow_table, body, call, tuples
+from tests.rows import arrow_table, body, bronze_row, call, month, tuples
 
 CALL_JOBS = {
     "stream_bronze_ingest": (calls.ingest_responses, calls.streamed_bronze),
@@ -156,3 +157,20 @@ def test_a_backlog_of_answers_is_decoded_in_many_small_tasks(spark, tmp_path):
     answers = arrow_table("api_responses", logged)
     pq.write_table(answers, tmp_path / "api_responses.parquet", row_group_size=200)
     assert largest_share_of_a_task(spark, "stream_bronze_ingest", tmp_path, "streamed_bronze") < 0.1
+
+
+def test_a_backlog_of_values_is_grouped_in_many_small_tasks(spark, tmp_path, monkeypatch):
+    values = np.random.default_rng(0).random(20_000)
+    rows = [bronze_row(n // 4, month(n % 2), value) for n, value in enumerate(values)]
+    bronze = arrow_table("bronze_observations", rows)
+    pq.write_table(bronze, tmp_path / "bronze_observations.parquet", row_group_size=500)
+    sightings, sizes = revisions.sightings, []
+
+    def measure_and_group(scanned):
+        per_task = scanned.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        sizes.extend(size for _, size in per_task.collect())
+        return sightings(scanned)
+
+    monkeypatch.setattr(revisions, "sightings", measure_and_group)
+    share = largest_share_of_a_task(spark, "stream_revision_alerts", tmp_path, "value_sightings")
+    assert share < 0.1 and max(sizes) <= 1000
