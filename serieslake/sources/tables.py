@@ -309,7 +309,7 @@ class Table:
         """Write ``rows`` to a new folder, and add that to an unpublished version."""
         name = f"{_WRITE_COLUMN}={version.number:012d}-{uuid.uuid4().hex}"
         writer = _writer(rows, version.partition_by, rebalance or self.rebalance)
-        options = _FORMAT_OPTIONS[version.file_format]
+        options = _write_options(rows, version.file_format)
         writer.save(f"{self._writes.path}/{name}", version.file_format, **options)
         written = [name]
         if version.partition_by:

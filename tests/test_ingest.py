@@ -191,3 +191,11 @@ def test_the_wide_landing_grows_by_more_files_rather_than_larger_ones(spark, lak
     assert records_per_file(wide_landing.wide_landing(lake)) == [50, 100, 100]
     values = wide_landing.landed_cells(lake).where("field_name = 'valor'")
     assert tuples(values, "field_text") == [(f"line\n{n:03d}",) for n in range(250)]
+
+
+def test_a_shard_of_the_held_landing_grows_by_more_files_rather_than_larger_ones(spark, lake):
+    text = body(*(("01/01/2020", f"line\n{n}") for n in range(250)))
+    with session_settings(spark, {CSV_CELLS_SETTING: 700}):
+        ingest.apply_refreshes(lake, frame(spark, "api_responses", [call(1, 7, text)]))
+    assert records_per_file(ingest.held_landing(lake)) == [50, 100, 100]
+    assert tuples(ingest.landing_status(lake)) == [(7, 1, RUN_DATE, 250, 0)]
